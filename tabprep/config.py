@@ -14,6 +14,11 @@ ALGORITHMS = ("logistic_regression", "random_forest", "svm")
 DTYPE_ALIASES = {"double": "float64", "bigint": "int64", "string": "object", "boolean": "bool"}
 
 
+def feature_names(width: int) -> list[str]:
+    """The names that the columns of an unnamed feature matrix get."""
+    return [f"feature_{index}" for index in range(width)]
+
+
 def _require(condition: bool, message: str) -> None:
     if not condition:
         raise ValueError(message)
@@ -152,7 +157,10 @@ class RetrySettings:
 
 @dataclass(frozen=True)
 class Config:
+    """The settings of all stages. ``features`` are the columns that models learn from, in input order."""
+
     rules: tuple[ColumnRule, ...] = ()
+    features: tuple[str, ...] = tuple(feature_names(GeneratorSettings.n_features))
     generator: GeneratorSettings = GeneratorSettings()
     validation: ValidationSettings = ValidationSettings()
     preparation: PreparationSettings = PreparationSettings()
@@ -174,6 +182,7 @@ class Config:
         preparation = {**section("schema", "feature_types"), **section("preprocessing")}
         return cls(
             rules=_rules(section("schema")),
+            features=tuple(preparation.get("numeric_features") or cls.features),
             generator=_settings(GeneratorSettings, section("data_source")),
             validation=_settings(ValidationSettings, {**section("validation", "numeric_constraints"), **switches}),
             preparation=_settings(PreparationSettings, preparation),

@@ -22,3 +22,8 @@ def is_json_object(body: str, allow_nan: bool) -> str:
     closing = text(f',{{"{_END}": true}}]')
     markers = parse_json(f"concat('[', {body}, {closing})", f"array<struct<`{_END}`: boolean>>", allow_nan)
     return f"({markers} <=> array(named_struct('{_END}', boolean(NULL)), named_struct('{_END}', true)))"
+
+
+def read_object(body: str, schema: str, allow_nan: bool) -> str:
+    """The fields of ``schema``, or null unless the text is one complete JSON object."""
+    return f"if({is_json_object(body, allow_nan)}, {parse_json(body, schema, allow_nan)}, NULL)"

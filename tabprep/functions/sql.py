@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,10 +37,48 @@ def texts(values: Iterable[str]) -> str:
     return f"CAST({array(map(text, values))} AS array<string>)"
 
 
+def bigints(values: Iterable[int]) -> str:
+    return array(f"{int(value)}L" for value in values)
+
+
 def struct(**fields: str) -> str:
     return "named_struct(" + ", ".join(f"{text(name)}, {value}" for name, value in fields.items()) + ")"
 
 
+def row_of(columns: Iterable[str]) -> str:
+    """A struct of columns, which compares and sorts field by field."""
+    return f"struct({', '.join(map(quoted, columns))})"
+
+
+def mapping(entries: Mapping[str, str]) -> str:
+    return "map(" + ", ".join(f"{key}, {value}" for key, value in entries.items()) + ")"
+
+
+def _balanced(operator: str, terms: Sequence[str], neutral: str) -> str:
+    """Join terms as a balanced tree; a chain of a thousand would overflow the analyzer's stack."""
+    if len(terms) < 2:
+        return f"({terms[0]})" if terms else neutral
+    half = len(terms) // 2
+    return f"({_balanced(operator, terms[:half], neutral)} {operator} {_balanced(operator, terms[half:], neutral)})"
+
+
+def total(terms: Iterable[str]) -> str:
+    return _balanced("+", list(terms), "0")
+
+
+def any_of(tests: Iterable[str]) -> str:
+    return _balanced("OR", list(tests), "false")
+
+
+def all_of(tests: Iterable[str]) -> str:
+    return _balanced("AND", list(tests), "true")
+
+
+def once(**fields: str) -> str:
+    """Costly columns that later filters use. Spark would copy a plain projection into every such filter."""
+    return f"inline(array({struct(**fields)}))"
+
+
 def named(**expressions: str) -> list[Column]:
     """Aliased columns, for ``agg`` and ``select``."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
+from tabprep.functions.sql import all_of, quoted
+
+
+def is_finite(value: str) -> str:
+    return f"abs(double({value})) < double('inf')"
+
+
+def are_present(columns: Iterable[str]) -> str:
+    """True for a row in which none of the columns is missing."""
+    return all_of(is_finite(quoted(name)) for name in columns)
+
 
 def present(value: str) -> str:
     """The value as a double, or null if it is null, NaN or infinite.
 
     Spark sorts NaN above infinity and lets it poison sums, so every statistic and bound starts from this.
     """
-    return f"if(abs(double({value})) < double('inf'), double({value}), NULL)"
+    return f"if({is_finite(value)}, double({value}), NULL)"
 
 
 def drift_score(mean: str, baseline: str, signed: bool = True) -> str:

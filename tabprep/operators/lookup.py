@@ -41,20 +41,21 @@ class Lookup:
         self.table, self.measures = checkpoint_and_measure(
             table, total_bytes=f"sum({_ROW_BYTES})", widest_row=f"max({_ROW_BYTES})", **aggregates
         )
+        self.is_small = (self.measures["total_bytes"] or 0) <= BROADCAST_BYTES.of(table)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", weight: str = "1") -> DataFrame:
         """Join ``rows`` (the left side) with the table, without sending a heavy key's rows to one task.
 
         A table within the broadcast limit is broadcast. Of a larger one, only the entries of the heaviest keys
         are, as many as the limit allows; their rows stay where they are and the light keys are shuffled.
+        ``weight`` says how many rows each row stands for.
         """
-        budget = BROADCAST_BYTES.of(rows)
-        if (self.measures["total_bytes"] or 0) <= budget:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
-        capacity = min(MAX_HEAVY_KEYS, max(1, budget // self.measures["widest_row"]))
-        sizes = rows.groupBy(*self.keys).count().where(f"count > {TASK_ROWS.of(rows)}")
-        heaviest = sizes.orderBy(F.desc("count")).limit(capacity).select(*self.keys)
+        capacity = min(MAX_HEAVY_KEYS, max(1, BROADCAST_BYTES.of(rows) // self.measures["widest_row"]))
+        sizes = rows.groupBy(*self.keys).agg(*named(_size=f"sum({weight})")).where(f"_size > {TASK_ROWS.of(rows)}")
+        heaviest = sizes.orderBy(F.desc("_size")).limit(capacity).select(*self.keys)
         heavy_keys, found = checkpoint_and_measure(heaviest, n_keys="count(1)")
         if not found["n_keys"]:
             return rows.join(self.table, self.keys, how)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.functions.sql import named, quoted
+from tabprep.functions.sql import named, quoted, row_of
 from tabprep.limits import TASK_ROWS
 from tabprep.operators.lookup import checkpoint, checkpoint_and_measure
 
@@ -33,13 +33,14 @@ def _slice(
 ) -> tuple[DataFrame, bool]:
     """Number the slices in ``_slice`` and tell whether there are several."""
     limit = TASK_ROWS.of(rows)
-    rows = rows.selectExpr("*", "0 AS _slice")
-    if at_most is not None and at_most <= limit:
-        return rows, False
-    rows, size = checkpoint_and_measure(rows, n_rows="count(1)")
-    if size["n_rows"] <= limit:
-        return rows, False
-    n_slices = max(math.ceil(size["n_rows"] / limit), rows.sparkSession.sparkContext.defaultParallelism)
+    if at_most is None or at_most > limit:
+        rows, size = checkpoint_and_measure(rows, n_rows="count(1)")
+        at_most = size["n_rows"]
+    if at_most <= limit:
+        # A lone series that fits into one task needs no shuffle to get there.
+        whole, number = (rows, F.lit(0)) if series else (rows.coalesce(1), F.spark_partition_id())
+        return whole.withColumn("_slice", number), False
+    n_slices = max(math.ceil(at_most / limit), rows.sparkSession.sparkContext.defaultParallelism)
     ranges = rows.repartitionByRange(n_slices, *series, *order)
     # Range bounds come from a sample, so the slices are frozen before two plans rely on them.
     return checkpoint(ranges.withColumn("_slice", F.spark_partition_id())), True
@@ -54,7 +55,7 @@ def with_previous(rows: DataFrame, series: Sequence[str], order: Sequence[str],
     part = ["_slice", *series]
     result = rows.selectExpr("*", f"last({value}, true) {_over(part, order, _EARLIER)} AS {name}")
     if is_sliced:
-        last_value = f"max_by({value}, struct({', '.join(map(quoted, order))})) FILTER (WHERE {value} IS NOT NULL)"
+        last_value = f"max_by({value}, {row_of(order)}) FILTER (WHERE {value} IS NOT NULL)"
         carried = (
             rows.groupBy(*part)
             .agg(*named(_last=last_value))
@@ -66,7 +67,7 @@ def with_previous(rows: DataFrame, series: Sequence[str], order: Sequence[str],
 
 
 def with_running_sums(
-    rows: DataFrame, series: Sequence[str], order: Sequence[str], *, at_most: int | None = None, **terms: str
+    rows: DataFrame, series: Sequence[str], order: Sequence[str], /, *, at_most: int | None = None, **terms: str
 ) -> DataFrame:
     """Add, per term, ``<name>_before`` (its sum over the earlier rows of the series) and ``<name>_total``.
 

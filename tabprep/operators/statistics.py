@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -19,12 +18,16 @@ from tabprep.functions.values import dtype_of, is_numeric, present
 from tabprep.limits import GROUP_ROWS
 from tabprep.operators.lookup import checkpoint
 from tabprep.operators.quantiles import QUARTILES, SORTED_VALUES, from_sorted, with_quantiles
+from tabprep.sources.tables import small_table
+
+# Rounding would give a stuck column a tiny deviation, so it is recognized by its extremes.
+IS_CONSTANT = "min(value) = max(value)"
 
 MOMENTS = {
     "n_missing": "count(1) - count(value)",
     "n": "count(value)",
-    "mean": "avg(value)",
-    "std": "stddev_samp(value)",
+    "mean": f"if({IS_CONSTANT}, min(value), avg(value))",
+    "std": f"if({IS_CONSTANT} AND count(value) > 1, 0D, stddev_samp(value))",
     "min_value": "min(value)",
     "max_value": "max(value)",
 }
@@ -33,11 +36,6 @@ MOMENTS = {
 DESCRIPTION = ("mean", "std", "min_value", "p25", "p50", "p75", "max_value")
 
 
-def values_of(columns: Sequence[str]) -> str:
-    """An array of the columns' values in which every missing one is null."""
-    return array(present(quoted(name)) for name in columns)
-
-
 def cells_of(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the keys, the column's position in ``columns`` and its value, null if missing."""
     return array_cells(rows, array(f"double({quoted(name)})" for name in columns), keys)
@@ -75,9 +73,9 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 def with_column_names(summary: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Add ``column_name`` to a summary. The summary of a whole table lists every column, even without rows."""
     if not keys:
-        positions = pa.table({"field_index": pa.array(range(len(columns)), pa.int32())})
+        positions = [{"field_index": index} for index in range(len(columns))]
         counts = [name for name in ("n", "n_missing") if name in summary.columns]
-        every_column = summary.sparkSession.createDataFrame(positions)
+        every_column = small_table(summary.sparkSession, positions, "field_index int")
         summary = every_column.join(F.broadcast(summary), "field_index", "left").fillna(0, counts)
     return summary.selectExpr("*", f"{texts(columns)}[field_index] AS column_name")
 
@@ -95,11 +93,12 @@ def describe(
 def table_cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The cells of columns of any type. A cell that is not a number has the value 0, so that it can be counted."""
     schema = rows.schema
-    values = [
-        f"double({quoted(name)})" if isinstance(schema[name].dataType, NumericType) else f"nvl2({quoted(name)}, 0D, NULL)"
-        for name in columns
-    ]
-    return array_cells(rows, array(values), keys)
+
+    def value(name: str) -> str:
+        is_number = isinstance(schema[name].dataType, NumericType)
+        return f"double({quoted(name)})" if is_number else f"nvl2({quoted(name)}, 0D, NULL)"
+
+    return array_cells(rows, array(map(value, columns)), keys)
 
 
 def dtypes_of(rows: DataFrame, columns: Sequence[str]) -> str:

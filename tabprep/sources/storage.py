@@ -7,7 +7,9 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from tabprep.functions.sql import named
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -93,3 +95,11 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     """
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_and_measure(
+    rows: DataFrame, path: str, partition_by: str | None = None, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``write_table``, evaluating whole-table aggregates in the same pass."""
+    observation = Observation()
+    return write_table(rows.observe(observation, *named(**aggregates)), path, partition_by), observation.get

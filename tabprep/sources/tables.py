@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tabprep.config import ColumnRule
+from tabprep.config import ColumnRule, feature_names
+from tabprep.functions.sql import named
 from tabprep.sources import storage
 
-
-def feature_names(width: int) -> list[str]:
-    return [f"feature_{index}" for index in range(width)]
-
-
 FEATURES = feature_names(20)
 DATA_COLUMNS = [*FEATURES, "target"]
 
@@ -31,7 +33,9 @@ SCHEMAS = {
     "saved_results": "result_id bigint, feed_id bigint, saved_at timestamp_ntz, body string",
     "stored_models": "model_id bigint, model_name string, algorithm string, trained_at timestamp_ntz,"
     " classes array<bigint>, feature_names array<string>, scaler_mean array<double>, scaler_scale array<double>,"
-    " intercepts array<double>, weights array<array<double>>, gamma double, landmarks array<array<double>>",
+    " intercepts array<double>, weights array<array<double>>,"
+    # Optional: the kernel of a support vector classifier, and the spelling of a text target's classes.
+    " gamma double, landmarks array<array<double>>, labels array<string>",
     "tree_nodes": "model_id bigint, tree_no int, node_no int, feature_index int, threshold double,"
     " left_node int, right_node int, class_shares array<double>",
     "score_requests": "request_id bigint, received_at timestamp_ntz, model_id bigint, body string",
@@ -49,20 +53,40 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema, if it has one.
 
-    Jobs that work hard on each row pass an id column as ``spread_by``: a table too small to give every core a
-    part is then dealt out by that id. A larger table is never shuffled for this.
+    Jobs that work hard on each row ask for ``spread``: a table too small to give every core a part is then dealt
+    out by the rows' places in their files. A larger table is never shuffled for this.
     """
     path = table_path(folder, name)
     rows = (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and storage.is_smaller_than(spark, path, cores, cores * _ROW_GROUP_BYTES // 2):
-        return rows.repartition(cores, spread_by)
+    if spread and storage.is_smaller_than(spark, path, cores, cores * _ROW_GROUP_BYTES // 2):
+        return rows.repartition(cores, "_metadata.row_index")
     return rows
 
 
+def read_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples, for a job that works on each of their cells."""
+    return read_table(spark, folder, "samples", spread=True)
+
+
+def read_files_and_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "csv_files"), read_table(spark, folder, "csv_lines")
+
+
+def name_positions(vectors: DataFrame, width: int) -> DataFrame:
+    """The rows whose array ``features`` has ``width`` values, with one column for each. NaN becomes null."""
+    columns = {name: f"nanvl(double(get(features, {index})), NULL)" for index, name in enumerate(feature_names(width))}
+    return vectors.where(f"array_size(features) = {int(width)}").select("*", *named(**columns)).drop("features")
+
+
+def read_labelled_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-formed labelled vectors as a table of feature columns."""
+    return name_positions(read_table(spark, folder, "labelled_vectors"), VECTOR_WIDTH)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream with the declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -73,6 +97,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(table_path(folder, "{" + name + "}"))
 
 
+def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few rows of settings or parameters as a table. Passed through Arrow, it needs no Python worker to read."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))))
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table of settings or parameters, failing rather than truncating if it is larger than declared."""
     fetched = rows.limit(limit + 1).collect()

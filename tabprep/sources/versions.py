@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabprep.functions.sql import named, quoted
+from tabprep.functions.sql import named, quoted, row_of
 from tabprep.sources import storage
 
 # A keyed table is rewritten as a single part when it has this many, which bounds the work of reading it.
@@ -45,6 +45,12 @@ def new_version(spark: SparkSession, output: str) -> Iterator[str]:
     _commit(spark, output, previous, parts=[part])
 
 
+def publish_table(rows: DataFrame, output: str, partition_by: str | None = None) -> DataFrame:
+    """Make a table the current version of ``output``, and return the stored rows."""
+    with new_version(rows.sparkSession, output) as folder:
+        return storage.write_table(rows, folder, partition_by)
+
+
 def version_number(spark: SparkSession, output: str) -> int:
     """How many versions of ``output`` have been published."""
     return _last_commit(spark, output)["number"]
@@ -99,5 +105,5 @@ class StoredTable:
         rows = self.spark.read.schema(stamped).parquet(*(f"{self.folder}/{part}" for part in parts))
         if not self.keys or len(parts) < 2:
             return rows.drop("_commit")
-        newest = f"max_by(struct({', '.join(map(quoted, self.schema.names))}), _commit)"
+        newest = f"max_by({row_of(self.schema.names)}, _commit)"
         return rows.groupBy(*self.keys).agg(*named(newest=newest)).select("newest.*")
