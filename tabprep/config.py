@@ -110,7 +110,7 @@ class SvmSettings:
     kernel: str = "rbf"
     C: float = 1.0
     gamma: float | str = "scale"
-    n_landmarks: int = 512
+    n_landmarks: int = 256
     max_iter: int = 100
     random_state: int = 42
 

@@ -29,6 +29,7 @@ MISSING_TOKENS = (
 # Spark's own cast is too generous to decide these: it also takes "1.5f", "0x1p3" and "Infinity".
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]{1,18}+ *+\z"
+_PLAIN_LINE = r"\A[+-9]*+\z"
 
 
 def is_blank(line: str) -> str:
@@ -45,9 +46,14 @@ def is_integer(cell: str) -> str:
     return f"(NOT contains({cell}, '.') AND {cell} RLIKE {text(_INTEGER)})"
 
 
-def decimal_value(cell: str) -> str:
+def is_plain(line: str) -> str:
+    """True for a line without any character that the cast would be too generous about."""
+    return f"({line} RLIKE {text(_PLAIN_LINE)})"
+
+
+def decimal_value(cell: str, in_plain_line: str = "false") -> str:
     """The value of an ASCII decimal, else null. It is infinite if the decimal is beyond the range of a double."""
-    return f"if({cell} RLIKE {text(_DECIMAL)}, try_cast({cell} AS double), NULL)"
+    return f"if(({in_plain_line} AND {cell} != '') OR {cell} RLIKE {text(_DECIMAL)}, try_cast({cell} AS double), NULL)"
 
 
 def whole_value(cell: str, value: str) -> str:

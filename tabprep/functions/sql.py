@@ -75,7 +75,10 @@ def all_of(tests: Iterable[str]) -> str:
 
 
 def once(**fields: str) -> str:
-    """Costly columns that later filters use. Spark would copy a plain projection into every such filter."""
+    """Costly columns, computed in a step of their own.
+
+    Spark copies the expressions of a plain projection into every later filter and aggregate that uses them.
+    """
     return f"inline(array({struct(**fields)}))"
 
 

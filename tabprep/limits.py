@@ -28,3 +28,11 @@ GROUP_ROWS = Limit("spark.tabprep.groupRows", 131_072)
 
 # Largest measured size of a table that is sent to every executor.
 BROADCAST_BYTES = Limit("spark.tabprep.broadcastBytes", 64 * 1024 * 1024)
+
+# The number of columns up to which a group may have GROUP_ROWS rows; a wider one may have fewer in proportion.
+_USUAL_WIDTH = 32
+
+
+def group_rows(frame: DataFrame, width: int) -> int:
+    """The most rows of ``width`` columns that a single task holds in memory."""
+    return GROUP_ROWS.of(frame) * _USUAL_WIDTH // max(width, _USUAL_WIDTH)

@@ -72,7 +72,7 @@ def passes_over(examples: Examples) -> Iterator[Callable[[Measure], np.ndarray]]
         while n_totals > FAN_IN:
             n_totals = math.ceil(n_totals / FAN_IN)
             totals = totals.repartition(n_totals).mapInArrow(_add_totals, "total binary")
-        return sum(np.frombuffer(row.total) for row in totals.collect())
+        return sum(np.frombuffer(total.as_buffer()) for total in totals.toArrow()["total"])
 
     try:
         yield total

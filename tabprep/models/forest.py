@@ -3,79 +3,91 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.config import ForestSettings
 from tabprep.models.estimators import Forest
 from tabprep.models.examples import Examples, Fit
 from tabprep.models.store import fetch_nodes
-from tabprep.sources.storage import scratch_folder, shared_folder
+from tabprep.operators.lookup import checkpoint, union
+from tabprep.sources.storage import scratch_folder
+
+# Between two levels MLlib does its bookkeeping on one thread while the executors wait. Trees are independent of one
+# another, so the forest is grown as this many groves at once, which fill each other's pauses.
+_GROVES = 4
 
 # Every task ships a histogram for every open node, whatever its rows, so a task should have many of them.
 _FEWEST_TASK_ROWS = 10_000
 _MOST_TASK_ROWS = 250_000
 
-# The size of the histograms that a task fills in one pass.
-_HISTOGRAM_MB = 64
+# The part of MLlib's saved trees that is read back.
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, leftChild: int,"
+    " rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
 
 
 def fit_forest(examples: Examples, settings: ForestSettings) -> Fit:
-    """Grow Gini trees on bootstrap samples, trying the square root of the features at each node."""
-    spark = examples.rows.sparkSession
-    shared_folder(spark)
-    grown = RandomForestClassifier(
-        numTrees=settings.n_estimators,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_samples_leaf,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy="sqrt",
-        seed=settings.random_state,
-        cacheNodeIds=True,
-        maxMemoryInMB=_HISTOGRAM_MB,
-    ).fit(_labelled_points(examples))
-    nodes = _node_table(spark, grown, examples.n_classes, settings.min_samples_split)
-    forest = Forest.from_nodes(fetch_nodes(nodes, grown.totalNumNodes, examples.n_classes))
-    return Fit(forest, {"n_nodes": len(forest.left), "depth": forest.depth})
+    """Grow Gini trees on bootstrap samples of all rows, trying the square root of the features at each node."""
+    spark, points = examples.rows.sparkSession, checkpoint(_labelled_points(examples))
+    folder = scratch_folder(spark, "forest")
+
+    @inheritable_thread_target(spark)
+    def grow(grove: int) -> tuple[DataFrame, int]:
+        grown = RandomForestClassifier(
+            numTrees=len(range(grove, settings.n_estimators, _GROVES)),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_samples_leaf,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy="sqrt",
+            seed=settings.random_state + (grove << 32),
+            cacheNodeIds=True,
+        ).fit(points)
+        grown.save(f"{folder}/{grove}")
+        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/{grove}/data")
+        return saved.selectExpr(f"treeID * {_GROVES} + {grove} AS tree_no", "nodeData.*"), grown.totalNumNodes
+
+    with ThreadPoolExecutor(_GROVES) as pool:
+        groves, sizes = zip(*pool.map(grow, range(min(_GROVES, settings.n_estimators))))
+    nodes = _node_table(union(groves), examples.n_classes, settings.min_samples_split)
+    forest = Forest.from_nodes(fetch_nodes(nodes, sum(sizes), examples.n_classes))
+    return Fit(forest, {"n_trees": forest.n_trees, "n_nodes": len(forest.left), "depth": forest.depth})
 
 
 def _labelled_points(examples: Examples) -> DataFrame:
     """MLlib draws its bootstrap samples by position, so the rows get positions that their ids alone decide."""
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, math.ceil(examples.n_rows / _FEWEST_TASK_ROWS)), examples.n_rows // _MOST_TASK_ROWS)
+    cores = math.ceil(examples.rows.sparkSession.sparkContext.defaultParallelism / _GROVES)
+    n_waves = math.ceil(examples.n_rows / (cores * _MOST_TASK_ROWS))
+    n_tasks = min(cores * n_waves, math.ceil(examples.n_rows / _FEWEST_TASK_ROWS))
+    width = {"ml_attr": {"num_attrs": examples.n_features}}
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, examples.n_classes)}}
     return (
         examples.rows.repartition(n_tasks, "draw")
         .sortWithinPartitions("draw")
         .select(
-            array_to_vector("features").alias("features"),
+            array_to_vector("features").alias("features", metadata=width),
             F.col("class_index").cast("double").alias("label", metadata=classes),
         )
     )
 
 
-def _node_table(
-    spark: SparkSession, grown: RandomForestClassificationModel, n_classes: int, min_samples_split: int
-) -> DataFrame:
+def _node_table(saved: DataFrame, n_classes: int, min_samples_split: int) -> DataFrame:
     """MLlib has no smallest node size for a split; turning smaller nodes into leaves gives the same trees."""
-    folder = scratch_folder(spark, "forest")
-    grown.save(folder)
-    counts = f"slice(nodeData.impurityStats, 1, {n_classes})"
+    counts = f"slice(impurityStats, 1, {n_classes})"
     shares = f"aggregate({counts}, 0D, (so_far, n) -> so_far + n, whole -> transform({counts}, n -> n / whole))"
-    return (
-        spark.read.parquet(f"{folder}/data")
-        # Of a handful of rows a bootstrap sample may hold none; such a tree has no opinion.
-        .where("array_max(nodeData.impurityStats) > 0")
-        .selectExpr(
-            "treeID AS tree_no",
-            "nodeData.id AS node_no",
-            "nodeData.split.featureIndex AS feature_index",
-            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            f"if(nodeData.rawCount < {int(min_samples_split)}, -1, nodeData.leftChild) AS left_node",
-            "nodeData.rightChild AS right_node",
-            f"{shares} AS class_shares",
-        )
+    # Of a handful of rows a bootstrap sample may hold none; such a tree has no opinion.
+    return saved.where("array_max(impurityStats) > 0").selectExpr(
+        "tree_no",
+        "id AS node_no",
+        "split.featureIndex AS feature_index",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        f"if(rawCount < {int(min_samples_split)}, -1, leftChild) AS left_node",
+        "rightChild AS right_node",
+        f"{shares} AS class_shares",
     )

@@ -17,12 +17,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabprep.config import LogisticSettings
 from tabprep.functions.sql import named, quoted
-from tabprep.limits import GROUP_ROWS
+from tabprep.limits import group_rows
 from tabprep.models.estimators import to_lists, to_matrix
 from tabprep.models.examples import sum_blocks
 from tabprep.models.logistic import Search, advance, loss_and_derivatives, minimize
 from tabprep.operators.classes import class_counts
-from tabprep.operators.lookup import Lookup, checkpoint
+from tabprep.operators.lookup import Lookup, checkpoint, spread
 from tabprep.operators.scaler import apply_scalers, fit_scalers
 
 _PACKED_ROWS = 32_768
@@ -48,11 +48,12 @@ def fit_each_group(
     settings: LogisticSettings = LogisticSettings(),
 ) -> DataFrame:
     """A model with its scaler for each integer key with two or more classes. The rows must lack no value."""
-    scalers = fit_scalers(rows, features, key)
     facts = named(n_rows="sum(n_rows)", classes=f"sort_array(collect_list({quoted(target)}))")
-    is_large = f"n_rows > {GROUP_ROWS.of(rows)}"
+    is_large = f"n_rows > {group_rows(rows, len(features))}"
     trainable = class_counts(rows, target, [key]).groupBy(key).agg(*facts).where("size(classes) > 1")
-    groups = Lookup(trainable, [key], n_large=f"count_if({is_large})")
+    groups = Lookup(trainable, [key], n_large=f"count_if({is_large})", n_rows="coalesce(sum(n_rows), 0)")
+    rows = spread(groups.join(rows, "left_semi"), groups.measures["n_rows"])
+    scalers = fit_scalers(rows, features, key)
 
     group = f"bigint({quoted(key)}) AS group"
     examples = groups.join(apply_scalers(rows, features, scalers)).selectExpr(

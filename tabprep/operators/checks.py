@@ -9,36 +9,31 @@ from pyspark.sql import DataFrame
 from tabprep.config import ColumnRule, ValidationSettings
 from tabprep.functions.rules import rules_for
 from tabprep.functions.sql import any_of, array, double, named, quoted, struct, text
-from tabprep.functions.values import is_numeric, present
+from tabprep.functions.values import present
 from tabprep.operators import statistics
 
-# Aggregates over cells that carry their column's bounds. A null bound or value never offends.
-RANGE_COUNTS = {"n_below": "count_if(value < low)", "n_above": "count_if(value > high)"}
-
 # Tukey's "far out" fences: this many interquartile ranges beyond the quartiles.
 FENCE_WIDTH = 3.0
 
 
-def with_bounds(cells: DataFrame, columns: Sequence[str], rules: Sequence[ColumnRule]) -> DataFrame:
-    """Add the declared bounds ``low`` and ``high`` to each cell."""
+def _bounds(columns: Sequence[str], rules: Sequence[ColumnRule]) -> dict[str, str]:
+    """The declared bounds of a cell's column."""
     rules = rules_for(rules, columns)
     lows, highs = array(double(rule.min_value) for rule in rules), array(double(rule.max_value) for rule in rules)
-    return cells.selectExpr("*", f"{lows}[field_index] AS low", f"{highs}[field_index] AS high")
+    return {"low": f"{lows}[field_index]", "high": f"{highs}[field_index]"}
 
 
-def numeric_only(names: Sequence[str]) -> list[str]:
-    """The named statistics, null for columns whose ``dtype`` is not numeric."""
-    return [f"if({is_numeric('dtype')}, {name}, NULL) AS {name}" for name in names]
+def range_counts(columns: Sequence[str], rules: Sequence[ColumnRule]) -> dict[str, str]:
+    """Aggregates over the cells of ``columns``. A null bound or value never offends."""
+    bounds = _bounds(columns, rules)
+    return {"n_below": f"count_if(value < {bounds['low']})", "n_above": f"count_if(value > {bounds['high']})"}
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str], key: str, rules: Sequence[ColumnRule]) -> DataFrame:
     """Everything that a validation report needs to know about each column of each data set."""
-    cells = with_bounds(statistics.table_cells(rows, columns, [key]), columns, rules)
-    summary = statistics.describe_cells(cells, [key], statistics.largest_group(rows, [key]), **RANGE_COUNTS)
-    typed = statistics.with_column_names(summary, columns, [key]).selectExpr(
-        "*", f"{statistics.dtypes_of(rows, columns)}[field_index] AS dtype", "n + n_missing AS n_rows"
-    )
-    measures = numeric_only(["n", *statistics.DESCRIPTION, *RANGE_COUNTS])
+    summary = statistics.describe_columns(rows, columns, [key], **range_counts(columns, rules))
+    typed = statistics.with_dtypes(summary, rows, columns).selectExpr("*", "n + n_missing AS n_rows")
+    measures = statistics.numeric_only(["n", *statistics.DESCRIPTION, "n_below", "n_above"])
     return typed.selectExpr(quoted(key), "field_index", "column_name", "dtype", "n_rows", "n_missing", *measures)
 
 
@@ -76,10 +71,14 @@ def range_violations(rows: DataFrame, columns: Sequence[str], key: str, rules: S
     """The number of values outside their range and the worst of them, for each data set and column that has any."""
     # Plain comparisons reach the scan, which skips whole row groups that lie within the bounds.
     suspects = rows.where(any_of(_is_outside(quoted(rule.column_name), rule) for rule in rules_for(rules, columns)))
-    cells = with_bounds(statistics.cells_of(suspects, columns, [key]), columns, rules)
-    worst = {"lowest": "min(value) FILTER (WHERE value < low)", "highest": "max(value) FILTER (WHERE value > high)"}
-    found = cells.where("value < low OR value > high").groupBy(key, "field_index").agg(*named(**RANGE_COUNTS, **worst))
-    return statistics.with_column_names(found, columns, [key]).select(key, "column_name", *RANGE_COUNTS, *worst)
+    cells = statistics.cells_of(suspects, columns, [key]).select("*", *named(**_bounds(columns, rules)))
+    facts = {
+        **range_counts(columns, rules),
+        "lowest": "min(value) FILTER (WHERE value < low)",
+        "highest": "max(value) FILTER (WHERE value > high)",
+    }
+    found = cells.where("value < low OR value > high").groupBy(key, "field_index").agg(*named(**facts))
+    return statistics.with_column_names(found, columns, [key]).select(key, "column_name", *facts)
 
 
 def row_bounds(rows: DataFrame, key: str, settings: ValidationSettings = ValidationSettings()) -> DataFrame:
@@ -121,8 +120,8 @@ def anomalies(
         reach = FENCE_WIDTH * (column.p75 - column.p25)
         fences.append(ColumnRule(column.column_name, min_value=column.p25 - reach, max_value=column.p75 + reach))
 
-    cells = with_bounds(statistics.cells_of(rows, columns, [key]), columns, fences)
-    counts = statistics.with_column_names(statistics.summarize(cells, [key], **RANGE_COUNTS), columns, [key])
+    summary = statistics.summarize(statistics.cells_of(rows, columns, [key]), [key], **range_counts(columns, fences))
+    counts = statistics.with_column_names(summary, columns, [key])
     rate = "max(n_anomalous / (n + n_missing))"
     verdicts = named(
         n_rows="max(n + n_missing)",

@@ -19,9 +19,9 @@ from tabprep.functions import cells
 from tabprep.functions.rules import absent_names, rule_map, unexpected_names
 from tabprep.functions.sql import named, once, quoted, struct, texts
 from tabprep.functions.values import is_finite, present
+from tabprep.limits import GROUP_ROWS
 from tabprep.operators import statistics
-from tabprep.operators.checks import RANGE_COUNTS, numeric_only
-from tabprep.operators.lookup import Lookup
+from tabprep.operators.lookup import Lookup, union
 
 CHUNK_LINES = 1024
 
@@ -126,9 +126,9 @@ class Deliveries:
             .selectExpr("file_id", "header_no", "lines", "size(names) AS n_names", f"{positions} AS positions")
             .selectExpr("*", "inline(lines)")
             .where("line_no > header_no")
-            .selectExpr("*", "split(line, ',') AS fields")
+            .selectExpr("*", once(fields="split(line, ',')", is_plain=cells.is_plain("line")))
             .selectExpr("*", "transform(positions, position -> get(fields, position)) AS cells")
-            .selectExpr("*", f"transform(cells, cell -> {cells.decimal_value('cell')}) AS numbers")
+            .selectExpr("*", f"transform(cells, cell -> {cells.decimal_value('cell', 'is_plain')}) AS numbers")
         )
         is_junk = f"({is_finite('number')}) IS NOT TRUE AND NOT {cells.is_missing('cell')}"
         target_cell, target_number = f"cells[{len(features)}]", f"numbers[{len(features)}]"
@@ -160,13 +160,18 @@ class Deliveries:
             "n_rows": "count_if(is_row)",
             "n_filled": f"count_if(value IS NOT NULL OR NOT {cells.is_missing('cell')})",
             "n_integers": f"count_if({cells.is_integer('cell')})",
-            **RANGE_COUNTS,
+            "n_below": "count_if(value < low)",
+            "n_above": "count_if(value > high)",
         }
+        parsed = self._cells(rules)
         if quartiles:
-            largest = self._lookup.measures["most_lines"]
-            summary = statistics.describe_cells(self._cells(rules), ["file_id"], largest, **counts)
+            limit = GROUP_ROWS.of(parsed)
+            summary = union(
+                statistics.describe_cells(parsed.where(f"(n_lines > {limit}) = {large}"), ["file_id"], large, **counts)
+                for large in {False, self._lookup.measures["most_lines"] > limit}
+            )
         else:
-            summary = statistics.summarize(self._cells(rules), ["file_id"], **counts)
+            summary = statistics.summarize(parsed, ["file_id"], **counts)
         described = [name for name in statistics.DESCRIPTION if name in summary.columns]
         typed = self._lookup.join(summary).selectExpr("*", f"{_DTYPE} AS dtype")
         return typed.selectExpr(
@@ -176,7 +181,7 @@ class Deliveries:
             "dtype",
             "n_rows",
             "n_rows - n_filled AS n_missing",
-            *numeric_only(["n", *described, *RANGE_COUNTS]),
+            *statistics.numeric_only(["n", *described, "n_below", "n_above"]),
         )
 
     def _cells(self, rules: Sequence[ColumnRule]) -> DataFrame:
@@ -189,11 +194,11 @@ class Deliveries:
             self._chunks()
             .where("status = 'readable'")
             .selectExpr("*", f"transform(array_distinct(names), name -> {column}) AS columns")
-            .selectExpr("file_id", "header_no", "columns", "inline(lines)")
-            .selectExpr("*", "line_no > header_no AS is_row")
+            .selectExpr("*", "inline(lines)")
+            .selectExpr("*", "line_no > header_no AS is_row", f"{cells.is_plain('line')} AS is_plain")
             .selectExpr("*", "if(is_row, split(line, ','), NULL) AS fields")
-            .selectExpr("file_id", "is_row", "fields", "inline(columns)")
+            .selectExpr("file_id", "n_lines", "is_row", "is_plain", "fields", "inline_outer(columns)")
             .selectExpr("*", "get(fields, field_index) AS cell")
-            .selectExpr("*", f"{cells.decimal_value('cell')} AS number")
+            .selectExpr("*", f"{cells.decimal_value('cell', 'is_plain')} AS number")
             .selectExpr("*", f"{present('number')} AS value")
         )

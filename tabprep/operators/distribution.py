@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabprep.functions.sql import named, quoted
-from tabprep.limits import GROUP_ROWS
-from tabprep.operators.lookup import Lookup
+from tabprep.limits import group_rows
+from tabprep.operators.lookup import Lookup, spread
 from tabprep.operators.ordered import with_previous, with_running_sums
 from tabprep.operators.statistics import cells_of, with_column_names
 
@@ -35,13 +35,14 @@ def distribution_distances(rows: DataFrame, columns: Sequence[str], key: str) ->
     small = paired.where("NOT is_large").select(*_PAIR, "is_current", *fields)
     distances = small.groupBy(*_PAIR).applyInArrow(_compare_in_memory, _DISTANCES)
     if memberships.measures["n_large"]:
-        distances = distances.unionByName(_compare_by_slices(paired.where("is_large"), fields))
+        large = spread(paired.where("is_large").select(small.columns), memberships.measures["n_large"])
+        distances = distances.unionByName(_compare_by_slices(large, fields))
     ids = named(**{key: "id"}, column_name="column_name", **{f"baseline_{key}": "baseline_id"})
     return with_column_names(distances, columns, _PAIR).select(*ids, "n", "baseline_n", "distance")
 
 
 def _memberships(values: DataFrame) -> Lookup:
-    """The one or two pairs that each data set takes part in."""
+    """The one or two pairs that each data set takes part in; ``n_large`` measures the rows of the large pairs."""
     sizes = values.groupBy("member").count()
     pairs = (
         with_previous(sizes, (), ["member"], "struct(member, count)", "previous")
@@ -49,12 +50,13 @@ def _memberships(values: DataFrame) -> Lookup:
         .selectExpr(
             "member AS id",
             "previous.member AS baseline_id",
-            f"greatest(count, previous.count) > {GROUP_ROWS.of(values)} AS is_large",
+            "count + previous.count AS n_rows",
+            f"greatest(count, previous.count) > {group_rows(values, len(values.columns))} AS is_large",
         )
     )
     members = pairs.selectExpr("struct(*) AS pair", "explode(array(id, baseline_id)) AS member")
-    table = members.groupBy("member").agg(*named(pairs="collect_list(pair)"))
-    return Lookup(table, ["member"], n_large="count_if(array_contains(pairs.is_large, true))")
+    facts = named(pairs="collect_list(pair)", n_large="sum(if(pair.is_large AND member = pair.id, pair.n_rows, 0))")
+    return Lookup(members.groupBy("member").agg(*facts), ["member"], n_large="sum(n_large)")
 
 
 def _compare_in_memory(pair: pa.Table) -> pa.Table:

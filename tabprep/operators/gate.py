@@ -42,14 +42,15 @@ def gate_outcomes(saved: DataFrame) -> DataFrame:
     return _with_report(newest.select("feed_id", "newest.*")).select("feed_id", "result_id", *decision)
 
 
-def require_passed(saved: DataFrame, feed_id: int) -> None:
-    """Fail, naming the issues, unless the feed may proceed."""
-    decision = gate_outcomes(saved.where(saved.feed_id == feed_id)).first()
-    if decision is None:
-        raise GateClosed(f"feed {feed_id} has no validation report")
-    if not decision.may_proceed:
-        issues = "; ".join(map(str, decision.issues or ["no issues are listed"]))
-        raise GateClosed(f"feed {feed_id} is stopped by {decision.outcome} report {decision.result_id}: {issues}")
+def require_passed(saved: DataFrame, feed_id: int | None = None) -> None:
+    """Fail, naming the issues, unless the given feed may proceed, or every feed if none is given."""
+    reports = saved if feed_id is None else saved.where(saved.feed_id == feed_id)
+    worst = gate_outcomes(reports).orderBy("may_proceed", "feed_id").first()
+    if worst is None:
+        raise GateClosed("there is no validation report")
+    if not worst.may_proceed:
+        issues = "; ".join(map(str, worst.issues or ["no issues are listed"]))
+        raise GateClosed(f"feed {worst.feed_id} is stopped by {worst.outcome} report {worst.result_id}: {issues}")
 
 
 def gate_history(saved: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Joining per-key facts back onto rows, where one key may hold a large share of the rows."""
+"""Intermediate results: keeping them, measuring them, and joining them back onto rows whose keys may be skewed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -15,6 +16,10 @@ from tabprep.sources.storage import shared_folder
 # With this many of the heaviest keys taken out, no remaining key holds more than that fraction of the rows.
 MAX_HEAVY_KEYS = 20_000
 
+# Rows per core between which dealing them out pays.
+_FEWEST_TASK_ROWS = 10_000
+_MOST_SPREAD_ROWS = 300_000
+
 _ROW_BYTES = "octet_length(to_json(struct(*))) + 32L"
 
 
@@ -30,6 +35,20 @@ def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFram
     return checkpoint(rows.observe(observation, *named(**aggregates))), observation.get
 
 
+def union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), parts)
+
+
+def spread(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal out rows that will be read several times, if they are so few that they may all lie in one row group.
+
+    A larger table has parts enough for every core and is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores, n_rows // _FEWEST_TASK_ROWS)
+    return checkpoint(rows.repartition(n_tasks)) if n_tasks > 1 and n_rows < cores * _MOST_SPREAD_ROWS else rows
+
+
 class Lookup:
     """A table with one row per non-null key, computed once and measured so that its joins can be planned.
 

@@ -7,11 +7,11 @@ A pass shuffles bin counts and no values, and shrinks the range some thousandfol
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tabprep.functions.sql import array, double, named, quoted
+from tabprep.functions.sql import array, double, named, quoted, struct
 from tabprep.limits import GROUP_ROWS
 from tabprep.operators.lookup import Lookup, checkpoint_and_measure
 
@@ -19,7 +19,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 SORTED_VALUES = "sort_array(collect_list(value))"
 
-_BINS = 4096
+# How many bins a range is cut into. More than it takes to finish would only enlarge the shuffle.
+_BINS = "least(n_inside div 1024 + 16, 4096)"
 
 
 def _position(q: float) -> str:
@@ -40,35 +41,12 @@ def from_sorted(values: str, quantiles: Mapping[str, float]) -> dict[str, str]:
     return interpolated(f"get({values}, int({{}}))", quantiles)
 
 
-def with_quantiles(
-    summary: DataFrame, cells: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    """Add quantiles of ``cells.value`` to a summary that has each group's ``n``, ``min_value`` and ``max_value``."""
-    keys, limit = list(keys), GROUP_ROWS.of(cells)
-    summary, groups = checkpoint_and_measure(
-        summary, n_large=f"count_if(n > {limit})", n_small=f"count_if(n BETWEEN 1 AND {limit})"
-    )
-    values = cells.where("value IS NOT NULL").select(*keys, "value")
-    large = summary.where(f"n > {limit}")
-    if not groups["n_large"]:
-        found = _by_sorting(values, keys, quantiles)
-    else:
-        found = _by_narrowing(large, values, keys, quantiles, limit)
-        if groups["n_small"]:
-            others = Lookup(large.select(*keys), keys).join(values, "left_anti")
-            found = found.unionByName(_by_sorting(others, keys, quantiles))
-    return summary.join(found, keys, "left")
-
-
-def _by_sorting(values: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
-    groups = values.groupBy(*keys).agg(*named(n="count(1)", sorted=SORTED_VALUES))
-    return groups.select(*keys, *named(**from_sorted("sorted", quantiles)))
-
-
-def _by_narrowing(
-    groups: DataFrame, values: DataFrame, keys: list[str], quantiles: Mapping[str, float], limit: int
-) -> DataFrame:
-    """Follow one search per wanted rank: the value lies ``offset`` places into those from ``low`` to ``high``."""
+def by_narrowing(groups: DataFrame, cells: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """The quantiles of ``cells.value`` per key, given each group's ``n``, ``min_value`` and ``max_value``.
+
+    One search follows each wanted rank: its value lies ``offset`` places into those from ``low`` to ``high``.
+    """
+    groups, values, limit = groups.where("n > 0"), cells.select(*keys, "value"), GROUP_ROWS.of(cells)
     ranks = array(f"{side}({_position(q)})" for q in quantiles.values() for side in ("floor", "ceil"))
     searches = groups.select(
         *keys, "n", *named(rank=f"explode(array_distinct({ranks}))", low="min_value", high="max_value", n_inside="n")
@@ -94,7 +72,8 @@ def _by_narrowing(
 
 def _inside(searches: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
     """The values within a searched range, with that range. Two ranges of a group are equal or disjoint."""
-    ranges = searches.groupBy(*keys).agg(*named(ranges="collect_set(struct(low + 0D AS low, high + 0D AS high))"))
+    searched = struct(low="low + 0D", high="high + 0D", n_bins=_BINS)
+    ranges = searches.groupBy(*keys).agg(*named(ranges=f"collect_set({searched})"))
     return (
         Lookup(ranges, keys)
         .join(values)
@@ -109,7 +88,7 @@ def _narrow(searches: DataFrame, values: DataFrame, keys: list[str]) -> DataFram
     window = f"PARTITION BY {', '.join(map(quoted, in_range))} ORDER BY bin_low"
     bins = (
         _inside(searches, values, keys)
-        .groupBy(*in_range, *named(bin=f"width_bucket(value, low, high, {_BINS})"))
+        .groupBy(*in_range, *named(bin="width_bucket(value, low, high, n_bins)"))
         .agg(*named(bin_size="count(1)", bin_low="min(value)", bin_high="max(value)"))
         .selectExpr("*", f"sum(bin_size) OVER ({window}) - bin_size AS n_before")
     )

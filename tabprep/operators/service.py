@@ -25,7 +25,8 @@ def prediction_calls(log: DataFrame) -> DataFrame:
         "status_code = 500 AS has_failed",
         "if(status_code = 200, nanvl(duration_s, NULL), NULL) AS latency",
     )
-    return calls.dropDuplicates(["call_id"])
+    # Copies are identical. A stream should remember only the ids; in a table, whole rows are hashed without a sort.
+    return calls.dropDuplicates(["call_id"]) if calls.isStreaming else calls.distinct()
 
 
 def request_metrics(calls: DataFrame, key: str) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tabprep.functions.sql import array, double, named, quoted, struct, text, texts
-from tabprep.functions.values import dtype_of, is_numeric, present
-from tabprep.limits import GROUP_ROWS
-from tabprep.operators.lookup import checkpoint
-from tabprep.operators.quantiles import QUARTILES, SORTED_VALUES, from_sorted, with_quantiles
+from tabprep.functions.sql import array, double, named, once, quoted, struct, text, texts
+from tabprep.functions.values import dtype_of, is_finite, is_numeric, present
+from tabprep.limits import GROUP_ROWS, group_rows
+from tabprep.operators.lookup import Lookup, checkpoint, checkpoint_and_measure, spread, union
+from tabprep.operators.quantiles import QUARTILES, SORTED_VALUES, by_narrowing, from_sorted
 from tabprep.sources.tables import small_table
 
 # Rounding would give a stuck column a tiny deviation, so it is recognized by its extremes.
@@ -54,20 +54,75 @@ def summarize(cells: DataFrame, keys: Sequence[str] = (), **extra: str) -> DataF
 
 
 def describe_cells(
-    cells: DataFrame, keys: Sequence[str], largest: int, quantiles: Mapping[str, float] = QUARTILES, **extra: str
+    cells: DataFrame, keys: Sequence[str], are_large: bool, quantiles: Mapping[str, float] = QUARTILES, **extra: str
 ) -> DataFrame:
-    """``summarize`` with exact quantiles. No key has more than ``largest`` rows; if that is few, one pass does."""
-    if largest <= GROUP_ROWS.of(cells):
+    """``summarize`` with exact quantiles. One pass does unless the groups ``are_large``, too large for a task."""
+    if not are_large:
         summary = summarize(cells, keys, sorted=SORTED_VALUES, **extra)
         return summary.select("*", *named(**from_sorted("sorted", quantiles))).drop("sorted")
-    return with_quantiles(summarize(cells, keys, **extra), cells, [*keys, "field_index"], quantiles)
+    summary, group = checkpoint(summarize(cells, keys, **extra)), [*keys, "field_index"]
+    return summary.join(by_narrowing(summary, cells, group, quantiles), group, "left")
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The most rows that one key has."""
+def describe_columns(
+    rows: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str] = (),
+    quantiles: Mapping[str, float] = QUARTILES,
+    **extra: str,
+) -> DataFrame:
+    """``describe_cells`` for the columns of a table, each group by the plan that suits its size.
+
+    A cell that is not a number has the value 0, so that it can be counted.
+    """
+    numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    values = {
+        f"_value_{index}": f"double({quoted(name)})" if name in numeric else f"nvl2({quoted(name)}, 0D, NULL)"
+        for index, name in enumerate(columns)
+    }
+    small, large = _split_by_size(rows.select(*keys, *named(**values)), keys, group_rows(rows, len(columns)))
+    parts = []
+    if small is not None and keys:
+        parts.append(_describe_in_memory(small, list(values), keys, quantiles, **extra))
+    elif small is not None:
+        parts.append(describe_cells(cells_of(small, list(values)), keys, False, quantiles, **extra))
+    if large is not None:
+        parts.append(describe_cells(cells_of(large, list(values), keys), keys, True, quantiles, **extra))
+    return with_column_names(union(parts), columns, keys)
+
+
+def _split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of the groups of at most ``limit`` rows, and those of the larger ones; ``None`` if there are none."""
     if not keys:
-        return rows.count()
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        n_rows = rows.count()
+        return (rows, None) if n_rows <= limit else (None, spread(rows, n_rows))
+    sizes, totals = checkpoint_and_measure(
+        rows.groupBy(*keys).count(), n_rows="sum(count)", n_large=f"sum(if(count > {limit}, count, 0))"
+    )
+    if not totals["n_large"]:
+        return rows, None
+    if totals["n_large"] == totals["n_rows"]:
+        return None, spread(rows, totals["n_large"])
+    large = Lookup(sizes.where(f"count > {limit}").select(*keys), keys)
+    return large.join(rows, "left_anti"), spread(large.join(rows, "left_semi"), totals["n_large"])
+
+
+def _describe_in_memory(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], quantiles: Mapping[str, float], **extra: str
+) -> DataFrame:
+    """Whole rows are shuffled, which is far cheaper than their cells, and each group's columns sorted in its task."""
+    values = rows.select(*keys, *named(**{name: present(name) for name in columns}))
+    lists = named(n_rows="count(1)", lists=array(f"sort_array(collect_list({name}))" for name in columns))
+    cells = (
+        values.repartition(*keys)
+        .groupBy(*keys)
+        .agg(*lists)
+        .selectExpr("*", "posexplode_outer(lists) AS (field_index, sorted)")
+        .selectExpr("*", "size(sorted) AS n")
+        .select("*", *named(**from_sorted("sorted", quantiles)))
+        .selectExpr("*", "explode(concat(sorted, array_repeat(double(NULL), int(n_rows - n)))) AS value")
+    )
+    return summarize(cells, keys, **extra, **{name: f"max({name})" for name in quantiles})
 
 
 def with_column_names(summary: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -84,42 +139,32 @@ def describe(
     rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Exact statistics of numeric columns, one row per key and column."""
-    summary = describe_cells(cells_of(rows, columns, keys), keys, largest_group(rows, keys), quantiles)
-    return with_column_names(summary, columns, keys).select(
+    return describe_columns(rows, columns, keys, quantiles).select(
         *keys, "column_name", "n_missing", "n", "mean", "std", "min_value", *quantiles, "max_value"
     )
 
 
-def table_cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """The cells of columns of any type. A cell that is not a number has the value 0, so that it can be counted."""
-    schema = rows.schema
-
-    def value(name: str) -> str:
-        is_number = isinstance(schema[name].dataType, NumericType)
-        return f"double({quoted(name)})" if is_number else f"nvl2({quoted(name)}, 0D, NULL)"
+def with_dtypes(summary: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the ``dtype`` that each summarized column has in ``rows``."""
+    dtypes = texts(dtype_of(rows.schema[name].dataType) for name in columns)
+    return summary.selectExpr("*", f"{dtypes}[field_index] AS dtype")
 
-    return array_cells(rows, array(map(value, columns)), keys)
 
-
-def dtypes_of(rows: DataFrame, columns: Sequence[str]) -> str:
-    """A constant array of the columns' dtypes."""
-    schema = rows.schema
-    return texts(dtype_of(schema[name].dataType) for name in columns)
+def numeric_only(names: Sequence[str]) -> list[str]:
+    """The named statistics, null for columns whose ``dtype`` is not numeric."""
+    return [f"if({is_numeric('dtype')}, {name}, NULL) AS {name}" for name in names]
 
 
 def describe_table(rows: DataFrame) -> DataFrame:
     """Dtype and missing count of every column of a table, with the statistics of the numeric ones."""
-    columns = rows.columns
-    summary = describe_cells(table_cells(rows, columns), (), rows.count())
-    typed = with_column_names(summary, columns).selectExpr("*", f"{dtypes_of(rows, columns)}[field_index] AS dtype")
-    statistics = (f"if({is_numeric('dtype')}, {name}, NULL) AS {name}" for name in DESCRIPTION)
-    return typed.selectExpr("column_name", "dtype", "n_missing", "n", *statistics)
+    typed = with_dtypes(describe_columns(rows, rows.columns), rows, rows.columns)
+    return typed.selectExpr("column_name", "dtype", "n_missing", "n", *numeric_only(DESCRIPTION))
 
 
 def describe_vectors(rows: DataFrame, vector: str) -> DataFrame:
     """Statistics of each position of an array column. A null or short array is missing at the positions it lacks."""
     n_rows = rows.count()
-    summary = describe_cells(array_cells(rows, quoted(vector)), (), n_rows)
+    summary = describe_cells(array_cells(rows, quoted(vector)), (), n_rows > GROUP_ROWS.of(rows))
     return summary.selectExpr(
         "concat('feature_', field_index) AS column_name", f"{n_rows}L - n AS n_missing", "n", *DESCRIPTION
     )
@@ -137,19 +182,19 @@ def describe_approximately(rows: DataFrame, columns: Sequence[str], rank_error:
     return with_column_names(summary, columns).select("column_name", "n", *DESCRIPTION)
 
 
-def distinct_counts(rows: DataFrame, columns: Sequence[str], key: str, precision: int = 13) -> DataFrame:
+def distinct_counts(rows: DataFrame, columns: Sequence[str], key: str, precision: int = 12) -> DataFrame:
     """Estimated distinct values per key and column, and per column overall, from one scan.
 
     The overall figure is the union of the keys' HyperLogLog sketches, which have ``2 ** precision`` registers.
     """
-
-    def sketched(name: str) -> str:
-        value = present(quoted(name))
-        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value} + 0D), NULL), {precision})"
-        return struct(column_name=text(name), n=f"count({value})", sketch=sketch)
-
-    per_key = rows.groupBy(key).agg(*named(columns=array(map(sketched, columns))))
-    sketches = checkpoint(per_key.selectExpr(quoted(key), "inline(columns)"))
+    hashes, sketched = {}, []
+    for index, name in enumerate(columns):
+        hashes[f"_hash_{index}"] = f"if({is_finite(quoted(name))}, xxhash64({quoted(name)} + 0), NULL)"
+        sketch = f"hll_sketch_agg(_hash_{index}, {precision})"
+        sketched.append(struct(column_name=text(name), n=f"count(_hash_{index})", sketch=sketch))
+
+    per_key = rows.selectExpr(quoted(key), once(**hashes)).groupBy(key).agg(*named(columns=array(sketched)))
+    sketches = checkpoint(per_key.selectExpr(quoted(key), "inline_outer(columns)"))
     overall = sketches.groupBy("column_name").agg(
         *named(n_distinct_overall="least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n))")
     )

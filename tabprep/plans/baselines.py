@@ -81,7 +81,8 @@ def extend_history(
     first, last = runs.measures["first"], runs.measures["last"]
     if first is None:
         return
-    ends = sorted({first - 1, last, *(cut for cut in runs.measures["cuts"] if first <= cut < last)})
+    # The cuts are estimates and pass through doubles, so the two ends are taken from the exact extremes.
+    ends = sorted({first - 1, last, *(cut for cut in runs.measures["cuts"][:-1] if first <= cut < last)})
     for after, end in islice(pairwise(ends), stop_after):
         step = runs.join(rows.where(f"run_id > {after} AND run_id <= {end}"), "left_semi")
         history.add(describe(step, columns, ["run_id"]))

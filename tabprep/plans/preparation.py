@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType, StructType
 from tabprep.config import PreparationSettings, feature_names
 from tabprep.functions.sql import named, quoted
 from tabprep.operators.classes import BALANCED, balance, class_counts
-from tabprep.operators.lookup import Lookup, checkpoint_and_measure
+from tabprep.operators.lookup import Lookup, checkpoint_and_measure, spread
 from tabprep.operators.scaler import Scaler, apply_scalers, feature_statistics, fit_scalers
 from tabprep.operators.split import apply_quotas, class_quotas, is_splittable, planned_test_rows
 from tabprep.sources import storage
@@ -25,6 +25,9 @@ from tabprep.sources.versions import current_version, new_version
 
 logger = logging.getLogger(__name__)
 
+# No feature is NaN, so the search for one is undecided exactly when it meets a null.
+_HAS_GAP = "array_contains(features, double('nan')) IS NULL"
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -64,7 +67,7 @@ def prepare(
     renamed = dict(zip([stratum, *positions], map(quoted, [settings.target_column, *features])))
     rows = table.select(*map(quoted, ids), *named(**renamed))
     quotas, summary = _plan_split(rows, stratum, settings)
-    rows = apply_quotas(rows, ids, quotas, settings.random_state)
+    rows = apply_quotas(spread(rows, summary["n_rows"]), ids, quotas, settings.random_state)
 
     spark = table.sparkSession
     with new_version(spark, output) as folder:
@@ -76,10 +79,11 @@ def prepare(
             summary["feature_statistics"] = [_before_and_after(row, scaler, features) for row in statistics]
 
         sets = rows.selectExpr(*map(quoted, ids), *targets, "class_index", f"{scaler.features()} AS features", "split")
-        sets.write.parquet(f"{folder}/rows", partitionBy="split")
+        _, gaps = storage.write_and_measure(sets, f"{folder}/rows", "split", n_incomplete=f"count_if({_HAS_GAP})")
         label_map = quotas.table.selectExpr(*targets, "class_index", "n_rows", "n_train", "n_test")
         label_map.write.parquet(f"{folder}/label_map")
         summary.update(
+            gaps,
             ids=list(ids),
             feature_names=list(features),
             is_scaled=settings.scale_features,
@@ -108,7 +112,10 @@ def _plan_split(rows: DataFrame, stratum: str, settings: PreparationSettings) ->
     """The quotas of the classes, and a summary of their sizes and balance."""
     is_kept = is_splittable(stratum)
     counts, summary = checkpoint_and_measure(
-        class_counts(rows, stratum), n_set_aside=f"coalesce(sum(if({is_kept}, 0, n_rows)), 0)", **balance(is_kept)
+        class_counts(rows, stratum),
+        n_rows="coalesce(sum(n_rows), 0)",
+        n_set_aside=f"coalesce(sum(if({is_kept}, 0, n_rows)), 0)",
+        **balance(is_kept),
     )
     quotas = Lookup(
         class_quotas(counts.where(is_kept), stratum, settings.test_size, at_most=summary["n_classes"]),
@@ -155,7 +162,7 @@ def prepare_each(
     """
     target = settings.target_column
     is_labelled = f"{quoted(target)} IS NOT NULL"
-    counts, size = checkpoint_and_measure(class_counts(table, target, [key]), n_counts="count(1)")
+    counts, size = checkpoint_and_measure(class_counts(table, target, [key]), n_counts="count(1)", n_rows="sum(n_rows)")
     n_test = planned_test_rows("n_labelled", settings.test_size)
     status = f"""CASE
         WHEN n_labelled = 0 THEN 'no_labels'
@@ -172,7 +179,8 @@ def prepare_each(
     verdicts = counts.groupBy(key).agg(*sizes).select("*", *named(status=status)).drop("smallest")
     accepted = counts.where(is_labelled).join(verdicts.where("status = 'prepared'"), key, "left_semi")
     quotas = Lookup(class_quotas(accepted, target, settings.test_size, [key], size["n_counts"]), [key, target])
-    rows = apply_quotas(table.select(*map(quoted, [*ids, key, target, *features])), ids, quotas, settings.random_state)
+    rows = spread(table.select(*map(quoted, [*ids, key, target, *features])), size["n_rows"] or 0)
+    rows = apply_quotas(rows, ids, quotas, settings.random_state)
 
     with new_version(table.sparkSession, output) as folder:
         if settings.scale_features:

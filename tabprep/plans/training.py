@@ -24,6 +24,7 @@ from tabprep.models.store import Model, save_model
 from tabprep.models.svm import fit_svm
 from tabprep.operators.classes import class_counts
 from tabprep.operators.evaluation import confusion_counts
+from tabprep.operators.lookup import spread
 from tabprep.operators.scaler import Scaler
 from tabprep.operators.scoring import ANSWER
 from tabprep.plans.evaluation import evaluate_prepared, predict, write_reports
@@ -56,6 +57,8 @@ def usable_rows(table: DataFrame, features: Sequence[str], target: str = "target
 
 def fit(prepared: Prepared, settings: ModelSettings = ModelSettings()) -> Trained:
     """Fit a model on the prepared train set."""
+    if prepared.summary["n_incomplete"]:
+        raise ValueError(f"{prepared.summary['n_incomplete']} rows lack a feature; prepare only the usable rows")
     classes = collect_at_most(prepared.label_map, MAX_CLASSES, "classes")
     rows = prepared.rows.where("split = 'train'")
     return _fit(rows, prepared.ids, prepared.summary["n_train"], classes, prepared.scaler, settings)
@@ -68,10 +71,8 @@ def _fit(
         raise ValueError("there are no rows to train on")
     classes = sorted(classes, key=lambda entry: entry.target)
     codes = tuple(entry.target for entry in classes)
-    # Whether an array holds NaN is unknown, hence null, exactly when one of its elements is.
-    is_complete = "array_contains(features, double('nan')) IS NOT NULL"
     examples = rows.selectExpr(
-        f"if({is_complete}, features, raise_error('a train row lacks a feature')) AS features",
+        "features",
         f"int(array_position({bigints(codes)}, target)) - 1 AS class_index",
         f"xxhash64({', '.join(map(quoted, ids))}) AS draw",
     )
@@ -122,10 +123,11 @@ def train_on_all(
     """Fit a scaler and a model on every usable row of a table with an integer ``target``, and publish them."""
     rows = usable_rows(table, features)
     classes = collect_at_most(class_counts(rows, "target"), MAX_CLASSES, "classes")
+    n_rows = sum(entry.n_rows for entry in classes)
+    rows = spread(rows.select(*map(quoted, [*ids, "target", *features])), n_rows)
     scaler = Scaler.fit(rows, features)
     scaled = rows.selectExpr(*map(quoted, ids), "target", f"{scaler.features()} AS features")
-    trained = _fit(scaled, ids, sum(entry.n_rows for entry in classes), classes, scaler, settings)
-    return _publish(table.sparkSession, trained, output)
+    return _publish(table.sparkSession, _fit(scaled, ids, n_rows, classes, scaler, settings), output)
 
 
 def train_and_evaluate(

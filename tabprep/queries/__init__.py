@@ -3,3 +3,32 @@
 They show how the operators and stages are put together. What a job publishes goes to a new folder below
 ``spark.checkpoint.dir``; call the stages in ``tabprep.plans`` and ``tabprep.streaming`` to choose the place.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tabprep.queries import (
+    checks,
+    deliveries,
+    documents,
+    monitoring,
+    preparation,
+    profiling,
+    scoring,
+    streams,
+    training,
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job by its name."""
+    return {
+        name: function
+        for module in (deliveries, documents, profiling, checks, preparation, training, scoring, monitoring, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -28,19 +28,19 @@ def validate_sample_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_missing_values(spark: SparkSession, folder: str) -> DataFrame:
     """Judge each run's missing values by the missing-rate limit and the required columns."""
-    samples = read_table(spark, folder, "samples")
+    samples = read_samples(spark, folder)
     return checks.missing_values(samples, DATA_COLUMNS, "run_id", read_rules(spark, folder))
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Count the values outside their declared range per run and column, and show the worst."""
-    samples = read_table(spark, folder, "samples")
+    samples = read_samples(spark, folder)
     return checks.range_violations(samples, DATA_COLUMNS, "run_id", read_rules(spark, folder))
 
 
 def check_row_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Tell whether each run delivered too few rows, too many or enough."""
-    return checks.row_bounds(read_table(spark, folder, "samples"), "run_id")
+    return checks.row_bounds(read_samples(spark, folder), "run_id")
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,8 +50,8 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_breaking_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Separate the rows that lack a required value or leave a range from the clean ones, and list them."""
-    rules, output = read_rules(spark, folder), scratch_folder(spark, "screened")
-    offenders = validation.separate_rule_breakers(read_samples(spark, folder), DATA_COLUMNS, rules, output)
+    samples, rules = read_samples(spark, folder, spread=True), read_rules(spark, folder)
+    offenders = validation.separate_rule_breakers(samples, DATA_COLUMNS, rules, scratch_folder(spark, "screened"))
     return offenders.select("sample_id", "run_id", "missing_required", "out_of_range")
 
 
@@ -62,14 +62,14 @@ def anomaly_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def drift_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Score every column's mean against the run before."""
-    return drift.rolling_drift(read_table(spark, folder, "samples"), DATA_COLUMNS, "run_id")
+    return drift.rolling_drift(read_samples(spark, folder), DATA_COLUMNS, "run_id")
 
 
 def drift_pinned_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Score all runs against each column's first mean, which shows drift too slow to see from run to run."""
-    return drift.pinned_drift(read_table(spark, folder, "samples"), DATA_COLUMNS, "run_id")
+    return drift.pinned_drift(read_samples(spark, folder), DATA_COLUMNS, "run_id")
 
 
 def distribution_check(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how far each feature's whole distribution moved since the run before."""
-    return distribution_distances(read_table(spark, folder, "samples"), FEATURES, "run_id")
+    return distribution_distances(read_samples(spark, folder), FEATURES, "run_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.config import GeneratorSettings
-from tabprep.operators import feeds, reports
+from tabprep.operators import feeds, gate, reports
 from tabprep.operators.deliveries import Deliveries, check_headers, read_headers
 from tabprep.plans import ingestion, loading, validation
 from tabprep.sources.storage import scratch_folder
@@ -88,3 +88,11 @@ def infer_schema_rules(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Count each feed's files that are unreadable, incomplete, out of range, drifted or clean."""
     return feeds.scorecard(_deliveries(spark, folder), read_rules(spark, folder))
+
+
+def gate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate all deliveries, then let each feed's newest saved report decide whether the feed may proceed."""
+    output = scratch_folder(spark, "validation")
+    validation.validate_deliveries(_deliveries(spark, folder), read_rules(spark, folder), output)
+    outcomes = gate.gate_outcomes(validation.saved_reports(spark, output))
+    return outcomes.selectExpr("feed_id", "result_id AS file_id", "may_proceed", "size(issues) AS n_issues")

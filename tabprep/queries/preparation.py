@@ -9,7 +9,7 @@ from tabprep.models.store import load_scalers
 from tabprep.operators import classes, scaler, split
 from tabprep.plans.preparation import Prepared, prepare, prepare_each
 from tabprep.sources.storage import scratch_folder
-from tabprep.sources.tables import FEATURES, read_labelled_matrix, read_samples, read_table
+from tabprep.sources.tables import FEATURES, name_positions, read_labelled_matrix, read_samples, read_table
 from tabprep.sources.versions import publish_table
 
 
@@ -29,6 +29,13 @@ def prepare_unscaled(spark: SparkSession, folder: str) -> DataFrame:
     return prepared.rows.select("sample_id", "split", "target", "features")
 
 
+def prepared_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure the saved features of both sets: train has mean 0 and deviation 1, and test should come close."""
+    prepared = _prepare_samples(spark, folder, PreparationSettings())
+    statistics = scaler.feature_statistics(name_positions(prepared.rows, len(FEATURES)), FEATURES, ["split"])
+    return statistics.selectExpr("split", "feature_name", "n", "mean", "population_std AS std")
+
+
 def prepare_text_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare the labelled vectors, whose text labels are encoded on the way."""
     matrix, settings = read_labelled_matrix(spark, folder), PreparationSettings(target_column="label")
@@ -50,7 +57,7 @@ def label_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Give each run's class distribution and a verdict on its balance."""
-    return classes.class_balance(read_table(spark, folder, "samples"), "target", "run_id")
+    return classes.class_balance(read_samples(spark, folder), "target", "run_id")
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +68,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_target_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of each class code in the train and the test set, with zeros for the codes in between."""
-    return split.dense_split_counts(read_table(spark, folder, "samples"), "target")
+    return split.dense_split_counts(read_samples(spark, folder), "target")
 
 
 def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +80,8 @@ def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def scale_each_run(spark: SparkSession, folder: str) -> DataFrame:
     """Standardize each run with a scaler fitted on that run alone."""
-    samples = read_samples(spark, folder)
-    scaled = scaler.apply_scalers(samples, FEATURES, scaler.fit_scalers(samples, FEATURES, "run_id"))
+    scalers = scaler.fit_scalers(read_samples(spark, folder), FEATURES, "run_id")
+    scaled = scaler.apply_scalers(read_samples(spark, folder, spread=True), FEATURES, scalers)
     return scaled.select("sample_id", "run_id", "features")
 
 

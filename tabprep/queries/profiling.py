@@ -17,12 +17,12 @@ def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Describe every data column in a single pass, with quartiles estimated to a rank error of 0.001."""
-    return statistics.describe_approximately(read_samples(spark, folder), DATA_COLUMNS)
+    return statistics.describe_approximately(read_samples(spark, folder, spread=True), DATA_COLUMNS)
 
 
 def profile_mixed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Profile lineitem, a table of mixed types for which nothing is declared."""
-    return statistics.describe_table(read_table(spark, folder, "lineitem", spread=True))
+    return statistics.describe_table(read_table(spark, folder, "lineitem"))
 
 
 def profile_wide_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,17 +40,17 @@ def profile_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct values of each column per run and overall, which exposes stuck features."""
-    return statistics.distinct_counts(read_table(spark, folder, "samples"), DATA_COLUMNS, "run_id")
+    return statistics.distinct_counts(read_samples(spark, folder), DATA_COLUMNS, "run_id")
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Count each run's rows, repeated rows and missing cells."""
-    return duplicates.quality_counts(read_table(spark, folder, "samples"), DATA_COLUMNS, "run_id")
+    return duplicates.quality_counts(read_samples(spark, folder), DATA_COLUMNS, "run_id")
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """List the contents that were loaded more than once, and across how many runs."""
-    groups = duplicates.duplicate_groups(read_table(spark, folder, "samples"), DATA_COLUMNS, "sample_id", "run_id")
+    groups = duplicates.duplicate_groups(read_samples(spark, folder), DATA_COLUMNS, "sample_id", "run_id")
     return groups.withColumnRenamed("n_keys", "n_runs")
 
 

@@ -12,13 +12,17 @@ from tabprep.sources.storage import scratch_folder
 from tabprep.sources.tables import DATA_COLUMNS, read_samples, read_table
 
 
+def _samples(spark: SparkSession, folder: str) -> DataFrame:
+    return read_samples(spark, folder, spread=True)
+
+
 def _score_samples(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
     models = load_models(spark, folder, algorithm)
-    return serving.score_table(read_samples(spark, folder), "sample_id", models, scratch_folder(spark, "unscored"))
+    return serving.score_table(_samples(spark, folder), "sample_id", models, scratch_folder(spark, "unscored"))
 
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluation.count_predictions(read_samples(spark, folder), load_models(spark, folder), "target")
+    return evaluation.count_predictions(_samples(spark, folder), load_models(spark, folder), "target")
 
 
 def batch_score_linear(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +38,7 @@ def batch_score_forest(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     """Run the evaluation stage for every stored model, and return their metrics."""
     output = scratch_folder(spark, "evaluation")
-    return evaluate_models(read_samples(spark, folder), load_models(spark, folder), output)
+    return evaluate_models(_samples(spark, folder), load_models(spark, folder), output)
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,18 +54,18 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
 def accuracy_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Show the current model's accuracy on each run beside that run's drift flag."""
     model = load_current_model(spark, folder)
-    return evaluation.accuracy_beside_drift(read_samples(spark, folder), model, DATA_COLUMNS, "target", "run_id")
+    return evaluation.accuracy_beside_drift(_samples(spark, folder), model, DATA_COLUMNS, "target", "run_id")
 
 
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the stored models pair by pair on the rows that both can score."""
-    return evaluation.agreement(read_samples(spark, folder), load_models(spark, folder), "target")
+    return evaluation.agreement(_samples(spark, folder), load_models(spark, folder), "target")
 
 
 def confidence_vs_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Show how often each stored logistic regression is right at each level of confidence."""
     models = load_models(spark, folder, "logistic_regression")
-    return evaluation.calibration(read_samples(spark, folder), models, "target")
+    return evaluation.calibration(_samples(spark, folder), models, "target")
 
 
 def model_info(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,6 @@
 SELECT vector_id,
-    nullif(features[1], 'nan') AS feature_0, nullif(features[2], 'nan') AS feature_1,
-    nullif(features[3], 'nan') AS feature_2, nullif(features[4], 'nan') AS feature_3,
-    nullif(features[5], 'nan') AS feature_4, nullif(features[6], 'nan') AS feature_5,
-    nullif(features[7], 'nan') AS feature_6, nullif(features[8], 'nan') AS feature_7,
+    numbers[1] AS feature_0, numbers[2] AS feature_1, numbers[3] AS feature_2, numbers[4] AS feature_3,
+    numbers[5] AS feature_4, numbers[6] AS feature_5, numbers[7] AS feature_6, numbers[8] AS feature_7,
     nullif(label, '') AS target
-FROM labelled_vectors
+FROM (SELECT *, list_transform(features, lambda x: CASE WHEN NOT isnan(x) THEN x END) AS numbers FROM labelled_vectors)
 WHERE len(features) = 8

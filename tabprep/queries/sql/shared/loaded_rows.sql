@@ -8,15 +8,19 @@ declared_cells AS (
     FROM file_cells JOIN declared USING (column_name)
     GROUP BY file_id, line_no
 ),
+headers AS (
+    SELECT file_id, names,
+        (SELECT arg_min(column_name, place) FROM declared WHERE NOT list_contains(names, column_name)) AS first_absent
+    FROM files
+),
 loaded_rows AS (
     SELECT file_id, line_no, line, numbers,
         CASE WHEN exact_target = trunc(exact_target) THEN try_cast(exact_target AS BIGINT) END AS target,
-        (SELECT arg_min(column_name, place) FROM declared WHERE NOT list_contains(names, column_name)) AS first_absent,
         CASE
             WHEN first_absent IS NOT NULL THEN ['missing_column', first_absent]
             WHEN len(fields) > len(names) THEN ['too_many_fields', NULL]
             WHEN first_junk IS NOT NULL THEN ['not_a_number', first_junk]
             WHEN numbers[21] IS NOT NULL AND target IS NULL THEN ['bad_target', 'target']
         END AS fault
-    FROM data_rows JOIN files USING (file_id) LEFT JOIN declared_cells USING (file_id, line_no)
+    FROM data_rows JOIN headers USING (file_id) LEFT JOIN declared_cells USING (file_id, line_no)
 )

@@ -16,9 +16,9 @@ from tabprep.streaming.validation import FileGate, RunningProfile, RunValidator
 
 def stream_gate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Gate files as they arrive, and append the rows of those that pass."""
-    job = FileGate(spark, scratch_folder(spark, "gate"), read_rules(spark, folder))
     read_lines = partial(read_table, spark, folder, "csv_lines")
-    job.start(stream_table(spark, folder, "csv_files"), read_lines).awaitTermination()
+    job = FileGate(spark, scratch_folder(spark, "gate"), read_rules(spark, folder), read_lines)
+    job.start(stream_table(spark, folder, "csv_files")).awaitTermination()
     return job.read()
 
 

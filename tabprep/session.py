@@ -17,11 +17,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Standing jobs take checkpoints in every batch; Spark drops each one once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams remember every id they have seen, which outgrows the heap of an executor.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -46,7 +46,8 @@ SCHEMAS = {
 MAX_RULES = 10_000
 
 # A Parquet row group is read by one task, so a table with fewer of them than there are cores leaves cores idle.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Up to this size per core it pays to deal the rows out.
+_SPREAD_BYTES = 32 * 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -62,14 +63,13 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     path = table_path(folder, name)
     rows = (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and storage.is_smaller_than(spark, path, cores, cores * _ROW_GROUP_BYTES // 2):
+    if spread and storage.is_smaller_than(spark, path, cores, cores * _SPREAD_BYTES):
         return rows.repartition(cores, "_metadata.row_index")
     return rows
 
 
-def read_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """The samples, for a job that works on each of their cells."""
-    return read_table(spark, folder, "samples", spread=True)
+def read_samples(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, folder, "samples", spread)
 
 
 def read_files_and_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -87,11 +87,9 @@ def read_labelled_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return name_positions(read_table(spark, folder, "labelled_vectors"), VECTOR_WIDTH)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
+    """Read a table's files as a stream with the declared schema. A backlog is worked off in batches."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     storage.require(spark, table_path(folder, name))
     # As a pattern the path may name a single file as well as a folder.
     return reader.parquet(table_path(folder, "{" + name + "}"))
@@ -99,7 +97,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of settings or parameters as a table. Passed through Arrow, it needs no Python worker to read."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))))
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

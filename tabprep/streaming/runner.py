@@ -11,6 +11,14 @@ from tabprep.sources.versions import StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# State without a watermark outgrows the heap, so it is kept on disk unless the session chooses otherwise.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(rows: DataFrame, on_batch: BatchHandler, output: str, mode: str, interval: str | None) -> StreamingQuery:
     """Start a stream that keeps its progress and state below ``output``.
@@ -19,7 +27,16 @@ def start(rows: DataFrame, on_batch: BatchHandler, output: str, mode: str, inter
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output}/_progress").start()
+    conf = rows.sparkSession.conf
+    defaults = {name: value for name, value in _STATE_STORE.items() if conf.get(name, None) is None}
+    # A stream copies the session's settings when it starts, so they need to be in place for no longer.
+    try:
+        for name, value in defaults.items():
+            conf.set(name, value)
+        return writer.option("checkpointLocation", f"{output}/_progress").start()
+    finally:
+        for name in defaults:
+            conf.unset(name)
 
 
 def into(table: StoredTable) -> BatchHandler:

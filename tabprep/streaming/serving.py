@@ -1,7 +1,7 @@
 """The live side of the prediction service: answers, request metrics and drift alerts.
 
 A request counts once however late it is repeated, so the ids are remembered without a watermark. That state is
-spread evenly by id and belongs on disk; ``tabprep.session`` selects the RocksDB state store for it.
+spread evenly by id and kept on disk.
 """
 
 from __future__ import annotations

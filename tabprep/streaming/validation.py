@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabprep.config import ColumnRule, ValidationSettings
 from tabprep.functions.rules import absent_names
 from tabprep.functions.sql import named
-from tabprep.operators.checks import RANGE_COUNTS, with_bounds
+from tabprep.operators.checks import range_counts
 from tabprep.operators.deliveries import HEADER_NAMES, Deliveries
 from tabprep.operators.drift import MEANS_BY_NAME, with_drift
 from tabprep.operators.lookup import Lookup, checkpoint
@@ -25,30 +26,28 @@ from tabprep.streaming import runner
 
 
 class FileGate:
-    """Records the outcome of every arriving file, and appends the data rows of those that pass."""
+    """Records the outcome of every arriving file, and appends the data rows of those that pass.
 
-    def __init__(self, spark: SparkSession, output: str, rules: Sequence[ColumnRule]):
-        self.output, self.rules = output, rules
+    ``read_lines`` is called for each batch, so that it sees the lines of the files that have just arrived.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, rules: Sequence[ColumnRule], read_lines: Callable[[], DataFrame]
+    ):
+        self.output, self.rules, self.read_lines = output, rules, read_lines
         self.accepted = StoredTable(spark, f"{output}/accepted", "file_id bigint, line_no bigint, line string")
         self.outcomes = StoredTable(
             spark, f"{output}/outcomes", "file_id bigint, feed_id bigint, outcome string, n_rows bigint, header string"
         )
 
-    def start(
-        self, arrivals: DataFrame, read_lines: Callable[[], DataFrame], interval: str | None = None
-    ) -> StreamingQuery:
-        """``read_lines`` is called for each batch, so that it sees the lines of the files that have just arrived."""
-
-        def on_batch(files: DataFrame, batch_id: int) -> None:
-            arrived = Lookup(files, ["file_id"], first="min(file_id)", last="max(file_id)")
-            if arrived.measures["first"] is not None:
-                # The range lets the scan skip the lines of earlier deliveries.
-                lines = read_lines().where("file_id BETWEEN {first} AND {last}".format(**arrived.measures))
-                self._gate(Deliveries.read(arrived.table, arrived.join(lines, "left_semi")), batch_id)
-
-        return runner.start(arrivals, on_batch, self.output, "append", interval)
+    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return runner.start(arrivals, self._gate, self.output, "append", interval)
 
-    def _gate(self, deliveries: Deliveries, batch_id: int) -> None:
+    def _gate(self, files: DataFrame, batch_id: int) -> None:
+        arrived = Lookup(files, ["file_id"], first="min(file_id)", last="max(file_id)")
+        # The range lets the scan skip the lines of earlier deliveries.
+        lines = self.read_lines().where(F.col("file_id").between(arrived.measures["first"], arrived.measures["last"]))
+        deliveries = Deliveries.read(arrived.table, arrived.join(lines, "left_semi"))
         outcome = f"""CASE
             WHEN status != 'readable' THEN status
             WHEN size({absent_names(HEADER_NAMES, self.rules)}) > 0 THEN 'missing_columns'
@@ -86,9 +85,10 @@ class RunValidator:
         )
 
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-        cells = with_bounds(cells_of(rows, self.columns, ["run_id"]), self.columns, self.rules)
-        summary = with_column_names(summarize(cells, ["run_id"], **RANGE_COUNTS), self.columns, ["run_id"])
-        changes = summary.select("*", *named(n_rows="n + n_missing", n_out_of_range="n_below + n_above"))
+        cells = cells_of(rows, self.columns, ["run_id"])
+        summary = summarize(cells, ["run_id"], **range_counts(self.columns, self.rules))
+        totals = named(n_rows="n + n_missing", n_out_of_range="n_below + n_above")
+        changes = with_column_names(summary, self.columns, ["run_id"]).select("*", *totals)
         return runner.start(changes.select(self.statistics.schema.names), self._revise, self.output, "update", interval)
 
     def _revise(self, changes: DataFrame, batch_id: int) -> None:
