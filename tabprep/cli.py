@@ -14,7 +14,7 @@ from tabprep.config import Config
 from tabprep.models.store import load_current_model, load_models, load_scalers
 from tabprep.operators.gate import GateClosed, require_passed
 from tabprep.plans import baselines, evaluation, ingestion, loading, preparation, serving, training, validation
-from tabprep.plans.chain import Chain
+from tabprep.plans.chain import Chain, prepare_ingested
 from tabprep.queries import all_queries
 from tabprep.session import build_session
 from tabprep.sources.csv import read_delivered_files
@@ -50,15 +50,12 @@ def gate(spark: SparkSession, config: Config, validated: str, feed: str | None =
 
 def ingest(spark: SparkSession, config: Config, files: str, output: str) -> None:
     """Load CSV files into a typed table, and quarantine the bad rows."""
-    ingestion.ingest_folder(spark, _current(spark, files), output, config.features, config.preparation.target_column)
+    ingestion.ingest_folder(spark, _current(spark, files), output, config.layout)
 
 
 def prepare(spark: SparkSession, config: Config, ingested: str, output: str) -> None:
     """Split the complete ingested rows by class and standardize them."""
-    target = config.preparation.target_column
-    loaded = ingestion.load_ingested(spark, ingested, config.features, target)
-    rows = training.usable_rows(loaded.rows, config.features, target)
-    preparation.prepare(rows, ["file_id", "line_no"], output, config.features, config.preparation)
+    prepare_ingested(spark, ingested, output, config)
 
 
 def train(spark: SparkSession, config: Config, prepared: str, output: str) -> None:

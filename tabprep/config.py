@@ -36,6 +36,15 @@ class ColumnRule:
     max_value: float | None = None
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The columns that are loaded from delivered files: numeric features, and a target of whole numbers or text."""
+
+    features: tuple[str, ...] = tuple(feature_names(20))
+    target: str = "target"
+    text_target: bool = False
+
+
 @dataclass(frozen=True)
 class GeneratorSettings:
     """Shape of a generated data set. Features that are neither informative nor redundant are noise."""
@@ -160,13 +169,18 @@ class Config:
     """The settings of all stages. ``features`` are the columns that models learn from, in input order."""
 
     rules: tuple[ColumnRule, ...] = ()
-    features: tuple[str, ...] = tuple(feature_names(GeneratorSettings.n_features))
+    features: tuple[str, ...] = Layout.features
+    text_target: bool = False
     generator: GeneratorSettings = GeneratorSettings()
     validation: ValidationSettings = ValidationSettings()
     preparation: PreparationSettings = PreparationSettings()
     model: ModelSettings = ModelSettings()
     retry: RetrySettings = RetrySettings()
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(self.features, self.preparation.target_column, self.text_target)
+
     @classmethod
     def from_dict(cls, document: Mapping[str, Any]) -> Config:
         """Read settings that stand either in their section or at the top level; the section wins."""
@@ -183,6 +197,7 @@ class Config:
         return cls(
             rules=_rules(section("schema")),
             features=tuple(preparation.get("numeric_features") or cls.features),
+            text_target=preparation.get("target_type") == "text",
             generator=_settings(GeneratorSettings, section("data_source")),
             validation=_settings(ValidationSettings, {**section("validation", "numeric_constraints"), **switches}),
             preparation=_settings(PreparationSettings, preparation),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tabprep.functions.sql import text
+from tabprep.functions.sql import NAN, text
+from tabprep.functions.values import is_finite
 
 # The cell texts that mean "no value": the empty cell and the usual spreadsheet and pandas spellings.
 MISSING_TOKENS = (
@@ -29,7 +30,9 @@ MISSING_TOKENS = (
 # Spark's own cast is too generous to decide these: it also takes "1.5f", "0x1p3" and "Infinity".
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]{1,18}+ *+\z"
-_PLAIN_LINE = r"\A[+-9]*+\z"
+
+# Digits, signs, points and commas only, and too few of them to spell a number beyond the range of a double.
+_PLAIN_LINE = r"\A[+-9]{0,308}+\z"
 
 
 def is_blank(line: str) -> str:
@@ -47,13 +50,22 @@ def is_integer(cell: str) -> str:
 
 
 def is_plain(line: str) -> str:
-    """True for a line without any character that the cast would be too generous about."""
+    """True for a line whose cells the cast alone can decide, which saves a pattern match for each."""
     return f"({line} RLIKE {text(_PLAIN_LINE)})"
 
 
-def decimal_value(cell: str, in_plain_line: str = "false") -> str:
-    """The value of an ASCII decimal, else null. It is infinite if the decimal is beyond the range of a double."""
-    return f"if(({in_plain_line} AND {cell} != '') OR {cell} RLIKE {text(_DECIMAL)}, try_cast({cell} AS double), NULL)"
+def decimal_value(cell: str) -> str:
+    """The value of a finite ASCII decimal, else null."""
+    value = f"try_cast({cell} AS double)"
+    return f"if({cell} RLIKE {text(_DECIMAL)} AND {is_finite(value)}, {value}, NULL)"
+
+
+def number_or_nan(cell: str, in_plain_line: str) -> str:
+    """The value of a cell: null if it is missing, and NaN if it is neither missing nor a number."""
+    return f"""CASE
+        WHEN {in_plain_line} AND {cell} != '' THEN coalesce(try_cast({cell} AS double), {NAN})
+        WHEN NOT {is_missing(cell)} THEN coalesce({decimal_value(cell)}, {NAN})
+    END"""
 
 
 def whole_value(cell: str, value: str) -> str:

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NAN = "double('nan')"
+
 
 def quoted(name: str) -> str:
     """A column name, whatever characters it holds."""
@@ -41,6 +43,11 @@ def bigints(values: Iterable[int]) -> str:
     return array(f"{int(value)}L" for value in values)
 
 
+def index_of(elements: str, value: str) -> str:
+    """The first position of a value in an array, counted from 0; -1 if it is not there."""
+    return f"(int(array_position({elements}, {value})) - 1)"
+
+
 def struct(**fields: str) -> str:
     return "named_struct(" + ", ".join(f"{text(name)}, {value}" for name, value in fields.items()) + ")"
 

@@ -24,7 +24,7 @@ _GROVES = 4
 
 # Every task ships a histogram for every open node, whatever its rows, so a task should have many of them.
 _FEWEST_TASK_ROWS = 10_000
-_MOST_TASK_ROWS = 250_000
+_MOST_TASK_ROWS = 1_000_000
 
 # The part of MLlib's saved trees that is read back.
 _SAVED_NODES = (

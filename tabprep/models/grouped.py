@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabprep.config import LogisticSettings
-from tabprep.functions.sql import named, quoted
+from tabprep.functions.sql import index_of, named, quoted
 from tabprep.limits import group_rows
 from tabprep.models.estimators import to_lists, to_matrix
 from tabprep.models.examples import sum_blocks
@@ -30,6 +30,7 @@ _PACKED_ROWS = 32_768
 _SEARCHES = pa.schema(
     {
         "group": pa.int64(),
+        "n_rows": pa.int64(),
         "point": pa.list_(pa.list_(pa.float64())),
         "step": pa.list_(pa.list_(pa.float64())),
         "objective": pa.float64(),
@@ -51,8 +52,8 @@ def fit_each_group(
     facts = named(n_rows="sum(n_rows)", classes=f"sort_array(collect_list({quoted(target)}))")
     is_large = f"n_rows > {group_rows(rows, len(features))}"
     trainable = class_counts(rows, target, [key]).groupBy(key).agg(*facts).where("size(classes) > 1")
-    groups = Lookup(trainable, [key], n_large=f"count_if({is_large})", n_rows="coalesce(sum(n_rows), 0)")
-    rows = spread(groups.join(rows, "left_semi"), groups.measures["n_rows"])
+    groups = Lookup(trainable, [key], size="n_rows", n_large=f"count_if({is_large})", n_rows="sum(n_rows)")
+    rows = spread(groups.join(rows, "left_semi"), groups.measures["n_rows"] or 0, [row_id])
     scalers = fit_scalers(rows, features, key)
 
     group = f"bigint({quoted(key)}) AS group"
@@ -60,14 +61,14 @@ def fit_each_group(
         group,
         "n_rows",
         "features",
-        f"int(array_position(classes, {quoted(target)})) - 1 AS class_index",
+        f"{index_of('classes', quoted(target))} AS class_index",
         f"pmod(xxhash64({quoted(row_id)}), n_rows div {_PACKED_ROWS} + 1) AS block",
     )
     searches = _solve_in_memory(examples.where(f"NOT {is_large}"), settings)
     if groups.measures["n_large"]:
         zeros = f"array_repeat(array_repeat(0D, {len(features) + 1}), size(classes))"
         start = named(point=zeros, step=zeros, objective="double('inf')", iterations="0", converged="false")
-        starts = groups.table.where(is_large).selectExpr(group, "classes").select("group", *start)
+        starts = groups.table.where(is_large).selectExpr(group, "n_rows", "classes").select("group", "n_rows", *start)
         searches = searches.unionByName(_solve_by_blocks(examples.where(is_large), starts, settings))
 
     models = searches.selectExpr(
@@ -78,11 +79,12 @@ def fit_each_group(
         "iterations",
         "converged",
     )
-    return scalers.join(groups.join(models))
+    return scalers.join_evenly(groups.join_evenly(models))
 
 
-def _search_row(group: int, search: Search) -> dict[str, Any]:
-    return {**search._asdict(), "group": group, "point": search.point.tolist(), "step": search.step.tolist()}
+def _search_row(group: int, n_rows: int, search: Search) -> dict[str, Any]:
+    matrices = {"point": search.point.tolist(), "step": search.step.tolist()}
+    return {"group": group, "n_rows": n_rows, **search._asdict(), **matrices}
 
 
 def _solve_in_memory(examples: DataFrame, settings: LogisticSettings) -> DataFrame:
@@ -90,7 +92,7 @@ def _solve_in_memory(examples: DataFrame, settings: LogisticSettings) -> DataFra
         features, classes = to_matrix(rows["features"]), rows["class_index"].to_numpy()
         total = partial(sum_blocks, features=features, classes=classes)
         search = minimize(total, features.shape[1], classes.max() + 1, settings)
-        return pa.Table.from_pylist([_search_row(rows["group"][0].as_py(), search)], _SEARCHES)
+        return pa.Table.from_pylist([_search_row(rows["group"][0].as_py(), len(rows), search)], _SEARCHES)
 
     groups = examples.select("group", "features", "class_index").groupBy("group")
     return groups.applyInArrow(solve, from_arrow_schema(_SEARCHES))
@@ -102,17 +104,18 @@ def _solve_by_blocks(examples: DataFrame, starts: DataFrame, settings: LogisticS
             advanced = []
             for row, sums in zip(batch.select(_SEARCHES.names).to_pylist(), batch["sums"]):
                 search = Search(np.array(row["point"]), np.array(row["step"]), row["objective"], row["iterations"])
-                advanced.append(_search_row(row["group"], advance(search, sums.values.to_numpy(), settings)))
+                search = advance(search, sums.values.to_numpy(), settings)
+                advanced.append(_search_row(row["group"], row["n_rows"], search))
             yield pa.RecordBatch.from_pylist(advanced, _SEARCHES)
 
     packed = examples.groupBy("group", "block").agg(*named(rows="collect_list(struct(features, class_index))"))
     blocks = checkpoint(packed.selectExpr("group", "flatten(rows.features) AS features", "rows.class_index AS classes"))
     is_open = f"NOT converged AND iterations < {int(settings.max_iter)}"
-    searches = Lookup(starts, ["group"], n_open=f"count_if({is_open})")
+    searches = Lookup(starts, ["group"], size="n_rows", n_open=f"count_if({is_open})")
     while searches.measures["n_open"]:
         # The sums are added term by term, so that each task pre-aggregates the blocks of a group.
         sums = (
-            searches.join(blocks, weight="size(classes)")
+            searches.join(blocks)
             .where(is_open)
             .mapInArrow(_measure_blocks, "group bigint, sums array<double>")
             .selectExpr("group", "posexplode(sums) AS (position, term)")
@@ -123,7 +126,7 @@ def _solve_by_blocks(examples: DataFrame, starts: DataFrame, settings: LogisticS
         )
         advanced = searches.table.join(sums, "group").mapInArrow(take_steps, from_arrow_schema(_SEARCHES))
         finished = searches.table.where(f"NOT ({is_open})")
-        searches = Lookup(advanced.unionByName(finished), ["group"], n_open=f"count_if({is_open})")
+        searches = Lookup(advanced.unionByName(finished), ["group"], size="n_rows", n_open=f"count_if({is_open})")
     return searches.table
 
 

@@ -73,7 +73,7 @@ def pool_documents(documents: DataFrame) -> DataFrame:
     counted = listed.select(*keys, *named(**_statistics("entry"))).where("n >= 1 AND mean IS NOT NULL")
     entries = checkpoint(counted.drop("p25", "p50", "p75"))
     pooled_mean = "if(min(mean) = max(mean), min(mean), sum(n * mean) / sum(n))"
-    centres = Lookup(entries.groupBy(*keys).agg(*named(centre=pooled_mean)), keys)
+    centres = Lookup(entries.groupBy(*keys).agg(*named(centre=pooled_mean, _size="count(1)")), keys, size="_size")
     squares = "sum((n - 1) * pow(coalesce(std, 0D), 2) + n * pow(mean - centre, 2))"
     pooled = named(
         n_documents="count(1)",

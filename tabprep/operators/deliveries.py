@@ -14,14 +14,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tabprep.config import ColumnRule
+from tabprep.config import ColumnRule, Layout
 from tabprep.functions import cells
 from tabprep.functions.rules import absent_names, rule_map, unexpected_names
-from tabprep.functions.sql import named, once, quoted, struct, texts
-from tabprep.functions.values import is_finite, present
+from tabprep.functions.sql import NAN, index_of, named, once, quoted, struct, texts
 from tabprep.limits import GROUP_ROWS
 from tabprep.operators import statistics
-from tabprep.operators.lookup import Lookup, union
+from tabprep.operators.lookup import Lookup
 
 CHUNK_LINES = 1024
 
@@ -87,7 +86,7 @@ class Deliveries:
     """The contents of the files in ``headers``, which is all or part of the result of ``read_headers``."""
 
     def __init__(self, headers: DataFrame, lines: DataFrame):
-        self._lookup = Lookup(headers, ["file_id"], n_files="count(1)", most_lines="coalesce(max(n_lines), 0)")
+        self._lookup = Lookup(headers, ["file_id"], size="n_lines", n_files="count(1)", most_lines="max(n_lines)")
         self._lines = lines
         self.headers = self._lookup.table
         self.n_files = self._lookup.measures["n_files"]
@@ -107,20 +106,28 @@ class Deliveries:
             lines = self._lookup.join(lines, "left_semi")
         stretches = lines.groupBy("file_id", *named(stretch=f"line_no div {CHUNK_LINES}"))
         chunks = stretches.agg(*named(lines="collect_set(struct(line_no, line))"))
-        return self._lookup.join(chunks, weight="size(lines)").selectExpr("*", f"{HEADER_NAMES} AS names")
+        return self._lookup.join(chunks).selectExpr("*", f"{HEADER_NAMES} AS names")
 
     def data_rows(self, **facts: str) -> DataFrame:
         """The text of every data row, once, with ``facts`` computed from its file's header and status."""
         rows = self._chunks().select("*", *named(**facts)).selectExpr("file_id", "header_no", *facts, "inline(lines)")
         return rows.where("line_no > header_no").drop("header_no")
 
-    def typed_rows(self, features: Sequence[str], target: str) -> DataFrame:
-        """Every data row parsed by the declared schema: double features and a whole-number target.
+    def typed_rows(self, layout: Layout = Layout()) -> DataFrame:
+        """Every data row with the declared columns as values.
 
         For a row that cannot be loaded, ``reason`` says why, ``column_name`` where, and ``line`` keeps the text.
         """
-        declared = texts([*features, target])
-        positions = f"transform({declared}, name -> int(array_position(names, name)) - 1)"
+        declared, last = texts([*layout.features, layout.target]), len(layout.features)
+        if layout.text_target:
+            numeric_cells = f"slice(cells, 1, {last})"
+            target = f"if({cells.is_missing(f'cells[{last}]')}, NULL, cells[{last}])"
+        else:
+            numeric_cells = "cells"
+            target = cells.whole_value(f"cells[{last}]", f"numbers[{last}]")
+
+        positions = f"transform({declared}, name -> {index_of('names', 'name')})"
+        numbers = f"transform({numeric_cells}, cell -> {cells.number_or_nan('cell', 'is_plain')})"
         rows = (
             self._chunks()
             .selectExpr("file_id", "header_no", "lines", "size(names) AS n_names", f"{positions} AS positions")
@@ -128,27 +135,21 @@ class Deliveries:
             .where("line_no > header_no")
             .selectExpr("*", once(fields="split(line, ',')", is_plain=cells.is_plain("line")))
             .selectExpr("*", "transform(positions, position -> get(fields, position)) AS cells")
-            .selectExpr("*", f"transform(cells, cell -> {cells.decimal_value('cell', 'is_plain')}) AS numbers")
-        )
-        is_junk = f"({is_finite('number')}) IS NOT TRUE AND NOT {cells.is_missing('cell')}"
-        target_cell, target_number = f"cells[{len(features)}]", f"numbers[{len(features)}]"
-        faults = once(
-            first_absent="int(array_position(positions, -1)) - 1",
-            first_junk=f"int(array_position(zip_with(cells, numbers, (cell, number) -> {is_junk}), true)) - 1",
-            code=cells.whole_value(target_cell, target_number),
+            .selectExpr("*", f"{numbers} AS numbers")
         )
+        findings = once(first_absent=index_of("positions", "-1"), first_junk=index_of("numbers", NAN), label=target)
         fault = f"""CASE
             WHEN first_absent >= 0 THEN array('missing_column', {declared}[first_absent])
             WHEN size(fields) > n_names THEN array('too_many_fields', NULL)
             WHEN first_junk >= 0 THEN array('not_a_number', {declared}[first_junk])
-            WHEN code IS NULL AND {target_number} IS NOT NULL THEN array('bad_target', {declared}[{len(features)}])
+            WHEN label IS NULL AND get(numbers, {last}) IS NOT NULL THEN array('bad_target', {declared}[{last}])
         END"""
-        judged = rows.selectExpr("*", faults).selectExpr("*", f"{fault} AS fault")
+        judged = rows.selectExpr("*", findings).selectExpr("*", f"{fault} AS fault")
         return judged.selectExpr(
             "file_id",
             "line_no",
-            *(f"numbers[{index}] AS {quoted(name)}" for index, name in enumerate(features)),
-            f"code AS {quoted(target)}",
+            *(f"numbers[{index}] AS {quoted(name)}" for index, name in enumerate(layout.features)),
+            f"label AS {quoted(layout.target)}",
             "fault[0] AS reason",
             "fault[1] AS column_name",
             "nvl2(fault, line, NULL) AS line",
@@ -158,7 +159,7 @@ class Deliveries:
         """Dtype, counts and statistics of each column of each readable file. A repeated name means its first field."""
         counts = {
             "n_rows": "count_if(is_row)",
-            "n_filled": f"count_if(value IS NOT NULL OR NOT {cells.is_missing('cell')})",
+            "n_filled": "count(number)",
             "n_integers": f"count_if({cells.is_integer('cell')})",
             "n_below": "count_if(value < low)",
             "n_above": "count_if(value > high)",
@@ -166,14 +167,14 @@ class Deliveries:
         parsed = self._cells(rules)
         if quartiles:
             limit = GROUP_ROWS.of(parsed)
-            summary = union(
-                statistics.describe_cells(parsed.where(f"(n_lines > {limit}) = {large}"), ["file_id"], large, **counts)
-                for large in {False, self._lookup.measures["most_lines"] > limit}
-            )
+            summary = statistics.describe_small_groups(parsed.where(f"n_lines <= {limit}"), ["file_id"], **counts)
+            if (self._lookup.measures["most_lines"] or 0) > limit:
+                long_files = statistics.describe_large_groups(parsed.where(f"n_lines > {limit}"), ["file_id"], **counts)
+                summary = summary.unionByName(long_files)
         else:
             summary = statistics.summarize(parsed, ["file_id"], **counts)
         described = [name for name in statistics.DESCRIPTION if name in summary.columns]
-        typed = self._lookup.join(summary).selectExpr("*", f"{_DTYPE} AS dtype")
+        typed = self._lookup.join_evenly(summary).selectExpr("*", f"{_DTYPE} AS dtype")
         return typed.selectExpr(
             *FILE_KEYS,
             "field_index",
@@ -187,9 +188,7 @@ class Deliveries:
     def _cells(self, rules: Sequence[ColumnRule]) -> DataFrame:
         """One cell per line and column. The header's cells are null; they stand for the columns of a rowless file."""
         rule = f"try_element_at({rule_map(rules)}, name)"
-        column = struct(
-            field_index="int(array_position(names, name)) - 1", low=f"{rule}.min_value", high=f"{rule}.max_value"
-        )
+        column = struct(field_index=index_of("names", "name"), low=f"{rule}.min_value", high=f"{rule}.max_value")
         return (
             self._chunks()
             .where("status = 'readable'")
@@ -199,6 +198,6 @@ class Deliveries:
             .selectExpr("*", "if(is_row, split(line, ','), NULL) AS fields")
             .selectExpr("file_id", "n_lines", "is_row", "is_plain", "fields", "inline_outer(columns)")
             .selectExpr("*", "get(fields, field_index) AS cell")
-            .selectExpr("*", f"{cells.decimal_value('cell', 'is_plain')} AS number")
-            .selectExpr("*", f"{present('number')} AS value")
+            .selectExpr("*", f"{cells.number_or_nan('cell', 'is_plain')} AS number")
+            .selectExpr("*", "nanvl(number, NULL) AS value")
         )

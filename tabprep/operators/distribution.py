@@ -56,7 +56,8 @@ def _memberships(values: DataFrame) -> Lookup:
     )
     members = pairs.selectExpr("struct(*) AS pair", "explode(array(id, baseline_id)) AS member")
     facts = named(pairs="collect_list(pair)", n_large="sum(if(pair.is_large AND member = pair.id, pair.n_rows, 0))")
-    return Lookup(members.groupBy("member").agg(*facts), ["member"], n_large="sum(n_large)")
+    table = members.groupBy("member").agg(*facts)
+    return Lookup(table, ["member"], size="array_min(pairs.n_rows)", n_large="sum(n_large)")
 
 
 def _compare_in_memory(pair: pa.Table) -> pa.Table:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -21,6 +23,22 @@ def _contents(rows: DataFrame, columns: Sequence[str], others: Sequence[str]) ->
     return rows.selectExpr(*map(canonical, dict.fromkeys([*others, *columns])))
 
 
+def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Each row of a table or a stream once. Rows with the same id must be identical.
+
+    A stream remembers every id, as a copy may come however late. Unlike that of a table, its deduplication does
+    nothing before the shuffle, so each task thins out its own copies first.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id], return_index=True)[1])
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([row_id])
+
+
 def quality_counts(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Per key: rows, rows that repeat an earlier row's ``columns``, and null or NaN cells."""
     contents = _contents(rows, columns, [key])
@@ -37,7 +55,7 @@ def duplicate_groups(rows: DataFrame, columns: Sequence[str], row_id: str, key:
     """
     content = list(map(quoted, columns))
     hashed = _contents(rows, columns, [row_id, key]).selectExpr("*", f"xxhash64({', '.join(content)}) AS _hash")
-    repeated = Lookup(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), ["_hash"])
+    repeated = Lookup(hashed.groupBy("_hash").count().where("count > 1"), ["_hash"], size="count")
     per_key = (
         repeated.join(hashed, "left_semi")
         .groupBy(key, *content)

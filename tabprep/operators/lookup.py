@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tabprep.functions.sql import named
+from tabprep.functions.sql import named, quoted
 from tabprep.limits import BROADCAST_BYTES, TASK_ROWS
 from tabprep.sources.storage import shared_folder
 
@@ -39,48 +39,57 @@ def union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
-def spread(rows: DataFrame, n_rows: int) -> DataFrame:
+def spread(rows: DataFrame, n_rows: int, ids: Sequence[str] = ()) -> DataFrame:
     """Deal out rows that will be read several times, if they are so few that they may all lie in one row group.
 
-    A larger table has parts enough for every core and is left as it is.
+    A larger table has parts enough for every core and is left as it is. Dealing by ``ids`` saves a sort.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(cores, n_rows // _FEWEST_TASK_ROWS)
-    return checkpoint(rows.repartition(n_tasks)) if n_tasks > 1 and n_rows < cores * _MOST_SPREAD_ROWS else rows
+    if n_tasks < 2 or n_rows > cores * _MOST_SPREAD_ROWS:
+        return rows
+    return checkpoint(rows.repartition(n_tasks, *map(quoted, ids)))
 
 
 class Lookup:
     """A table with one row per non-null key, computed once and measured so that its joins can be planned.
 
+    ``size`` tells from an entry how many rows have its key; without it a large join has to count them first.
     ``aggregates`` are evaluated on the way and left in ``measures``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: str):
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: str | None = None, **aggregates: str):
         self.keys = list(keys)
-        self.table, self.measures = checkpoint_and_measure(
-            table, total_bytes=f"sum({_ROW_BYTES})", widest_row=f"max({_ROW_BYTES})", **aggregates
+        stored, self.measures = checkpoint_and_measure(
+            table.withColumn("_size", F.expr(size)) if size else table,
+            total_bytes=f"coalesce(sum({_ROW_BYTES}), 0)",
+            widest_row=f"max({_ROW_BYTES})",
+            **aggregates,
         )
-        self.is_small = (self.measures["total_bytes"] or 0) <= BROADCAST_BYTES.of(table)
+        self.table = stored.drop("_size")
+        self._sizes = stored if size else None
+        self.is_small = self.measures["total_bytes"] <= BROADCAST_BYTES.of(table)
 
-    def join(self, rows: DataFrame, how: str = "inner", weight: str = "1") -> DataFrame:
+    def join_evenly(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` (the left side), of which no key has many, with the table."""
+        return rows.join(F.broadcast(self.table) if self.is_small else self.table, self.keys, how)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` (the left side) with the table, without sending a heavy key's rows to one task.
 
         A table within the broadcast limit is broadcast. Of a larger one, only the entries of the heaviest keys
-        are, as many as the limit allows; their rows stay where they are and the light keys are shuffled.
-        ``weight`` says how many rows each row stands for.
+        are, as many as the limit allows; their rows stay where they are and all other keys are shuffled.
         """
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-
-        capacity = min(MAX_HEAVY_KEYS, max(1, BROADCAST_BYTES.of(rows) // self.measures["widest_row"]))
-        sizes = rows.groupBy(*self.keys).agg(*named(_size=f"sum({weight})")).where(f"_size > {TASK_ROWS.of(rows)}")
-        heaviest = sizes.orderBy(F.desc("_size")).limit(capacity).select(*self.keys)
-        heavy_keys, found = checkpoint_and_measure(heaviest, n_keys="count(1)")
-        if not found["n_keys"]:
-            return rows.join(self.table, self.keys, how)
-
-        heavy_keys = F.broadcast(heavy_keys)
+        heavy_keys = None if self.is_small else self._heavy_keys(rows)
+        if heavy_keys is None:
+            return self.join_evenly(rows, how)
         heavy_entries = F.broadcast(self.table.join(heavy_keys, self.keys, "left_semi"))
         heavy = rows.join(heavy_keys, self.keys, "left_semi").join(heavy_entries, self.keys, how)
-        light = rows.join(heavy_keys, self.keys, "left_anti").join(self.table, self.keys, how)
-        return heavy.unionByName(light)
+        return heavy.unionByName(self.join_evenly(rows.join(heavy_keys, self.keys, "left_anti"), how))
+
+    def _heavy_keys(self, rows: DataFrame) -> DataFrame | None:
+        sizes = rows.groupBy(*self.keys).agg(*named(_size="count(1)")) if self._sizes is None else self._sizes
+        capacity = min(MAX_HEAVY_KEYS, max(1, BROADCAST_BYTES.of(rows) // self.measures["widest_row"]))
+        heaviest = sizes.where(f"_size > {TASK_ROWS.of(rows)}").orderBy(F.desc("_size")).limit(capacity)
+        keys, found = checkpoint_and_measure(heaviest.select(*self.keys), n_keys="count(1)")
+        return F.broadcast(keys) if found["n_keys"] else None

@@ -17,7 +17,7 @@ from tabprep.operators.lookup import Lookup, checkpoint_and_measure
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-SORTED_VALUES = "sort_array(collect_list(value))"
+_SORTED_VALUES = "sort_array(collect_list(value))"
 
 # How many bins a range is cut into. More than it takes to finish would only enlarge the shuffle.
 _BINS = "least(n_inside div 1024 + 16, 4096)"
@@ -41,6 +41,12 @@ def from_sorted(values: str, quantiles: Mapping[str, float]) -> dict[str, str]:
     return interpolated(f"get({values}, int({{}}))", quantiles)
 
 
+def by_sorting(cells: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """The quantiles of ``cells.value`` per key, for groups that are known to fit into a task."""
+    groups = cells.groupBy(*keys).agg(*named(sorted=_SORTED_VALUES)).selectExpr("*", "size(sorted) AS n")
+    return groups.select(*keys, *named(**from_sorted("sorted", quantiles)))
+
+
 def by_narrowing(groups: DataFrame, cells: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
     """The quantiles of ``cells.value`` per key, given each group's ``n``, ``min_value`` and ``max_value``.
 
@@ -60,7 +66,7 @@ def by_narrowing(groups: DataFrame, cells: DataFrame, keys: list[str], quantiles
             break
 
     in_range = [*keys, "low", "high"]
-    gathered = _inside(searches.where("low < high"), values, keys).groupBy(*in_range).agg(*named(sorted=SORTED_VALUES))
+    gathered = _inside(searches.where("low < high"), values, keys).groupBy(*in_range).agg(*named(sorted=_SORTED_VALUES))
     by_rank = "map_from_entries(collect_list(struct(rank, if(low < high, get(sorted, int(offset)), low))))"
     return (
         searches.join(gathered, in_range, "left")
@@ -73,9 +79,9 @@ def by_narrowing(groups: DataFrame, cells: DataFrame, keys: list[str], quantiles
 def _inside(searches: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
     """The values within a searched range, with that range. Two ranges of a group are equal or disjoint."""
     searched = struct(low="low + 0D", high="high + 0D", n_bins=_BINS)
-    ranges = searches.groupBy(*keys).agg(*named(ranges=f"collect_set({searched})"))
+    ranges = searches.groupBy(*keys).agg(*named(ranges=f"collect_set({searched})", n="max(n)"))
     return (
-        Lookup(ranges, keys)
+        Lookup(ranges, keys, size="n")
         .join(values)
         .selectExpr(*map(quoted, keys), "value", "inline(ranges)")
         .where("value BETWEEN low AND high")

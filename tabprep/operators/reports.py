@@ -61,16 +61,11 @@ def assess(
     Only absent expected columns make the schema invalid; all else is reported and lets the data pass.
     """
     findings = []
-    for rank, (kind, check) in enumerate(_CHECKS.items()):
+    for kind, check in _CHECKS.items():
         if settings.range_check or kind not in RANGE_KINDS:
-            finding = struct(
-                rank=str(rank),
-                column_name="column_name",
-                kind=text(kind),
-                n_cells=check.n_cells,
-                message=f"concat(column_name, {check.message})",
-            )
-            findings.append(f"if({check.fails}, {finding}, NULL)")
+            message = f"concat(column_name, {check.message})"
+            finding = struct(column_name="column_name", kind=text(kind), n_cells=check.n_cells, message=message)
+            findings.append(f"sort_array(collect_list({finding}) FILTER (WHERE {check.fails}))")
 
     names = "collect_list(column_name)"
     facts = named(
@@ -79,12 +74,12 @@ def assess(
         n_missing="sum(n_missing)",
         missing_columns=absent_names(names, rules if settings.completeness_check else ()),
         extra_columns=unexpected_names(names, rules),
-        findings="sort_array(flatten(collect_list(column_findings)))",
+        findings=f"concat({', '.join(findings)})",
         means=MEANS_BY_NAME,
         **extra,
     )
-    checked = with_rule(profile, rules).selectExpr("*", f"array_compact({array(findings)}) AS column_findings")
-    return checked.groupBy(*keys).agg(*facts).selectExpr("*", "size(missing_columns) = 0 AS schema_valid")
+    assessed = with_rule(profile, rules).groupBy(*keys).agg(*facts)
+    return assessed.selectExpr("*", "size(missing_columns) = 0 AS schema_valid")
 
 
 def list_issues(assessed: DataFrame, key: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tabprep.functions.sql import bigints, double, mapping, named, once
 from tabprep.functions.values import hour_start, is_finite
 from tabprep.models.store import Model
 from tabprep.operators.drift import with_score
+from tabprep.operators.duplicates import without_copies
 from tabprep.operators.scaler import Scaler, scaler_parameters
 from tabprep.operators.scoring import ANSWER, with_answers
 
@@ -48,7 +49,7 @@ def parse_requests(requests: DataFrame, scalers: Mapping[int, Scaler]) -> DataFr
         ELSE 'ok'
     END"""
     return (
-        requests.dropDuplicates(["request_id"])
+        without_copies(requests, "request_id")
         .selectExpr("request_id", "received_at", "model_id", once(features=_feature_values("body")))
         .select("*", *named(expected_length=_of_model(lengths, "int"), received_length="array_size(features)"))
         .select("*", *named(status=status))

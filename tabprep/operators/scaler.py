@@ -63,14 +63,14 @@ def feature_statistics(rows: DataFrame, features: Sequence[str], keys: Sequence[
     """Per key and feature: the scaler's ``mean`` and ``scale``, with the count and both standard deviations."""
     summary = with_column_names(summarize(cells_of(rows, features, keys), keys, **SPREAD), features, keys)
     renamed = named(feature_name="column_name", feature_index="field_index", sample_std="std")
-    return summary.select(*keys, *renamed, "n", "mean", *SPREAD)
+    return summary.select(*keys, *renamed, "n", "n_missing", "mean", *SPREAD)
 
 
 def fit_scalers(rows: DataFrame, features: Sequence[str], key: str) -> Lookup:
     """One scaler per key, as the arrays ``scaler_mean`` and ``scaler_scale``."""
     listed = "sort_array(collect_list(struct(feature_index, mean, scale)))"
-    parameters = named(scaler_mean=f"{listed}.mean", scaler_scale=f"{listed}.scale")
-    return Lookup(feature_statistics(rows, features, [key]).groupBy(key).agg(*parameters), [key])
+    parameters = named(scaler_mean=f"{listed}.mean", scaler_scale=f"{listed}.scale", _size="max(n + n_missing)")
+    return Lookup(feature_statistics(rows, features, [key]).groupBy(key).agg(*parameters), [key], size="_size")
 
 
 def apply_scalers(rows: DataFrame, features: Sequence[str], scalers: Lookup) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.functions.sql import array, bigints, double, named, once, quoted, struct, texts, total
+from tabprep.functions.sql import NAN, array, bigints, double, index_of, named, once, quoted, struct, texts, total
 from tabprep.functions.values import present
 from tabprep.models.estimators import Linear, log_softmax, to_lists
 from tabprep.models.store import Model
@@ -42,7 +42,7 @@ def with_answers(rows: DataFrame, inputs: Mapping[Model, Sequence[str]], fields:
     kept = list(map(quoted, rows.columns))
     names = {value: f"_value_{index}" for index, value in enumerate(dict.fromkeys(chain(*inputs.values())))}
     # NaN stands for a missing value here: it spreads through sums without a null check at every term.
-    rows = rows.selectExpr("*", *(f"coalesce({present(v)}, double('nan')) AS {name}" for v, name in names.items()))
+    rows = rows.selectExpr("*", *(f"coalesce({present(v)}, {NAN}) AS {name}" for v, name in names.items()))
 
     batched, answers = {}, []
     for index, (model, values) in enumerate(inputs.items()):
@@ -95,7 +95,7 @@ def _batch_scores(model: Model, columns: Sequence[str]) -> Column:
 
 def _answer(model: Model, scores: str) -> dict[str, str]:
     """The prediction is the first class with the highest score."""
-    best = f"int(array_position({scores}, array_max({scores}))) - 1"
+    best = index_of(scores, f"array_max({scores})")
     has_margins = model.algorithm == "svm"
     return {
         "prediction": f"get({bigints(model.classes)}, {best})",

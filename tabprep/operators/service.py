@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from tabprep.functions.sql import array, double, named
+from tabprep.operators.duplicates import without_copies
 from tabprep.operators.statistics import estimated_quantiles
 
 # The inclusive upper bounds of the latency histogram in seconds; a last bucket takes everything.
@@ -25,8 +26,7 @@ def prediction_calls(log: DataFrame) -> DataFrame:
         "status_code = 500 AS has_failed",
         "if(status_code = 200, nanvl(duration_s, NULL), NULL) AS latency",
     )
-    # Copies are identical. A stream should remember only the ids; in a table, whole rows are hashed without a sort.
-    return calls.dropDuplicates(["call_id"]) if calls.isStreaming else calls.distinct()
+    return without_copies(calls, "call_id")
 
 
 def request_metrics(calls: DataFrame, key: str) -> DataFrame:

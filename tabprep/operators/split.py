@@ -58,29 +58,31 @@ def class_quotas(
 
 def apply_quotas(rows: DataFrame, ids: Sequence[str], quotas: Lookup, seed: int) -> DataFrame:
     """Add ``split`` and ``class_index`` to the rows of the classes in ``quotas``. ``ids`` must identify a row."""
-    strata = list(map(quoted, quotas.keys))
     hashed = f"xxhash64({int(seed)}L, {', '.join(map(quoted, ids))})"
     draw = struct(hash=hashed, id=row_of(ids))
-
-    offset = f"({hashed} / {double(2.0**64)} + 0.5D - _n_test / _n_rows) * sqrt(_n_rows)"
-    facts = quotas.join(rows.select(*strata, *map(quoted, ids))).withColumnsRenamed(
-        {"n_rows": "_n_rows", "n_test": "_n_test"}
-    )
-    running = f"sum(count) OVER (PARTITION BY {', '.join(strata)} ORDER BY _side, _draw)"
-    draws = (
-        facts.selectExpr("*", f"if(abs({offset}) <= {double(_BAND)}, 0, int(sign({offset}))) AS _side")
-        .groupBy(*strata, "class_index", "_n_test", "_side", *named(_draw=f"if(_side = 0, {draw}, NULL)"))
-        .count()
-        .selectExpr("*", f"{running} AS _rank")
-    )
-    last_draws = draws.groupBy(*strata, "class_index", "_n_test").agg(
-        *named(_last="max(_draw) FILTER (WHERE _rank = _n_test)")
-    )
-    cuts = Lookup(last_draws, quotas.keys, n_missed="count_if(_n_test > 0 AND _last IS NULL)")
+    cuts = _last_test_draws(rows.selectExpr(*map(quoted, quotas.keys), f"{draw} AS draw"), quotas)
     if cuts.measures["n_missed"]:
         raise ValueError(f"the quotas cannot be met: {', '.join(ids)} must identify a row")
     split = f"if({hashed} < _last.hash OR ({hashed} = _last.hash AND {draw} <= _last), 'test', 'train')"
-    return cuts.join(rows).selectExpr("*", f"{split} AS split").drop("_n_test", "_last")
+    return cuts.join(rows).selectExpr("*", f"{split} AS split").drop("_last", "_is_missed")
+
+
+def _last_test_draws(draws: DataFrame, quotas: Lookup) -> Lookup:
+    """Per class, the draw whose rank is the class's number of test rows."""
+    strata = list(map(quoted, quotas.keys))
+    classes = [*strata, "class_index", "n_test"]
+    offset = f"(draw.hash / {double(2.0**64)} + 0.5D - n_test / n_rows) * sqrt(n_rows)"
+    ranked = (
+        quotas.join(draws)
+        .selectExpr("*", f"if(abs({offset}) <= {double(_BAND)}, 0, int(sign({offset}))) AS side")
+        .groupBy(*classes, "side", *named(in_band="if(side = 0, draw, NULL)"))
+        .count()
+        .selectExpr("*", f"sum(count) OVER (PARTITION BY {', '.join(strata)} ORDER BY side, in_band) AS rank")
+    )
+    cuts = ranked.groupBy(*classes).agg(*named(_last="max(in_band) FILTER (WHERE rank = n_test)", _size="sum(count)"))
+    # A class without test rows has no such draw and needs none.
+    cuts = cuts.selectExpr("*", "n_test > 0 AND _last IS NULL AS _is_missed").drop("n_test")
+    return Lookup(cuts, quotas.keys, size="_size", n_missed="count_if(_is_missed)")
 
 
 def stratified_split(
@@ -88,7 +90,7 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split`` to the rows whose target is not null and occurs at least twice."""
     quotas = class_quotas(class_counts(rows, target).where(is_splittable(target)), target, test_size)
-    return apply_quotas(rows, ids, Lookup(quotas, [target]), seed).drop("class_index")
+    return apply_quotas(rows, ids, Lookup(quotas, [target], size="n_rows"), seed).drop("class_index")
 
 
 def dense_split_counts(rows: DataFrame, target: str, test_size: float = 0.2) -> DataFrame:

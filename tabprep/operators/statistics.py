@@ -17,7 +17,7 @@ from tabprep.functions.sql import array, double, named, once, quoted, struct, te
 from tabprep.functions.values import dtype_of, is_finite, is_numeric, present
 from tabprep.limits import GROUP_ROWS, group_rows
 from tabprep.operators.lookup import Lookup, checkpoint, checkpoint_and_measure, spread, union
-from tabprep.operators.quantiles import QUARTILES, SORTED_VALUES, by_narrowing, from_sorted
+from tabprep.operators.quantiles import QUARTILES, by_narrowing, by_sorting, from_sorted
 from tabprep.sources.tables import small_table
 
 # Rounding would give a stuck column a tiny deviation, so it is recognized by its extremes.
@@ -53,13 +53,18 @@ def summarize(cells: DataFrame, keys: Sequence[str] = (), **extra: str) -> DataF
     return cells.groupBy(*keys, "field_index").agg(*named(**MOMENTS, **extra))
 
 
-def describe_cells(
-    cells: DataFrame, keys: Sequence[str], are_large: bool, quantiles: Mapping[str, float] = QUARTILES, **extra: str
+def describe_small_groups(
+    cells: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, **extra: str
 ) -> DataFrame:
-    """``summarize`` with exact quantiles. One pass does unless the groups ``are_large``, too large for a task."""
-    if not are_large:
-        summary = summarize(cells, keys, sorted=SORTED_VALUES, **extra)
-        return summary.select("*", *named(**from_sorted("sorted", quantiles))).drop("sorted")
+    """``summarize`` with exact quantiles, for groups that are known to fit into a task."""
+    group = [*keys, "field_index"]
+    return summarize(cells, keys, **extra).join(by_sorting(cells, group, quantiles), group)
+
+
+def describe_large_groups(
+    cells: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, **extra: str
+) -> DataFrame:
+    """``summarize`` with exact quantiles for groups of any size, in a few passes."""
     summary, group = checkpoint(summarize(cells, keys, **extra)), [*keys, "field_index"]
     return summary.join(by_narrowing(summary, cells, group, quantiles), group, "left")
 
@@ -71,7 +76,7 @@ def describe_columns(
     quantiles: Mapping[str, float] = QUARTILES,
     **extra: str,
 ) -> DataFrame:
-    """``describe_cells`` for the columns of a table, each group by the plan that suits its size.
+    """``summarize`` with exact quantiles for the columns of a table, each group by the plan that suits its size.
 
     A cell that is not a number has the value 0, so that it can be counted.
     """
@@ -85,9 +90,9 @@ def describe_columns(
     if small is not None and keys:
         parts.append(_describe_in_memory(small, list(values), keys, quantiles, **extra))
     elif small is not None:
-        parts.append(describe_cells(cells_of(small, list(values)), keys, False, quantiles, **extra))
+        parts.append(describe_small_groups(cells_of(small, list(values)), keys, quantiles, **extra))
     if large is not None:
-        parts.append(describe_cells(cells_of(large, list(values), keys), keys, True, quantiles, **extra))
+        parts.append(describe_large_groups(cells_of(large, list(values), keys), keys, quantiles, **extra))
     return with_column_names(union(parts), columns, keys)
 
 
@@ -103,7 +108,7 @@ def _split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Da
         return rows, None
     if totals["n_large"] == totals["n_rows"]:
         return None, spread(rows, totals["n_large"])
-    large = Lookup(sizes.where(f"count > {limit}").select(*keys), keys)
+    large = Lookup(sizes.where(f"count > {limit}"), keys, size="count")
     return large.join(rows, "left_anti"), spread(large.join(rows, "left_semi"), totals["n_large"])
 
 
@@ -164,8 +169,8 @@ def describe_table(rows: DataFrame) -> DataFrame:
 def describe_vectors(rows: DataFrame, vector: str) -> DataFrame:
     """Statistics of each position of an array column. A null or short array is missing at the positions it lacks."""
     n_rows = rows.count()
-    summary = describe_cells(array_cells(rows, quoted(vector)), (), n_rows > GROUP_ROWS.of(rows))
-    return summary.selectExpr(
+    plan = describe_small_groups if n_rows <= GROUP_ROWS.of(rows) else describe_large_groups
+    return plan(array_cells(rows, quoted(vector)), ()).selectExpr(
         "concat('feature_', field_index) AS column_name", f"{n_rows}L - n AS n_missing", "n", *DESCRIPTION
     )
 

@@ -75,9 +75,9 @@ def extend_history(
     range of run ids, so of a table laid out by run it reads only its own part.
     """
     history = profile_history(rows.sparkSession, output)
-    pending = rows.select("run_id").distinct().join(history.read().select("run_id"), "run_id", "left_anti")
+    pending = rows.groupBy("run_id").count().join(history.read().select("run_id"), "run_id", "left_anti")
     cuts = f"percentile_approx(run_id, {array(double(step / n_steps) for step in range(1, n_steps + 1))})"
-    runs = Lookup(pending, ["run_id"], first="min(run_id)", last="max(run_id)", cuts=cuts)
+    runs = Lookup(pending, ["run_id"], size="count", first="min(run_id)", last="max(run_id)", cuts=cuts)
     first, last = runs.measures["first"], runs.measures["last"]
     if first is None:
         return

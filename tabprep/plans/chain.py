@@ -11,7 +11,7 @@ import time
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.config import Config, RetrySettings
 from tabprep.models.store import load_current_model
@@ -19,7 +19,7 @@ from tabprep.operators.deliveries import Deliveries
 from tabprep.operators.gate import GateClosed, passing_reports
 from tabprep.plans.evaluation import evaluate_prepared
 from tabprep.plans.ingestion import ingest, load_ingested
-from tabprep.plans.preparation import load_prepared, prepare
+from tabprep.plans.preparation import Prepared, load_prepared, prepare
 from tabprep.plans.training import train, usable_rows
 from tabprep.plans.validation import saved_reports, validate_deliveries
 from tabprep.sources.versions import current_version, version_number
@@ -48,7 +48,8 @@ class Chain:
                 logger.info("reusing %s/%s", self.output, name)
             else:
                 _attempt(stage, f"{self.output}/{name}", self.config.retry)
-        return self.spark.read.parquet(f"{current_version(self.spark, f'{self.output}/evaluation')}/predictions")
+        evaluation = current_version(self.spark, f"{self.output}/evaluation")
+        return self.spark.read.parquet(f"{evaluation}/predictions")
 
     @cached_property
     def deliveries(self) -> Deliveries:
@@ -64,13 +65,10 @@ class Chain:
         accepted = Deliveries(self.deliveries.headers.join(passed, "file_id", "left_semi"), self.lines)
         if not accepted.n_files:
             raise GateClosed(f"no file passed validation; the reports are in {self.output}/validation")
-        ingest(accepted, output, self.config.features, self.config.preparation.target_column)
+        ingest(accepted, output, self.config.layout)
 
     def prepare(self, output: str) -> None:
-        settings = self.config.preparation
-        loaded = load_ingested(self.spark, f"{self.output}/accepted", self.config.features, settings.target_column)
-        rows = usable_rows(loaded.rows, self.config.features, settings.target_column)
-        prepare(rows, ["file_id", "line_no"], output, self.config.features, settings)
+        prepare_ingested(self.spark, f"{self.output}/accepted", output, self.config)
 
     def train(self, output: str) -> None:
         train(load_prepared(self.spark, f"{self.output}/prepared"), output, self.config.model)
@@ -80,6 +78,13 @@ class Chain:
         evaluate_prepared(load_prepared(self.spark, f"{self.output}/prepared"), model, output)
 
 
+def prepare_ingested(spark: SparkSession, ingested: str, output: str, config: Config) -> Prepared:
+    """Prepare the rows of the ingestion stage's output that have a target and every feature."""
+    loaded = load_ingested(spark, ingested, config.layout).rows
+    rows = usable_rows(loaded, config.features, config.layout.target)
+    return prepare(rows, ["file_id", "line_no"], output, config.features, config.preparation)
+
+
 def _attempt(stage: Callable[[str], None], output: str, settings: RetrySettings) -> None:
     for _ in range(settings.retries):
         try:

@@ -44,6 +44,8 @@ def evaluate_models(rows: DataFrame, models: Sequence[Model], output: str, targe
 
 def evaluate_prepared(prepared: Prepared, model: Model, output: str, fields: Sequence[str] = ANSWER) -> DataFrame:
     """Write and return the ``predictions`` for both prepared sets, and report on those for the test set."""
+    if model.scaler != prepared.scaler:
+        raise ValueError("the model was trained on rows that were scaled differently")
     with new_version(prepared.rows.sparkSession, output) as folder:
         predictions = write_table(predict(prepared.rows, [model], fields), f"{folder}/predictions")
         write_reports(evaluation.confusion_counts(predictions.where("split = 'test'"), "target"), folder)

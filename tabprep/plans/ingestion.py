@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabprep.config import Layout
 from tabprep.functions.sql import quoted
 from tabprep.operators.deliveries import Deliveries
 from tabprep.sources.csv import read_delivered_files
 from tabprep.sources.storage import write_and_measure
-from tabprep.sources.tables import FEATURES
 from tabprep.sources.versions import current_version, new_version, publish_table
 
 logger = logging.getLogger(__name__)
@@ -23,45 +22,40 @@ class Ingested(NamedTuple):
     quarantine: DataFrame
 
 
-def ingest(deliveries: Deliveries, output: str, features: Sequence[str] = FEATURES, target: str = "target") -> Ingested:
+def ingest(deliveries: Deliveries, output: str, layout: Layout = Layout()) -> Ingested:
     """Write every data row, in one pass, to ``rows/outcome=loaded`` or to ``rows/outcome=quarantined``.
 
     ``files`` beside them tells which file each id stands for.
     """
-    typed = deliveries.typed_rows(features, target).selectExpr("*", "nvl2(reason, 'quarantined', 'loaded') AS outcome")
+    typed = deliveries.typed_rows(layout).selectExpr("*", "nvl2(reason, 'quarantined', 'loaded') AS outcome")
     with new_version(typed.sparkSession, output) as folder:
         _, counts = write_and_measure(typed, f"{folder}/rows", "outcome", n_rows="count(1)", n_bad="count(reason)")
         deliveries.headers.write.parquet(f"{folder}/files")
     logger.info("ingested into %s: %s", folder, counts)
-    return load_ingested(typed.sparkSession, output, features, target)
+    return load_ingested(typed.sparkSession, output, layout)
 
 
-def load_ingested(
-    spark: SparkSession, output: str, features: Sequence[str] = FEATURES, target: str = "target"
-) -> Ingested:
+def load_ingested(spark: SparkSession, output: str, layout: Layout = Layout()) -> Ingested:
     """The current version of what ``ingest`` wrote."""
+    path = f"{current_version(spark, output)}/rows"
 
     def part(outcome: str, columns: str) -> DataFrame:
         reader = spark.read.schema(f"file_id bigint, line_no bigint, {columns}, outcome string")
-        return reader.parquet(f"{current_version(spark, output)}/rows").where(f"outcome = '{outcome}'").drop("outcome")
+        return reader.parquet(path).where(f"outcome = '{outcome}'").drop("outcome")
 
-    values = ", ".join(f"{quoted(name)} double" for name in features)
+    features = ", ".join(f"{quoted(name)} double" for name in layout.features)
     return Ingested(
-        part("loaded", f"{values}, {quoted(target)} bigint"),
+        part("loaded", f"{features}, {quoted(layout.target)} {'string' if layout.text_target else 'bigint'}"),
         part("quarantined", "reason string, column_name string, line string"),
     )
 
 
-def ingest_folder(
-    spark: SparkSession, path: str, output: str, features: Sequence[str] = FEATURES, target: str = "target"
-) -> Ingested:
+def ingest_folder(spark: SparkSession, path: str, output: str, layout: Layout = Layout()) -> Ingested:
     """Ingest the CSV files below ``path``, which must exist."""
-    return ingest(Deliveries.read(*read_delivered_files(spark, path)), output, features, target)
+    return ingest(Deliveries.read(*read_delivered_files(spark, path)), output, layout)
 
 
-def quarantine(
-    deliveries: Deliveries, output: str, features: Sequence[str] = FEATURES, target: str = "target"
-) -> DataFrame:
+def quarantine(deliveries: Deliveries, output: str, layout: Layout = Layout()) -> DataFrame:
     """Write only the rows that cannot be loaded, for their senders to fix."""
-    bad_rows = deliveries.typed_rows(features, target).where("reason IS NOT NULL")
+    bad_rows = deliveries.typed_rows(layout).where("reason IS NOT NULL")
     return publish_table(bad_rows.select("file_id", "line_no", "reason", "column_name", "line"), output)

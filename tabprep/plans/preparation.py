@@ -67,7 +67,7 @@ def prepare(
     renamed = dict(zip([stratum, *positions], map(quoted, [settings.target_column, *features])))
     rows = table.select(*map(quoted, ids), *named(**renamed))
     quotas, summary = _plan_split(rows, stratum, settings)
-    rows = apply_quotas(spread(rows, summary["n_rows"]), ids, quotas, settings.random_state)
+    rows = apply_quotas(spread(rows, summary["n_rows"], ids), ids, quotas, settings.random_state)
 
     spark = table.sparkSession
     with new_version(spark, output) as folder:
@@ -120,6 +120,7 @@ def _plan_split(rows: DataFrame, stratum: str, settings: PreparationSettings) ->
     quotas = Lookup(
         class_quotas(counts.where(is_kept), stratum, settings.test_size, at_most=summary["n_classes"]),
         [stratum],
+        size="n_rows",
         n_train="coalesce(sum(n_train), 0)",
         n_test="coalesce(sum(n_test), 0)",
     )
@@ -178,9 +179,9 @@ def prepare_each(
     )
     verdicts = counts.groupBy(key).agg(*sizes).select("*", *named(status=status)).drop("smallest")
     accepted = counts.where(is_labelled).join(verdicts.where("status = 'prepared'"), key, "left_semi")
-    quotas = Lookup(class_quotas(accepted, target, settings.test_size, [key], size["n_counts"]), [key, target])
-    rows = spread(table.select(*map(quoted, [*ids, key, target, *features])), size["n_rows"] or 0)
-    rows = apply_quotas(rows, ids, quotas, settings.random_state)
+    quotas = class_quotas(accepted, target, settings.test_size, [key], size["n_counts"])
+    rows = spread(table.select(*map(quoted, [*ids, key, target, *features])), size["n_rows"] or 0, ids)
+    rows = apply_quotas(rows, ids, Lookup(quotas, [key, target], size="n_rows"), settings.random_state)
 
     with new_version(table.sparkSession, output) as folder:
         if settings.scale_features:

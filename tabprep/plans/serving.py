@@ -12,7 +12,7 @@ from tabprep.functions.sql import array, named, quoted, text
 from tabprep.functions.values import are_present, present
 from tabprep.models.store import Model, load_current_model
 from tabprep.operators.requests import answer_requests
-from tabprep.operators.scoring import score_rows
+from tabprep.operators.scoring import ANSWER, score_rows
 from tabprep.sources import storage
 from tabprep.sources.versions import current_version, new_version
 
@@ -24,8 +24,8 @@ def serve(requests: DataFrame, models: Sequence[Model], output: str) -> DataFram
 
     They lie in ``responses/outcome=answered`` and ``responses/outcome=refused``, their numbers in ``counts.json``.
     """
-    spark = requests.sparkSession
-    responses = answer_requests(requests, models).selectExpr("*", "if(status = 'ok', 'answered', 'refused') AS outcome")
+    spark, outcome = requests.sparkSession, "if(status = 'ok', 'answered', 'refused') AS outcome"
+    responses = answer_requests(requests, models, [*ANSWER, "predicted_label"]).selectExpr("*", outcome)
     with new_version(spark, output) as folder:
         stored, counts = storage.write_and_measure(
             responses,

@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tabprep.config import ALGORITHMS, Config, LogisticSettings, ModelSettings
-from tabprep.functions.sql import bigints, quoted, texts
+from tabprep.functions.sql import bigints, index_of, quoted, texts
 from tabprep.functions.values import are_present
 from tabprep.models.examples import Examples
 from tabprep.models.forest import fit_forest
@@ -73,7 +73,7 @@ def _fit(
     codes = tuple(entry.target for entry in classes)
     examples = rows.selectExpr(
         "features",
-        f"int(array_position({bigints(codes)}, target)) - 1 AS class_index",
+        f"{index_of(bigints(codes), 'target')} AS class_index",
         f"xxhash64({', '.join(map(quoted, ids))}) AS draw",
     )
     hyperparameters = getattr(settings, settings.algorithm)
@@ -124,7 +124,7 @@ def train_on_all(
     rows = usable_rows(table, features)
     classes = collect_at_most(class_counts(rows, "target"), MAX_CLASSES, "classes")
     n_rows = sum(entry.n_rows for entry in classes)
-    rows = spread(rows.select(*map(quoted, [*ids, "target", *features])), n_rows)
+    rows = spread(rows.select(*map(quoted, [*ids, "target", *features])), n_rows, ids)
     scaler = Scaler.fit(rows, features)
     scaled = rows.selectExpr(*map(quoted, ids), "target", f"{scaler.features()} AS features")
     return _publish(table.sparkSession, _fit(scaled, ids, n_rows, classes, scaler, settings), output)

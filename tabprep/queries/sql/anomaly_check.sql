@@ -6,7 +6,8 @@ SELECT run_id, max(size) AS n_rows, sum(gaps)::BIGINT AS n_missing, sum(outliers
 FROM (
     SELECT run_id, column_name, count(*) AS size, count(*) - count(value) AS gaps,
         count(*) FILTER (value < q[1] - 3 * (q[2] - q[1]) OR value > q[2] + 3 * (q[2] - q[1])) AS outliers
-    FROM cells JOIN (SELECT column_name, quantile_cont(value, [0.25, 0.75]) AS q FROM cells GROUP BY 1) USING (column_name)
+    FROM cells
+    JOIN (SELECT column_name, quantile_cont(value, [0.25, 0.75]) AS q FROM cells GROUP BY 1) USING (column_name)
     GROUP BY run_id, column_name
 )
 GROUP BY run_id

@@ -10,7 +10,8 @@ statistics_documents AS (
 entries AS (
     SELECT baseline_id, feed_id, key AS column_name, nullif(value['count'], 'nan')::BIGINT AS n,
         nullif(value['mean'], 'nan') AS mean, nullif(value['std'], 'nan') AS std,
-        nullif(value['min'], 'nan') AS min_value, nullif(value['25%'], 'nan') AS p25, nullif(value['50%'], 'nan') AS p50,
-        nullif(value['75%'], 'nan') AS p75, nullif(value['max'], 'nan') AS max_value
+        nullif(value['min'], 'nan') AS min_value, nullif(value['25%'], 'nan') AS p25,
+        nullif(value['50%'], 'nan') AS p50, nullif(value['75%'], 'nan') AS p75,
+        nullif(value['max'], 'nan') AS max_value
     FROM (SELECT *, unnest(map_entries(document.numeric_stats), max_depth := 2) FROM statistics_documents)
 )

@@ -11,7 +11,9 @@ files AS (
         list_sort(list_filter(expected, lambda name: NOT list_contains(coalesce(names, []), name))) AS missing_columns,
         list_sort(list_filter(list_distinct(coalesce(names, [])), lambda name: NOT list_contains(expected, name)))
             AS extra_columns
-    FROM (SELECT *, (SELECT coalesce(list(column_name), []) FROM column_rules WHERE expected) AS expected FROM csv_files)
+    FROM (
+        SELECT *, (SELECT coalesce(list(column_name), []) FROM column_rules WHERE expected) AS expected FROM csv_files
+    )
     LEFT JOIN (SELECT * FROM text_lines WHERE place = 1) AS header USING (file_id)
     LEFT JOIN (SELECT file_id, count(*) AS n_rows, max(len(fields)) AS widest FROM data_rows GROUP BY 1) USING (file_id)
 )

@@ -54,24 +54,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema, if it has one.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with its declared schema, if it has one."""
+    return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(table_path(folder, name))
+
+
+def read_samples(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """Read samples with the columns and types that it really has, since checking those is part of the work.
 
     Jobs that work hard on each row ask for ``spread``: a table too small to give every core a part is then dealt
-    out by the rows' places in their files. A larger table is never shuffled for this.
+    out by id. A larger table is never shuffled for this.
     """
-    path = table_path(folder, name)
-    rows = (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
+    path, cores = table_path(folder, "samples"), spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
     if spread and storage.is_smaller_than(spark, path, cores, cores * _SPREAD_BYTES):
-        return rows.repartition(cores, "_metadata.row_index")
+        return rows.repartition(cores, "sample_id")
     return rows
 
 
-def read_samples(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, folder, "samples", spread)
-
-
 def read_files_and_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "csv_files"), read_table(spark, folder, "csv_lines")
 

@@ -105,5 +105,6 @@ class StoredTable:
         rows = self.spark.read.schema(stamped).parquet(*(f"{self.folder}/{part}" for part in parts))
         if not self.keys or len(parts) < 2:
             return rows.drop("_commit")
-        newest = f"max_by({row_of(self.schema.names)}, _commit)"
-        return rows.groupBy(*self.keys).agg(*named(newest=newest)).select("newest.*")
+        values = row_of(name for name in self.schema.names if name not in self.keys)
+        newest = rows.groupBy(*self.keys).agg(*named(newest=f"max_by({values}, _commit)"))
+        return newest.select(*self.keys, "newest.*").select(*map(quoted, self.schema.names))

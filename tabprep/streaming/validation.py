@@ -18,7 +18,7 @@ from tabprep.functions.sql import named
 from tabprep.operators.checks import range_counts
 from tabprep.operators.deliveries import HEADER_NAMES, Deliveries
 from tabprep.operators.drift import MEANS_BY_NAME, with_drift
-from tabprep.operators.lookup import Lookup, checkpoint
+from tabprep.operators.lookup import Lookup, checkpoint, checkpoint_and_measure
 from tabprep.operators.scaler import SPREAD
 from tabprep.operators.statistics import cells_of, summarize, with_column_names
 from tabprep.sources.versions import StoredTable
@@ -92,12 +92,18 @@ class RunValidator:
         return runner.start(changes.select(self.statistics.schema.names), self._revise, self.output, "update", interval)
 
     def _revise(self, changes: DataFrame, batch_id: int) -> None:
-        runner.into(self.statistics)(changes, batch_id)
+        """Only the runs from the earliest changed one onwards can have another report than before."""
+        changes, changed = checkpoint_and_measure(changes, first="min(run_id)")
+        if changed["first"] is None:
+            return
+        self.statistics.add(changes, batch_id)
+        statistics, is_affected = self.statistics.read(), F.col("run_id") >= changed["first"]
+        baseline_id = statistics.where(~is_affected).agg(F.max("run_id")).first()[0]
         totals = named(
             n_rows="max(n_rows)", n_missing="sum(n_missing)", n_out_of_range="sum(n_out_of_range)", means=MEANS_BY_NAME
         )
-        runs = with_drift(self.statistics.read().groupBy("run_id").agg(*totals), (), ["run_id"], self.settings)
-        self.reports.add(runs.select(self.reports.schema.names).subtract(self.reports.read()), batch_id)
+        runs = statistics.where(is_affected | (F.col("run_id") == baseline_id)).groupBy("run_id").agg(*totals)
+        self.reports.add(with_drift(runs, (), ["run_id"], self.settings).where(is_affected), batch_id)
 
     def read(self) -> DataFrame:
         return self.reports.read()

@@ -117,6 +117,7 @@ def deliveries():
         (3, 9, ["a,b,c,d,e", "1,123456789012345678,1234567890123456789,,x", "+2, -3 ,4,nan,5"]),
         (4, 5, [",".join(f"c{index}" for index in range(len(junk))), ",".join(junk)]),
         (5, 0, ["", "a", "1,2"]),
+        (7, 0, ["a,b,c,d,e,f,g", "1..2,-,1/2,1-,+.5,,1", "1,1,1,1,1,1," + "9" * 400]),
     ]
 
 

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from tabprep.cli import main
+from tabprep.models.store import load_current_model
 from tabprep.sources.versions import current_version
 from tests.support import json_lines
 
@@ -35,6 +36,14 @@ def test_the_stages_one_after_another(spark, run, tmp_path, odd):
     assert metrics["n_scored"] == 100 and metrics["accuracy"] > 0.7
 
 
+def test_a_text_target_is_encoded_on_its_way_through_the_chain(spark, run, tmp_path):
+    lines = [f"{size},{'large' if size > 20 else 'small'}" for size in range(40)]
+    (tmp_path / "data.csv").write_text("\n".join(["the size,kind", *lines, "3,NA"]))
+    columns = {"numeric_features": ["the size"], "target_column": "kind", "target_type": "text"}
+    assert run("retrain @data.csv @chain", **columns, algorithm="logistic_regression", retries=0) == 0
+    assert load_current_model(spark, current_version(spark, f"{tmp_path}/chain/model")).labels == ("large", "small")
+
+
 def test_a_closed_gate_and_an_absent_input_fail_the_command(run, tmp_path):
     (tmp_path / "data.csv").write_text("x\n1\n")
     assert run("validate @data.csv @validated", expected_columns=["y"]) == 0

@@ -2,6 +2,7 @@ import gzip
 
 import pytest
 
+from tabprep.config import Layout
 from tabprep.operators.deliveries import Deliveries
 from tabprep.plans.ingestion import ingest, ingest_folder
 from tabprep.sources.csv import read_delivered_files
@@ -32,7 +33,7 @@ def test_a_folder_is_ingested_by_column_name_and_only_once(spark, tmp_path):
     (tmp_path / "in" / "a.csv").write_text("y,note,x\n2.0,hi,1.5\n1,,NA\n1,,oops\n0.5,,1\n1,2,3,4\n")
     (tmp_path / "in" / "b.csv").write_text("x\n7\n")
     for _ in range(2):
-        rows, quarantine = ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), ["x"], "y")
+        rows, quarantine = ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), Layout(("x",), "y"))
     assert_same_rows(rows.drop("file_id").collect(), [(2, 1.5, 2), (3, None, 1)])
     assert_same_rows(
         quarantine.drop("file_id").collect(),
