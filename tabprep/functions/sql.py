@@ -84,7 +84,8 @@ def all_of(tests: Iterable[str]) -> str:
 def once(**fields: str) -> str:
     """Costly columns, computed in a step of their own.
 
-    Spark copies the expressions of a plain projection into every later filter and aggregate that uses them.
+    Spark copies the expressions of a plain projection into every later filter and aggregate that uses them. It
+    also fuses projections into one method, which the JVM stops compiling when it grows too long.
     """
     return f"inline(array({struct(**fields)}))"
 

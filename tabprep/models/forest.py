@@ -26,6 +26,9 @@ _GROVES = 4
 _FEWEST_TASK_ROWS = 10_000
 _MOST_TASK_ROWS = 1_000_000
 
+# The histograms that one task fills in a pass; enough for a whole level of a default grove.
+_HISTOGRAM_MB = 64
+
 # The part of MLlib's saved trees that is read back.
 _SAVED_NODES = (
     "treeID int, nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, leftChild: int,"
@@ -48,6 +51,7 @@ def fit_forest(examples: Examples, settings: ForestSettings) -> Fit:
             featureSubsetStrategy="sqrt",
             seed=settings.random_state + (grove << 32),
             cacheNodeIds=True,
+            maxMemoryInMB=_HISTOGRAM_MB,
         ).fit(points)
         grown.save(f"{folder}/{grove}")
         saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/{grove}/data")

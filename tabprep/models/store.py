@@ -130,8 +130,9 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
         "weights": [],
     }
     if isinstance(model.estimator, Forest):
-        nodes = spark.createDataFrame(model.estimator.to_nodes())
-        nodes.selectExpr(f"{model.model_id}L AS model_id", "*").write.parquet(table_path(folder, "tree_nodes"))
+        nodes = model.estimator.to_nodes()
+        nodes = nodes.add_column(0, "model_id", pa.repeat(model.model_id, len(nodes)))
+        spark.createDataFrame(nodes).write.parquet(table_path(folder, "tree_nodes"))
     else:
         entry.update({name: np.asarray(value).tolist() for name, value in model.estimator._asdict().items()})
     small_table(spark, [entry], SCHEMAS["stored_models"]).write.parquet(table_path(folder, "stored_models"))

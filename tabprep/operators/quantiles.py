@@ -27,7 +27,7 @@ def _position(q: float) -> str:
     return f"((n - 1) * {double(q)})"
 
 
-def interpolated(value_at: str, quantiles: Mapping[str, float]) -> dict[str, str]:
+def _interpolated(value_at: str, quantiles: Mapping[str, float]) -> dict[str, str]:
     """One expression per quantile; ``value_at`` is a format string for the value at a rank counted from 0."""
     expressions = {}
     for name, q in quantiles.items():
@@ -38,7 +38,7 @@ def interpolated(value_at: str, quantiles: Mapping[str, float]) -> dict[str, str
 
 def from_sorted(values: str, quantiles: Mapping[str, float]) -> dict[str, str]:
     """One expression per quantile of a sorted array of ``n`` values."""
-    return interpolated(f"get({values}, int({{}}))", quantiles)
+    return _interpolated(f"get({values}, int({{}}))", quantiles)
 
 
 def by_sorting(cells: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
@@ -72,7 +72,7 @@ def by_narrowing(groups: DataFrame, cells: DataFrame, keys: list[str], quantiles
         searches.join(gathered, in_range, "left")
         .groupBy(*keys, "n")
         .agg(*named(by_rank=by_rank))
-        .select(*keys, *named(**interpolated("by_rank[{}]", quantiles)))
+        .select(*keys, *named(**_interpolated("by_rank[{}]", quantiles)))
     )
 
 

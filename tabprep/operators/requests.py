@@ -18,9 +18,6 @@ from tabprep.operators.duplicates import without_copies
 from tabprep.operators.scaler import Scaler, scaler_parameters
 from tabprep.operators.scoring import ANSWER, with_answers
 
-# What the output of refused requests holds.
-REFUSAL = ("request_id", "model_id", "status", "expected_length", "received_length")
-
 # Larger values are scored as this one, which decides the same and cannot overflow a weighted sum.
 _LARGEST_INPUT = double(1e290)
 
@@ -67,7 +64,7 @@ def answer_requests(requests: DataFrame, models: Sequence[Model], fields: Sequen
         inputs[model] = [f"if(status = 'ok' AND model_id = {model.model_id}L, {first}, NULL)", *others]
     position = _of_model({model.model_id: str(index) for index, model in enumerate(models)}, "int")
     chosen = with_answers(parsed, inputs, fields).selectExpr("*", f"get(answers, {position}) AS answer")
-    return chosen.select(*REFUSAL, "received_at", *(f"answer.{field}" for field in fields))
+    return chosen.select(*parsed.columns, *(f"answer.{field}" for field in fields)).drop("features")
 
 
 def hourly_mix(requests: DataFrame, models: Sequence[Model]) -> DataFrame:

@@ -51,12 +51,12 @@ class Scaler:
 
     def features(self) -> str:
         """The array of a row's scaled features, in which missing values are null."""
-        return _scaled(self.feature_names, map(double, self.mean), map(double, self.scale))
+        values = (present(quoted(name)) for name in self.feature_names)
+        return _scaled(values, map(double, self.mean), map(double, self.scale))
 
 
-def _scaled(columns: Sequence[str], means: Iterable[str], scales: Iterable[str]) -> str:
-    parameters = zip(columns, means, scales)
-    return array(f"({present(quoted(name))} - {mean}) / {scale}" for name, mean, scale in parameters)
+def _scaled(values: Iterable[str], means: Iterable[str], scales: Iterable[str]) -> str:
+    return array(f"({value} - {mean}) / {scale}" for value, mean, scale in zip(values, means, scales))
 
 
 def feature_statistics(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -76,8 +76,9 @@ def fit_scalers(rows: DataFrame, features: Sequence[str], key: str) -> Lookup:
 def apply_scalers(rows: DataFrame, features: Sequence[str], scalers: Lookup) -> DataFrame:
     """Replace the feature columns with the array ``features``, scaled by the scaler of the row's key."""
     means, scales = ([f"{name}[{i}]" for i in range(len(features))] for name in ("scaler_mean", "scaler_scale"))
-    others = (quoted(name) for name in rows.columns if name not in features)
-    return scalers.join(rows).selectExpr(*others, once(features=_scaled(features, means, scales)))
+    others = [quoted(name) for name in rows.columns if name not in features]
+    values = rows.select(*others, *named(**{name: present(quoted(name)) for name in features}))
+    return scalers.join(values).selectExpr(*others, once(features=_scaled(map(quoted, features), means, scales)))
 
 
 def scaler_parameters(spark: SparkSession, scalers: Mapping[int, Scaler]) -> DataFrame:

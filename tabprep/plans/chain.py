@@ -46,8 +46,10 @@ class Chain:
         for name, stage in stages.items():
             if version_number(self.spark, f"{self.output}/{name}"):
                 logger.info("reusing %s/%s", self.output, name)
-            else:
-                _attempt(stage, f"{self.output}/{name}", self.config.retry)
+                continue
+            started = time.monotonic()
+            _attempt(stage, f"{self.output}/{name}", self.config.retry)
+            logger.info("published %s/%s in %.1f s", self.output, name, time.monotonic() - started)
         evaluation = current_version(self.spark, f"{self.output}/evaluation")
         return self.spark.read.parquet(f"{evaluation}/predictions")
 

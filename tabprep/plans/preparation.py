@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from tabprep.config import PreparationSettings, feature_names
-from tabprep.functions.sql import named, quoted
+from tabprep.functions.sql import NAN, named, quoted
 from tabprep.operators.classes import BALANCED, balance, class_counts
 from tabprep.operators.lookup import Lookup, checkpoint_and_measure, spread
 from tabprep.operators.scaler import Scaler, apply_scalers, feature_statistics, fit_scalers
@@ -26,7 +26,7 @@ from tabprep.sources.versions import current_version, new_version
 logger = logging.getLogger(__name__)
 
 # No feature is NaN, so the search for one is undecided exactly when it meets a null.
-_HAS_GAP = "array_contains(features, double('nan')) IS NULL"
+_HAS_GAP = f"array_contains(features, {NAN}) IS NULL"
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tabprep.config import ALGORITHMS, Config, LogisticSettings, ModelSettings
-from tabprep.functions.sql import bigints, index_of, quoted, texts
+from tabprep.functions.sql import bigints, index_of, named, quoted, texts
 from tabprep.functions.values import are_present
 from tabprep.models.examples import Examples
 from tabprep.models.forest import fit_forest
@@ -41,7 +41,13 @@ FITTERS = {"logistic_regression": fit_logistic, "random_forest": fit_forest, "sv
 MAX_CLASSES = 10_000
 
 
+class NoTrainingRows(ValueError):
+    """There is nothing to learn from."""
+
+
 class Trained(NamedTuple):
+    """A model and the report on how it was fitted."""
+
     model: Model
     report: dict[str, Any]
 
@@ -68,7 +74,7 @@ def _fit(
     rows: DataFrame, ids: Sequence[str], n_rows: int, classes: list[Row], scaler: Scaler, settings: ModelSettings
 ) -> Trained:
     if not n_rows:
-        raise ValueError("there are no rows to train on")
+        raise NoTrainingRows("no row has a target and every feature")
     classes = sorted(classes, key=lambda entry: entry.target)
     codes = tuple(entry.target for entry in classes)
     examples = rows.selectExpr(
@@ -163,16 +169,16 @@ def compare(prepared: Prepared, output: str, settings: ModelSettings = ModelSett
 
     with new_version(spark, output) as folder:
         tested = predict(prepared.rows.where("split = 'test'"), [model for model, _ in candidates], ["prediction"])
-        counts = confusion_counts(storage.write_table(tested, f"{folder}/predictions"), "target")
-        accuracy = {row.model_id: row.accuracy for row in write_reports(counts, folder).collect()}
-        best = max(sorted(accuracy), key=accuracy.get)
+        predictions = storage.write_table(tested, f"{folder}/predictions")
+        write_reports(confusion_counts(predictions, "target"), folder)
+        n_correct = dict(predictions.groupBy("model_id").agg(*named(n="count_if(prediction = target)")).collect())
+        best = max(sorted(n_correct), key=n_correct.get)
         candidates[best].save(spark, folder)
 
     sizes = {name: prepared.summary[name] for name in ("n_train", "n_test")}
     ranking = [
-        {"algorithm": algorithm, **sizes, "n_correct": round(accuracy[index] * sizes["n_test"])}
-        | {"accuracy": accuracy[index], "is_best": index == best}
-        for index, algorithm in enumerate(ALGORITHMS)
+        dict(sizes, algorithm=ALGORITHMS[index], n_correct=n, accuracy=n / sizes["n_test"], is_best=index == best)
+        for index, n in sorted(n_correct.items())
     ]
     schema = "algorithm string, n_train bigint, n_test bigint, n_correct bigint, accuracy double, is_best boolean"
     return small_table(spark, ranking, schema)

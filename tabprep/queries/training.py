@@ -39,17 +39,19 @@ def train_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save a logistic regression on all usable samples, and list its coefficients."""
-    samples, coefficients = read_samples(spark, folder), []
-    if training.usable_rows(samples, FEATURES).selectExpr("min(target) < max(target)").first()[0]:
-        settings, output = ModelSettings(algorithm="logistic_regression"), scratch_folder(spark, "model")
-        model, report = training.train_on_all(samples, ["sample_id"], FEATURES, output, settings)
-        coefficients = [
-            {"target": target, "term": term, "coefficient": value, "objective": report["objective"]}
-            for target, intercept, weights in zip(model.classes, *model.estimator)
-            for term, value in zip(["intercept", *FEATURES], [intercept, *weights])
-        ]
-    return tables.small_table(spark, coefficients, "target bigint, term string, coefficient double, objective double")
+    """Fit and save a logistic regression on all usable samples, and list its coefficients if it has two classes."""
+    schema = "target bigint, term string, coefficient double, objective double"
+    settings, output = ModelSettings(algorithm="logistic_regression"), scratch_folder(spark, "model")
+    try:
+        model, report = training.train_on_all(read_samples(spark, folder), ["sample_id"], FEATURES, output, settings)
+    except training.NoTrainingRows:
+        return tables.small_table(spark, [], schema)
+    coefficients = [
+        {"target": target, "term": term, "coefficient": value, "objective": report["objective"]}
+        for target, intercept, weights in zip(model.classes, *model.estimator)
+        for term, value in zip(["intercept", *FEATURES], [intercept, *weights])
+    ]
+    return tables.small_table(spark, coefficients if len(model.classes) > 1 else [], schema)
 
 
 def train_each_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.config import GeneratorSettings, feature_names
-from tabprep.functions.sql import array, double, named, total
+from tabprep.functions.sql import array, double, named, once, total
 
 CLUSTERS_PER_CLASS = 2
 
@@ -33,7 +33,13 @@ def classification_rows(spark: SparkSession, settings: GeneratorSettings = Gener
     labels = named(draw=f"xxhash64({seed}, row_no)", target=f"(row_no + {first_class}) % {settings.n_classes}")
     cluster = f"int(target * {CLUSTERS_PER_CLASS} + pmod(draw, {CLUSTERS_PER_CLASS}))"
 
-    values = {name: _normal("draw", index) for index, name in enumerate(names) if name not in redundant}
+    # By the Box-Muller transform, each random radius and angle give two independent normal numbers.
+    polar, values = {}, {}
+    for index, name in enumerate(name for name in names if name not in redundant):
+        radius, angle = f"radius_{index // 2}", f"angle_{index // 2}"
+        polar.setdefault(radius, f"sqrt(-2D * ln({_uniform('draw', index)}))")
+        polar.setdefault(angle, f"{double(2 * math.pi)} * {_uniform('draw', index + 1)}")
+        values[name] = f"{radius} * {'sin' if index % 2 else 'cos'}({angle})"
     for name, centres in zip(informative, zip(*corners)):
         values[name] = f"{array(map(double, centres))}[cluster] + {values[name]}"
     mixes = {name: total(f"{double(generator.uniform(-1, 1))} * {part}" for part in informative) for name in redundant}
@@ -43,9 +49,9 @@ def classification_rows(spark: SparkSession, settings: GeneratorSettings = Gener
         spark.range(settings.n_samples, numPartitions=n_tasks)
         .selectExpr("id AS row_no")
         .select("*", *labels)
-        .select("*", *named(cluster=cluster))
-        .select("*", *named(**values))
-        .select("*", *named(**mixes))
+        .selectExpr("*", once(cluster=cluster, **polar))
+        .selectExpr("*", once(**values))
+        .selectExpr("row_no", *values, once(**mixes, target="target"))
         .select("row_no", *names, "target")
     )
 
@@ -57,9 +63,6 @@ def _corners(generator: random.Random, count: int, dimensions: int) -> list[tupl
     return list(corners)
 
 
-def _normal(draw: str, index: int) -> str:
-    """A standard normal number by the Box-Muller transform."""
-    radius, angle = (
-        f"(shiftrightunsigned(xxhash64({draw}, {2 * index + side}), 12) + 0.5D) * {double(2.0**-52)}" for side in (0, 1)
-    )
-    return f"sqrt(-2D * ln({radius})) * cos({double(2 * math.pi)} * {angle})"
+def _uniform(draw: str, index: int) -> str:
+    """A number strictly between 0 and 1."""
+    return f"(shiftrightunsigned(xxhash64({draw}, {index}), 12) + 0.5D) * {double(2.0**-52)}"

@@ -277,7 +277,9 @@ def lineitem():
 def write_all(folder):
     declared = (samples, labelled_vectors, column_rules, csv_files, csv_lines, saved_baselines, saved_results)
     for make in (*declared, stored_models, tree_nodes, score_requests, access_log):
-        add_file(folder, make.__name__, as_table(make.__name__, make()))
+        # Two files make two tasks, whose partial results have to be merged.
+        for half in (make()[::2], make()[1::2]):
+            add_file(folder, make.__name__, as_table(make.__name__, half))
     add_file(folder, "lineitem", lineitem())
     vectors = [[0.1, nan], None, [], [inf, None, 3.0], [0.1, 2.0, None, None], *([index / 7] for index in range(30))]
     add_file(folder, "embeddings", pa.table({"embedding": pa.array(vectors, pa.list_(pa.float32()))}))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.limits import GROUP_ROWS, TASK_ROWS
-from tabprep.operators.lookup import Lookup
+from tabprep.operators.lookup import Lookup, spread
 from tabprep.operators.ordered import with_previous, with_running_sums
 from tabprep.operators.statistics import describe
 from tests.support import assert_same_rows, settings
@@ -31,6 +31,14 @@ def test_a_hot_key_stays_spread_when_the_table_cannot_be_broadcast(spark, skewed
     assert len({task for key, task in joined if key == 0}) == 4
 
 
+def test_only_a_table_of_middling_size_is_dealt_out(spark):
+    rows = spark.range(50_000, numPartitions=1)
+    dealt = spread(rows, 50_000, ["id"])
+    assert dealt.rdd.getNumPartitions() == min(5, spark.sparkContext.defaultParallelism)
+    assert dealt.distinct().count() == 50_000
+    assert spread(rows, 100) is rows and spread(rows, 10**12) is rows
+
+
 @pytest.mark.parametrize("series", [[], ["key"]])
 def test_previous_values_and_running_sums_equal_windows(skewed, either_plan, series):
     partition = "PARTITION BY key" if series else ""
