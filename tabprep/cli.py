@@ -71,7 +71,7 @@ def evaluate(spark: SparkSession, config: Config, prepared: str, model: str, out
 
 def retrain(spark: SparkSession, config: Config, files: str, output: str) -> None:
     """Validate, gate, prepare, train and evaluate; with the same output, resume after a failure."""
-    Chain(*read_delivered_files(spark, _current(spark, files)), output, config).run()
+    Chain(*read_delivered_files(spark, _current(spark, files)), output, config, quoting=True).run()
 
 
 def serve(spark: SparkSession, config: Config, tables: str, output: str, model: str | None = None) -> None:
@@ -83,6 +83,13 @@ def serve(spark: SparkSession, config: Config, tables: str, output: str, model:
         serving.serve(requests, load_models(spark, tables), output)
 
 
+def score(spark: SparkSession, config: Config, table: str, row_id: str, model: str, output: str) -> None:
+    """Score the rows of a Parquet table, which the column ROW_ID identifies."""
+    models = [load_current_model(spark, _current(spark, model))]
+    answers = serving.score_table(spark.read.parquet(table), row_id, models, f"{output}/unscored")
+    publish_table(answers, f"{output}/answers")
+
+
 def import_baselines(spark: SparkSession, config: Config, files: str, output: str) -> None:
     """Turn JSON statistics files into a table of column statistics."""
     baselines.import_documents(read_json_files(spark, files, "baseline_id"), output)
@@ -124,7 +131,8 @@ def query(spark: SparkSession, config: Config, name: str, tables: str, output: s
         result.show(truncate=60)
 
 
-COMMANDS = (generate, validate, gate, ingest, prepare, train, evaluate, retrain, serve, import_baselines, stream, query)
+STAGES = (generate, validate, gate, ingest, prepare, train, evaluate, serve, score)
+COMMANDS = (*STAGES, retrain, import_baselines, stream, query)
 
 
 def _parser() -> argparse.ArgumentParser:

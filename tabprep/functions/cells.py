@@ -1,4 +1,4 @@
-"""Expressions on the text of delivered CSV files. Every comma separates two fields; nothing is quoted."""
+"""Expressions on the lines and cells of delivered CSV files."""
 
 from __future__ import annotations
 
@@ -34,11 +34,32 @@ _INTEGER = r"\A *+[+-]?+[0-9]{1,18}+ *+\z"
 # Digits, signs, points and commas only, and too few of them to spell a number beyond the range of a double.
 _PLAIN_LINE = r"\A[+-9]{0,308}+\z"
 
+# A field with the comma before it: either in quotes, within which a quote is doubled, or bare.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_IN_QUOTES = r'\A"(?:[^"]++|"")*+"\z'
+
 
 def is_blank(line: str) -> str:
     return f"({line} IS NULL OR trim({line}) = '')"
 
 
+def fields(line: str, quoting: bool) -> str:
+    """The cells of a line. Without ``quoting`` every comma separates two of them."""
+    at_commas = f"split({line}, ',')"
+    if not quoting:
+        return at_commas
+    found = f"regexp_extract_all(concat(',', {line}), {text(_FIELD)})"
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    cells = f"transform({found}, field -> if(field RLIKE {text(_IN_QUOTES)}, {unquoted}, field))"
+    return f"""if(contains({line}, '"'), {cells}, {at_commas})"""
+
+
+def n_fields(line: str, quoting: bool) -> str:
+    """The number of ``fields``, which for most lines needs no splitting."""
+    by_commas = f"(octet_length({line}) - octet_length(replace({line}, ',', '')) + 1)"
+    return f"""if(contains({line}, '"'), size({fields(line, quoting)}), {by_commas})""" if quoting else by_commas
+
+
 def is_missing(cell: str) -> str:
     """True for a missing-value token, and for the null that stands for a cell beyond the end of its row."""
     return f"({cell} IS NULL OR {cell} IN ({', '.join(map(text, MISSING_TOKENS))}))"

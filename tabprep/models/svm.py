@@ -1,8 +1,8 @@
 """Support vector classifiers: one separator per class against the rest, all fitted in the same passes.
 
 The hinge loss is minimized in the primal by Newton steps (Chapelle, "Training a Support Vector Machine in the
-Primal", 2007). Its kink is rounded off over a band that narrows from step to step. That takes about ten passes over
-the rows for all classes together, where MLlib's LinearSVC takes hundreds for each class.
+Primal", 2007). Its kink is rounded off over a band that narrows from step to step. A large table takes about ten
+passes for all classes together, where MLlib's LinearSVC takes hundreds for each class.
 
 The radial kernel is approximated by the Nystroem method: the separator is a combination of the kernel functions of a
 fixed number of landmark rows. Every row takes part in the loss.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -23,11 +23,18 @@ from tabprep.config import SvmSettings
 from tabprep.models.estimators import KernelMachine, Linear, radial_kernel
 from tabprep.models.examples import Examples, Fit, passes_over
 
-# The widths of the band, in turn. With the last one the true objective is within about a percent of its minimum.
-_WIDTHS = (1.0, 0.6, 0.36, 0.22, 0.14, 0.1)
+# The band narrows by this factor until the rounding costs no more than this share of the objective.
+_NARROWING = 0.5
+_ROUNDING_TOLERANCE = 1e-2
 
-# A search ends when the next step promises less than this share of the objective.
-_TOLERANCE = 1e-3
+# After that, a search ends when the next step promises less than this share of the objective.
+_STEP_TOLERANCE = 1e-3
+
+# With a single class the optimum is 0, of which no share would ever do.
+_NEGLIGIBLE = 1e-6
+
+# The parts of a step at which each pass also measures the loss, in case the whole step overshoots.
+_STEP_PARTS = 0.6 ** np.arange(16)
 
 # These keep Newton's system solvable when landmarks nearly coincide, and when no row lies in the band.
 _JITTER = 1e-8
@@ -41,12 +48,9 @@ class _Search(NamedTuple):
     step: np.ndarray
     objective: float = np.inf
     width: float = np.inf
+    next_width: float = 1.0
     converged: bool = False
 
-    @property
-    def next_width(self) -> float:
-        return next((width for width in _WIDTHS if width < self.width), self.width)
-
 
 def fit_svm(examples: Examples, settings: SvmSettings) -> Fit:
     if settings.kernel == "linear":
@@ -89,7 +93,7 @@ def _fit_separators(
                 searches[index] = _advance(search, own_sums, penalty)
             n_passes += 1
     points = np.array([search.point for search in searches])
-    report: dict[str, Any] = {"iterations": n_passes, "converged": all(search.converged for search in searches)}
+    report = {"iterations": n_passes, "converged": all(search.converged for search in searches)}
     return Fit(Linear(points[:, -1], points[:, :-1]), report)
 
 
@@ -104,30 +108,41 @@ def _measure(
     features: np.ndarray,
     classes: np.ndarray,
 ) -> np.ndarray:
-    """Per class, at ``point + step``: the loss under the present band; loss, gradient and Hessian under the next."""
+    """Per class: the losses along the step under the present band, then the sums at its end under the next band.
+
+    Those are the loss, the duality gap that the rounding leaves, the gradient and the Hessian.
+    """
     design = np.column_stack([expand(features), np.ones(len(classes))])
     sums = []
     for index, search in searches:
         sign, width = np.where(classes == index, 1.0, -1.0), search.next_width
-        shortfall = 1 - sign * (design @ (search.point + search.step))
-        in_band = design[(shortfall > 0) & (shortfall <= width)]
+        before, gain = 1 - sign * (design @ search.point), sign * (design @ search.step)
+        shortfall = before - gain
+        slope, in_band = np.clip(shortfall / width, 0, 1), design[(shortfall > 0) & (shortfall <= width)]
         sums += [
-            [_rounded_hinge(shortfall, search.width), _rounded_hinge(shortfall, width)],
-            -(sign * np.clip(shortfall / width, 0, 1)) @ design,
+            [_rounded_hinge(before - part * gain, search.width) for part in _STEP_PARTS],
+            [_rounded_hinge(shortfall, width), np.maximum(shortfall, 0) @ (1 - slope)],
+            -(sign * slope) @ design,
             (in_band.T @ in_band).ravel() / width,
         ]
     return np.concatenate(sums)
 
 
 def _advance(search: _Search, sums: np.ndarray, penalty: np.ndarray) -> _Search:
-    point, size = search.point + search.step, len(search.point)
-    cost = point @ penalty @ point / 2
-    if not sums[0] + cost <= search.objective:
-        return search._replace(step=search.step / 3)
-
-    objective, gradient = sums[1] + cost, sums[2 : 2 + size] + penalty @ point
-    hessian = sums[2 + size :].reshape(size, size) + penalty
+    """Take the measured step and plan the next, or cut a step that went uphill down to its best part."""
+    size = len(search.point)
+    losses, (loss, gap), gradient, hessian = np.split(sums, np.cumsum([len(_STEP_PARTS), 2, size]))
+    points = search.point + np.outer(_STEP_PARTS, search.step)
+    costs = (points @ penalty * points).sum(axis=1) / 2
+    if not losses[0] + costs[0] <= search.objective:
+        return search._replace(step=search.step * _STEP_PARTS[1:][np.argmin((losses + costs)[1:])])
+
+    objective, gradient = loss + costs[0], gradient + penalty @ points[0]
+    hessian = hessian.reshape(size, size) + penalty
     hessian[-1, -1] += _INTERCEPT_CURVATURE
-    step = -np.linalg.solve(hessian, gradient)
-    converged = search.next_width == _WIDTHS[-1] and bool(-gradient @ step / 2 <= _TOLERANCE * objective)
-    return _Search(point, step, objective, search.next_width, converged)
+    step, width = -np.linalg.solve(hessian, gradient), search.next_width
+    promise, is_sharp = -gradient @ step / 2, gap <= _ROUNDING_TOLERANCE * objective + _NEGLIGIBLE
+    # Narrowing is of use only once the rounding costs more than further steps would gain.
+    next_width = width if is_sharp or promise > gap else width * _NARROWING
+    converged = bool(is_sharp and promise <= _STEP_TOLERANCE * objective + _NEGLIGIBLE)
+    return _Search(points[0], step, objective, width, next_width, converged)

@@ -63,8 +63,12 @@ def missing_values(
 
 
 def _is_outside(value: str, rule: ColumnRule) -> str:
-    sides = {"<": rule.min_value, ">": rule.max_value}
-    return any_of(f"{value} {side} {double(bound)}" for side, bound in sides.items() if bound is not None)
+    """Whole bounds are spelled as integers; casting an integer column would keep the test from reaching the scan."""
+    return any_of(
+        f"{value} {side} {int(bound) if abs(bound) < 2**53 and bound % 1 == 0 else double(bound)}"
+        for side, bound in {"<": rule.min_value, ">": rule.max_value}.items()
+        if bound is not None
+    )
 
 
 def range_violations(rows: DataFrame, columns: Sequence[str], key: str, rules: Sequence[ColumnRule]) -> DataFrame:

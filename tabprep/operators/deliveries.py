@@ -3,7 +3,7 @@
 ``files`` lists the deliveries (``file_id``, ``feed_id``, ``arrived_at``, ``file_path``); ``lines`` holds their text
 (``file_id``, ``line_no``, ``line``), in any order and possibly repeated. Blank lines mean nothing; the first other
 line is the header. A file is *empty* without a header, *malformed* if a row has more fields than the header, and
-otherwise *readable*.
+otherwise *readable*. Every comma separates two fields unless ``quoting`` is on; no field holds a line break.
 
 No step needs a whole file in one task. Lines are shuffled once, into chunks of neighbouring line numbers.
 """
@@ -28,8 +28,6 @@ CHUNK_LINES = 1024
 ARRIVAL_ORDER = ["arrived_at", "file_id"]
 FILE_KEYS = ["feed_id", *ARRIVAL_ORDER]
 
-HEADER_NAMES = "coalesce(split(header, ','), array())"
-
 _DTYPE = """CASE
     WHEN n_rows = 0 OR n < n_filled THEN 'object'
     WHEN n_integers = n_rows THEN 'int64'
@@ -41,42 +39,35 @@ def _text_lines(lines: DataFrame) -> DataFrame:
     return lines.where(f"NOT {cells.is_blank('line')}")
 
 
-def _n_commas(line: str) -> str:
-    return f"(octet_length({line}) - octet_length(replace({line}, ',', '')))"
-
-
-def read_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each file with its ``header``, ``header_no`` and ``status``. ``n_lines`` includes repeated lines."""
-    outlines = (
-        _text_lines(lines)
-        .groupBy("file_id")
-        .agg(
-            *named(
-                header_no="min(line_no)",
-                header="min_by(line, line_no)",
-                n_lines="count(1)",
-                most_commas=f"max({_n_commas('line')})",
-            )
-        )
+def read_headers(files: DataFrame, lines: DataFrame, quoting: bool = False) -> DataFrame:
+    """Each file with its ``status`` and the ``names`` in line ``header_no``. ``n_lines`` includes repeated lines."""
+    outline = named(
+        header_no="min(line_no)",
+        header="min_by(line, line_no)",
+        n_lines="count(1)",
+        most_fields=f"max({cells.n_fields('line', quoting)})",
     )
-    status = f"""CASE
+    status = """CASE
         WHEN header IS NULL THEN 'empty'
-        WHEN most_commas > {_n_commas("header")} THEN 'malformed'
+        WHEN most_fields > size(names) THEN 'malformed'
         ELSE 'readable'
     END"""
-    listed = files.join(outlines, "file_id", "left")
-    return listed.select(*FILE_KEYS, "file_path", "header_no", "header", "n_lines", *named(status=status))
+    return (
+        files.join(_text_lines(lines).groupBy("file_id").agg(*outline), "file_id", "left")
+        .select("*", *named(names=f"coalesce({cells.fields('header', quoting)}, array())"))
+        .select(*FILE_KEYS, "file_path", "header_no", "names", "n_lines", *named(status=status))
+    )
 
 
 def check_headers(headers: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
     """Which expected columns each file lacks, and which others it brings."""
-    absent = absent_names(HEADER_NAMES, rules)
+    absent = absent_names("names", rules)
     return headers.select(
         "file_id",
         *named(
-            has_header="header IS NOT NULL",
+            has_header="header_no IS NOT NULL",
             missing_columns=absent,
-            extra_columns=unexpected_names(HEADER_NAMES, rules),
+            extra_columns=unexpected_names("names", rules),
             is_complete=f"size({absent}) = 0",
         ),
     )
@@ -85,15 +76,19 @@ def check_headers(headers: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
 class Deliveries:
     """The contents of the files in ``headers``, which is all or part of the result of ``read_headers``."""
 
-    def __init__(self, headers: DataFrame, lines: DataFrame):
+    def __init__(self, headers: DataFrame, lines: DataFrame, quoting: bool = False):
         self._lookup = Lookup(headers, ["file_id"], size="n_lines", n_files="count(1)", most_lines="max(n_lines)")
-        self._lines = lines
+        self._lines, self._quoting = lines, quoting
         self.headers = self._lookup.table
         self.n_files = self._lookup.measures["n_files"]
 
     @classmethod
-    def read(cls, files: DataFrame, lines: DataFrame) -> Deliveries:
-        return cls(read_headers(files, lines), lines)
+    def read(cls, files: DataFrame, lines: DataFrame, quoting: bool = False) -> Deliveries:
+        return cls(read_headers(files, lines, quoting), lines, quoting)
+
+    def only(self, files: DataFrame) -> Deliveries:
+        """The deliveries whose ``file_id`` is in ``files``."""
+        return Deliveries(self.headers.join(files, "file_id", "left_semi"), self._lines, self._quoting)
 
     def _chunks(self) -> DataFrame:
         """The distinct ``lines`` of each stretch of line numbers, with the file's header.
@@ -106,7 +101,7 @@ class Deliveries:
             lines = self._lookup.join(lines, "left_semi")
         stretches = lines.groupBy("file_id", *named(stretch=f"line_no div {CHUNK_LINES}"))
         chunks = stretches.agg(*named(lines="collect_set(struct(line_no, line))"))
-        return self._lookup.join(chunks).selectExpr("*", f"{HEADER_NAMES} AS names")
+        return self._lookup.join(chunks)
 
     def data_rows(self, **facts: str) -> DataFrame:
         """The text of every data row, once, with ``facts`` computed from its file's header and status."""
@@ -133,7 +128,7 @@ class Deliveries:
             .selectExpr("file_id", "header_no", "lines", "size(names) AS n_names", f"{positions} AS positions")
             .selectExpr("*", "inline(lines)")
             .where("line_no > header_no")
-            .selectExpr("*", once(fields="split(line, ',')", is_plain=cells.is_plain("line")))
+            .selectExpr("*", once(fields=cells.fields("line", self._quoting), is_plain=cells.is_plain("line")))
             .selectExpr("*", "transform(positions, position -> get(fields, position)) AS cells")
             .selectExpr("*", f"{numbers} AS numbers")
         )
@@ -178,7 +173,7 @@ class Deliveries:
         return typed.selectExpr(
             *FILE_KEYS,
             "field_index",
-            "substring_index(substring_index(header, ',', field_index + 1), ',', -1) AS column_name",
+            "names[field_index] AS column_name",
             "dtype",
             "n_rows",
             "n_rows - n_filled AS n_missing",
@@ -195,7 +190,7 @@ class Deliveries:
             .selectExpr("*", f"transform(array_distinct(names), name -> {column}) AS columns")
             .selectExpr("*", "inline(lines)")
             .selectExpr("*", "line_no > header_no AS is_row", f"{cells.is_plain('line')} AS is_plain")
-            .selectExpr("*", "if(is_row, split(line, ','), NULL) AS fields")
+            .selectExpr("*", f"if(is_row, {cells.fields('line', self._quoting)}, NULL) AS fields")
             .selectExpr("file_id", "n_lines", "is_row", "is_plain", "fields", "inline_outer(columns)")
             .selectExpr("*", "get(fields, field_index) AS cell")
             .selectExpr("*", f"{cells.number_or_nan('cell', 'is_plain')} AS number")

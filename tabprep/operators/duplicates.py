@@ -24,19 +24,17 @@ def _contents(rows: DataFrame, columns: Sequence[str], others: Sequence[str]) ->
 
 
 def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
-    """Each row of a table or a stream once. Rows with the same id must be identical.
+    """One row per id of a table or a stream.
 
     A stream remembers every id, as a copy may come however late. Unlike that of a table, its deduplication does
     nothing before the shuffle, so each task thins out its own copies first.
     """
-    if not rows.isStreaming:
-        return rows.distinct()
 
     def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[row_id], return_index=True)[1])
 
-    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([row_id])
+    return (rows.mapInArrow(thinned, rows.schema) if rows.isStreaming else rows).dropDuplicates([row_id])
 
 
 def quality_counts(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:

@@ -30,9 +30,9 @@ logger = logging.getLogger(__name__)
 class Chain:
     """One run over ``files`` and ``lines``, which are shaped like the tables csv_files and csv_lines."""
 
-    def __init__(self, files: DataFrame, lines: DataFrame, output: str, config: Config):
-        self.spark = files.sparkSession
-        self.files, self.lines, self.output, self.config = files, lines, output, config
+    def __init__(self, files: DataFrame, lines: DataFrame, output: str, config: Config, quoting: bool = False):
+        self.spark, self.output, self.config = files.sparkSession, output, config
+        self.files, self.lines, self.quoting = files, lines, quoting
 
     def run(self) -> DataFrame:
         """Run the unfinished stages in order, and return the predictions for the train and test rows."""
@@ -55,7 +55,7 @@ class Chain:
 
     @cached_property
     def deliveries(self) -> Deliveries:
-        return Deliveries.read(self.files, self.lines)
+        return Deliveries.read(self.files, self.lines, self.quoting)
 
     def validate(self, output: str) -> None:
         validate_deliveries(self.deliveries, self.config.rules, output, self.config.validation)
@@ -63,8 +63,7 @@ class Chain:
     def gate(self, output: str) -> None:
         """Load the files that this run's reports let pass."""
         reports = saved_reports(self.spark, f"{self.output}/validation")
-        passed = passing_reports(reports).selectExpr("result_id AS file_id")
-        accepted = Deliveries(self.deliveries.headers.join(passed, "file_id", "left_semi"), self.lines)
+        accepted = self.deliveries.only(passing_reports(reports).selectExpr("result_id AS file_id"))
         if not accepted.n_files:
             raise GateClosed(f"no file passed validation; the reports are in {self.output}/validation")
         ingest(accepted, output, self.config.layout)

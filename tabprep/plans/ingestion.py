@@ -52,7 +52,7 @@ def load_ingested(spark: SparkSession, output: str, layout: Layout = Layout()) -
 
 def ingest_folder(spark: SparkSession, path: str, output: str, layout: Layout = Layout()) -> Ingested:
     """Ingest the CSV files below ``path``, which must exist."""
-    return ingest(Deliveries.read(*read_delivered_files(spark, path)), output, layout)
+    return ingest(Deliveries.read(*read_delivered_files(spark, path), quoting=True), output, layout)
 
 
 def quarantine(deliveries: Deliveries, output: str, layout: Layout = Layout()) -> DataFrame:

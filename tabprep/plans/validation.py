@@ -53,7 +53,8 @@ def validate_folder(
     settings: ValidationSettings = ValidationSettings(),
 ) -> DataFrame:
     """Validate the CSV files below ``path``, which must exist."""
-    return validate_deliveries(Deliveries.read(*read_delivered_files(spark, path)), rules, output, settings)
+    deliveries = Deliveries.read(*read_delivered_files(spark, path), quoting=True)
+    return validate_deliveries(deliveries, rules, output, settings)
 
 
 def saved_reports(spark: SparkSession, output: str) -> DataFrame:

@@ -50,13 +50,6 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
-
-
 def is_smaller_than(spark: SparkSession, path: str, n_files: int, n_bytes: int) -> bool:
     """Whether a file or folder stays below both limits. The listing stops as soon as one is reached."""
     file_system, location = _locate(spark, path)

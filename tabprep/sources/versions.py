@@ -8,8 +8,10 @@ and no data is ever deleted. Each output has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +20,28 @@ from pyspark.sql.types import StructType
 from tabprep.functions.sql import named, quoted, row_of
 from tabprep.sources import storage
 
-# A keyed table is rewritten as a single part when it has this many, which bounds the work of reading it.
-MAX_PARTS = 16
+# This many parts of one size are merged into one of the next, as digits carry in a counter. So a table that is added
+# to every minute has a few dozen parts after years, and each row has been rewritten only a few times.
+MERGED_PARTS = 16
+
+
+def _commit_path(output: str, number: int) -> str:
+    return f"{output}/_commits/{number:012d}.json"
+
+
+def version_number(spark: SparkSession, output: str) -> int:
+    """How many versions of ``output`` have been published. Commits have no gaps, so they need not be listed."""
+
+    def is_unused(number: int) -> bool:
+        return not storage.exists(spark, _commit_path(output, number))
+
+    bound = next(2**power for power in count() if is_unused(2**power))
+    return bisect_left(range(1, bound), True, key=is_unused)
 
 
 def _last_commit(spark: SparkSession, output: str) -> dict[str, Any]:
-    path = storage.last_match(spark, f"{output}/_commits/*.json")
-    return storage.read_json(spark, path) if path else {"number": 0, "parts": []}
+    number = version_number(spark, output)
+    return storage.read_json(spark, _commit_path(output, number)) if number else {"number": 0, "parts": []}
 
 
 def _new_part(previous: dict[str, Any]) -> str:
@@ -33,7 +50,7 @@ def _new_part(previous: dict[str, Any]) -> str:
 
 def _commit(spark: SparkSession, output: str, previous: dict[str, Any], **changes: Any) -> None:
     number = previous["number"] + 1
-    storage.write_json(spark, f"{output}/_commits/{number:012d}.json", {**previous, **changes, "number": number})
+    storage.write_json(spark, _commit_path(output, number), {**previous, **changes, "number": number})
 
 
 @contextmanager
@@ -51,11 +68,6 @@ def publish_table(rows: DataFrame, output: str, partition_by: str | None = None)
         return storage.write_table(rows, folder, partition_by)
 
 
-def version_number(spark: SparkSession, output: str) -> int:
-    """How many versions of ``output`` have been published."""
-    return _last_commit(spark, output)["number"]
-
-
 def current_version(spark: SparkSession, output: str) -> str:
     """The folder that holds the current version of ``output``."""
     parts = _last_commit(spark, output)["parts"]
@@ -89,8 +101,10 @@ class StoredTable:
             return
         previous = _last_commit(self.spark, self.folder)
         parts = [*previous["parts"], self._write(rows, previous)]
-        if self.keys and len(parts) >= MAX_PARTS:
-            parts = [self._write(self._read(parts), previous)]
+        size = MERGED_PARTS
+        while (previous["number"] + 1) % size == 0:
+            parts[-MERGED_PARTS:] = [self._write(self._read(parts[-MERGED_PARTS:]), previous)]
+            size *= MERGED_PARTS
         progress = {} if batch_id is None else {"batch_id": batch_id}
         _commit(self.spark, self.folder, previous, parts=parts, **progress)
 
@@ -101,6 +115,8 @@ class StoredTable:
         return part
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self.schema).limit(0)
         stamped = StructType([*self.schema.fields]).add("_commit", "long")
         rows = self.spark.read.schema(stamped).parquet(*(f"{self.folder}/{part}" for part in parts))
         if not self.keys or len(parts) < 2:

@@ -16,7 +16,7 @@ from tabprep.config import ColumnRule, ValidationSettings
 from tabprep.functions.rules import absent_names
 from tabprep.functions.sql import named
 from tabprep.operators.checks import range_counts
-from tabprep.operators.deliveries import HEADER_NAMES, Deliveries
+from tabprep.operators.deliveries import Deliveries
 from tabprep.operators.drift import MEANS_BY_NAME, with_drift
 from tabprep.operators.lookup import Lookup, checkpoint, checkpoint_and_measure
 from tabprep.operators.scaler import SPREAD
@@ -37,7 +37,9 @@ class FileGate:
         self.output, self.rules, self.read_lines = output, rules, read_lines
         self.accepted = StoredTable(spark, f"{output}/accepted", "file_id bigint, line_no bigint, line string")
         self.outcomes = StoredTable(
-            spark, f"{output}/outcomes", "file_id bigint, feed_id bigint, outcome string, n_rows bigint, header string"
+            spark,
+            f"{output}/outcomes",
+            "file_id bigint, feed_id bigint, outcome string, n_rows bigint, names array<string>",
         )
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -50,7 +52,7 @@ class FileGate:
         deliveries = Deliveries.read(arrived.table, arrived.join(lines, "left_semi"))
         outcome = f"""CASE
             WHEN status != 'readable' THEN status
-            WHEN size({absent_names(HEADER_NAMES, self.rules)}) > 0 THEN 'missing_columns'
+            WHEN size({absent_names("names", self.rules)}) > 0 THEN 'missing_columns'
             ELSE 'passed'
         END"""
         rows = checkpoint(deliveries.data_rows(outcome=outcome))
@@ -61,7 +63,7 @@ class FileGate:
     def read(self) -> DataFrame:
         """Each file's outcome, with the number of its rows in the accepted output."""
         accepted = self.accepted.read().groupBy("file_id").agg(*named(n_accepted="count(1)"))
-        return self.outcomes.read().drop("header").join(accepted, "file_id", "left").fillna(0, ["n_accepted"])
+        return self.outcomes.read().drop("names").join(accepted, "file_id", "left").fillna(0, ["n_accepted"])
 
 
 class RunValidator:

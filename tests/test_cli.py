@@ -29,6 +29,7 @@ def test_the_stages_one_after_another(spark, run, tmp_path, odd):
         "train @prepared @model",
         "evaluate @prepared @model @evaluation",
         f"serve {odd} @served --model @model",
+        f"score {odd}/samples.parquet sample_id @model @scored",
     ]
     for command in commands:
         assert run(command, n_samples=500, expected_columns=["target"], algorithm="logistic_regression") == 0

@@ -30,7 +30,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
 def test_a_folder_is_ingested_by_column_name_and_only_once(spark, tmp_path):
     # The bad rows are made up for the test.
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_text("y,note,x\n2.0,hi,1.5\n1,,NA\n1,,oops\n0.5,,1\n1,2,3,4\n")
+    (tmp_path / "in" / "a.csv").write_text('y,note,"x"\n2.0,"a, b",1.5\n1,,NA\n1,,oops\n0.5,,1\n1,2,3,4\n')
     (tmp_path / "in" / "b.csv").write_text("x\n7\n")
     for _ in range(2):
         rows, quarantine = ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), Layout(("x",), "y"))

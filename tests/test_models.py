@@ -16,6 +16,7 @@ from tabprep.plans.preparation import prepare
 from tabprep.queries.training import train_each_run, train_logistic_regression
 from tabprep.sources.tables import FEATURES, read_samples
 from tabprep.sources.versions import current_version
+from tests.brute_force import LogisticProblem, exact_separator, standardized
 from tests.support import json_lines, load
 
 SMALL_FOREST = ModelSettings(random_forest=ForestSettings(n_estimators=6, max_depth=4))
@@ -24,35 +25,6 @@ LINEAR_SVM = ModelSettings(algorithm="svm", svm=SvmSettings(kernel="linear"))
 RADIAL_SVM = ModelSettings(algorithm="svm")
 
 
-def standardized(rows):
-    values = rows[FEATURES]
-    return ((values - values.mean()) / values.std(ddof=0).where(values.min() != values.max(), 1)).to_numpy()
-
-
-def logistic_objective(rows, coefficients):
-    """The objective and its gradient; the last coefficient of each class is its intercept."""
-    design = np.column_stack([standardized(rows), np.ones(len(rows))])
-    return _objective(design, rows.target.to_numpy()[:, None] == np.unique(rows.target), coefficients)
-
-
-def _objective(design, is_own, coefficients):
-    logits, weights = design @ coefficients.T, coefficients * (np.arange(design.shape[1]) < len(FEATURES))
-    log_shares = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-    return np.square(weights).sum() / 2 - log_shares[is_own].sum(), (np.exp(log_shares) - is_own).T @ design + weights
-
-
-def logistic_minimum(rows):
-    """Slow but sure: accelerated descent under a fixed bound on the curvature."""
-    design = np.column_stack([standardized(rows), np.ones(len(rows))])
-    is_own = rows.target.to_numpy()[:, None] == np.unique(rows.target)
-    inverse_bound = np.linalg.inv(design.T @ design / 2 + np.eye(design.shape[1]))
-    point = ahead = np.zeros((is_own.shape[1], design.shape[1]))
-    for step in range(600):
-        previous, point = point, ahead - _objective(design, is_own, ahead)[1] @ inverse_bound
-        ahead = point + step / (step + 3) * (point - previous)
-    return _objective(design, is_own, point)[0]
-
-
 def train(spark, folder, output, settings):
     return training.train_on_all(read_samples(spark, folder), ["sample_id"], FEATURES, output, settings)
 
@@ -62,8 +34,8 @@ def test_logistic_regression_reaches_the_optimum(spark, any_tables):
     terms = train_logistic_regression(spark, any_tables).toPandas()
     coefficients = terms.pivot(index="target", columns="term", values="coefficient")[[*FEATURES, "intercept"]]
     [objective] = set(terms.objective)
-    assert objective == pytest.approx(logistic_objective(rows, coefficients.to_numpy())[0], rel=1e-9)
-    assert objective == pytest.approx(logistic_minimum(rows), rel=1e-4)
+    assert objective == pytest.approx(LogisticProblem(rows).objective(coefficients.to_numpy()), rel=1e-9)
+    assert objective == pytest.approx(LogisticProblem(rows).minimum(), rel=1e-4)
     assert coefficients.intercept.sum() == pytest.approx(0, abs=1e-9)
 
 
@@ -74,8 +46,8 @@ def test_every_run_reaches_its_own_optimum(spark, odd, either_plan):
     for model in models:
         rows, coefficients = runs[model.run_id], np.column_stack([model.weights, model.intercepts])
         assert (model.n_rows, model.classes) == (len(rows), sorted(set(rows.target)))
-        assert model.objective == pytest.approx(logistic_objective(rows, coefficients)[0], rel=1e-9)
-        assert model.objective == pytest.approx(logistic_minimum(rows), rel=1e-4)
+        assert model.objective == pytest.approx(LogisticProblem(rows).objective(coefficients), rel=1e-9)
+        assert model.objective == pytest.approx(LogisticProblem(rows).minimum(), rel=1e-4)
 
 
 def test_the_solver_for_large_models_finds_the_same_optimum(spark, odd, output, monkeypatch):
@@ -83,22 +55,8 @@ def test_the_solver_for_large_models_finds_the_same_optimum(spark, odd, output,
     rows, (model, report) = load(odd, "samples").to_pandas().dropna(), train(spark, odd, output, LOGISTIC)
     coefficients = np.column_stack([model.estimator.weights, model.estimator.intercepts])
     assert report["solver"] == "l-bfgs"
-    assert report["objective"] == pytest.approx(logistic_objective(rows, coefficients)[0], rel=1e-6)
-    assert report["objective"] == pytest.approx(logistic_minimum(rows), rel=1e-3)
-
-
-def dual_optimum(kernel, signs):
-    """The optimum of a support vector classifier with C = 1, by steps on the most violating pair of its dual."""
-    signed_weights, low, high = np.zeros(len(signs)), np.minimum(signs, 0), np.maximum(signs, 0)
-    while True:
-        slopes = signs - kernel @ signed_weights
-        up = np.where(signed_weights < high - 1e-12, slopes, -np.inf).argmax()
-        down = np.where(signed_weights > low + 1e-12, slopes, np.inf).argmin()
-        if slopes[up] - slopes[down] < 1e-3:
-            return signed_weights @ (signs + slopes) / 2
-        ideal = (slopes[up] - slopes[down]) / max(kernel[up, up] + kernel[down, down] - 2 * kernel[up, down], 1e-12)
-        step = min(ideal, high[up] - signed_weights[up], signed_weights[down] - low[down])
-        signed_weights[[up, down]] += step, -step
+    assert report["objective"] == pytest.approx(LogisticProblem(rows).objective(coefficients), rel=1e-6)
+    assert report["objective"] == pytest.approx(LogisticProblem(rows).minimum(), rel=1e-3)
 
 
 @pytest.mark.parametrize("settings", [LINEAR_SVM, RADIAL_SVM], ids=["linear", "radial"])
@@ -116,7 +74,7 @@ def test_support_vector_classifiers_come_close_to_the_exact_optimum(spark, odd,
     for target, weights, margins in zip(model.classes, estimator.weights, estimator.decide(values).T):
         signs = np.where(rows.target == target, 1.0, -1.0)
         reached += np.maximum(0, 1 - signs * margins).sum() + weights @ penalty @ weights / 2
-        exact += dual_optimum(kernel, signs)
+        exact += exact_separator(kernel, signs).objective
     assert report["converged"] and ("kernel_approximation" in report) != is_linear
     assert exact <= reached <= exact * 1.02
 

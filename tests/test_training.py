@@ -7,6 +7,7 @@ import pytest
 from tabprep.queries import scoring, training
 from tabprep.queries.sql import reference_queries
 from tabprep.sources.tables import FEATURES
+from tests.brute_force import exact_separator, standardized
 from tests.support import assert_stratified, connect, load, splittable
 
 
@@ -44,13 +45,24 @@ def test_linear_support_vector_classifier(spark, tables):
     np.testing.assert_allclose(design @ np.linalg.lstsq(design, margins)[0], margins, atol=1e-6)
 
 
-@pytest.mark.parametrize("query", [training.train_random_forest, training.train_svm_rbf, training.train_linear_svm])
+@pytest.mark.parametrize("query", [training.train_random_forest, training.train_svm_rbf])
 def test_odd_rows_are_learned_and_copies_get_one_answer(spark, odd, query):
     predictions, used = predictions_for_samples(query, spark, odd)
     assert (predictions.target == predictions.prediction)[predictions.split == "test"].mean() > 0.9
     assert used.assign(prediction=predictions.prediction.to_numpy()).groupby(FEATURES).prediction.nunique().max() == 1
 
 
+def test_on_odd_rows_the_linear_classifier_predicts_like_the_exact_one(spark, odd):
+    """Accuracy would say little here: one class lies between two others, where no single plane can cut it off."""
+    predictions, used = predictions_for_samples(training.train_linear_svm, spark, odd)
+    train, classes = used[predictions.split.to_numpy() == "train"], np.unique(used.target)
+    values, margins = standardized(train), []
+    for target in classes:
+        exact = exact_separator(values @ values.T, np.where(train.target == target, 1.0, -1.0))
+        margins.append(standardized(used, train) @ values.T @ exact.row_weights + exact.intercept)
+    assert (classes[np.argmax(margins, axis=0)] == predictions.prediction).mean() > 0.97
+
+
 def test_the_comparison_picks_the_most_accurate_algorithm(spark, any_tables):
     ranking = training.compare_algorithms(spark, any_tables).toPandas().set_index("algorithm").sort_index()
     n_rows = len(splittable(load(any_tables, "samples").to_pandas().dropna(), "target"))

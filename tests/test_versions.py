@@ -26,13 +26,17 @@ def test_what_already_lies_in_the_output_is_left_alone(spark, tmp_path):
         storage.write_json(spark, str(tmp_path / "notes.txt"), {})
 
 
-def test_a_keyed_table_keeps_the_newest_row_across_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_PARTS", 3)
-    table = StoredTable(spark, output, "id bigint, step int", ["id"])
+@pytest.mark.parametrize("keys", [[], ["id"]])
+def test_merging_parts_keeps_all_rows_or_the_newest_of_each_key(spark, output, monkeypatch, keys):
+    monkeypatch.setattr(versions, "MERGED_PARTS", 2)
+    table, added = StoredTable(spark, output, "id bigint, step int", keys), []
     assert table.read().collect() == []
-    for step in range(4):
+    for step in range(5):
         table.add(spark.range(step, step + 2).selectExpr("id", f"{step} AS step"))
-    assert_same_rows(table.read().collect(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
+        added += [(step, step), (step + 1, step)]
+        assert versions.version_number(spark, output) == step + 1
+    assert_same_rows(table.read().collect(), dict(added).items() if keys else added)
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
 def test_a_batch_is_stored_once(spark, output):
