@@ -14,6 +14,8 @@ from tabprep.sources.tables import small_table
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this would be the NUL character, which would then vanish from fields with a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -16,7 +16,8 @@ TINY_LIMITS = {TASK_ROWS.setting: "3", GROUP_ROWS.setting: "20", BROADCAST_BYTES
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A failed task is tried once more, as it would be on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

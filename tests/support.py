@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -100,3 +101,9 @@ def assert_stratified(rows, target):
     assert is_test.sum() == math.ceil(len(rows) / 5) and set(rows.split[~is_test]) == {"train"}
     classes = is_test.groupby(rows[target])
     assert (classes.sum() - classes.size() * is_test.mean()).abs().max() < 1
+
+
+def jumbles(pieces, most):
+    """Thousands of texts, each of at most ``most`` pieces."""
+    generator = random.Random(0)
+    return {"".join(generator.choices(pieces, k=generator.randint(0, most))) for _ in range(20_000)}

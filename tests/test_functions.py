@@ -15,7 +15,7 @@ from tabprep.functions.sql import double, text
 from tabprep.functions.values import hour_start, minute_start
 from tabprep.operators.requests import parse_requests
 from tabprep.sources.tables import small_table
-from tests.support import settings
+from tests.support import jumbles, settings
 
 
 def table_of(spark, texts):
@@ -27,11 +27,6 @@ def evaluate(spark, texts, expression):
     return dict(table_of(spark, texts).selectExpr("text", expression).collect())
 
 
-def jumbles(pieces, most):
-    generator = random.Random(0)
-    return {"".join(generator.choices(pieces, k=generator.randint(0, most))) for _ in range(20_000)}
-
-
 CELLS = jumbles(["0", "0", "1", "5", "18", ".", "e", "E", "-", "+", " ", "f", "/", "NA", "0" * 40, str(2**63)], 5)
 CELLS |= {"1" + "0" * 45 + "e-45", "0." + "0" * 45 + "1e46", f"{2**63 - 1}.0", f"{2**53 + 1}.0", "0." + "9" * 30}
 

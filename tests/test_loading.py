@@ -9,7 +9,7 @@ from tabprep.sources import synthetic
 from tabprep.sources.csv import read_csv, write_csv
 from tabprep.sources.tables import FEATURES, read_table
 from tabprep.sources.versions import current_version, version_number
-from tests.support import assert_same_rows, load
+from tests.support import as_table, assert_same_rows, jumbles, load
 
 
 def test_generated_rows_are_balanced_distinct_and_learnable(spark, tables):
@@ -41,6 +41,14 @@ def test_the_saved_csv_holds_the_rows_once_and_without_loss(spark, output):
     assert_same_rows(spark.read.parquet(f"{folder}/quality").collect(), [(target, 10, 0, 0) for target in range(3)])
 
 
+def test_any_label_and_any_number_survive_the_csv(spark, output):
+    labels = sorted(jumbles([*'"",\\\n\r\t #\0a\'\ufeff\u2028\x85🔧', "NA", "null"], 5) - {""})
+    numbers = np.random.default_rng(0).integers(2**63 - 2**52, size=len(labels)).view(float).tolist()
+    rows = list(zip(range(len(labels)), numbers, labels))
+    vectors = as_table("labelled_vectors", [{"vector_id": i, "features": [x], "label": label} for i, x, label in rows])
+    assert set(map(tuple, loading.load_matrix(spark.createDataFrame(vectors), 1, output).collect())) == set(rows)
+
+
 def test_a_matrix_is_checked_and_misshapen_vectors_are_set_aside(spark, odd, output):
     loading.load_matrix(read_table(spark, odd, "labelled_vectors"), 8, output)
     folder = current_version(spark, output)
