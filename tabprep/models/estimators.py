@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 # How many (row, tree) pairs descend together; their positions should stay in the processor's cache.
-_WALKERS = 32_768
+_WALKERS = 16_384
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -122,17 +123,21 @@ class Forest(NamedTuple):
 
     def decide(self, rows: np.ndarray) -> np.ndarray:
         """The mean class shares of the leaves that each row reaches."""
+        if not 0 <= self.feature.min() <= self.feature.max() < rows.shape[1]:
+            raise ValueError("a tree splits on a feature that the model does not have")
         size = max(1, _WALKERS // self.n_trees)
         sums = [self._leaf_sums(rows[start : start + size]) for start in range(0, len(rows), size)]
         return np.concatenate(sums) / self.n_trees
 
     def _leaf_sums(self, rows: np.ndarray) -> np.ndarray:
+        # All indexes are known to be valid, and this mode is twice as fast as the one that checks them.
+        take = partial(np.ndarray.take, axis=0, mode="wrap")
         values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         node = np.repeat(np.arange(self.n_trees)[:, None], len(rows), axis=1)
         for _ in range(self.depth):
-            goes_right = values.take(self.feature.take(node) + row_starts) > self.threshold.take(node)
-            node = self.left.take(node) + goes_right
-        return self.shares.take(node, axis=0).sum(axis=0)
+            goes_right = take(values, take(self.feature, node) + row_starts) > take(self.threshold, node)
+            node = take(self.left, node) + goes_right
+        return take(self.shares, node).sum(axis=0)
 
 
 Estimator = Linear | KernelMachine | Forest

@@ -28,6 +28,14 @@ CHUNK_LINES = 1024
 ARRIVAL_ORDER = ["arrived_at", "file_id"]
 FILE_KEYS = ["feed_id", *ARRIVAL_ORDER]
 
+_CELL_COUNTS = {
+    "n_rows": "count_if(is_row)",
+    "n_filled": "count(number)",
+    "n_integers": f"count_if({cells.is_integer('cell')})",
+    "n_below": "count_if(value < low)",
+    "n_above": "count_if(value > high)",
+}
+
 _DTYPE = """CASE
     WHEN n_rows = 0 OR n < n_filled THEN 'object'
     WHEN n_integers = n_rows THEN 'int64'
@@ -152,22 +160,10 @@ class Deliveries:
 
     def column_profile(self, rules: Sequence[ColumnRule] = (), quartiles: bool = False) -> DataFrame:
         """Dtype, counts and statistics of each column of each readable file. A repeated name means its first field."""
-        counts = {
-            "n_rows": "count_if(is_row)",
-            "n_filled": "count(number)",
-            "n_integers": f"count_if({cells.is_integer('cell')})",
-            "n_below": "count_if(value < low)",
-            "n_above": "count_if(value > high)",
-        }
-        parsed = self._cells(rules)
         if quartiles:
-            limit = GROUP_ROWS.of(parsed)
-            summary = statistics.describe_small_groups(parsed.where(f"n_lines <= {limit}"), ["file_id"], **counts)
-            if (self._lookup.measures["most_lines"] or 0) > limit:
-                long_files = statistics.describe_large_groups(parsed.where(f"n_lines > {limit}"), ["file_id"], **counts)
-                summary = summary.unionByName(long_files)
+            summary = self._describe(rules)
         else:
-            summary = statistics.summarize(parsed, ["file_id"], **counts)
+            summary = statistics.summarize(_cells(self._split_lines(rules)), ["file_id"], **_CELL_COUNTS)
         described = [name for name in statistics.DESCRIPTION if name in summary.columns]
         typed = self._lookup.join_evenly(summary).selectExpr("*", f"{_DTYPE} AS dtype")
         return typed.selectExpr(
@@ -180,8 +176,22 @@ class Deliveries:
             *statistics.numeric_only(["n", *described, "n_below", "n_above"]),
         )
 
-    def _cells(self, rules: Sequence[ColumnRule]) -> DataFrame:
-        """One cell per line and column. The header's cells are null; they stand for the columns of a rowless file."""
+    def _describe(self, rules: Sequence[ColumnRule]) -> DataFrame:
+        """Statistics with quartiles, for each file by the plan that suits its length."""
+        lines, limit = self._split_lines(rules), GROUP_ROWS.of(self._lines)
+        short, long = lines.where(f"n_lines <= {limit}"), lines.where(f"n_lines > {limit}")
+        summary = statistics.describe_small_groups(_cells(short), ["file_id"], **_CELL_COUNTS)
+        if (self._lookup.measures["most_lines"] or 0) <= limit:
+            return summary
+        values = f"transform(fields, cell -> {cells.number_or_nan('cell', 'is_plain')})"
+        rows = long.selectExpr("file_id", once(values=values))
+        return summary.unionByName(statistics.describe_large_groups(_cells(long), rows, ["file_id"], **_CELL_COUNTS))
+
+    def _split_lines(self, rules: Sequence[ColumnRule]) -> DataFrame:
+        """The ``fields`` of each line of the readable files, with the position and bounds of the file's ``columns``.
+
+        The header stays, with null fields, so that a file without rows still has its columns.
+        """
         rule = f"try_element_at({rule_map(rules)}, name)"
         column = struct(field_index=index_of("names", "name"), low=f"{rule}.min_value", high=f"{rule}.max_value")
         return (
@@ -191,8 +201,13 @@ class Deliveries:
             .selectExpr("*", "inline(lines)")
             .selectExpr("*", "line_no > header_no AS is_row", f"{cells.is_plain('line')} AS is_plain")
             .selectExpr("*", f"if(is_row, {cells.fields('line', self._quoting)}, NULL) AS fields")
-            .selectExpr("file_id", "n_lines", "is_row", "is_plain", "fields", "inline_outer(columns)")
-            .selectExpr("*", "get(fields, field_index) AS cell")
-            .selectExpr("*", f"{cells.number_or_nan('cell', 'is_plain')} AS number")
-            .selectExpr("*", "nanvl(number, NULL) AS value")
         )
+
+
+def _cells(split_lines: DataFrame) -> DataFrame:
+    return (
+        split_lines.selectExpr("file_id", "is_row", "is_plain", "fields", "inline_outer(columns)")
+        .selectExpr("*", "get(fields, field_index) AS cell")
+        .selectExpr("*", f"{cells.number_or_nan('cell', 'is_plain')} AS number")
+        .selectExpr("*", "nanvl(number, NULL) AS value")
+    )

@@ -30,8 +30,8 @@ def _over(partition: Sequence[str], order: Sequence[str], frame: str) -> str:
 
 def _slice(
     rows: DataFrame, series: Sequence[str], order: Sequence[str], at_most: int | None = None
-) -> tuple[DataFrame, bool]:
-    """Number the slices in ``_slice`` and tell whether there are several."""
+) -> tuple[DataFrame, int]:
+    """Number the slices in ``_slice`` and tell how many there are."""
     limit = TASK_ROWS.of(rows)
     if at_most is None or at_most > limit:
         rows, size = checkpoint_and_measure(rows, n_rows="count(1)")
@@ -39,11 +39,16 @@ def _slice(
     if at_most <= limit:
         # A lone series that fits into one task needs no shuffle to get there.
         whole, number = (rows, F.lit(0)) if series else (rows.coalesce(1), F.spark_partition_id())
-        return whole.withColumn("_slice", number), False
+        return whole.withColumn("_slice", number), 1
     n_slices = max(math.ceil(at_most / limit), rows.sparkSession.sparkContext.defaultParallelism)
     ranges = rows.repartitionByRange(n_slices, *series, *order)
     # Range bounds come from a sample, so the slices are frozen before two plans rely on them.
-    return checkpoint(ranges.withColumn("_slice", F.spark_partition_id())), True
+    return checkpoint(ranges.withColumn("_slice", F.spark_partition_id())), n_slices
+
+
+def _one_task_each(rows: DataFrame, n_slices: int) -> DataFrame:
+    """Hashing would give some tasks several slices and others none."""
+    return rows.repartitionById(n_slices, F.col("_slice")) if n_slices > 1 else rows
 
 
 def with_previous(rows: DataFrame, series: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -51,10 +56,11 @@ def with_previous(rows: DataFrame, series: Sequence[str], order: Sequence[str],
 
     It is a lag if the value is never null, and an as-of join if the rows are the union of two tables.
     """
-    rows, is_sliced = _slice(rows, series, order)
+    rows, n_slices = _slice(rows, series, order)
     part = ["_slice", *series]
-    result = rows.selectExpr("*", f"last({value}, true) {_over(part, order, _EARLIER)} AS {name}")
-    if is_sliced:
+    previous = f"last({value}, true) {_over(part, order, _EARLIER)}"
+    result = _one_task_each(rows, n_slices).selectExpr("*", f"{previous} AS {name}")
+    if n_slices > 1:
         last_value = f"max_by({value}, {row_of(order)}) FILTER (WHERE {value} IS NOT NULL)"
         carried = (
             rows.groupBy(*part)
@@ -73,7 +79,7 @@ def with_running_sums(
 
     A caller that has already counted the rows passes that number as ``at_most`` and saves a pass.
     """
-    rows, is_sliced = _slice(rows, series, order, at_most)
+    rows, n_slices = _slice(rows, series, order, at_most)
     part = ["_slice", *series]
 
     def sums(values: dict[str, str], partition: Sequence[str], by: Sequence[str]) -> dict[str, str]:
@@ -84,8 +90,8 @@ def with_running_sums(
             for suffix, frame in frames.items()
         }
 
-    result = rows.select("*", *named(**sums(terms, part, order)))
-    if not is_sliced:
+    result = _one_task_each(rows, n_slices).select("*", *named(**sums(terms, part, order)))
+    if n_slices == 1:
         return result.drop("_slice")
 
     across = sums({f"_{name}": f"_{name}" for name in terms}, series, ["_slice"])

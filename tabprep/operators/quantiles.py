@@ -2,16 +2,17 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here only a bounded number of values is
 ever gathered: for a larger group, histogram passes narrow down the range of values that holds each wanted rank.
-A pass shuffles bin counts and no values, and shrinks the range some thousandfold.
+A pass shuffles bin counts and no values, and shrinks the range up to some thousandfold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabprep.functions.sql import array, double, named, quoted, struct
+from tabprep.functions.sql import array, double, named
 from tabprep.limits import GROUP_ROWS
 from tabprep.operators.lookup import Lookup, checkpoint_and_measure
 
@@ -19,8 +20,9 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 _SORTED_VALUES = "sort_array(collect_list(value))"
 
-# How many bins a range is cut into. More than it takes to finish would only enlarge the shuffle.
-_BINS = "least(n_inside div 1024 + 16, 4096)"
+# A range is cut into this many times the bins that would do for evenly spread values, up to a most.
+_SPARE_BINS = 12
+_MOST_BINS = 4096
 
 
 def _position(q: float) -> str:
@@ -41,63 +43,75 @@ def from_sorted(values: str, quantiles: Mapping[str, float]) -> dict[str, str]:
     return _interpolated(f"get({values}, int({{}}))", quantiles)
 
 
-def by_sorting(cells: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
+def by_sorting(cells: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """The quantiles of ``cells.value`` per key, for groups that are known to fit into a task."""
     groups = cells.groupBy(*keys).agg(*named(sorted=_SORTED_VALUES)).selectExpr("*", "size(sorted) AS n")
     return groups.select(*keys, *named(**from_sorted("sorted", quantiles)))
 
 
-def by_narrowing(groups: DataFrame, cells: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """The quantiles of ``cells.value`` per key, given each group's ``n``, ``min_value`` and ``max_value``.
+def by_narrowing(summary: DataFrame, rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """The quantiles per key and ``field_index`` of the array ``rows.values``, given their count, moments and extremes.
 
-    One search follows each wanted rank: its value lies ``offset`` places into those from ``low`` to ``high``.
+    A *range* holds the ``n_inside`` values from ``low`` to ``high``, of which those at ``ranks`` are wanted;
+    ``n_before`` values are smaller. Its bins cover ``bins_from`` to ``bins_to``, with one more for either side.
     """
-    groups, values, limit = groups.where("n > 0"), cells.select(*keys, "value"), GROUP_ROWS.of(cells)
     ranks = array(f"{side}({_position(q)})" for q in quantiles.values() for side in ("floor", "ceil"))
-    searches = groups.select(
-        *keys, "n", *named(rank=f"explode(array_distinct({ranks}))", low="min_value", high="max_value", n_inside="n")
-    ).selectExpr("*", "rank AS offset")
+    group, limit = [*keys, "field_index"], GROUP_ROWS.of(rows)
+    whole = named(ranks=f"array_distinct({ranks})", low="min_value", high="max_value", n_before="0L", n_inside="n")
+    # Quartiles lie within two deviations of the mean, so no bins are spent on the way out to a spike.
+    centre = named(bins_from="greatest(min_value, mean - 2 * std)", bins_to="least(max_value, mean + 2 * std)")
+    ranges = summary.where("n > 0").select(*group, "n", *whole, *centre)
 
     is_open = f"n_inside > {limit} AND low < high"
     while True:
-        narrowed = _narrow(searches.where(is_open), values, keys).unionByName(searches.where(f"NOT ({is_open})"))
-        searches, progress = checkpoint_and_measure(narrowed, n_open=f"count_if({is_open})")
+        numbered = ranges.withColumn("range_id", F.monotonically_increasing_id())
+        ranges, progress = checkpoint_and_measure(numbered, n_open=f"count_if({is_open})")
         if not progress["n_open"]:
             break
+        ranges = _narrow(ranges.where(is_open), rows, keys).unionByName(ranges.where(f"NOT ({is_open})"))
 
-    in_range = [*keys, "low", "high"]
-    gathered = _inside(searches.where("low < high"), values, keys).groupBy(*in_range).agg(*named(sorted=_SORTED_VALUES))
-    by_rank = "map_from_entries(collect_list(struct(rank, if(low < high, get(sorted, int(offset)), low))))"
+    gathered = _inside(ranges.where("low < high"), rows, keys).groupBy("range_id").agg(*named(sorted=_SORTED_VALUES))
+    found = "transform(ranks, rank -> struct(rank, if(low < high, get(sorted, int(rank - n_before)), low)))"
     return (
-        searches.join(gathered, in_range, "left")
-        .groupBy(*keys, "n")
-        .agg(*named(by_rank=by_rank))
-        .select(*keys, *named(**_interpolated("by_rank[{}]", quantiles)))
+        ranges.join(gathered, "range_id", "left")
+        .groupBy(*group, "n")
+        .agg(*named(by_rank=f"map_from_entries(flatten(collect_list({found})))"))
+        .select(*group, *named(**_interpolated("by_rank[{}]", quantiles)))
     )
 
 
-def _inside(searches: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
-    """The values within a searched range, with that range. Two ranges of a group are equal or disjoint."""
-    searched = struct(low="low + 0D", high="high + 0D", n_bins=_BINS)
-    ranges = searches.groupBy(*keys).agg(*named(ranges=f"collect_set({searched})", n="max(n)"))
+def _inside(ranges: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values that lie within a range, each with that range. Ranges are looked up once per row, not per value."""
+    n_bins = f"least(n_inside * {_SPARE_BINS} div {GROUP_ROWS.of(rows)}, {_MOST_BINS}) AS n_bins"
+    listed = named(ranges=f"collect_list(struct(range_id, field_index, low, high, bins_from, bins_to, {n_bins}))")
+    if keys:
+        rows = Lookup(ranges.groupBy(*keys).agg(*listed, *named(_size="max(n)")), keys, size="_size").join(rows)
+    else:
+        rows = rows.withColumn("ranges", ranges.agg(*listed).scalar())
     return (
-        Lookup(ranges, keys, size="n")
-        .join(values)
-        .selectExpr(*map(quoted, keys), "value", "inline(ranges)")
-        .where("value BETWEEN low AND high")
+        rows.selectExpr("values", "inline_outer(ranges)")
+        .selectExpr("*", "double(get(values, field_index)) AS value")
+        .where("value >= low AND value <= high")
     )
 
 
-def _narrow(searches: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace each search's range with the extremes of the histogram bin that holds its rank."""
-    in_range = [*keys, "low", "high"]
-    window = f"PARTITION BY {', '.join(map(quoted, in_range))} ORDER BY bin_low"
+def _narrow(ranges: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace each range with those of its bins that hold a wanted rank."""
     bins = (
-        _inside(searches, values, keys)
-        .groupBy(*in_range, *named(bin="width_bucket(value, low, high, n_bins)"))
+        _inside(ranges, rows, keys)
+        .groupBy(*named(bin="width_bucket(value, bins_from, bins_to, n_bins)"), "range_id")
         .agg(*named(bin_size="count(1)", bin_low="min(value)", bin_high="max(value)"))
-        .selectExpr("*", f"sum(bin_size) OVER ({window}) - bin_size AS n_before")
+        .selectExpr("*", "sum(bin_size) OVER (PARTITION BY range_id ORDER BY bin_low) - bin_size AS bin_offset")
     )
-    holding = searches.join(bins, in_range).where("offset >= n_before AND offset < n_before + bin_size")
-    narrowed = named(low="bin_low", high="bin_high", n_inside="bin_size", offset="offset - n_before")
-    return holding.select(*keys, "n", "rank", *narrowed)
+    start = "n_before + bin_offset"
+    narrowed = named(
+        ranks=f"filter(ranks, rank -> rank >= {start} AND rank < {start} + bin_size)",
+        low="bin_low",
+        high="bin_high",
+        n_before=start,
+        n_inside="bin_size",
+        bins_from="bin_low",
+        bins_to="bin_high",
+    )
+    parts = ranges.join(bins, "range_id").select(*keys, "field_index", "n", "range_id", *narrowed)
+    return parts.where("size(ranks) > 0")

@@ -62,11 +62,20 @@ def describe_small_groups(
 
 
 def describe_large_groups(
-    cells: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, **extra: str
+    cells: DataFrame, rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, **extra: str
+) -> DataFrame:
+    """``summarize`` with exact quantiles for groups of any size. ``rows`` has the same cells as arrays ``values``."""
+    summary = checkpoint(summarize(cells, keys, **extra))
+    return summary.join(by_narrowing(summary, rows, keys, quantiles), [*keys, "field_index"], "left")
+
+
+def _describe_arrays(
+    rows: DataFrame, values: str, keys: Sequence[str], are_large: bool, quantiles: Mapping[str, float], **extra: str
 ) -> DataFrame:
-    """``summarize`` with exact quantiles for groups of any size, in a few passes."""
-    summary, group = checkpoint(summarize(cells, keys, **extra)), [*keys, "field_index"]
-    return summary.join(by_narrowing(summary, cells, group, quantiles), group, "left")
+    cells = array_cells(rows, values, keys)
+    if are_large:
+        return describe_large_groups(cells, rows.select(*keys, *named(values=values)), keys, quantiles, **extra)
+    return describe_small_groups(cells, keys, quantiles, **extra)
 
 
 def describe_columns(
@@ -90,9 +99,9 @@ def describe_columns(
     if small is not None and keys:
         parts.append(_describe_in_memory(small, list(values), keys, quantiles, **extra))
     elif small is not None:
-        parts.append(describe_small_groups(cells_of(small, list(values)), keys, quantiles, **extra))
+        parts.append(_describe_arrays(small, array(values), keys, False, quantiles, **extra))
     if large is not None:
-        parts.append(describe_large_groups(cells_of(large, list(values), keys), keys, quantiles, **extra))
+        parts.append(_describe_arrays(large, array(values), keys, True, quantiles, **extra))
     return with_column_names(union(parts), columns, keys)
 
 
@@ -169,8 +178,7 @@ def describe_table(rows: DataFrame) -> DataFrame:
 def describe_vectors(rows: DataFrame, vector: str) -> DataFrame:
     """Statistics of each position of an array column. A null or short array is missing at the positions it lacks."""
     n_rows = rows.count()
-    plan = describe_small_groups if n_rows <= GROUP_ROWS.of(rows) else describe_large_groups
-    return plan(array_cells(rows, quoted(vector)), ()).selectExpr(
+    return _describe_arrays(rows, quoted(vector), (), n_rows > GROUP_ROWS.of(rows), QUARTILES).selectExpr(
         "concat('feature_', field_index) AS column_name", f"{n_rows}L - n AS n_missing", "n", *DESCRIPTION
     )
 
