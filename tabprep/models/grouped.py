@@ -25,6 +25,7 @@ from tabprep.operators.classes import class_counts
 from tabprep.operators.lookup import Lookup, checkpoint, spread
 from tabprep.operators.scaler import apply_scalers, fit_scalers
 
+# About this many rows of a large group are packed into one block, which meets the coefficients as a whole.
 _PACKED_ROWS = 32_768
 
 _SEARCHES = pa.schema(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.sql import array, double, named
 from tabprep.limits import GROUP_ROWS
-from tabprep.operators.lookup import Lookup, checkpoint_and_measure
+from tabprep.operators.lookup import Lookup
+from tabprep.sources.storage import scratch_folder, write_and_measure
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -65,7 +66,9 @@ def by_narrowing(summary: DataFrame, rows: DataFrame, keys: Sequence[str], quant
     is_open = f"n_inside > {limit} AND low < high"
     while True:
         numbered = ranges.withColumn("range_id", F.monotonically_increasing_id())
-        ranges, progress = checkpoint_and_measure(numbered, n_open=f"count_if({is_open})")
+        # A checkpoint would keep Spark's size estimate, which every pass squares until planning stalls.
+        folder = scratch_folder(rows.sparkSession, "ranges")
+        ranges, progress = write_and_measure(numbered, folder, n_open=f"count_if({is_open})")
         if not progress["n_open"]:
             break
         ranges = _narrow(ranges.where(is_open), rows, keys).unionByName(ranges.where(f"NOT ({is_open})"))

@@ -62,10 +62,7 @@ def prepare(
     is_encoded = not isinstance(table.schema[settings.target_column].dataType, IntegralType)
     stratum, targets = ("label", ["label", "class_index AS target"]) if is_encoded else ("target", ["target"])
 
-    # Positional names cannot collide with the columns that are added on the way.
-    positions = feature_names(len(features))
-    renamed = dict(zip([stratum, *positions], map(quoted, [settings.target_column, *features])))
-    rows = table.select(*map(quoted, ids), *named(**renamed))
+    rows, positions = _by_position(table, ids, features, **{stratum: quoted(settings.target_column)})
     quotas, summary = _plan_split(rows, stratum, settings)
     rows = apply_quotas(spread(rows, summary["n_rows"], ids), ids, quotas, settings.random_state)
 
@@ -108,6 +105,14 @@ def load_prepared(spark: SparkSession, output: str) -> Prepared:
     return Prepared(ids=tuple(summary["ids"]), scaler=scaler, summary=summary, **tables)
 
 
+def _by_position(
+    table: DataFrame, kept: Sequence[str], features: Sequence[str], **renamed: str
+) -> tuple[DataFrame, list[str]]:
+    """Name the features by position, so that none collides with a column that is added on the way."""
+    positions = feature_names(len(features))
+    return table.select(*map(quoted, kept), *named(**renamed, **dict(zip(positions, map(quoted, features))))), positions
+
+
 def _plan_split(rows: DataFrame, stratum: str, settings: PreparationSettings) -> tuple[Lookup, dict[str, Any]]:
     """The quotas of the classes, and a summary of their sizes and balance."""
     is_kept = is_splittable(stratum)
@@ -161,36 +166,39 @@ def prepare_each(
     The output holds ``rows``, ``scalers`` and ``summary``. A data set that cannot be split by class is refused with
     its reason in ``status``.
     """
-    target = settings.target_column
-    is_labelled = f"{quoted(target)} IS NOT NULL"
-    counts, size = checkpoint_and_measure(class_counts(table, target, [key]), n_counts="count(1)", n_rows="sum(n_rows)")
-    n_test = planned_test_rows("n_labelled", settings.test_size)
-    status = f"""CASE
-        WHEN n_labelled = 0 THEN 'no_labels'
-        WHEN smallest = 1 THEN 'rare_class'
-        WHEN least({n_test}, n_labelled - {n_test}) < n_classes THEN 'too_small'
-        ELSE 'prepared'
-    END"""
-    sizes = named(
-        n_rows="sum(n_rows)",
-        n_labelled=f"sum(if({is_labelled}, n_rows, 0))",
-        n_classes=f"int(count_if({is_labelled}))",
-        smallest=f"min(n_rows) FILTER (WHERE {is_labelled})",
-    )
-    verdicts = counts.groupBy(key).agg(*sizes).select("*", *named(status=status)).drop("smallest")
-    accepted = counts.where(is_labelled).join(verdicts.where("status = 'prepared'"), key, "left_semi")
-    quotas = class_quotas(accepted, target, settings.test_size, [key], size["n_counts"])
-    rows = spread(table.select(*map(quoted, [*ids, key, target, *features])), size["n_rows"] or 0, ids)
-    rows = apply_quotas(rows, ids, Lookup(quotas, [key, target], size="n_rows"), settings.random_state)
+    rows, positions = _by_position(table, [*ids, key], features, target=quoted(settings.target_column))
+    counts, size = checkpoint_and_measure(class_counts(rows, "target", [key]), n="count(1)", n_rows="sum(n_rows)")
+    verdicts = _verdicts(counts, key, settings.test_size)
+    accepted = counts.where("target IS NOT NULL").join(verdicts.where("status = 'prepared'"), key, "left_semi")
+    quotas = Lookup(class_quotas(accepted, "target", settings.test_size, [key], size["n"]), [key, "target"], "n_rows")
+    rows = apply_quotas(spread(rows, size["n_rows"] or 0, ids), ids, quotas, settings.random_state)
 
     with new_version(table.sparkSession, output) as folder:
         if settings.scale_features:
-            scalers = fit_scalers(rows.where("split = 'train'"), features, key)
+            scalers = fit_scalers(rows.where("split = 'train'"), positions, key)
             scalers.table.write.parquet(f"{folder}/scalers")
-            rows = apply_scalers(rows, features, scalers)
+            rows = apply_scalers(rows, positions, scalers)
         else:
-            rows = rows.select("*", *named(features=Scaler.identity(features).features())).drop(*features)
+            rows = rows.select("*", *named(features=Scaler.identity(positions).features())).drop(*positions)
         storage.write_json(table.sparkSession, f"{folder}/feature_names.json", list(features))
         written = storage.write_table(rows, f"{folder}/rows", "split").groupBy(key)
         set_sizes = written.agg(*named(n_train="count_if(split = 'train')", n_test="count_if(split = 'test')"))
         return storage.write_table(verdicts.join(set_sizes, key, "left"), f"{folder}/summary")
+
+
+def _verdicts(counts: DataFrame, key: str, test_size: float) -> DataFrame:
+    """The sizes of each data set, and whether it can be split so that both sets have room for every class."""
+    sizes = named(
+        n_rows="sum(n_rows)",
+        n_labelled="sum(nvl2(target, n_rows, 0))",
+        n_classes="int(count(target))",
+        smallest="min(nvl2(target, n_rows, NULL))",
+    )
+    n_test = planned_test_rows("n_labelled", test_size)
+    status = f"""CASE
+        WHEN n_labelled = 0 THEN 'no_labels'
+        WHEN smallest = 1 THEN 'rare_class'
+        WHEN least({n_test}, n_labelled - {n_test}) < n_classes THEN 'too_small'
+        ELSE 'prepared'
+    END"""
+    return counts.groupBy(key).agg(*sizes).select("*", *named(status=status)).drop("smallest")

@@ -91,6 +91,14 @@ def test_a_rerun_without_scaling_leaves_no_scaler(spark, table, output):
     assert not Path(current_version(spark, output), "scaler.json").exists()
 
 
+def test_runs_can_be_prepared_without_scaling(spark, table, output):
+    unscaled = PreparationSettings(scale_features=False)
+    [summary] = prepare_each(table.selectExpr("*", "1 AS day"), "day", ["id"], ["split"], output, unscaled).collect()
+    written = pd.read_parquet(f"{current_version(spark, output)}/rows")
+    assert (summary.n_train, summary.n_test) == (16, 4)
+    assert list(np.concatenate(written.features)) == list(written.id)
+
+
 def test_an_absent_target_and_strictness_are_errors(table, output):
     with pytest.raises(ValueError, match="target column"):
         prepare(table.drop("target"), ["id"], output)
