@@ -1,5 +1,7 @@
 """The trained models are judged by their accuracy on held-out rows."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,8 @@ from tabprep.queries import scoring, training
 from tabprep.queries.sql import reference_queries
 from tabprep.sources.tables import FEATURES
 from tests.brute_force import exact_separator, standardized
-from tests.support import assert_stratified, connect, load, splittable
+from tests.odd_tables import sample
+from tests.support import add_file, as_table, assert_stratified, connect, load, splittable
 
 
 def lead(predictions, target="target", prediction="prediction"):
@@ -104,3 +107,11 @@ def test_a_newly_trained_forest_answers_much_like_the_stored_one(spark, tables):
     assert sorted(new.index) == sorted(requests.request_id)
     pd.testing.assert_series_equal(new.status[asked], old.status[asked])
     assert (new.prediction[asked].dropna() == old.prediction[asked].dropna()).mean() > 0.75
+
+
+@pytest.mark.parametrize(("targets", "n_predictions"), [([], 0), ([None, 1], 0), ([3, 3], 2)])
+def test_tables_with_nothing_to_tell_apart(spark, tmp_path, targets, n_predictions):
+    rows = [sample(index, 1, target, random.Random(index)) for index, target in enumerate(targets)]
+    add_file(tmp_path, "samples", as_table("samples", rows))
+    assert training.train_logistic_regression(spark, str(tmp_path)).collect() == []
+    assert [row.prediction for row in training.train_linear_svm(spark, str(tmp_path)).collect()] == [3] * n_predictions

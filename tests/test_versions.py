@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -48,3 +49,10 @@ def test_a_batch_is_stored_once(spark, output):
 
 def test_working_tables_go_to_the_configured_shared_folder(spark):
     assert Path(storage.scratch_folder(spark, "work")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(cluster)
