@@ -1,10 +1,15 @@
-"""Files and folders on whatever file system the cluster shares. Nothing here deletes or overwrites."""
+"""Files and folders on whatever file system the cluster shares.
+
+Nothing here overwrites, and the only thing ever removed is a working folder, by the block that made it.
+"""
 
 from __future__ import annotations
 
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,6 +43,18 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for tables that only this block reads. It is removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
