@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -44,3 +47,18 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class _ByValue:
+    """Unpickles as the wrapped value, whose classes travel with it as they do with a task's function."""
+
+    def __init__(self, value: Any):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast a model of bounded size to executors that need not have this package. A worker loads it once."""
+    return spark.sparkContext.broadcast(_ByValue(model))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tabprep.session import session_settings
 from tabprep.sources.versions import StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -30,13 +31,8 @@ def start(rows: DataFrame, on_batch: BatchHandler, output: str, mode: str, inter
     conf = rows.sparkSession.conf
     defaults = {name: value for name, value in _STATE_STORE.items() if conf.get(name, None) is None}
     # A stream copies the session's settings when it starts, so they need to be in place for no longer.
-    try:
-        for name, value in defaults.items():
-            conf.set(name, value)
+    with session_settings(rows.sparkSession, defaults):
         return writer.option("checkpointLocation", f"{output}/_progress").start()
-    finally:
-        for name in defaults:
-            conf.unset(name)
 
 
 def into(table: StoredTable) -> BatchHandler:
