@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
-from typing import Any
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +19,6 @@ _PORTION_BYTES = 1 << 20
 _DRAWS = 1 << 53
 
 
-class _ByValue:
-    """Unpickles as the wrapped value, whose classes travel with it as they do with a task's function."""
-
-    def __init__(self, value: Any):
-        self.value = value
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self.value),)
-
-
-def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast a model of bounded size to executors that need not have this package. A worker loads it once."""
-    return spark.sparkContext.broadcast(_ByValue(model))
-
-
 def of_texts(function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """A column computed from ``text``, a megabyte of texts at a time."""
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.sql import named
 from tabprep.llm.arrays import text_portions
-from tabprep.llm.corpus import identified, share, text_bytes, without
+from tabprep.llm.corpus import identified, text_bytes, without
 from tabprep.llm.latent import LatentSettings, LatentSpace, fit_latent_space
 from tabprep.llm.words import hash_words
 from tabprep.operators.lookup import checkpoint, union
+from tabprep.session import share
 
 _MATCHES = "doc_id bigint, item_id bigint, cosine double, overlap double, has_answer boolean"
 _PORTION_BYTES = 1 << 19

@@ -33,7 +33,8 @@ from tabprep.llm.arrays import (
     portions,
     text_portions,
 )
-from tabprep.llm.corpus import share, with_fields
+from tabprep.llm.corpus import with_fields
+from tabprep.session import share
 
 _PORTION_BYTES = 2 << 20
 _LAYER_NODES = 1 << 13

@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.sql import named
 from tabprep.llm.arrays import list_array, offsets_of, portions, text_portions
-from tabprep.llm.corpus import identified, of_texts, sample_texts, share, store
+from tabprep.llm.corpus import identified, of_texts, sample_texts, store
 from tabprep.llm.token_ids import Encoder
 from tabprep.operators.lookup import Lookup
 from tabprep.operators.ordered import with_running_sums
+from tabprep.session import share
 from tabprep.sources import storage
 from tabprep.sources.versions import current_version, new_version
 
