@@ -6,16 +6,11 @@ The tokenizer files are looked up in the folder that the environment variable ``
 from __future__ import annotations
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabprep.functions.sql import named
 from tabprep.llm import bit_slices
-from tabprep.llm.arrays import flat_values
 from tabprep.llm.chat import rotate_perspectives
 from tabprep.llm.corpus import only
 from tabprep.llm.decontamination import find_contamination
@@ -69,16 +64,10 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store; from its files, each one's position, length and CRC-32 as 32-bit ids."""
-
-    @F.arrow_udf("bigint")
-    def crc32(ids: pa.Array) -> pa.Array:
-        flat, offsets = flat_values(ids)
-        return pa.array([zlib.crc32(flat[start:stop].astype("<u4")) for start, stop in pairwise(offsets)], pa.int64())
-
     encoder = Encoder(_tokenizer_file("word_bpe_49k.json"), by_word=True)
     stored = write_token_store(read_table(spark, folder, "documents"), scratch_folder(spark, "tokens"), encoder)
-    digest = F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32")
-    return stored.read().select("doc_id", "start", *digest)
+    digest = named(n_tokens="length(ids) div 4", ids_crc32="crc32(ids)")
+    return stored.read(packed=True).select("doc_id", "start", *digest)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

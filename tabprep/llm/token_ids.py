@@ -12,7 +12,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from tabprep.llm.arrays import as_strings, flat_values, list_array, offsets_of
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 200
 _SEPARATOR = "\n"
 
@@ -24,7 +24,7 @@ class Encoder:
     """Encodes whole texts, without special tokens added, truncation or padding.
 
     Many tokenizers drop white space and encode every word on its own. With ``by_word`` such a tokenizer is asked once
-    per distinct word, and a worker remembers 48 MB of answers. That gives the same ids several times faster.
+    per distinct word, and a worker remembers 32 MB of answers. That gives the same ids several times faster.
     """
 
     def __init__(self, path: str, by_word: bool = False):

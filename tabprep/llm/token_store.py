@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.sql import named
-from tabprep.llm.arrays import list_array, offsets_of, portions, text_portions
+from tabprep.llm.arrays import binary_array, list_array, offsets_of, portions, text_portions
 from tabprep.llm.corpus import identified, of_texts, sample_texts, store
 from tabprep.llm.token_ids import Encoder
 from tabprep.operators.lookup import Lookup
@@ -43,7 +43,7 @@ MAGIC = b"TOKZSTD1"
 _ENTRIES = (
     "task int, part int, shard string, doc_id bigint, start bigint, n_tokens bigint, offset bigint, n_bytes bigint"
 )
-_ENCODED_BYTES = 6 << 20
+_ENCODED_BYTES = 3 << 20
 _DECODED_TOKENS = 1 << 21
 
 # zstandard cannot train on less; the samples themselves then serve as the dictionary.
@@ -147,6 +147,7 @@ def write_token_store(
         writer = _ShardWriter(storage.full_path(spark, f"{folder}/shards"), shared, dictionary, id_type, settings)
         entries = ordered.withColumn("task", F.spark_partition_id()).mapInArrow(writer.write, _ENTRIES)
         entries = store(entries, f"{working}/entries")
+        shared.destroy()
         sizes = entries.groupBy("task", "part").agg(*named(n_tokens="sum(n_tokens)"))
         bases = with_running_sums(sizes, [], ["task", "part"], ids="n_tokens").select("task", "part", "ids_before")
         index = Lookup(bases, ["task", "part"]).join_evenly(entries).sortWithinPartitions("shard", "offset")
@@ -171,8 +172,12 @@ class TokenStore:
         if hashlib.sha256(self.dictionary).hexdigest() != self.manifest["dictionary_sha256"]:
             raise ValueError(f"the dictionary of {self.folder} is not the one that the store was written with")
 
-    def read(self, entries: DataFrame | None = None) -> DataFrame:
-        """``doc_id``, ``start`` and ``ids`` for some rows of ``index``, by default all. Only their frames are read."""
+    def read(self, entries: DataFrame | None = None, packed: bool = False) -> DataFrame:
+        """``doc_id``, ``start`` and ``ids`` for some rows of ``index``, by default all. Only their frames are read.
+
+        ``packed`` ids are not an array but its bytes, as little-endian unsigned 32-bit integers.
+        """
+        to_column, column_type = (binary_array, "binary") if packed else (list_array, "array<int>")
         shards, dictionary, id_type = f"{self.folder}/shards", self.dictionary, self.manifest["id_type"]
         header = MAGIC + hashlib.sha256(dictionary).digest()
 
@@ -190,8 +195,8 @@ class TokenStore:
                 for portion in portions(batch["n_tokens"].to_numpy(), _DECODED_TOKENS):
                     rows = batch[portion]
                     arrays = [np.frombuffer(decompressor.decompress(frame), id_type) for frame in frames_of(rows)]
-                    ids = list_array(np.concatenate(arrays).astype(np.int32), offsets_of(list(map(len, arrays))))
+                    ids = to_column(np.concatenate(arrays).astype("<i4"), offsets_of(list(map(len, arrays))))
                     yield pa.record_batch({"doc_id": rows["doc_id"], "start": rows["start"], "ids": ids})
 
         chosen = (self.index if entries is None else entries).select(*self.index.columns)
-        return chosen.mapInArrow(read_frames, "doc_id bigint, start bigint, ids array<int>")
+        return chosen.mapInArrow(read_frames, f"doc_id bigint, start bigint, ids {column_type}")
