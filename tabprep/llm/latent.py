@@ -1,7 +1,8 @@
 """A latent semantic space of passages: hashed TF-IDF vectors, reduced by a distributed randomized SVD.
 
 A passage is a row of ``passage_words`` term numbers; a short one is filled with the term 0, which has no weight.
-Its TF-IDF vector is never spelled out: multiplying it by a matrix is adding up that matrix's rows for its terms.
+A term counts once however often a passage holds it, so that one repeated word cannot drown the others.
+A TF-IDF vector is never spelled out: multiplying it by a matrix is adding up that matrix's rows for its terms.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class LatentSettings:
     seed: int = 42
 
     def passages(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cover texts, given by their words, with passages. Returns each one's text, first word and sorted terms."""
+        """Cover texts, given by their words, with passages. Returns each one's text, first word and distinct terms."""
         n_words, stride = np.diff(offsets), self.passage_words // 2
         last_start = np.maximum(n_words - self.passage_words, 0)
         counts = np.where(n_words > 0, -(-last_start // stride) + 1, 0)
@@ -52,6 +53,7 @@ class LatentSettings:
         terms = np.lib.stride_tricks.sliding_window_view(numbers, self.passage_words)[start]
         terms *= np.arange(self.passage_words) < n_words[text, None]
         terms.sort(axis=1)
+        terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
         return text, start, terms
 
     def terms_in(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -61,17 +63,8 @@ class LatentSettings:
             yield portion.start + text, terms
 
 
-def _term_counts(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The entries of the sparse passage-by-term matrix: passage, term and frequency."""
-    is_first = np.ones(terms.shape, bool)
-    is_first[:, 1:] = terms[:, 1:] != terms[:, :-1]
-    firsts = np.flatnonzero(is_first)
-    return firsts // terms.shape[1], terms.take(firsts), np.diff(firsts, append=terms.size)
-
-
 def _norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    passage, term, frequency = _term_counts(terms)
-    return np.sqrt(np.bincount(passage, np.square(idf.take(term) * frequency), len(terms))).astype(np.float32)
+    return np.sqrt(np.square(idf).take(terms).sum(axis=1))
 
 
 def _add_rows(matrix: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -126,7 +119,7 @@ def inverse_frequencies(texts: DataFrame, settings: LatentSettings) -> np.ndarra
 
     def count(frequencies: np.ndarray, rows: pa.RecordBatch) -> None:
         for _, terms in settings.terms_in(rows):
-            frequencies[1:] += np.bincount(_term_counts(terms)[1], minlength=settings.n_terms)[1:]
+            frequencies[1:] += np.bincount(terms.ravel(), minlength=settings.n_terms)[1:]
             frequencies[0] += len(terms)
 
     frequencies = _sum_over_tasks(texts.select("text"), count, (settings.n_terms,), np.float64)
