@@ -55,12 +55,14 @@ class NgramSettings:
     """``min_count`` is the usual cutoff: rarer words are unknown, and rarer n-grams leave their mass to the backoff.
 
     The vocabulary is the most frequent words, at most ``max_words`` and as many as the order leaves bits for.
+    The unknown word stands for all that were left out, and for ``unseen_words`` more that the trusted text lacks.
     ``shard_ngrams`` is how many n-grams a task holds at once; it does not change the model.
     """
 
     order: int = 3
     min_count: int = 2
     max_words: int = 1_000_000
+    unseen_words: int = 100_000
     shard_ngrams: int = 1_000_000
 
     def __post_init__(self) -> None:
@@ -105,7 +107,7 @@ class LanguageModel:
     """``weights`` has a row per stored ``ngram``, with its ``weight`` and how often it was ``seen``.
 
     ``token_weight`` is the constant of every predicted token. ``unknown_weight`` shares the probability of the
-    unknown word among all the words that it stood for in training.
+    unknown word among all the words that it stands for.
     """
 
     vocabulary: Vocabulary
@@ -261,7 +263,7 @@ def _weights(shares: dict[int, DataFrame], settings: NgramSettings, uniform: flo
 def train_language_model(trusted: DataFrame, settings: NgramSettings = NgramSettings()) -> LanguageModel:
     """Estimate the model from every ``text`` of ``trusted``, each as one sequence of words and punctuation.
 
-    Case is kept. A repeated row counts as often as it occurs. Without any text, every token is equally likely.
+    Case is kept. A repeated row counts as often as it occurs. Without any text, all words are unknown.
     """
     spark, texts = trusted.sparkSession, trusted.select(F.col("text").cast("string"))
     with shuffles_released(spark), working_folder(spark, "shares") as folder:
@@ -271,4 +273,5 @@ def train_language_model(trusted: DataFrame, settings: NgramSettings = NgramSett
         uniform = 1 / (vocabulary.n_known + 2)
         backoff = shares[1].agg(F.max("backoff")).first()[0] or 1.0
         weights = store(_weights(shares, settings, uniform))
-    return LanguageModel(vocabulary, weights, math.log(backoff * uniform), -math.log(max(vocabulary.n_left_out, 1)))
+    n_unknown = max(vocabulary.n_left_out + settings.unseen_words, 1)
+    return LanguageModel(vocabulary, weights, math.log(backoff * uniform), -math.log(n_unknown))
