@@ -1,8 +1,8 @@
 """Exact removal of repeated passages, with a suffix array built by prefix-free parsing (see ``phrases``).
 
 Suffixes that share a long prefix share their first trigger. The suffix array is therefore built in shards, by
-trigger, and every run of equal prefixes lies whole in one shard. The texts are shuffled once, into *packs*, which
-three steps then read:
+trigger, and every run of equal prefixes lies whole in one shard. The texts are shuffled once, into *packs* that bring
+copies together, and three steps then read those:
 
 1. Count the triggers. One that occurs once cannot be part of a repeat, so its phrase never leaves the pack.
 2. Send the other phrases to their shards, where the suffix arrays of dictionary and parse are combined.
@@ -20,10 +20,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tabprep.functions.sql import named
 from tabprep.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners, portions, ranges, row_sums
-from tabprep.llm.corpus import identified, text_bytes
+from tabprep.llm.corpus import identified
 from tabprep.llm.phrases import Parser, hash_rows, sorted_rows, stretches
 from tabprep.llm.shards import BLOCKS, Shards, records, unpack
+from tabprep.operators.lookup import Lookup, checkpoint_and_measure
 
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
@@ -34,6 +36,10 @@ _SPAN = np.dtype([("start", "i8"), ("length", "i2")])
 _PARSED_BYTES = 1 << 18
 _CONTEXTS_AT_ONCE = 1 << 17
 _SHARDS_PER_PACK = 8
+_ENDING_BYTES = 32
+
+# What a document weighs in a pack besides its text.
+_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -119,6 +125,7 @@ class _Steps:
         pack, shared = _Pack.of(documents), unpack(blocks, _TRIGGER)
         padded, occurrences, sent = np.pad(pack.data, self.parser.reach), self._parse(pack), []
         occurrences = occurrences[pd.Index(occurrences["key"]).isin(shared["key"])]
+        occurrences = occurrences.take(np.argsort(occurrences["key"], kind="stable"))
         for found in _chunks(occurrences, _CONTEXTS_AT_ONCE):
             phrases = self._phrases(pack, padded, found)
             is_hot = np.isin(found["key"], shared["key"][shared["count"] > self.hot_count]) & ~phrases["is_copy"]
@@ -181,6 +188,22 @@ def _cut_out(documents: pa.Table, blocks: pa.Table) -> pa.Table:
     )
 
 
+def _in_packs(documents: DataFrame, pack_bytes: int) -> tuple[DataFrame, Shards, int]:
+    """Give each document its pack as ``shard``; also return the packs and the size of all documents.
+
+    Copies and near copies mostly end alike. Packed by their endings, they settle most of their phrases among
+    themselves. An ending with more than a quarter of a pack's text is divided over as many packs as it needs.
+    """
+    documents = documents.select("*", *named(ending=f"xxhash64(substr(binary(text), -{_ENDING_BYTES}))"))
+    sizes = named(n_rows="count(1)", n_bytes=f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)")
+    sizes, total = checkpoint_and_measure(documents.groupBy("ending").agg(*sizes), n_bytes="coalesce(sum(n_bytes), 0)")
+    divided = sizes.select("*", *named(n_parts=f"ceil(4 * n_bytes / {pack_bytes})")).where("n_parts > 1")
+    part = named(part="struct(ending, pmod(xxhash64(doc_id), n_parts))")
+    parts = Lookup(divided, ["ending"], size="n_rows").join(documents, "left").select("doc_id", "text", *part)
+    packs = Shards.sized(documents.sparkSession, total["n_bytes"], pack_bytes)
+    return parts.select(packs.of_column("part"), "doc_id", "text"), packs, total["n_bytes"]
+
+
 def remove_repeats(
     documents: DataFrame, min_bytes: int = 50, pack_bytes: int = 6 << 20, hot_count: int = 1_000
 ) -> DataFrame:
@@ -194,13 +217,11 @@ def remove_repeats(
     ``pack_bytes`` is the text that a task parses at once, and a trigger with more than ``hot_count`` occurrences is
     spread over all shards. Neither changes the result.
     """
-    documents, spark = identified(documents), documents.sparkSession
-    n_bytes = text_bytes(documents)
-    packs = Shards.sized(spark, n_bytes, pack_bytes)
-    suffix_shards = Shards.sized(spark, n_bytes, pack_bytes / _SHARDS_PER_PACK, _SHARDS_PER_PACK)
+    packed, packs, n_bytes = _in_packs(identified(documents), pack_bytes)
+    suffix_shards = Shards.sized(documents.sparkSession, n_bytes, pack_bytes / _SHARDS_PER_PACK, _SHARDS_PER_PACK)
     steps = _Steps(Parser(min_bytes), packs, suffix_shards, hot_count)
 
-    texts = packs.gather(documents.select(packs.of_column("doc_id"), "doc_id", "text"))
+    texts = packs.gather(packed)
     counts = texts.applyInArrow(lambda rows: steps.count_triggers(rows), BLOCKS)
     shared = packs.gather(counts).applyInArrow(lambda rows: steps.report_shared_triggers(rows), BLOCKS)
     phrases = texts.cogroup(packs.gather(shared)).applyInArrow(lambda own, news: steps.send_phrases(own, news), BLOCKS)
