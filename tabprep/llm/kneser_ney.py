@@ -245,8 +245,8 @@ def _shares_by_order(texts: DataFrame, vocabulary: Vocabulary, folder: str) -> d
     return shares
 
 
-def _weights(shares: dict[int, DataFrame], settings: NgramSettings, uniform: float) -> DataFrame:
-    """Interpolate from the lowest order up. The suffix of a stored n-gram is always stored too."""
+def _terms(shares: dict[int, DataFrame], settings: NgramSettings, uniform: float) -> DataFrame:
+    """Both terms of the weights, interpolated from the lowest order up. A stored n-gram's suffix is stored too."""
     terms, level = [], shares[1].select("*", *named(shorter=double(uniform)))
     for order in range(1, settings.order + 1):
         terms.append(level.selectExpr("ngram", "log1p(own / (backoff * shorter)) AS weight", "seen"))
@@ -256,8 +256,7 @@ def _weights(shares: dict[int, DataFrame], settings: NgramSettings, uniform: flo
             terms.append(longer.where("context_seen > 0").select(*as_context))
             suffixes = level.selectExpr("ngram AS suffix", "own + backoff * shorter AS shorter")
             level = longer.select("*", *named(suffix=f"ngram & {settings.mask(order)}")).join(suffixes, "suffix")
-    rounded = union(terms).withColumn("weight", F.expr(f"bigint(rint(weight / {double(WEIGHT_UNIT)}))"))
-    return rounded.groupBy("ngram").agg(*named(weight="sum(weight)", seen="max(seen)"))
+    return union(terms).withColumn("weight", F.expr(f"bigint(rint(weight / {double(WEIGHT_UNIT)}))"))
 
 
 def train_language_model(trusted: DataFrame, settings: NgramSettings = NgramSettings()) -> LanguageModel:
@@ -266,12 +265,14 @@ def train_language_model(trusted: DataFrame, settings: NgramSettings = NgramSett
     Case is kept. A repeated row counts as often as it occurs. Without any text, all words are unknown.
     """
     spark, texts = trusted.sparkSession, trusted.select(F.col("text").cast("string"))
-    with shuffles_released(spark), working_folder(spark, "shares") as folder:
+    with shuffles_released(spark), working_folder(spark, "terms") as folder:
         vocabulary = _vocabulary(texts, settings)
-        shares = _shares_by_order(texts, vocabulary, folder)
         # Besides the known words, the end of a text and the unknown word can be predicted.
         uniform = 1 / (vocabulary.n_known + 2)
-        backoff = shares[1].agg(F.max("backoff")).first()[0] or 1.0
-        weights = store(_weights(shares, settings, uniform))
+        with working_folder(spark, "shares") as shares_folder:
+            shares = _shares_by_order(texts, vocabulary, shares_folder)
+            backoff = shares[1].agg(F.max("backoff")).first()[0] or 1.0
+            terms = store(_terms(shares, settings, uniform), f"{folder}/terms")
+        weights = store(terms.groupBy("ngram").agg(*named(weight="sum(weight)", seen="max(seen)")))
     n_unknown = max(vocabulary.n_left_out + settings.unseen_words, 1)
     return LanguageModel(vocabulary, weights, math.log(backoff * uniform), -math.log(n_unknown))

@@ -1,120 +1,153 @@
-"""A quality filter: the perplexity of each document under a model of trusted text, judged within its language."""
+"""A quality filter: the perplexity of each document under a model of trusted text, judged within its language.
+
+The n-grams of the documents are joined with the model shard by shard. The *frequent* ones, of the model or of the
+documents, would be the hot keys of that join and are broadcast instead. Any other n-gram belongs to the shard of
+its shortest suffix that is not frequent. That suffix is rare on both sides, and it keeps an n-gram together with its
+shorter ones, so a token asks at most one shard.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.sql import double, named
 from tabprep.llm.arrays import owners, row_sums, sums_by_key, text_portions
-from tabprep.llm.corpus import identified, shuffles_released, store, text_bytes
+from tabprep.llm.corpus import identified, sample_texts, shuffles_released, store, text_bytes
 from tabprep.llm.kneser_ney import COUNTED_BYTES, UNKNOWN, WEIGHT_UNIT, LanguageModel, Vocabulary, most_seen
 from tabprep.llm.shards import BLOCKS, Shards, records, unpack
-from tabprep.operators.lookup import Lookup
+from tabprep.operators.lookup import Lookup, checkpoint, union
 
-# A row asks for the weight of an n-gram, or, with the n-gram 0, carries what a document's own task has added up.
-_TERM = np.dtype([("ngram", "i8"), ("doc_id", "i8"), ("weight", "i8"), ("n_tokens", "i4")])
+_QUESTION = np.dtype([("ngram", "i8"), ("doc_id", "i8")])
 _WEIGHT = np.dtype([("ngram", "i8"), ("weight", "i8")])
-_SUMS = "doc_id bigint, weight bigint, n_tokens bigint"
+_SUM = np.dtype([("doc_id", "i8"), ("weight", "i8"), ("n_tokens", "i8")])
+
+# An n-gram that occurs this often in this many random documents counts as frequent among the documents.
+_PROBED_DOCUMENTS = 1_000
+_PROBED_COUNT = 8
 
-# The primes that place an n-gram in the Bloom filter: one picks a 64-bit cell, the others a bit each.
-_FILTER_CELLS = 1_048_573
-_FILTER_BITS = (61, 59)
+_BYTES_PER_TOKEN = 5
+_WEIGHT_BATCHES = 50
 
-# At worst, prose asks for about one n-gram per two bytes.
-_BYTES_PER_TERM = 2
+# Thresholds are found on a histogram with this many cells per unit of log-perplexity.
+_CELLS = 10_000
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """What every task holds of a model: the most frequent n-grams, and a Bloom filter of all."""
+    """The tasks of the join. ``frequent`` is an index of n-grams with their weights, and a last weight of 0."""
 
     vocabulary: Vocabulary
     frequent: Broadcast
-    stored: Broadcast
     token_weight: int
     unknown_weight: int
     shards: Shards
 
-    def _may_be_stored(self, ngrams: np.ndarray) -> np.ndarray:
-        cells = self.stored.value[ngrams % _FILTER_CELLS]
-        return np.logical_and.reduce([cells >> ngrams % prime & 1 for prime in _FILTER_BITS])
-
-    def _terms(self, doc_ids: np.ndarray, texts: pa.Array) -> np.ndarray:
+    def _route(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per n-gram: the weight of its frequent suffixes, and the shortest other one, or 0 if it has none."""
         settings, (index, weights) = self.vocabulary.settings, self.frequent.value
-        longest, offsets = self.vocabulary.ngrams(texts)
-        n_tokens, text, asked = np.diff(offsets) - 1, owners(np.diff(offsets)), []
-        known = (longest & settings.mask(1) == UNKNOWN) * self.unknown_weight
+        known, rare, undecided = np.zeros_like(ngrams), np.zeros_like(ngrams), np.arange(len(ngrams))
         for order in range(1, settings.order + 1):
-            ngrams = longest & settings.mask(order)
-            found = index.get_indexer(ngrams)
-            known += weights[found]
-            rare = np.flatnonzero(found < 0)
-            rare = rare[self._may_be_stored(ngrams[rare])]
-            asked.append(records(_TERM, ngram=ngrams[rare], doc_id=doc_ids[text[rare]]))
-        sums = row_sums(known, offsets) + n_tokens * self.token_weight
-        return np.concatenate([*asked, records(_TERM, doc_id=doc_ids, weight=sums, n_tokens=n_tokens)])
-
-    def send_terms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for portion in text_portions(rows["text"], COUNTED_BYTES):
-                terms = self._terms(rows["doc_id"][portion].to_numpy(), rows["text"][portion])
-                keys = np.where(terms["ngram"] == 0, terms["doc_id"], terms["ngram"])
-                yield from self.shards.deal(terms, self.shards.of(keys)).to_batches()
-
-
-def _scorer(model: LanguageModel, max_frequent: int, shards: Shards) -> _Scorer:
-    frequent = most_seen(model.weights, max_frequent).select("ngram", "weight").toArrow()
-    bits = " | ".join(f"shiftleft(1L, int(ngram % {prime}))" for prime in _FILTER_BITS)
-    cells = model.weights.groupBy(*named(cell=f"int(ngram % {_FILTER_CELLS})")).agg(*named(bits=f"bit_or({bits})"))
-    cells, stored = cells.toArrow(), np.zeros(_FILTER_CELLS, np.int64)
-    stored[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    broadcast = model.weights.sparkSession.sparkContext.broadcast
-    # The index answers -1 for any other n-gram, which picks the appended 0.
-    table = pd.Index(frequent["ngram"].to_numpy()), np.append(frequent["weight"].to_numpy(), 0)
-    constants = (round(weight / WEIGHT_UNIT) for weight in (model.token_weight, model.unknown_weight))
-    return _Scorer(model.vocabulary, broadcast(table), broadcast(stored), *constants, shards)
-
-
-def _add_weights(asked: pa.Table, stored: pa.Table) -> pa.Table:
-    terms, model = unpack(asked, _TERM), unpack(stored, _WEIGHT)
-    weights = terms["weight"] + np.append(model["weight"], 0)[pd.Index(model["ngram"]).get_indexer(terms["ngram"])]
-    return pa.table(list(sums_by_key(terms["doc_id"], weights, terms["n_tokens"])), ["doc_id", "weight", "n_tokens"])
-
-
-def perplexities(documents: DataFrame, model: LanguageModel, max_frequent: int = 1_000_000) -> DataFrame:
+            suffixes = ngrams[undecided] & settings.mask(order)
+            found = index.get_indexer(suffixes)
+            known[undecided] += weights[found]
+            rare[undecided] = suffixes * (found < 0)
+            undecided = undecided[np.flatnonzero(found >= 0)]
+        return known, rare
+
+    def send_weights(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _WEIGHT_BATCHES):
+            ngrams, weights = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+            _, rare = self._route(ngrams)
+            stored = records(_WEIGHT, ngram=ngrams, weight=weights)[rare != 0]
+            yield from self.shards.deal(stored, self.shards.of(rare[rare != 0])).to_batches()
+
+    def send_questions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks of questions, and blocks that carry what the documents' own task has added up."""
+        for rows in (batch[part] for batch in batches for part in text_portions(batch["text"], COUNTED_BYTES)):
+            doc_ids, (ngrams, offsets) = rows["doc_id"].to_numpy(), self.vocabulary.ngrams(rows["text"])
+            (known, rare), n_tokens = self._route(ngrams), np.diff(offsets) - 1
+            known += (ngrams & self.vocabulary.settings.mask(1) == UNKNOWN) * self.unknown_weight
+            weights, asks = row_sums(known, offsets) + n_tokens * self.token_weight, np.flatnonzero(rare)
+            questions = records(_QUESTION, ngram=ngrams[asks], doc_id=doc_ids[owners(np.diff(offsets))[asks]])
+            sums = records(_SUM, doc_id=doc_ids, weight=weights, n_tokens=n_tokens)
+            for is_sum, sent, keys in ((False, questions, rare[asks]), (True, sums, doc_ids)):
+                blocks = self.shards.deal(sent, self.shards.of(keys))
+                yield from blocks.append_column("is_sum", pa.repeat(is_sum, len(blocks))).to_batches()
+
+    def answer(self, asked: pa.Table, stored: pa.Table) -> pa.Table:
+        settings, model = self.vocabulary.settings, unpack(stored, _WEIGHT)
+        index, weights = pd.Index(model["ngram"].copy()), np.append(model["weight"], 0)
+        sums, blocks = [unpack(asked.filter(asked["is_sum"]), _SUM)], asked.filter(pc.invert(asked["is_sum"]))
+        for portion in text_portions(blocks["records"], COUNTED_BYTES // 8):
+            questions = unpack(blocks[portion], _QUESTION)
+            suffixes = (questions["ngram"] & settings.mask(order) for order in range(1, settings.order + 1))
+            doc_ids, weight = sums_by_key(questions["doc_id"], sum(weights[index.get_indexer(own)] for own in suffixes))
+            sums.append(records(_SUM, doc_id=doc_ids, weight=weight))
+        sums = np.concatenate(sums)
+        return self.shards.deal(sums, self.shards.of(sums["doc_id"]))
+
+
+def _frequent_ngrams(documents: DataFrame, model: LanguageModel, at_most: int) -> tuple[pd.Index, np.ndarray]:
+    """At most that many n-grams of each side with their weights. Every suffix of one is among them too."""
+    vocabulary = model.vocabulary
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (rows["text"][part] for rows in batches for part in text_portions(rows["text"], COUNTED_BYTES)):
+            ngrams, _ = vocabulary.ngrams(texts)
+            for mask in map(vocabulary.settings.mask, range(1, vocabulary.settings.order + 1)):
+                yield pa.record_batch(list(np.unique(ngrams & mask, return_counts=True)), ["ngram", "seen"])
+
+    probed = sample_texts(documents, _PROBED_DOCUMENTS, seed=0).mapInArrow(count, "ngram bigint, seen bigint")
+    probed = checkpoint(probed.groupBy("ngram").agg(*named(seen="sum(seen)")).where(f"seen >= {_PROBED_COUNT}"))
+    crowded = most_seen(probed, at_most).selectExpr("ngram", "0L AS weight")
+    sides = most_seen(model.weights, at_most), model.weights.join(F.broadcast(crowded), "ngram", "left_semi"), crowded
+    table = pd.concat(side.select("ngram", "weight").toArrow().to_pandas() for side in sides).drop_duplicates("ngram")
+    return pd.Index(table.ngram.to_numpy()), np.append(table.weight, 0)
+
+
+def _add_up(blocks: pa.Table) -> pa.Table:
+    sums = unpack(blocks, _SUM)
+    return pa.table(list(sums_by_key(*(sums[name] for name in _SUM.names))), list(_SUM.names))
+
+
+def perplexities(
+    documents: DataFrame, model: LanguageModel, max_frequent: int = 1_000_000, n_waves: int = 2
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens`` (words, punctuation and the end) and ``perplexity``.
 
-    The n-grams of the documents are joined with the model shard by shard. Its ``max_frequent`` most frequent
-    n-grams, which would be the hot keys of that join, are broadcast instead, and a Bloom filter of 8 MB holds back
-    most n-grams that the model lacks. Neither changes a result.
+    At most ``max_frequent`` n-grams of each side are broadcast. All documents are scored, in ``n_waves`` parts of
+    which each frees its shuffle files before the next begins. Neither setting changes a result.
 
     An empty text is scored on its end alone. Rows that share an id are scored together as one document, and rows
     without an id take no part.
     """
     documents, spark = identified(documents), documents.sparkSession
-    n_terms = text_bytes(documents) / _BYTES_PER_TERM + model.weights.count()
-    shards = Shards.sized(spark, n_terms, 4 * model.vocabulary.settings.shard_ngrams)
+    n_records = text_bytes(documents) / _BYTES_PER_TOKEN / n_waves + model.weights.count()
+    shards = Shards.sized(spark, n_records, 2 * model.vocabulary.settings.shard_ngrams)
+    with shuffles_released(spark):
+        frequent = spark.sparkContext.broadcast(_frequent_ngrams(documents, model, max_frequent))
+    constants = (round(weight / WEIGHT_UNIT) for weight in (model.token_weight, model.unknown_weight))
+    scorer = _Scorer(model.vocabulary, frequent, *constants, shards)
+    stored = shards.gather(model.weights.select("ngram", "weight").mapInArrow(scorer.send_weights, BLOCKS))
 
-    def send_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            stored = records(_WEIGHT, ngram=rows["ngram"].to_numpy(), weight=rows["weight"].to_numpy())
-            yield from shards.deal(stored, shards.of(stored["ngram"])).to_batches()
+    def score(wave: int) -> DataFrame:
+        own = documents.where(f"pmod(xxhash64(doc_id), {n_waves}) = {wave}")
+        asked = shards.gather(own.mapInArrow(scorer.send_questions, f"{BLOCKS}, is_sum boolean"))
+        answers = asked.cogroup(stored).applyInArrow(lambda left, right: scorer.answer(left, right), BLOCKS)
+        return store(shards.gather(answers).applyInArrow(_add_up, "doc_id bigint, weight bigint, n_tokens bigint"))
 
-    with shuffles_released(spark):
-        scorer = _scorer(model, max_frequent, shards)
-    asked = shards.gather(documents.mapInArrow(scorer.send_terms, BLOCKS))
-    stored = shards.gather(model.weights.select("ngram", "weight").mapInArrow(send_weights, BLOCKS))
-    perplexity = f"exp(-sum(weight) * {double(WEIGHT_UNIT)} / sum(n_tokens))"
-    parts = asked.cogroup(stored).applyInArrow(_add_weights, _SUMS)
-    return parts.groupBy("doc_id").agg(*named(n_tokens="sum(n_tokens)", perplexity=perplexity))
+    perplexity = f"exp(-weight * {double(WEIGHT_UNIT)} / n_tokens)"
+    return union(map(score, range(n_waves))).select("doc_id", "n_tokens", *named(perplexity=perplexity))
 
 
 def classify_quality(documents: DataFrame, model: LanguageModel, quantile: float = 0.9) -> DataFrame:
@@ -129,11 +162,7 @@ def classify_quality(documents: DataFrame, model: LanguageModel, quantile: float
     languages = identified(documents, "lang").groupBy("doc_id").agg(F.min("lang").alias("lang"))
     scores = store(languages.join(perplexities(documents, model), "doc_id"))
     scores = scores.withColumn("language", F.expr("coalesce(concat('=', lang), '')"))
-    cells = scores.groupBy("language", *named(cell="floor(ln(perplexity) * 10000)")).agg(
-        *named(n="count(1)", top="max(perplexity)")
-    )
-    share = "sum(n) OVER (PARTITION BY language ORDER BY cell) / sum(n) OVER (PARTITION BY language)"
-    reached = cells.select("*", *named(share=share)).where(f"share >= {double(quantile)}")
-    thresholds = Lookup(reached.groupBy("language").agg(*named(threshold="min(top)")), ["language"])
+    cell = f"percentile_disc({double(quantile)}) WITHIN GROUP (ORDER BY floor(ln(perplexity) * {_CELLS}))"
+    thresholds = Lookup(scores.groupBy("language").agg(*named(threshold=f"exp(({cell} + 1) / {_CELLS})")), ["language"])
     columns = ["doc_id", "lang", "n_tokens", "perplexity", "threshold", "perplexity <= threshold AS keep"]
     return thresholds.join(scores).selectExpr(*columns)

@@ -108,7 +108,7 @@ def test_each_language_has_its_own_threshold(spark, model):
     assert sorted(judged.query("lang == 'en' and not keep").index) == [18, 19]
     for _, own in judged.groupby("lang", dropna=False):
         quantile = np.quantile(own.perplexity, 0.9, method="inverted_cdf")
-        assert own.threshold.between(quantile, quantile * 1.0001).all()
+        assert own.threshold.between(quantile, quantile * math.exp(1e-4)).all()
     assert sorted(judged[judged.lang.isna() & judged.keep].index) == [200, 201] and len(judged) == 32
 
 
