@@ -8,14 +8,15 @@ A pass shuffles bin counts and no values, and shrinks the range up to some thous
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.sql import array, double, named
 from tabprep.limits import GROUP_ROWS
-from tabprep.operators.lookup import Lookup
-from tabprep.sources.storage import scratch_folder, write_and_measure
+from tabprep.operators.lookup import Lookup, checkpoint
+from tabprep.sources.storage import working_folder, write_and_measure
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -64,14 +65,15 @@ def by_narrowing(summary: DataFrame, rows: DataFrame, keys: Sequence[str], quant
     ranges = summary.where("n > 0").select(*group, "n", *whole, *centre)
 
     is_open = f"n_inside > {limit} AND low < high"
-    while True:
-        numbered = ranges.withColumn("range_id", F.monotonically_increasing_id())
-        # A checkpoint would keep Spark's size estimate, which every pass squares until planning stalls.
-        folder = scratch_folder(rows.sparkSession, "ranges")
-        ranges, progress = write_and_measure(numbered, folder, n_open=f"count_if({is_open})")
-        if not progress["n_open"]:
-            break
-        ranges = _narrow(ranges.where(is_open), rows, keys).unionByName(ranges.where(f"NOT ({is_open})"))
+    with working_folder(rows.sparkSession, "ranges") as folder:
+        for number in count():
+            numbered = ranges.withColumn("range_id", F.monotonically_increasing_id())
+            # A checkpoint would keep Spark's size estimate, which every pass squares until planning stalls.
+            ranges, progress = write_and_measure(numbered, f"{folder}/{number}", n_open=f"count_if({is_open})")
+            if not progress["n_open"]:
+                break
+            ranges = _narrow(ranges.where(is_open), rows, keys).unionByName(ranges.where(f"NOT ({is_open})"))
+        ranges = checkpoint(ranges)
 
     gathered = _inside(ranges.where("low < high"), rows, keys).groupBy("range_id").agg(*named(sorted=_SORTED_VALUES))
     found = "transform(ranks, rank -> struct(rank, if(low < high, get(sorted, int(rank - n_before)), low)))"

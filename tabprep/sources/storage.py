@@ -1,6 +1,6 @@
 """Files and folders on whatever file system the cluster shares.
 
-Nothing here overwrites, and the only thing ever removed is a working folder, by the block that made it.
+Nothing here overwrites, and a folder is only ever removed by the code that made it, in the same run.
 """
 
 from __future__ import annotations
@@ -8,9 +8,11 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -47,12 +49,16 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder for tables that only this block reads. It is removed when the block ends."""
     folder = scratch_folder(spark, purpose)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        discard_own(spark, folder)
+
+
+def discard_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made under a new, random name."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -76,6 +82,19 @@ def is_smaller_than(spark: SparkSession, path: str, n_files: int, n_bytes: int)
     return n_files > 0 and n_bytes > 0
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that Spark has listed for ``rows``, as a URI. They never pass through Python."""
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("file_path")
+
+
+def modified_at(spark: SparkSession, uri: str) -> datetime:
+    file_system, location = _locate(spark, unquote(uri))
+    return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """A path with its scheme and authority, which means the same in every process."""
     file_system, location = _locate(spark, path)
@@ -104,6 +123,14 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def copy_present(spark: SparkSession, source: str, names: Iterable[str], target: str) -> None:
+    """Copy those of the named small files or folders that ``source`` has into ``target``."""
+    copy, configuration = spark._jvm.org.apache.hadoop.fs.FileUtil.copy, spark._jsc.hadoopConfiguration()
+    for name in names:
+        if exists(spark, f"{source}/{name}"):
+            copy(*_locate(spark, f"{source}/{name}"), *_locate(spark, f"{target}/{name}"), False, False, configuration)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
 

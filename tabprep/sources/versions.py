@@ -2,7 +2,7 @@
 
 A job writes into a fresh sub-folder of its output and then adds one small numbered file to ``_commits``. Readers
 follow the highest commit. So a rerun replaces earlier output, a stop halfway leaves the earlier output in force,
-and no data is ever deleted. Each output has one writer at a time.
+and no version is ever deleted. Each output has one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tabprep.sources import storage
 # to every minute has a few dozen parts after years, and each row has been rewritten only a few times.
 MERGED_PARTS = 16
 
+RECLAIM_SETTING = "spark.tabprep.reclaimMergedParts"
+
 
 def _commit_path(output: str, number: int) -> str:
     return f"{output}/_commits/{number:012d}.json"
@@ -68,26 +70,42 @@ def publish_table(rows: DataFrame, output: str, partition_by: str | None = None)
         return storage.write_table(rows, folder, partition_by)
 
 
+def version_folder(spark: SparkSession, output: str, number: int) -> str:
+    """The folder that holds a version of ``output``, counted from 1."""
+    if not number:
+        raise FileNotFoundError(f"nothing has been published at {output}")
+    return f"{output}/{storage.read_json(spark, _commit_path(output, number))['parts'][-1]}"
+
+
 def current_version(spark: SparkSession, output: str) -> str:
     """The folder that holds the current version of ``output``."""
-    parts = _last_commit(spark, output)["parts"]
-    if not parts:
-        raise FileNotFoundError(f"nothing has been published at {output}")
-    return f"{output}/{parts[-1]}"
+    return version_folder(spark, output, version_number(spark, output))
 
 
 class StoredTable:
     """A Parquet table that grows commit by commit.
 
     Without ``keys`` new rows are appended. With ``keys`` a new row replaces the stored row of the same key, and
-    only the new rows are written. ``schema`` lets a table be read before its first commit.
+    only the new rows are written. ``schema`` lets a table be read before its first commit. Files are sorted by
+    ``sorted_by``, so that a filter on that column skips the rest.
+
+    If the session's ``RECLAIM_SETTING`` is true, parts that this very object wrote are removed one commit after they
+    were merged. That suits a standing job whose readers finish within one batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = list(keys)
+        self.keys, self.sorted_by = list(keys), sorted_by
+        self._written: set[str] = set()
 
     def read(self) -> DataFrame:
         return self._read(_last_commit(self.spark, self.folder)["parts"])
@@ -107,11 +125,18 @@ class StoredTable:
             size *= MERGED_PARTS
         progress = {} if batch_id is None else {"batch_id": batch_id}
         _commit(self.spark, self.folder, previous, parts=parts, **progress)
+        for part in self._written - {*parts, *previous["parts"]}:
+            self._written.remove(part)
+            if self.spark.conf.get(RECLAIM_SETTING, "false") == "true":
+                storage.discard_own(self.spark, f"{self.folder}/{part}")
 
     def _write(self, rows: DataFrame, previous: dict[str, Any]) -> str:
         part = _new_part(previous)
         stamped = rows.selectExpr(*map(quoted, self.schema.names), f"{previous['number'] + 1}L AS _commit")
+        if self.sorted_by:
+            stamped = stamped.sortWithinPartitions(self.sorted_by)
         stamped.write.parquet(f"{self.folder}/{part}")
+        self._written.add(part)
         return part
 
     def _read(self, parts: Sequence[str]) -> DataFrame:

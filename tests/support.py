@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import random
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,19 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabprep.queries.sql import reference_queries
+from tabprep.session import session_settings
 from tabprep.sources.tables import SCHEMAS
 
-
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+settings = session_settings
 
 
 def as_table(name, rows):
@@ -42,6 +33,25 @@ def add_file(folder, name, table):
     pq.write_table(table, path / f"part-{len(list(path.iterdir()))}.parquet")
 
 
+def drop_file(path, text, minute):
+    """Deliver a file that arrives in the given minute."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text)
+    os.utime(path, (0, 1_700_000_000 + 60 * minute))
+
+
+def add_deliveries(folder, deliveries):
+    """Add (file_id, feed_id, arrived_at, text) to the tables csv_files and csv_lines."""
+    files = [{"file_id": key, "feed_id": feed, "arrived_at": at, "file_path": ""} for key, feed, at, _ in deliveries]
+    lines = [
+        {"file_id": key, "line_no": number, "line": line}
+        for key, _, _, text in deliveries
+        for number, line in enumerate(text.splitlines())
+    ]
+    add_file(folder, "csv_files", as_table("csv_files", files))
+    add_file(folder, "csv_lines", as_table("csv_lines", lines))
+
+
 def load(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet")
 

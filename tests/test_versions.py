@@ -5,7 +5,7 @@ import pytest
 
 from tabprep.sources import storage, versions
 from tabprep.sources.versions import StoredTable, current_version, new_version, publish_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def test_a_rerun_replaces_the_output_and_a_failed_one_does_not(spark, output):
@@ -40,6 +40,25 @@ def test_merging_parts_keeps_all_rows_or_the_newest_of_each_key(spark, output, m
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize(("reclaim", "n_parts"), [("false", 8), ("true", 3)])
+def test_only_own_merged_parts_are_reclaimed_and_only_on_request(spark, output, monkeypatch, reclaim, n_parts):
+    monkeypatch.setattr(versions, "MERGED_PARTS", 2)
+    StoredTable(spark, output, "id bigint").add(spark.range(1))
+    [foreign], table = Path(output).glob("v*"), StoredTable(spark, output, "id bigint")
+    with settings(spark, {versions.RECLAIM_SETTING: reclaim}):
+        for step in range(1, 5):
+            table.add(spark.range(step, step + 1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(5))
+    assert foreign.exists() and len(list(Path(output).glob("v*"))) == n_parts
+
+
+def test_a_working_folder_is_removed_even_if_its_block_fails(spark):
+    with pytest.raises(ZeroDivisionError), storage.working_folder(spark, "work") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+        raise ZeroDivisionError
+    assert not Path(folder).exists()
+
+
 def test_a_batch_is_stored_once(spark, output):
     table = StoredTable(spark, output, "id bigint")
     for batch_id in (0, 1, 1):
