@@ -17,11 +17,14 @@ def is_json_object(body: str, allow_nan: bool) -> str:
     """True if the text is one complete JSON object and nothing else.
 
     ``from_json`` ignores whatever follows the first value. So the text is read as the first element of a list,
-    and the parser must then find a closing marker as the second and last one.
+    and the parser must then find a closing marker as the second and last one. The marker is the text's own SHA-256,
+    which the text cannot hold. Spark would allow NaN only together with the infinities, so it is masked instead.
     """
-    closing = text(f',{{"{_END}": true}}]')
-    markers = parse_json(f"concat('[', {body}, {closing})", f"array<struct<`{_END}`: boolean>>", allow_nan)
-    return f"({markers} <=> array(named_struct('{_END}', boolean(NULL)), named_struct('{_END}', true)))"
+    strict, marker = f"replace({body}, 'NaN', ' 0 ')" if allow_nan else body, f"sha2({body}, 256)"
+    listed = f"""concat('[', {strict}, ',{{"{_END}": "', {marker}, '"}}]')"""
+    elements = parse_json(listed, f"array<struct<`{_END}`: string>>", allow_nan=False)
+    is_marker = f"nvl2(element, element.`{_END}` IS NOT NULL AND element.`{_END}` = {marker}, NULL)"
+    return f"(transform({elements}, element -> {is_marker}) <=> array(false, true))"
 
 
 def read_object(body: str, schema: str, allow_nan: bool) -> str:

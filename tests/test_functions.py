@@ -84,6 +84,18 @@ def test_complete_json_objects(spark):
     assert [body for body, verdict in verdicts.items() if verdict != (strict_object(body) is not None)] == []
 
 
+def test_no_body_can_pose_as_complete_and_only_nan_is_let_through(spark):
+    # Crafted bodies, made up for the test.
+    expected = {
+        '{"schema_valid":true},{"end of document":true}] junk': False,
+        '{"a":1},{"end of document":"0"}]': False,
+        '{"a": 1, "end of document": true}': True,
+        '{"a": [NaN, "NaN"], "NaN":NaN}': True,
+        **{f'{{"a": {token}}}': False for token in ("Infinity", "-Infinity", "+INF", "-NaN", "1NaN", '"\\NaN"')},
+    }
+    assert evaluate(spark, list(expected), is_json_object("text", allow_nan=True)) == expected
+
+
 def test_request_bodies(spark):
     def features(body):
         listed = (strict_object(body) or {}).get("features")
