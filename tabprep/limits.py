@@ -1,6 +1,7 @@
-"""Size limits at which operators switch from a direct plan to one that splits the work.
+"""Size limits, each a Spark setting of the session.
 
-Each limit is a Spark setting of the session. A limit only ever changes the plan, never the result.
+The first three say where operators switch from a direct plan to one that splits the work; they never change a
+result. The others bound what is held in memory on every executor: a job that needs more fails and names the setting.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ class Limit:
         """The value in force in the session that ``frame`` belongs to."""
         return int(frame.sparkSession.conf.get(self.setting, str(self.default)))
 
+    def require(self, frame: DataFrame, amount: int, what: str) -> None:
+        if amount > self.of(frame):
+            raise ValueError(f"too many {what}: {self.setting} allows {self.of(frame)}")
+
 
 # Most rows of one key that a single task sorts or joins; such work can spill to disk.
 TASK_ROWS = Limit("spark.tabprep.taskRows", 1_000_000)
@@ -29,6 +34,12 @@ GROUP_ROWS = Limit("spark.tabprep.groupRows", 131_072)
 # Largest measured size of a table that is sent to every executor.
 BROADCAST_BYTES = Limit("spark.tabprep.broadcastBytes", 64 * 1024 * 1024)
 
+# Most models that one job uses, most numbers in the nodes of their trees, most classes of a model, most column rules.
+MAX_MODELS = Limit("spark.tabprep.maxModels", 1_000)
+MAX_NODE_VALUES = Limit("spark.tabprep.maxNodeValues", 200_000_000)
+MAX_CLASSES = Limit("spark.tabprep.maxClasses", 10_000)
+MAX_RULES = Limit("spark.tabprep.maxRules", 10_000)
+
 # The number of columns up to which a group may have GROUP_ROWS rows; a wider one may have fewer in proportion.
 _USUAL_WIDTH = 32
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabprep.models.estimators import Estimator, to_matrix
+from tabprep.operators.vectors import sum_over_tasks
 
-# The rows that a measure sees at once, and the partial sums that one task adds up.
+# The rows that a measure sees at once.
 BLOCK_ROWS = 4096
-FAN_IN = 32
 
 # Maps a block of rows (their features and class indexes) to a vector of sums.
 Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -44,35 +43,19 @@ def sum_blocks(measure: Measure, features: np.ndarray, classes: np.ndarray) -> n
     return sum(measure(features[start : start + BLOCK_ROWS], classes[start : start + BLOCK_ROWS]) for start in starts)
 
 
-def _added(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    total = sum(vectors)
-    if isinstance(total, np.ndarray):
-        yield pa.record_batch({"total": [total.tobytes()]})
-
-
-def _add_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _added(np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"])
-
-
 @contextmanager
 def passes_over(examples: Examples) -> Iterator[Callable[[Measure], np.ndarray]]:
-    """Cache the examples and yield a function that sums a measure over all of them, in one Spark job per call.
-
-    Each task leaves one vector. These are added in a tree, so few of them are fetched however many tasks there are.
-    """
+    """Cache the examples and yield a function that sums a measure over all of them, in one Spark query per call."""
     rows = examples.rows.select("features", "class_index").persist()
-    n_partitions = rows.rdd.getNumPartitions()
+    n_tasks = rows.rdd.getNumPartitions()
 
     def total(measure: Measure) -> np.ndarray:
-        def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def measured(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
             blocks = ((to_matrix(batch["features"]), batch["class_index"].to_numpy()) for batch in batches)
-            return _added(sum_blocks(measure, *block) for block in blocks)
+            return sum(sum_blocks(measure, *block) for block in blocks)
 
-        totals, n_totals = rows.mapInArrow(measured, "total binary"), n_partitions
-        while n_totals > FAN_IN:
-            n_totals = math.ceil(n_totals / FAN_IN)
-            totals = totals.repartition(n_totals).mapInArrow(_add_totals, "total binary")
-        return sum(np.frombuffer(total.as_buffer()) for total in totals.toArrow()["total"])
+        size = len(measure(np.zeros((1, examples.n_features)), np.zeros(1, int)))
+        return sum_over_tasks(rows, n_tasks, measured, size)
 
     try:
         yield total

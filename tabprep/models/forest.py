@@ -3,31 +3,30 @@
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.config import ForestSettings
+from tabprep.functions.sql import array, double
 from tabprep.models.estimators import Forest
 from tabprep.models.examples import Examples, Fit
-from tabprep.models.store import fetch_nodes
-from tabprep.operators.lookup import checkpoint, union
-from tabprep.sources.storage import scratch_folder
+from tabprep.models.store import require_room_for_nodes
+from tabprep.operators.lookup import checkpoint
+from tabprep.sources.storage import working_folder
 
-# Between two levels MLlib does its bookkeeping on one thread while the executors wait. Trees are independent of one
-# another, so the forest is grown as this many groves at once, which fill each other's pauses.
-_GROVES = 4
-
-# Every task ships a histogram for every open node, whatever its rows, so a task should have many of them.
-_FEWEST_TASK_ROWS = 10_000
+# Every task ships a histogram for every open node, whatever its rows. So the tasks grow in number with the square
+# root of the rows, until each holds the most that it should.
+_ROOT_ROWS_PER_TASK = 40
 _MOST_TASK_ROWS = 1_000_000
 
-# The histograms that one task fills in a pass; enough for a whole level of a default grove.
-_HISTOGRAM_MB = 64
+# The histograms that one task fills in a pass; enough for a whole level of a default forest.
+_HISTOGRAM_MB = 256
+
+# A bootstrap sample of more rows than this is never empty.
+_FEW_ROWS = 100
 
 # The part of MLlib's saved trees that is read back.
 _SAVED_NODES = (
@@ -37,38 +36,34 @@ _SAVED_NODES = (
 
 
 def fit_forest(examples: Examples, settings: ForestSettings) -> Fit:
-    """Grow Gini trees on bootstrap samples of all rows, trying the square root of the features at each node."""
-    spark, points = examples.rows.sparkSession, checkpoint(_labelled_points(examples))
-    folder = scratch_folder(spark, "forest")
-
-    @inheritable_thread_target(spark)
-    def grow(grove: int) -> tuple[DataFrame, int]:
-        grown = RandomForestClassifier(
-            numTrees=len(range(grove, settings.n_estimators, _GROVES)),
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_samples_leaf,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy="sqrt",
-            seed=settings.random_state + (grove << 32),
-            cacheNodeIds=True,
-            maxMemoryInMB=_HISTOGRAM_MB,
-        ).fit(points)
-        grown.save(f"{folder}/{grove}")
-        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/{grove}/data")
-        return saved.selectExpr(f"treeID * {_GROVES} + {grove} AS tree_no", "nodeData.*"), grown.totalNumNodes
-
-    with ThreadPoolExecutor(_GROVES) as pool:
-        groves, sizes = zip(*pool.map(grow, range(min(_GROVES, settings.n_estimators))))
-    nodes = _node_table(union(groves), examples.n_classes, settings.min_samples_split)
-    forest = Forest.from_nodes(fetch_nodes(nodes, sum(sizes), examples.n_classes))
+    """Grow Gini trees on bootstrap samples of all rows, trying the square root of the features at each node.
+
+    All trees grow level by level from one binned copy of the rows.
+    """
+    most_leaves = min(2**settings.max_depth, examples.n_rows)
+    require_room_for_nodes(examples.rows, settings.n_estimators * (2 * most_leaves - 1), examples.n_classes)
+    grown = RandomForestClassifier(
+        numTrees=settings.n_estimators,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_samples_leaf,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy="sqrt",
+        seed=settings.random_state,
+        cacheNodeIds=True,
+        maxMemoryInMB=_HISTOGRAM_MB,
+    ).fit(checkpoint(_labelled_points(examples)))
+    spark = examples.rows.sparkSession
+    # MLlib gives out the class counts of its nodes only by saving them.
+    with working_folder(spark, "forest") as folder:
+        grown.save(f"{folder}/model")
+        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+        forest = Forest.from_nodes(_node_table(saved, examples, settings.min_samples_split).toArrow())
     return Fit(forest, {"n_trees": forest.n_trees, "n_nodes": len(forest.left), "depth": forest.depth})
 
 
 def _labelled_points(examples: Examples) -> DataFrame:
-    """MLlib draws its bootstrap samples by position, so the rows get positions that their ids alone decide."""
-    cores = math.ceil(examples.rows.sparkSession.sparkContext.defaultParallelism / _GROVES)
-    n_waves = math.ceil(examples.n_rows / (cores * _MOST_TASK_ROWS))
-    n_tasks = min(cores * n_waves, math.ceil(examples.n_rows / _FEWEST_TASK_ROWS))
+    """MLlib draws its bootstrap samples by position, so the rows get positions that their ids and number decide."""
+    n_tasks = math.ceil(max(math.sqrt(examples.n_rows) / _ROOT_ROWS_PER_TASK, examples.n_rows / _MOST_TASK_ROWS))
     width = {"ml_attr": {"num_attrs": examples.n_features}}
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, examples.n_classes)}}
     return (
@@ -81,13 +76,17 @@ def _labelled_points(examples: Examples) -> DataFrame:
     )
 
 
-def _node_table(saved: DataFrame, n_classes: int, min_samples_split: int) -> DataFrame:
+def _node_table(saved: DataFrame, examples: Examples, min_samples_split: int) -> DataFrame:
     """MLlib has no smallest node size for a split; turning smaller nodes into leaves gives the same trees."""
-    counts = f"slice(impurityStats, 1, {n_classes})"
+    counts = f"slice(impurityStats, 1, {examples.n_classes})"
+    if examples.n_rows <= _FEW_ROWS:
+        # A tree whose sample holds no row is one leaf with the shares of all rows.
+        sizes = dict(examples.rows.groupBy("class_index").count().collect())
+        overall = array(double(sizes.get(index, 0)) for index in range(examples.n_classes))
+        counts = f"if(array_max(impurityStats) > 0, {counts}, {overall})"
     shares = f"aggregate({counts}, 0D, (so_far, n) -> so_far + n, whole -> transform({counts}, n -> n / whole))"
-    # Of a handful of rows a bootstrap sample may hold none; such a tree has no opinion.
-    return saved.where("array_max(impurityStats) > 0").selectExpr(
-        "tree_no",
+    return saved.selectExpr(
+        "treeID AS tree_no",
         "id AS node_no",
         "split.featureIndex AS feature_index",
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",

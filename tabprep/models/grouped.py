@@ -18,16 +18,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tabprep.config import LogisticSettings
 from tabprep.functions.sql import index_of, named, quoted
 from tabprep.limits import group_rows
-from tabprep.models.estimators import to_lists, to_matrix
+from tabprep.models.estimators import to_matrix
 from tabprep.models.examples import sum_blocks
 from tabprep.models.logistic import Search, advance, loss_and_derivatives, minimize
 from tabprep.operators.classes import class_counts
-from tabprep.operators.lookup import Lookup, checkpoint, spread
+from tabprep.operators.lookup import Lookup, checkpoint_and_measure, spread
 from tabprep.operators.scaler import apply_scalers, fit_scalers
+from tabprep.operators.vectors import add_in_tree
 
 # About this many rows of a large group are packed into one block, which meets the coefficients as a whole.
 _PACKED_ROWS = 32_768
 
+_BLOCK_SUMS = "group bigint, part bigint, total binary"
+
 _SEARCHES = pa.schema(
     {
         "group": pa.int64(),
@@ -103,28 +106,22 @@ def _solve_by_blocks(examples: DataFrame, starts: DataFrame, settings: LogisticS
     def take_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             advanced = []
-            for row, sums in zip(batch.select(_SEARCHES.names).to_pylist(), batch["sums"]):
+            for row, sums in zip(batch.select(_SEARCHES.names).to_pylist(), batch["total"]):
                 search = Search(np.array(row["point"]), np.array(row["step"]), row["objective"], row["iterations"])
-                search = advance(search, sums.values.to_numpy(), settings)
+                search = advance(search, np.frombuffer(sums.as_buffer()), settings)
                 advanced.append(_search_row(row["group"], row["n_rows"], search))
             yield pa.RecordBatch.from_pylist(advanced, _SEARCHES)
 
     packed = examples.groupBy("group", "block").agg(*named(rows="collect_list(struct(features, class_index))"))
-    blocks = checkpoint(packed.selectExpr("group", "flatten(rows.features) AS features", "rows.class_index AS classes"))
+    blocks, layout = checkpoint_and_measure(
+        packed.selectExpr("group", "block", "flatten(rows.features) AS features", "rows.class_index AS classes"),
+        most_blocks="max(block) + 1",
+    )
     is_open = f"NOT converged AND iterations < {int(settings.max_iter)}"
     searches = Lookup(starts, ["group"], size="n_rows", n_open=f"count_if({is_open})")
     while searches.measures["n_open"]:
-        # The sums are added term by term, so that each task pre-aggregates the blocks of a group.
-        sums = (
-            searches.join(blocks)
-            .where(is_open)
-            .mapInArrow(_measure_blocks, "group bigint, sums array<double>")
-            .selectExpr("group", "posexplode(sums) AS (position, term)")
-            .groupBy("group", "position")
-            .agg(*named(term="sum(term)"))
-            .groupBy("group")
-            .agg(*named(sums="sort_array(collect_list(struct(position, term))).term"))
-        )
+        measured = searches.join(blocks).where(is_open).mapInArrow(_measure_blocks, _BLOCK_SUMS)
+        sums = add_in_tree(measured, ["group"], layout["most_blocks"])
         advanced = searches.table.join(sums, "group").mapInArrow(take_steps, from_arrow_schema(_SEARCHES))
         finished = searches.table.where(f"NOT ({is_open})")
         searches = Lookup(advanced.unionByName(finished), ["group"], size="n_rows", n_open=f"count_if({is_open})")
@@ -138,4 +135,5 @@ def _measure_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             classes = batch["classes"][index].values.to_numpy()
             features = batch["features"][index].values.to_numpy().reshape(len(classes), -1)
             sums = sum_blocks(partial(loss_and_derivatives, trial), features, classes)
-            yield pa.record_batch({"group": batch["group"].slice(index, 1), "sums": to_lists(sums[None])})
+            block = batch.slice(index, 1)
+            yield pa.record_batch({"group": block["group"], "part": block["block"], "total": [sums.tobytes()]})

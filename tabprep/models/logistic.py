@@ -3,7 +3,7 @@
 The objective is the summed log loss plus the squared weights over 2 C; intercepts carry no penalty. Spark sums the
 loss and its first two derivatives in one pass per iteration. With nearly redundant features about ten passes reach
 the optimum, where MLlib's gradient-only solver needs well over a hundred. That solver takes over when the model has
-too many coefficients for their matrix of second derivatives.
+too many coefficients for their matrix of second derivatives. Either way one test says whether the fit has converged.
 
 Coefficients are a matrix with one row per class: the weights, then the intercept.
 """
@@ -24,9 +24,12 @@ from tabprep.models.examples import Examples, Fit, Measure, passes_over
 
 MAX_NEWTON_COEFFICIENTS = 1024
 
-# The search ends when the next step promises less than this share of the objective.
+# A fit has converged when its gradient shows that at most this share of the objective is left to gain.
 _TOLERANCE = 1e-6
 
+# Sums over many rows differ by this share from one order of addition to another.
+_ROUNDING = 1e-12
+
 
 class Search(NamedTuple):
     """The best coefficients so far with their objective, and the step to try next."""
@@ -38,36 +41,51 @@ class Search(NamedTuple):
     converged: bool = False
 
 
-def loss_and_derivatives(coefficients: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def loss_and_derivatives(
+    coefficients: np.ndarray, features: np.ndarray, classes: np.ndarray, with_hessian: bool = True
+) -> np.ndarray:
     """A block's log loss, gradient and Hessian, laid end to end."""
-    n_classes, width = coefficients.shape
     design, own = np.column_stack([features, np.ones(len(classes))]), (np.arange(len(classes)), classes)
     log_shares = log_softmax(design @ coefficients.T)
     shares = np.exp(log_shares)
+    hessian = _hessian(design, shares).ravel() if with_hessian else []
+    shares[own] -= 1
+    return np.concatenate([[-log_shares[own].sum()], (shares.T @ design).ravel(), hessian])
+
 
+def _hessian(design: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    n_classes, width = shares.shape[1], design.shape[1]
     weighted = (shares[:, :, None] * design[:, None, :]).reshape(len(design), -1)
     hessian = -(weighted.T @ weighted).reshape(n_classes, width, n_classes, width)
     diagonal = np.arange(n_classes)
     hessian[diagonal, :, diagonal, :] += (weighted.T @ design).reshape(n_classes, width, width)
-    shares[own] -= 1
-    return np.concatenate([[-log_shares[own].sum()], (shares.T @ design).ravel(), hessian.ravel()])
+    return hessian
+
+
+def _assess(point: np.ndarray, sums: np.ndarray, settings: LogisticSettings) -> tuple[float, np.ndarray, bool]:
+    """The objective at a point, its gradient, and whether the fit has converged there.
+
+    The penalty alone curves the objective by 1 / C, so no change of weights gains more than C |gradient|^2 / 2.
+    """
+    weights = np.column_stack([point[:, :-1], np.zeros(len(point))]).ravel()
+    objective = float(sums[0] + weights @ weights / (2 * settings.C))
+    gradient = sums[1 : 1 + point.size] + weights / settings.C
+    return objective, gradient, bool(settings.C * (gradient @ gradient) / 2 <= _TOLERANCE * objective)
 
 
 def advance(search: Search, sums: np.ndarray, settings: LogisticSettings) -> Search:
     """Given the sums at ``point + step``, move there and plan the next step, or halve a step that went uphill."""
     point, size = search.point + search.step, search.point.size
-    is_weight = np.ones_like(point)
-    is_weight[:, -1] = 0
-    objective = sums[0] + np.square(point * is_weight).sum() / (2 * settings.C)
-    if not objective <= search.objective:
+    objective, gradient, converged = _assess(point, sums, settings)
+    if not objective <= search.objective * (1 + _ROUNDING):
         return search._replace(step=search.step / 2, iterations=search.iterations + 1)
 
-    gradient = sums[1 : 1 + size] + (point * is_weight).ravel() / settings.C
+    is_weight = np.ones_like(point)
+    is_weight[:, -1] = 0
     # Shifting all intercepts alike changes nothing; the last term rules that out, so that they keep adding up to 0.
     hessian = sums[1 + size :].reshape(size, size) + np.diag(is_weight.ravel() / settings.C)
     step = -np.linalg.solve(hessian + np.outer(1 - is_weight, 1 - is_weight), gradient)
-    converged = bool(-gradient @ step <= _TOLERANCE * objective)
-    return Search(point, step.reshape(point.shape), float(objective), search.iterations + 1, converged)
+    return Search(point, step.reshape(point.shape), objective, search.iterations + 1, converged)
 
 
 def minimize(
@@ -98,12 +116,11 @@ def _fit_by_gradients(examples: Examples, settings: LogisticSettings) -> Fit:
         regParam=1 / (settings.C * examples.n_rows),
         standardization=False,
         maxIter=settings.max_iter,
+        tol=_ROUNDING,
     ).fit(examples.rows.withColumn("features", array_to_vector("features")))
-    iterations = fitted.summary.totalIterations
-    report = {
-        "solver": "l-bfgs",
-        "objective": fitted.summary.objectiveHistory[-1] * examples.n_rows,
-        "iterations": iterations,
-        "converged": iterations < settings.max_iter,
-    }
-    return Fit(Linear(fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()), report)
+    point = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()])
+    with passes_over(examples) as total:
+        sums = total(partial(loss_and_derivatives, point, with_hessian=False))
+    objective, _, converged = _assess(point, sums, settings)
+    report = {"objective": objective, "iterations": fitted.summary.totalIterations, "converged": converged}
+    return Fit(Linear(point[:, -1], point[:, :-1]), {"solver": "l-bfgs", **report})

@@ -1,7 +1,7 @@
 """Models with their scalers and feature names, stored as the tables stored_models and tree_nodes.
 
 Models trained here are saved in the same two tables, so one loader and one scorer serve them all. Everything that
-is loaded ends up on every executor; the limits below bound its size.
+is loaded ends up on every executor; settings in ``tabprep.limits`` bound its size.
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.sql import named
+from tabprep.limits import MAX_MODELS, MAX_NODE_VALUES
 from tabprep.models.estimators import Estimator, Forest, KernelMachine, Linear
 from tabprep.operators.scaler import Scaler
 from tabprep.sources import storage
 from tabprep.sources.tables import SCHEMAS, collect_at_most, read_table, small_table, table_path
 
-MAX_MODELS = 64
+# What a saved model consists of; only a forest has nodes.
+MODEL_FILES = ("stored_models.parquet", "tree_nodes.parquet", "model_info.json")
 
-# The most numbers that the nodes of all loaded forests may hold: 512 MB.
-MAX_NODE_VALUES = 64_000_000
+# The numbers that a tree node holds besides its class shares.
 _NODE_FIELDS = 4
 
 
@@ -46,24 +47,32 @@ class Model:
         return self.scaler.feature_names
 
 
-def _catalog(spark: SparkSession, folder: str) -> DataFrame:
+def _catalog(spark: SparkSession, folder: str, named_in: DataFrame | None = None) -> DataFrame:
     storage.require(spark, table_path(folder, "stored_models"))
-    return read_table(spark, folder, "stored_models")
+    entries = read_table(spark, folder, "stored_models")
+    if named_in is None:
+        return entries
+    return entries.join(named_in.select("model_id").distinct(), "model_id", "left_semi")
 
 
 def _scaler(entry: Row) -> Scaler:
     return Scaler(tuple(entry.feature_names), tuple(entry.scaler_mean), tuple(entry.scaler_scale))
 
 
-def load_scalers(spark: SparkSession, folder: str) -> dict[int, Scaler]:
-    """The scaler of every stored model by ``model_id``, without the classifiers."""
-    entries = _catalog(spark, folder).select("model_id", "feature_names", "scaler_mean", "scaler_scale")
+def load_scalers(spark: SparkSession, folder: str, named_in: DataFrame | None = None) -> dict[int, Scaler]:
+    """The scalers by ``model_id``, without the classifiers: of all stored models or of those that some rows name."""
+    entries = _catalog(spark, folder, named_in).select("model_id", "feature_names", "scaler_mean", "scaler_scale")
     return {entry.model_id: _scaler(entry) for entry in collect_at_most(entries, MAX_MODELS, "models")}
 
 
-def load_models(spark: SparkSession, folder: str, algorithm: str | None = None) -> list[Model]:
-    """All stored models, or those of one algorithm, in the order of their ids. Fails if a part of one is absent."""
-    entries = _catalog(spark, folder)
+def load_models(
+    spark: SparkSession, folder: str, algorithm: str | None = None, named_in: DataFrame | None = None
+) -> list[Model]:
+    """Stored models in the order of their ids: all, those of one algorithm, or those that some rows name.
+
+    Fails if a part of one is absent.
+    """
+    entries = _catalog(spark, folder, named_in)
     return _load(entries.where(F.col("algorithm") == algorithm) if algorithm else entries, folder)
 
 
@@ -104,14 +113,13 @@ def _load(catalog: DataFrame, folder: str) -> list[Model]:
 def _load_nodes(spark: SparkSession, folder: str, forests: list[Row]) -> pa.Table:
     storage.require(spark, table_path(folder, "tree_nodes"))
     nodes = read_table(spark, folder, "tree_nodes").where(F.col("model_id").isin([f.model_id for f in forests]))
-    return fetch_nodes(nodes, nodes.count(), max(len(forest.classes) for forest in forests))
+    require_room_for_nodes(nodes, nodes.count(), max(len(forest.classes) for forest in forests))
+    return nodes.toArrow()
 
 
-def fetch_nodes(nodes: DataFrame, n_nodes: int, n_classes: int) -> pa.Table:
-    """Fetch tree nodes, failing if they are too many to hand to every executor."""
-    if n_nodes * (_NODE_FIELDS + n_classes) > MAX_NODE_VALUES:
-        raise ValueError(f"{n_nodes} tree nodes of {n_classes} classes are too many to load at once")
-    return nodes.toArrow()
+def require_room_for_nodes(frame: DataFrame, n_nodes: int, n_classes: int) -> None:
+    """Fail if so many tree nodes could not be handed to every executor."""
+    MAX_NODE_VALUES.require(frame, n_nodes * (_NODE_FIELDS + n_classes), f"numbers in {n_nodes} tree nodes")
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:

@@ -110,10 +110,10 @@ def _measure(
 ) -> np.ndarray:
     """Per class: the losses along the step under the present band, then the sums at its end under the next band.
 
-    Those are the loss, the duality gap that the rounding leaves, the gradient and the Hessian.
+    Those are the loss, the duality gap that the rounding leaves, the gradient and the Hessian's upper triangle.
     """
     design = np.column_stack([expand(features), np.ones(len(classes))])
-    sums = []
+    sums, upper = [], np.triu_indices(design.shape[1])
     for index, search in searches:
         sign, width = np.where(classes == index, 1.0, -1.0), search.next_width
         before, gain = 1 - sign * (design @ search.point), sign * (design @ search.step)
@@ -123,7 +123,7 @@ def _measure(
             [_rounded_hinge(before - part * gain, search.width) for part in _STEP_PARTS],
             [_rounded_hinge(shortfall, width), np.maximum(shortfall, 0) @ (1 - slope)],
             -(sign * slope) @ design,
-            (in_band.T @ in_band).ravel() / width,
+            (in_band.T @ in_band)[upper] / width,
         ]
     return np.concatenate(sums)
 
@@ -131,14 +131,16 @@ def _measure(
 def _advance(search: _Search, sums: np.ndarray, penalty: np.ndarray) -> _Search:
     """Take the measured step and plan the next, or cut a step that went uphill down to its best part."""
     size = len(search.point)
-    losses, (loss, gap), gradient, hessian = np.split(sums, np.cumsum([len(_STEP_PARTS), 2, size]))
+    losses, (loss, gap), gradient, triangle = np.split(sums, np.cumsum([len(_STEP_PARTS), 2, size]))
     points = search.point + np.outer(_STEP_PARTS, search.step)
     costs = (points @ penalty * points).sum(axis=1) / 2
     if not losses[0] + costs[0] <= search.objective:
         return search._replace(step=search.step * _STEP_PARTS[1:][np.argmin((losses + costs)[1:])])
 
     objective, gradient = loss + costs[0], gradient + penalty @ points[0]
-    hessian = hessian.reshape(size, size) + penalty
+    hessian, upper = np.empty((size, size)), np.triu_indices(size)
+    hessian[upper] = hessian.T[upper] = triangle
+    hessian += penalty
     hessian[-1, -1] += _INTERCEPT_CURVATURE
     step, width = -np.linalg.solve(hessian, gradient), search.next_width
     promise, is_sharp = -gradient @ step / 2, gap <= _ROUNDING_TOLERANCE * objective + _NEGLIGIBLE

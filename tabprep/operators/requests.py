@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabprep.config import ValidationSettings
 from tabprep.functions.cells import decimal_value
 from tabprep.functions.documents import is_json_object, parse_json
-from tabprep.functions.sql import bigints, double, mapping, named, once
+from tabprep.functions.sql import bigints, mapping, named, once
 from tabprep.functions.values import hour_start, is_finite
 from tabprep.models.store import Model
 from tabprep.operators.drift import with_score
@@ -18,9 +18,6 @@ from tabprep.operators.duplicates import without_copies
 from tabprep.operators.scaler import Scaler, scaler_parameters
 from tabprep.operators.scoring import ANSWER, with_answers
 
-# Larger values are scored as this one, which decides the same and cannot overflow a weighted sum.
-_LARGEST_INPUT = double(1e290)
-
 
 def _feature_values(body: str) -> str:
     """The body's list ``features``. Only if it is not all plain numbers is it read again, as texts."""
@@ -56,8 +53,7 @@ def parse_requests(requests: DataFrame, scalers: Mapping[int, Scaler]) -> DataFr
 def answer_requests(requests: DataFrame, models: Sequence[Model], fields: Sequence[str] = ANSWER) -> DataFrame:
     """Each request once, with its ``status`` and, if that is 'ok', the answer of the model it asks for."""
     parsed = parse_requests(requests, {model.model_id: model.scaler for model in models})
-    limited = f"transform(features, value -> least(greatest(value, -{_LARGEST_INPUT}), {_LARGEST_INPUT}))"
-    parsed, inputs = parsed.withColumn("features", F.expr(limited)), {}
+    inputs = {}
     for model in models:
         first, *others = (f"get(features, {index})" for index in range(len(model.feature_names)))
         # One missing value is enough to make a model pass over the requests that are not its own.

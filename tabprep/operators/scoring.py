@@ -7,18 +7,19 @@ margins of a support vector classifier.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.sql import NAN, array, bigints, double, index_of, named, once, quoted, struct, texts, total
 from tabprep.functions.values import present
-from tabprep.models.estimators import Linear, log_softmax, to_lists
+from tabprep.models.estimators import Estimator, KernelMachine, Linear, log_softmax, to_lists
 from tabprep.models.store import Model
+from tabprep.session import share
 
 # What can be asked about a row, and what is by default.
 FIELD_TYPES = {
@@ -33,6 +34,15 @@ ANSWER = ("prediction", "probability", "confidence")
 # The JVM would not compile the generated method of a linear model with more weights than this.
 MAX_INLINE_WEIGHTS = 120
 
+# Every inlined model deepens the plan, so those after the first few go to Arrow batches too.
+MAX_INLINE_MODELS = 8
+
+# A row with a huge value could overflow a weighted sum. All its terms are multiplied by one power of two, which is
+# exact, and the factor is taken out again only after the highest margin has been subtracted.
+_HUGE = 2.0**500
+_SHRINK = 2.0**-600
+_LARGEST = 1e308
+
 
 def with_answers(rows: DataFrame, inputs: Mapping[Model, Sequence[str]], fields: Sequence[str] = ANSWER) -> DataFrame:
     """Add ``answers``: per model, a struct of its id and the wanted ``fields``.
@@ -47,10 +57,11 @@ def with_answers(rows: DataFrame, inputs: Mapping[Model, Sequence[str]], fields:
     batched, answers = {}, []
     for index, (model, values) in enumerate(inputs.items()):
         scores, columns = f"_scores_{index}", [names[value] for value in values]
-        if isinstance(model.estimator, Linear) and model.estimator.weights.size <= MAX_INLINE_WEIGHTS:
+        is_small = isinstance(model.estimator, Linear) and model.estimator.weights.size <= MAX_INLINE_WEIGHTS
+        if is_small and index - len(batched) < MAX_INLINE_MODELS:
             rows = _with_linear_scores(rows, model, columns, scores)
         else:
-            batched[scores] = _batch_scores(model, columns)
+            batched[scores] = _batch_scores(rows.sparkSession, model, columns)
         answer = _answer(model, scores)
         answers.append(struct(model_id=f"{model.model_id}L", **{field: answer[field] for field in fields}))
 
@@ -60,24 +71,42 @@ def with_answers(rows: DataFrame, inputs: Mapping[Model, Sequence[str]], fields:
 
 
 def _with_linear_scores(rows: DataFrame, model: Model, columns: Sequence[str], name: str) -> DataFrame:
-    margins = {}
+    def largest(values: Iterable[str]) -> str:
+        return f"greatest({', '.join(f'abs({value})' for value in values)}, 1D)"
+
+    margins, factor, top = {}, f"{name}_factor", f"{name}_top"
     for index, (intercept, weights) in enumerate(zip(*model.estimator)):
         terms = zip(columns, model.scaler.mean, weights / model.scaler.scale)
-        products = (f"({column} - {double(mean)}) * {double(weight)}" for column, mean, weight in terms)
-        margins[f"{name}_margin_{index}"] = total([double(intercept), *products])
+        products = (f"({column} - {double(mean)}) * {factor} * {double(weight)}" for column, mean, weight in terms)
+        margins[f"{name}_margin_{index}"] = total([f"{double(intercept)} * {factor}", *products])
+    rows = rows.selectExpr("*", f"if({largest(columns)} > {double(_HUGE)}, {double(_SHRINK)}, 1D) AS {factor}")
     # NaN counts as the greatest double.
-    top = f"{name}_top"
     rows = rows.selectExpr("*", once(**margins)).selectExpr("*", f"greatest({', '.join(margins)}, NULL) AS {top}")
-    scores = array(margins)
     if model.algorithm == "logistic_regression":
-        odds = {f"{margin}_odds": f"exp({margin} - {top})" for margin in margins}
+        odds = {f"{margin}_odds": f"exp(({margin} - {top}) / {factor})" for margin in margins}
         rows = rows.select("*", *named(**odds)).selectExpr("*", f"{total(odds)} AS {name}_sum")
         scores = array(f"{part} / {name}_sum" for part in odds)
+    else:
+        unit = f"greatest({factor}, {largest(margins)} / {double(_LARGEST)})"
+        scores = array(f"{margin} / {unit}" for margin in margins)
     return rows.selectExpr("*", f"if(isnan({top}), NULL, {scores}) AS {name}")
 
 
-def _batch_scores(model: Model, columns: Sequence[str]) -> Column:
-    estimator, is_logistic = model.estimator, model.algorithm == "logistic_regression"
+def _scores_of(estimator: Estimator, centred: np.ndarray, scale: np.ndarray, is_logistic: bool) -> np.ndarray:
+    """Margins that no double can hold keep their ratios. A huge value is as far from every landmark as any other."""
+    if isinstance(estimator, KernelMachine):
+        return estimator.decide(np.clip(centred / scale, -_HUGE, _HUGE))
+    if not isinstance(estimator, Linear):
+        return estimator.decide(centred / scale)
+    factor = np.where(np.abs(centred).max(axis=1, keepdims=True) > _HUGE, _SHRINK, 1)
+    margins = centred * factor / scale @ estimator.weights.T + estimator.intercepts * factor
+    if is_logistic:
+        return np.exp(log_softmax((margins - margins.max(axis=1, keepdims=True)) / factor))
+    return margins / np.maximum(factor, np.abs(margins).max(axis=1, keepdims=True) / _LARGEST)
+
+
+def _batch_scores(spark: SparkSession, model: Model, columns: Sequence[str]) -> Column:
+    estimator, is_logistic = share(spark, model.estimator), model.algorithm == "logistic_regression"
     mean, scale = np.array(model.scaler.mean), np.array(model.scaler.scale)
 
     @F.arrow_udf("array<double>")
@@ -86,8 +115,8 @@ def _batch_scores(model: Model, columns: Sequence[str]) -> Column:
         is_complete = ~np.isnan(matrix).any(axis=1)
         if not is_complete.any():
             return pa.nulls(len(matrix), pa.list_(pa.float64()))
-        decisions = estimator.decide((matrix[is_complete] - mean) / scale)
-        scores = to_lists(np.exp(log_softmax(decisions)) if is_logistic else decisions)
+        with np.errstate(over="ignore"):
+            scores = to_lists(_scores_of(estimator.value, matrix[is_complete] - mean, scale, is_logistic))
         return scores.take(pa.array(np.cumsum(is_complete) - 1, mask=~is_complete))
 
     return score(*columns)

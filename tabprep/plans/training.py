@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tabprep.config import ALGORITHMS, Config, LogisticSettings, ModelSettings
 from tabprep.functions.sql import bigints, index_of, named, quoted, texts
 from tabprep.functions.values import are_present
+from tabprep.limits import MAX_CLASSES
 from tabprep.models.examples import Examples
 from tabprep.models.forest import fit_forest
 from tabprep.models.grouped import fit_each_group
@@ -37,9 +38,6 @@ logger = logging.getLogger(__name__)
 
 FITTERS = {"logistic_regression": fit_logistic, "random_forest": fit_forest, "svm": fit_svm}
 
-# A model holds parameters for each of its classes.
-MAX_CLASSES = 10_000
-
 
 class NoTrainingRows(ValueError):
     """There is nothing to learn from."""

@@ -76,15 +76,17 @@ def model_info(spark: SparkSession, folder: str) -> DataFrame:
 def serve_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Answer or refuse every waiting request."""
     waiting = read_table(spark, folder, "score_requests")
-    responses = serving.serve(waiting, load_models(spark, folder), scratch_folder(spark, "served"))
+    responses = serving.serve(waiting, load_models(spark, folder, named_in=waiting), scratch_folder(spark, "served"))
     return responses.select("request_id", "status", "prediction", "probability", "confidence")
 
 
 def prediction_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize each model's traffic by the hour: refusals, predicted classes and confidence."""
-    return requests.hourly_mix(read_table(spark, folder, "score_requests"), load_models(spark, folder))
+    received = read_table(spark, folder, "score_requests")
+    return requests.hourly_mix(received, load_models(spark, folder, named_in=received))
 
 
 def serving_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the features that callers send with each model's training means."""
-    return requests.request_drift(read_table(spark, folder, "score_requests"), load_scalers(spark, folder))
+    received = read_table(spark, folder, "score_requests")
+    return requests.request_drift(received, load_scalers(spark, folder, named_in=received))

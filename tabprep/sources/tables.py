@@ -12,11 +12,15 @@ from pyspark.sql.types import StructType
 
 from tabprep.config import ColumnRule, feature_names
 from tabprep.functions.sql import named
+from tabprep.limits import MAX_RULES, Limit
 from tabprep.sources import storage
 
 FEATURES = feature_names(20)
 DATA_COLUMNS = [*FEATURES, "target"]
 
+# The columns of samples that the load adds to the data.
+LOAD_COLUMNS = ("sample_id", "run_id", "loaded_at")
+
 # The number of values in a well-formed row of labelled_vectors.
 VECTOR_WIDTH = 8
 
@@ -43,8 +47,6 @@ SCHEMAS = {
     " status_code int, duration_s double",
 }
 
-MAX_RULES = 10_000
-
 # A Parquet row group is read by one task, so a table with fewer of them than there are cores leaves cores idle.
 # Up to this size per core it pays to deal the rows out.
 _SPREAD_BYTES = 32 * 1024 * 1024
@@ -101,11 +103,10 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns)
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a table of settings or parameters, failing rather than truncating if it is larger than declared."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"more than {limit} {what}")
+def collect_at_most(rows: DataFrame, limit: Limit, what: str) -> list[Row]:
+    """Fetch a table of settings or parameters, failing rather than truncating if it is larger than allowed."""
+    fetched = rows.limit(limit.of(rows) + 1).collect()
+    limit.require(rows, len(fetched), what)
     return fetched
 
 

@@ -7,17 +7,21 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from tabprep.config import Config, ForestSettings, ModelSettings, SvmSettings
-from tabprep.models import examples, logistic, store
+from tabprep.config import Config, ForestSettings, LogisticSettings, ModelSettings, SvmSettings
+from tabprep.limits import GROUP_ROWS, MAX_NODE_VALUES
+from tabprep.models import examples, forest, logistic, store
+from tabprep.operators import vectors
 from tabprep.operators.scoring import FIELD_TYPES, score_rows
 from tabprep.plans import training
 from tabprep.plans.preparation import prepare
 from tabprep.queries.training import train_each_run, train_logistic_regression
+from tabprep.session import session_settings
 from tabprep.sources.tables import FEATURES, read_samples
 from tabprep.sources.versions import current_version
 from tests.brute_force import LogisticProblem, exact_separator, standardized
-from tests.support import json_lines, load
+from tests.support import fail, json_lines, load
 
 SMALL_FOREST = ModelSettings(random_forest=ForestSettings(n_estimators=6, max_depth=4))
 LOGISTIC = ModelSettings(algorithm="logistic_regression")
@@ -80,7 +84,8 @@ def test_support_vector_classifiers_come_close_to_the_exact_optimum(spark, odd,
 
 
 def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(examples, "FAN_IN", 2)
+    monkeypatch.setattr(vectors, "FAN_IN", 2)
+    monkeypatch.setattr(vectors, "PIECE_SIZE", 1)
     rows = spark.range(5, numPartitions=7).selectExpr("array(double(id), 1D) AS features", "0 AS class_index")
     with examples.passes_over(examples.Examples(rows, 5, 2, 1)) as total:
         assert list(total(lambda features, classes: features.sum(axis=0))) == [10, 5]
@@ -131,11 +136,51 @@ def test_rows_with_missing_features_cannot_be_trained_on(spark, odd, output):
         training.fit(prepared)
 
 
-def test_models_that_are_incomplete_or_too_large_are_not_loaded(spark, odd, tmp_path, monkeypatch):
+def test_models_that_are_incomplete_or_too_large_are_not_loaded(spark, odd, tmp_path):
     shutil.copytree(f"{odd}/stored_models.parquet", tmp_path / "stored_models.parquet")
     assert len(store.load_models(spark, str(tmp_path), "logistic_regression")) == 3
     with pytest.raises(FileNotFoundError, match="tree_nodes"):
         store.load_models(spark, str(tmp_path))
-    monkeypatch.setattr(store, "MAX_NODE_VALUES", 10)
-    with pytest.raises(ValueError, match="too many"):
+    with session_settings(spark, {MAX_NODE_VALUES.setting: "10"}), pytest.raises(ValueError, match="too many"):
         store.load_models(spark, odd)
+
+
+def test_a_forest_too_large_to_load_is_refused_before_it_is_grown(spark, odd, output, monkeypatch):
+    monkeypatch.setattr(forest, "RandomForestClassifier", fail)
+    with session_settings(spark, {MAX_NODE_VALUES.setting: "100"}), pytest.raises(ValueError, match="maxNodeValues"):
+        train(spark, odd, output, SMALL_FOREST)
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    def nodes(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        columns = ["array(sin(id), cos(3 * id)) AS features", "int(id % 3) AS class_index", "xxhash64(id) AS draw"]
+        rows = examples.Examples(spark.range(30_000, numPartitions=cores).selectExpr(*columns), 30_000, 2, 3)
+        return forest.fit_forest(rows, ForestSettings(max_depth=3)).estimator.to_nodes()
+
+    assert nodes(4) == nodes(16)
+
+
+def test_a_tree_with_an_empty_bootstrap_sample_is_kept(spark):
+    rows = spark.range(2).selectExpr("array(double(id)) AS features", "int(id) AS class_index", "id AS draw")
+    fitted = forest.fit_forest(examples.Examples(rows, 2, 1, 2), ForestSettings()).estimator
+    assert fitted.n_trees == 100 and fitted.shares.sum(axis=1) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("max_iter", [3, 1000])
+@pytest.mark.parametrize("newton_coefficients", [0, 1024], ids=["l-bfgs", "newton"])
+def test_both_solvers_mean_the_same_by_converged(spark, odd, output, monkeypatch, newton_coefficients, max_iter):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_COEFFICIENTS", newton_coefficients)
+    _, report = train(spark, odd, output, replace(LOGISTIC, logistic_regression=LogisticSettings(max_iter=max_iter)))
+    minimum = LogisticProblem(load(odd, "samples").to_pandas().dropna()).minimum()
+    assert report["converged"] == (report["objective"] <= minimum * (1 + 1e-6)) == (max_iter == 1000)
+
+
+def test_a_hundred_classes_on_many_partitions(spark, output):
+    features = [f"sin({index + 1} * (id % 100)) + sin({index + 7} * id) / 20 AS x{index}" for index in range(3)]
+    rows = spark.range(3200, numPartitions=32).selectExpr("id", "0L AS run", "id % 100 AS target", *features)
+    names, svm = ["x0", "x1", "x2"], replace(RADIAL_SVM, svm=SvmSettings(max_iter=1))
+    assert training.train_on_all(rows, ["id"], names, output, svm).model.estimator.weights.shape == (100, 256)
+    with session_settings(spark, {GROUP_ROWS.setting: "100"}):
+        [model] = training.train_each(rows, "run", "id", names, output, LogisticSettings(max_iter=2)).collect()
+    assert (len(model.classes), model.iterations) == (100, 2) and model.objective < 3200 * np.log(100)

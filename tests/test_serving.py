@@ -1,14 +1,22 @@
 import json
+from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
+import pytest
 
-from tabprep.models.store import load_models
+from tabprep.limits import MAX_MODELS
+from tabprep.models.estimators import Linear
+from tabprep.models.store import Model, load_models
+from tabprep.operators import scoring
+from tabprep.operators.requests import answer_requests
+from tabprep.operators.scaler import Scaler
 from tabprep.plans.evaluation import evaluate_models
 from tabprep.plans.serving import score_table, serve
 from tabprep.sources.tables import read_samples, read_table
 from tabprep.sources.versions import current_version
-from tests.support import assert_matches_sql, json_lines
+from tests.support import add_file, as_table, assert_matches_sql, json_lines, load, settings
 
 
 def test_refusals_carry_their_reason_and_are_counted(spark, odd, output):
@@ -31,6 +39,49 @@ def test_the_largest_doubles_still_get_probabilities(spark, odd, output):
     assert (answer.status, sum(answer.probability), answer.confidence) == ("ok", 1, 1)
 
 
+def linear_model(model_id, algorithm="logistic_regression"):
+    weights = np.array([[0.0, 0.0], [1.0, 3.0], [2.0, 0.0]])
+    scaler = Scaler(("a", "b"), (1.0, -1.0), (0.5, 0.25))
+    return Model(model_id, "m", algorithm, datetime(2025, 1, 1), (10, 11, 12), scaler, Linear(np.zeros(3), weights))
+
+
+def requests_for(spark, asked):
+    rows = [
+        {"request_id": index, "model_id": model_id, "body": json.dumps({"features": features})}
+        for index, (model_id, features) in enumerate(asked)
+    ]
+    return spark.createDataFrame(as_table("score_requests", rows))
+
+
+@pytest.mark.parametrize("algorithm", ["logistic_regression", "svm"])
+@pytest.mark.parametrize("inline_weights", [120, 0], ids=["inline", "arrow"])
+def test_huge_inputs_get_the_class_that_exact_arithmetic_gives(spark, monkeypatch, algorithm, inline_weights):
+    monkeypatch.setattr(scoring, "MAX_INLINE_WEIGHTS", inline_weights)
+    expected = {(1e300, 1e291): 12, (1e291, 1e300): 11, (1.7e308, 1.7e308): 11, (1e308, -1e308): 12, (-1e308, 0): 10}
+    requests = requests_for(spark, [(1, features) for features in expected])
+    answers = sorted(answer_requests(requests, [linear_model(1, algorithm)], ["prediction", "confidence"]).collect())
+    assert [answer.prediction for answer in answers] == list(expected.values())
+    assert {answer.confidence for answer in answers} == {None if algorithm == "svm" else 1}
+
+
+def test_a_table_row_of_huge_values_is_scored(spark, output):
+    rows = spark.createDataFrame([(0, 1e308, 1e308), (1, 1e308, -1e308)], "id int, a double, b double")
+    scored = score_table(rows, "id", [linear_model(1)], output).orderBy("id").collect()
+    assert [row.probability for row in scored] == [[0, 1, 0], [0, 0, 1]]
+
+
+def test_a_large_catalogue_is_served_and_only_named_models_are_loaded(spark, odd, tmp_path):
+    [entry] = [row for row in load(odd, "stored_models").to_pylist() if row["model_id"] == 1]
+    add_file(tmp_path, "stored_models", as_table("stored_models", [{**entry, "model_id": key} for key in range(90)]))
+    requests = requests_for(spark, [(model_id, [1, 2, 3]) for model_id in [*range(65), 500]])
+    with settings(spark, {MAX_MODELS.setting: "70"}):
+        models = load_models(spark, str(tmp_path), named_in=requests)
+        with pytest.raises(ValueError, match="maxModels"):
+            load_models(spark, str(tmp_path))
+    answers = answer_requests(requests, models).toPandas().sort_values("request_id")
+    assert list(answers.status) == ["ok"] * 65 + ["no_model"] and np.ptp(answers.confidence[:65]) < 1e-12
+
+
 def test_every_row_is_scored_or_reported(spark, odd, output):
     samples, models = read_samples(spark, odd), load_models(spark, odd)
     scored = [(row.model_id, row.sample_id) for row in score_table(samples, "sample_id", models, output).collect()]
