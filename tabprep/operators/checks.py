@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 
 from tabprep.config import ColumnRule, ValidationSettings
 from tabprep.functions.rules import rules_for
-from tabprep.functions.sql import any_of, array, double, named, quoted, struct, text
+from tabprep.functions.sql import any_of, array, double, named, quoted, struct, text, texts
 from tabprep.functions.values import present
 from tabprep.operators import statistics
 
 # Tukey's "far out" fences: this many interquartile ranges beyond the quartiles.
 FENCE_WIDTH = 3.0
 
+# So many equal values are no accident in a column whose quartiles differ.
+STUCK_VALUES = 20
+
 
 def _bounds(columns: Sequence[str], rules: Sequence[ColumnRule]) -> dict[str, str]:
     """The declared bounds of a cell's column."""
@@ -116,23 +119,29 @@ def anomalies(
 ) -> DataFrame:
     """Flag the data sets in which more than ``anomaly_threshold`` of some column's cells are anomalous.
 
-    A cell is anomalous if it is missing or lies beyond the fences that the column's quartiles over all data sets
-    give. That needs no declared range, and catches stuck, shifted, spiking and patchy columns alike.
+    A cell is anomalous if it is missing, if it lies beyond the fences that the column's quartiles over all data sets
+    give, or if its column is stuck: constant over ``STUCK_VALUES`` or more values although those quartiles differ.
+    That needs no declared range, and catches stuck, shifted, spiking and patchy columns alike.
     """
-    fences = []
+    fences, varying = [], []
     for column in statistics.describe(rows, columns).where("n > 0").collect():
         reach = FENCE_WIDTH * (column.p75 - column.p25)
         fences.append(ColumnRule(column.column_name, min_value=column.p25 - reach, max_value=column.p75 + reach))
+        if reach:
+            varying.append(column.column_name)
 
     summary = statistics.summarize(statistics.cells_of(rows, columns, [key]), [key], **range_counts(columns, fences))
-    counts = statistics.with_column_names(summary, columns, [key])
+    is_stuck = f"n >= {STUCK_VALUES} AND min_value = max_value AND array_contains({texts(varying)}, column_name)"
+    counts = statistics.with_column_names(summary, columns, [key]).select("*", *named(is_stuck=is_stuck))
     rate = "max(n_anomalous / (n + n_missing))"
     verdicts = named(
         n_rows="max(n + n_missing)",
         n_missing="sum(n_missing)",
         n_outlying="sum(n_below + n_above)",
+        stuck_columns="sort_array(collect_list(column_name) FILTER (WHERE is_stuck))",
         worst_column="max_by(column_name, struct(n_anomalous, -field_index)) FILTER (WHERE n_anomalous > 0)",
         anomaly_rate=rate,
         is_anomalous=f"{rate} > {double(settings.anomaly_threshold)}",
     )
-    return counts.selectExpr("*", "n_missing + n_below + n_above AS n_anomalous").groupBy(key).agg(*verdicts)
+    n_anomalous = "n_missing + if(is_stuck, n, n_below + n_above) AS n_anomalous"
+    return counts.selectExpr("*", n_anomalous).groupBy(key).agg(*verdicts)

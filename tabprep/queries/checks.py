@@ -9,13 +9,14 @@ from tabprep.operators.distribution import distribution_distances
 from tabprep.operators.duplicates import repeated_identifiers
 from tabprep.plans import validation
 from tabprep.sources.storage import scratch_folder
-from tabprep.sources.tables import DATA_COLUMNS, FEATURES, read_rules, read_samples, read_table
+from tabprep.sources.tables import DATA_COLUMNS, FEATURES, LOAD_COLUMNS, read_rules, read_samples, read_table
 
 
 def validate_sample_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Run the validation stage on every run, and summarize each report. Issues are counted if they concern values."""
-    rules, output = read_rules(spark, folder), scratch_folder(spark, "validation")
-    return validation.validate_runs(read_samples(spark, folder), DATA_COLUMNS, "run_id", rules, output).selectExpr(
+    samples, rules = read_samples(spark, folder), read_rules(spark, folder)
+    columns = [name for name in samples.columns if name not in LOAD_COLUMNS]
+    return validation.validate_runs(samples, columns, "run_id", rules, scratch_folder(spark, "validation")).selectExpr(
         "run_id",
         "n_rows",
         "n_missing",
@@ -56,7 +57,7 @@ def rule_breaking_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag the runs in which more than 5% of some column's cells are missing or far outside its usual range."""
+    """Flag the runs in which more than 5% of some column's cells are missing, stuck or far out."""
     return checks.anomalies(read_samples(spark, folder), DATA_COLUMNS, "run_id")
 
 
