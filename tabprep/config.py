@@ -38,11 +38,14 @@ class ColumnRule:
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns that are loaded from delivered files: numeric features, and a target of whole numbers or text."""
+    """The columns that are loaded from delivered files: numeric features, and a target of whole numbers or text.
 
-    features: tuple[str, ...] = tuple(feature_names(20))
+    What is ``None`` is left for the files to tell.
+    """
+
+    features: tuple[str, ...] | None = tuple(feature_names(20))
     target: str = "target"
-    text_target: bool = False
+    text_target: bool | None = False
 
 
 @dataclass(frozen=True)
@@ -166,11 +169,14 @@ class RetrySettings:
 
 @dataclass(frozen=True)
 class Config:
-    """The settings of all stages. ``features`` are the columns that models learn from, in input order."""
+    """The settings of all stages. ``features`` are the columns that models learn from, in input order.
+
+    Unless they are declared, the features and the type of the target are taken from the delivered files.
+    """
 
     rules: tuple[ColumnRule, ...] = ()
-    features: tuple[str, ...] = Layout.features
-    text_target: bool = False
+    features: tuple[str, ...] | None = None
+    text_target: bool | None = None
     generator: GeneratorSettings = GeneratorSettings()
     validation: ValidationSettings = ValidationSettings()
     preparation: PreparationSettings = PreparationSettings()
@@ -181,6 +187,11 @@ class Config:
     def layout(self) -> Layout:
         return Layout(self.features, self.preparation.target_column, self.text_target)
 
+    @property
+    def stream_features(self) -> tuple[str, ...]:
+        """A stream needs its schema before any file is there, so undeclared features are the standard ones."""
+        return self.features or Layout.features
+
     @classmethod
     def from_dict(cls, document: Mapping[str, Any]) -> Config:
         """Read settings that stand either in their section or at the top level; the section wins."""
@@ -196,8 +207,8 @@ class Config:
         preparation = {**section("schema", "feature_types"), **section("preprocessing")}
         return cls(
             rules=_rules(section("schema")),
-            features=tuple(preparation.get("numeric_features") or cls.features),
-            text_target=preparation.get("target_type") == "text",
+            features=tuple(preparation.get("numeric_features") or ()) or None,
+            text_target={"text": True, "integer": False}.get(preparation.get("target_type")),
             generator=_settings(GeneratorSettings, section("data_source")),
             validation=_settings(ValidationSettings, {**section("validation", "numeric_constraints"), **switches}),
             preparation=_settings(PreparationSettings, preparation),

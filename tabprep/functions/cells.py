@@ -38,11 +38,18 @@ _PLAIN_LINE = r"\A[+-9]{0,308}+\z"
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _IN_QUOTES = r'\A"(?:[^"]++|"")*+"\z'
 
+# Whole fields, and then one whose opening quote is not closed. A quote within a bare field is an ordinary character.
+_LEFT_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 
 def is_blank(line: str) -> str:
     return f"({line} IS NULL OR trim({line}) = '')"
 
 
+def ends_within_quotes(line: str) -> str:
+    return f"""(contains({line}, '"') AND {line} RLIKE {text(_LEFT_OPEN)})"""
+
+
 def fields(line: str, quoting: bool) -> str:
     """The cells of a line. Without ``quoting`` every comma separates two of them."""
     at_commas = f"split({line}, ',')"

@@ -3,7 +3,7 @@
 ``files`` lists the deliveries (``file_id``, ``feed_id``, ``arrived_at``, ``file_path``); ``lines`` holds their text
 (``file_id``, ``line_no``, ``line``), in any order and possibly repeated. Blank lines mean nothing; the first other
 line is the header. A file is *empty* without a header, *malformed* if a row has more fields than the header, and
-otherwise *readable*. Every comma separates two fields unless ``quoting`` is on; no field holds a line break.
+otherwise *readable*. Every comma separates two fields unless ``quoting`` is on; a row is always one ``line``.
 
 No step needs a whole file in one task. Lines are shuffled once, into chunks of neighbouring line numbers.
 """
@@ -20,7 +20,7 @@ from tabprep.functions.rules import absent_names, rule_map, unexpected_names
 from tabprep.functions.sql import NAN, index_of, named, once, quoted, struct, texts
 from tabprep.limits import GROUP_ROWS
 from tabprep.operators import statistics
-from tabprep.operators.lookup import Lookup
+from tabprep.operators.lookup import Lookup, checkpoint
 
 CHUNK_LINES = 1024
 
@@ -31,7 +31,7 @@ FILE_KEYS = ["feed_id", *ARRIVAL_ORDER]
 _CELL_COUNTS = {
     "n_rows": "count_if(is_row)",
     "n_filled": "count(number)",
-    "n_integers": f"count_if({cells.is_integer('cell')})",
+    "n_integers": "count_if(is_integer)",
     "n_below": "count_if(value < low)",
     "n_above": "count_if(value > high)",
 }
@@ -98,13 +98,13 @@ class Deliveries:
         """The deliveries whose ``file_id`` is in ``files``."""
         return Deliveries(self.headers.join(files, "file_id", "left_semi"), self._lines, self._quoting)
 
-    def _chunks(self) -> DataFrame:
+    def _chunks(self, lines: DataFrame | None = None) -> DataFrame:
         """The distinct ``lines`` of each stretch of line numbers, with the file's header.
 
         Copies collapse before the shuffle, a long file is dealt out, and a short one stays together, so that
         its statistics are complete within one task.
         """
-        lines = _text_lines(self._lines)
+        lines = _text_lines(self._lines if lines is None else lines)
         if self._lookup.is_small:
             lines = self._lookup.join(lines, "left_semi")
         stretches = lines.groupBy("file_id", *named(stretch=f"line_no div {CHUNK_LINES}"))
@@ -116,6 +116,18 @@ class Deliveries:
         rows = self._chunks().select("*", *named(**facts)).selectExpr("file_id", "header_no", *facts, "inline(lines)")
         return rows.where("line_no > header_no").drop("header_no")
 
+    def cell_rows(self, columns: str) -> DataFrame:
+        """Every data row of the readable files with the ``cells`` of some columns; a missing or absent one is null.
+
+        ``columns`` is an array of names, which may be computed from the ``names`` in the file's header.
+        """
+        positions = f"transform({columns}, name -> {index_of('names', 'name')})"
+        rows = self.data_rows(positions=positions, is_readable="status = 'readable'").where("is_readable")
+        chosen = "transform(positions, position -> get(fields, position))"
+        return rows.selectExpr("*", once(fields=cells.fields("line", self._quoting))).selectExpr(
+            "file_id", "line_no", f"transform({chosen}, cell -> if({cells.is_missing('cell')}, NULL, cell)) AS cells"
+        )
+
     def typed_rows(self, layout: Layout = Layout()) -> DataFrame:
         """Every data row with the declared columns as values.
 
@@ -177,37 +189,58 @@ class Deliveries:
         )
 
     def _describe(self, rules: Sequence[ColumnRule]) -> DataFrame:
-        """Statistics with quartiles, for each file by the plan that suits its length."""
-        lines, limit = self._split_lines(rules), GROUP_ROWS.of(self._lines)
-        short, long = lines.where(f"n_lines <= {limit}"), lines.where(f"n_lines > {limit}")
-        summary = statistics.describe_small_groups(_cells(short), ["file_id"], **_CELL_COUNTS)
+        """Statistics with quartiles, for each file by the plan that suits its length.
+
+        Long files are set apart before the shuffle. They take several passes, so their cells are parsed once and kept.
+        """
+        limit, key = GROUP_ROWS.of(self._lines), ["file_id"]
         if (self._lookup.measures["most_lines"] or 0) <= limit:
-            return summary
-        values = f"transform(fields, cell -> {cells.number_or_nan('cell', 'is_plain')})"
-        rows = long.selectExpr("file_id", once(values=values))
-        return summary.unionByName(statistics.describe_large_groups(_cells(long), rows, ["file_id"], **_CELL_COUNTS))
+            return statistics.describe_small_groups(_cells(self._split_lines(rules)), key, **_CELL_COUNTS)
+        long = self.headers.where(f"n_lines > {limit}").select(*key, "n_lines", *named(columns=_columns(rules)))
+        long = Lookup(long, key, size="n_lines")
+        short_cells = _cells(self._split_lines(rules, long.join(self._lines, "left_anti")))
+
+        parsing = once(
+            values=f"transform(fields, cell -> {cells.number_or_nan('cell', 'is_plain')})",
+            are_integers=f"transform(fields, cell -> {cells.is_integer('cell')})",
+        )
+        parsed = self._split_lines(rules, long.join(self._lines, "left_semi")).selectExpr(*key, "is_row", parsing)
+        parsed = checkpoint(parsed)
+        cell = named(number="get(values, field_index)", is_integer="get(are_integers, field_index)")
+        long_cells = _with_value(long.join(parsed).selectExpr("*", "inline_outer(columns)").select("*", *cell))
+        return statistics.describe_small_groups(short_cells, key, **_CELL_COUNTS).unionByName(
+            statistics.describe_large_groups(long_cells, parsed.select(*key, "values"), key, **_CELL_COUNTS)
+        )
 
-    def _split_lines(self, rules: Sequence[ColumnRule]) -> DataFrame:
-        """The ``fields`` of each line of the readable files, with the position and bounds of the file's ``columns``.
+    def _split_lines(self, rules: Sequence[ColumnRule], lines: DataFrame | None = None) -> DataFrame:
+        """The ``fields`` of each line of the readable files, with the file's ``columns``.
 
         The header stays, with null fields, so that a file without rows still has its columns.
         """
-        rule = f"try_element_at({rule_map(rules)}, name)"
-        column = struct(field_index=index_of("names", "name"), low=f"{rule}.min_value", high=f"{rule}.max_value")
         return (
-            self._chunks()
+            self._chunks(lines)
             .where("status = 'readable'")
-            .selectExpr("*", f"transform(array_distinct(names), name -> {column}) AS columns")
+            .select("*", *named(columns=_columns(rules)))
             .selectExpr("*", "inline(lines)")
             .selectExpr("*", "line_no > header_no AS is_row", f"{cells.is_plain('line')} AS is_plain")
             .selectExpr("*", f"if(is_row, {cells.fields('line', self._quoting)}, NULL) AS fields")
         )
 
 
+def _columns(rules: Sequence[ColumnRule]) -> str:
+    """The position and the declared bounds of each distinct name of a header."""
+    rule = f"try_element_at({rule_map(rules)}, name)"
+    column = struct(field_index=index_of("names", "name"), low=f"{rule}.min_value", high=f"{rule}.max_value")
+    return f"transform(array_distinct(names), name -> {column})"
+
+
 def _cells(split_lines: DataFrame) -> DataFrame:
-    return (
+    return _with_value(
         split_lines.selectExpr("file_id", "is_row", "is_plain", "fields", "inline_outer(columns)")
         .selectExpr("*", "get(fields, field_index) AS cell")
-        .selectExpr("*", f"{cells.number_or_nan('cell', 'is_plain')} AS number")
-        .selectExpr("*", "nanvl(number, NULL) AS value")
+        .select("*", *named(number=cells.number_or_nan("cell", "is_plain"), is_integer=cells.is_integer("cell")))
     )
+
+
+def _with_value(numbers: DataFrame) -> DataFrame:
+    return numbers.selectExpr("*", "nanvl(number, NULL) AS value")

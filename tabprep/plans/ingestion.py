@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import asdict, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabprep.config import Layout
-from tabprep.functions.sql import quoted
+from tabprep.functions.cells import decimal_value
+from tabprep.functions.sql import named, quoted, texts
 from tabprep.operators.deliveries import Deliveries
 from tabprep.sources.csv import read_delivered_files
-from tabprep.sources.storage import write_and_measure
+from tabprep.sources.storage import read_json, write_and_measure, write_json, write_table
 from tabprep.sources.versions import current_version, new_version, publish_table
 
 logger = logging.getLogger(__name__)
@@ -22,22 +26,49 @@ class Ingested(NamedTuple):
     quarantine: DataFrame
 
 
+def complete_layout(deliveries: Deliveries, layout: Layout) -> Layout:
+    """Take from the files what the layout leaves open.
+
+    The features are the columns other than the target of the header that most lines stand under. The target is text
+    if most of its values are no numbers, so that a stray word does not turn class codes into labels.
+    """
+    if layout.features is None:
+        headers = deliveries.headers.where(F.array_contains("names", layout.target))
+        sizes = headers.groupBy("names").agg(*named(n_lines="sum(n_lines)"))
+        names = sizes.agg(F.max(F.struct("n_lines", "names"))["names"]).first()[0] or ()
+        layout = replace(layout, features=tuple(name for name in dict.fromkeys(names) if name != layout.target))
+        if not layout.features:
+            raise ValueError(f"no file has the target column {layout.target!r} and a feature")
+    if layout.text_target is None:
+        labels = deliveries.cell_rows(texts([layout.target])).selectExpr("cells[0] AS label")
+        is_text = labels.selectExpr(f"2 * count({decimal_value('label')}) < count(label)").first()[0]
+        layout = replace(layout, text_target=is_text)
+    return layout
+
+
 def ingest(deliveries: Deliveries, output: str, layout: Layout = Layout()) -> Ingested:
     """Write every data row, in one pass, to ``rows/outcome=loaded`` or to ``rows/outcome=quarantined``.
 
-    ``files`` beside them tells which file each id stands for.
+    ``files`` beside them tells which file each id stands for, and ``layout.json`` which columns were loaded.
     """
+    layout = complete_layout(deliveries, layout)
     typed = deliveries.typed_rows(layout).selectExpr("*", "nvl2(reason, 'quarantined', 'loaded') AS outcome")
     with new_version(typed.sparkSession, output) as folder:
         _, counts = write_and_measure(typed, f"{folder}/rows", "outcome", n_rows="count(1)", n_bad="count(reason)")
         deliveries.headers.write.parquet(f"{folder}/files")
+        write_json(typed.sparkSession, f"{folder}/layout.json", asdict(layout))
     logger.info("ingested into %s: %s", folder, counts)
-    return load_ingested(typed.sparkSession, output, layout)
+    return load_ingested(typed.sparkSession, output)
+
 
+def ingested_layout(spark: SparkSession, output: str) -> Layout:
+    saved = read_json(spark, f"{current_version(spark, output)}/layout.json")
+    return Layout(**{**saved, "features": tuple(saved["features"])})
 
-def load_ingested(spark: SparkSession, output: str, layout: Layout = Layout()) -> Ingested:
+
+def load_ingested(spark: SparkSession, output: str) -> Ingested:
     """The current version of what ``ingest`` wrote."""
-    path = f"{current_version(spark, output)}/rows"
+    path, layout = f"{current_version(spark, output)}/rows", ingested_layout(spark, output)
 
     def part(outcome: str, columns: str) -> DataFrame:
         reader = spark.read.schema(f"file_id bigint, line_no bigint, {columns}, outcome string")
@@ -55,6 +86,22 @@ def ingest_folder(spark: SparkSession, path: str, output: str, layout: Layout =
     return ingest(Deliveries.read(*read_delivered_files(spark, path), quoting=True), output, layout)
 
 
+def read_folder(spark: SparkSession, path: str, columns: Sequence[str], output: str) -> DataFrame:
+    """The exact text of some columns in every row of the readable CSV files below ``path``, which must exist.
+
+    Columns are matched by each file's own header; a missing or absent cell is null. A version of the output holds
+    the ``rows``, and ``files`` with every file's path, status and number of rows read.
+    """
+    deliveries = Deliveries.read(*read_delivered_files(spark, path), quoting=True)
+    with new_version(spark, output) as folder:
+        rows = write_table(deliveries.cell_rows(texts(columns)), f"{folder}/rows")
+        files = deliveries.headers.join(rows.groupBy("file_id").agg(*named(n_rows="count(1)")), "file_id", "left")
+        files = files.select("file_id", "file_path", "status", "n_rows").fillna(0, ["n_rows"])
+        _, counts = write_and_measure(files, f"{folder}/files", n_malformed="count_if(status = 'malformed')")
+    logger.log(logging.WARNING if counts["n_malformed"] else logging.INFO, "read %s: %s", path, counts)
+    return rows.select(*named(**{name: f"cells[{index}]" for index, name in enumerate(columns)}))
+
+
 def quarantine(deliveries: Deliveries, output: str, layout: Layout = Layout()) -> DataFrame:
     """Write only the rows that cannot be loaded, for their senders to fix."""
     bad_rows = deliveries.typed_rows(layout).where("reason IS NOT NULL")

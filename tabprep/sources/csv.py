@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from tabprep.functions.sql import named
-from tabprep.operators.lookup import Lookup
+from tabprep.functions.cells import ends_within_quotes
+from tabprep.functions.sql import named, text
+from tabprep.operators.lookup import Lookup, checkpoint
+from tabprep.operators.ordered import with_previous, with_running_sums
 from tabprep.sources import storage
 from tabprep.sources.tables import small_table
 
+_DELIVERED = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.*}"}
+
+_CR, _LF = text("\r"), text("\n")
+
 # Quoting as in RFC 4180. With a fixed line end, carriage returns inside a field are left alone.
 _DIALECT = {
     "header": "true",
@@ -25,9 +31,9 @@ _DIALECT = {
 _ROWS_PER_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files, each with a header."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -47,29 +53,78 @@ def feed_id(path: str) -> str:
     return file_id(f"regexp_replace({path}, '/[^/]*$', '')")
 
 
+def _list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's scans pass over files of zero bytes, so the file system is asked when each of those was written."""
+    statuses = spark.read.format("binaryFile").options(**_DELIVERED).load(path)
+    ids = named(file_id=file_id("file_path"), feed_id=feed_id("file_path"))
+    listed = storage.input_files(statuses).select(*ids, "file_path")
+    times = checkpoint(statuses.select(*named(file_id=file_id("_metadata.file_path"), at="modificationTime")))
+    unscanned = listed.join(times, "file_id", "left_anti").toLocalIterator()
+    asked = [{"file_id": file.file_id, "at": storage.modified_at(spark, file.file_path)} for file in unscanned]
+    times = times.unionByName(small_table(spark, asked, "file_id bigint, at timestamp"))
+    return listed.join(times.selectExpr("file_id", "CAST(at AS timestamp_ntz) AS arrived_at"), "file_id")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, Lookup]:
+    """Every ``line`` with its ``line_end``, and the files in which some line leaves a quoted field open."""
+    # Spark would hide which line end it has met, and within a quoted field that is part of the value.
+    at_returns = f"if(contains(value, {_CR}), split(value, {text(r'(?<=\r)(?!\z)')}), array(value))"
+    parts = (
+        spark.read.options(**_DELIVERED)
+        .text(path, lineSep="\n")
+        .select(*named(file_id=file_id("_metadata.file_path"), block="_metadata.file_block_start", parts=at_returns))
+        .selectExpr("file_id", "block", "size(parts) AS n_parts", "posexplode(parts) AS (part_no, part)")
+        .selectExpr("*", f"endswith(part, {_CR}) AS has_return")
+    )
+    columns = named(
+        position="monotonically_increasing_id()",
+        line=f"if(has_return, trim(TRAILING {_CR} FROM part), part)",
+        line_end=f"concat(if(has_return, {_CR}, ''), if(part_no = n_parts - 1, {_LF}, ''))",
+        opens=ends_within_quotes("part"),
+    )
+    # Positions are consecutive within a block. Once written they stay the same for every reader.
+    scanned = storage.write_table(parts.select("file_id", "block", *columns), storage.scratch_folder(spark, "lines"))
+    facts = named(first="min(position)", n="count(1)", any_opens="any(opens)")
+    blocks = scanned.groupBy("file_id", "block").agg(*facts)
+    shift = "sum(n) OVER (PARTITION BY file_id ORDER BY block) - n - first + 1 AS shift"
+    shifts = Lookup(blocks.selectExpr("file_id", "block", "n", "any_opens", shift), ["file_id", "block"], size="n")
+    lines = shifts.join(scanned).selectExpr("file_id", "position + shift AS line_no", "line", "line_end", "opens")
+    files = shifts.table.groupBy("file_id").agg(*named(n="sum(n)", any_opens="any(any_opens)")).where("any_opens")
+    return lines, Lookup(files, ["file_id"], size="n", n_lines="sum(n)")
+
+
+def _continued_lines(lines: DataFrame, n_lines: int) -> DataFrame:
+    """``file_id``, ``line_no`` and ``row_no``, the number of the row's first line, for the rows of several lines.
+
+    Whether a line begins within quotes depends on all lines before it, yet needs no pass from the start of its file.
+    A line either fixes the state at its end, keeps it or flips it; so the state is that of the last line that fixed
+    it, flipped as often as it has been since. The lines after a quote that never closes stay single rows.
+    """
+    file, order = ["file_id"], ["line_no"]
+    marks = lines.select(*file, *order, "opens", *named(stays_open=ends_within_quotes("""concat('"', line)""")))
+    marks = with_running_sums(marks, file, order, at_most=n_lines, flips="int(opens AND NOT stays_open)")
+    marks = with_previous(marks, file, order, "if(opens = stays_open, int(opens) + flips_before, NULL)", "fixed")
+    marks = marks.selectExpr("*", "(coalesce(fixed, 0) + flips_before) % 2 = 1 AS continues")
+    marks = with_previous(marks.where("continues OR opens"), file, order, "if(continues, NULL, line_no)", "opened_at")
+    marks = marks.selectExpr("*", "if(continues, opened_at, line_no) AS row_no")
+    closed = marks.where("continues AND NOT stays_open").select(*file, "row_no")
+    return marks.join(closed, [*file, "row_no"], "left_semi").select(*file, *order, "row_no")
+
+
 def read_delivered_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read the ``*.csv`` files below ``path``, compressed or not, in the shape of csv_files and csv_lines.
 
     A file arrived when it was last modified. Large files are read block by block in parallel; each line's number in
-    its file follows from the line counts of the blocks before it.
+    its file follows from the line counts of the blocks before it. A row whose quoted fields hold line breaks becomes
+    one ``line`` with those breaks, under the number of its first.
     """
-    text = spark.read.text(storage.require(spark, path), recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.*}")
-    scanned = text.selectExpr(
-        f"{file_id('_metadata.file_path')} AS file_id",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS arrived_at",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-    )
-    # Positions are consecutive within a block. Once written they stay the same for every reader.
-    scanned = storage.write_table(scanned, storage.scratch_folder(spark, "lines"))
-    blocks = scanned.groupBy("file_id", "block").agg(*named(first="min(position)", n="count(1)"))
-    shifts = blocks.selectExpr(
-        "file_id", "block", "sum(n) OVER (PARTITION BY file_id ORDER BY block) - n - first + 1 AS shift"
-    )
-    lines = Lookup(shifts, ["file_id", "block"]).join(scanned)
-
-    paths = small_table(spark, [{"file_path": name} for name in text.inputFiles()], "file_path string")
-    listed = paths.select(*named(file_id=file_id("file_path"), feed_id=feed_id("file_path")), "file_path")
-    files = listed.join(scanned.select("file_id", "arrived_at").distinct(), "file_id", "left")
-    return files, lines.selectExpr("file_id", "position + shift AS line_no", "line")
+    files, (lines, with_open_quotes) = _list_files(spark, storage.require(spark, path)), _numbered_lines(spark, path)
+    if not with_open_quotes.measures["n_lines"]:
+        return files, lines.select("file_id", "line_no", "line")
+    continued = _continued_lines(with_open_quotes.join(lines, "left_semi"), with_open_quotes.measures["n_lines"])
+    continued = Lookup(continued, ["file_id", "line_no"])
+    parts = named(parts="sort_array(collect_list(struct(line_no, line, line_end)))")
+    joined = "concat_ws('', transform(parts, (p, i) -> concat(p.line, if(i < size(parts) - 1, p.line_end, ''))))"
+    rows = continued.join_evenly(lines).groupBy("file_id", "row_no").agg(*parts)
+    single = continued.join_evenly(lines, "left_anti").select("file_id", "line_no", "line")
+    return files, single.unionByName(checkpoint(rows.select("file_id", *named(line_no="row_no", line=joined))))

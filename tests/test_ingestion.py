@@ -3,11 +3,14 @@ import gzip
 import pytest
 
 from tabprep.config import Layout
+from tabprep.limits import TASK_ROWS
 from tabprep.operators.deliveries import Deliveries
-from tabprep.plans.ingestion import ingest, ingest_folder
+from tabprep.plans.ingestion import ingest, ingest_folder, read_folder
+from tabprep.plans.loading import load_matrix
 from tabprep.sources.csv import read_delivered_files
 from tabprep.sources.tables import read_files_and_lines
-from tests.support import assert_matches_sql, assert_same_rows, settings
+from tabprep.sources.versions import current_version
+from tests.support import as_table, assert_matches_sql, assert_same_rows, jumbles, settings
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
@@ -27,6 +30,28 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     assert_same_rows(lines.collect(), [(file_id, *line) for file_id in ids for line in enumerate(texts, 1)])
 
 
+def test_quoted_line_breaks_survive_wherever_the_blocks_end(spark, tmp_path, output, either_plan):
+    labels = sorted(jumbles([*'"",\\\n\n\r a🔧', "\r\n"], 6) - {""})[::20]
+    vectors = [{"vector_id": key, "features": [0.5], "label": label} for key, label in enumerate(labels)]
+    load_matrix(spark.createDataFrame(as_table("labelled_vectors", vectors)), 1, str(tmp_path / "saved"))
+    slices = {TASK_ROWS.setting: str(max(200, TASK_ROWS.of(spark.range(0))))}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "900", **slices}):
+        rows = read_folder(spark, current_version(spark, str(tmp_path / "saved")), ["target", "vector_id"], output)
+    assert_same_rows(rows.collect(), [(label, str(key)) for key, label in enumerate(labels)])
+
+
+def test_stray_and_unclosed_quotes_swallow_no_rows_and_every_file_is_reported(spark, tmp_path, output):
+    # Carelessly written files, made up for the test.
+    texts = {"stray": 'a,b\n5",1\n6",2\n', "open": 'b,a\n3,"x\n4,y', "old": 'a\r"p\rq"\rNA\r', "bare": "a", "no": ""}
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / f"{name}.csv").write_bytes(text.encode())
+    rows = read_folder(spark, str(tmp_path / "in"), ["a", "b"], output)
+    assert_same_rows(rows.collect(), [('5"', "1"), ('6"', "2"), ('"x', "3"), ("y", "4"), ("p\rq", None), (None, None)])
+    files = spark.read.parquet(f"{current_version(spark, output)}/files").select("status", "n_rows")
+    assert_same_rows(files.collect(), [*[("readable", 2)] * 3, ("readable", 0), ("empty", 0)])
+
+
 def test_a_folder_is_ingested_by_column_name_and_only_once(spark, tmp_path):
     # The bad rows are made up for the test.
     (tmp_path / "in").mkdir()
