@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabprep.config import ColumnRule, ValidationSettings
-from tabprep.functions.sql import named, struct, texts
+from tabprep.functions.sql import named, row_of, struct, texts
 from tabprep.operators.deliveries import ARRIVAL_ORDER, FILE_KEYS, Deliveries
 from tabprep.operators.drift import with_drift
+from tabprep.operators.lookup import Lookup, checkpoint
 from tabprep.operators.ordered import with_previous, with_running_sums
 from tabprep.operators.reports import RANGE_KINDS, assess, with_rule
 
@@ -41,8 +43,8 @@ def schema_changes(profile: DataFrame) -> DataFrame:
     )
 
 
-def infer_rules(profile: DataFrame) -> DataFrame:
-    """The tightest column rules that all of a feed's readable files with rows meet."""
+def infer_rules(profile: DataFrame, with_feed_size: bool = False) -> DataFrame:
+    """The tightest column rules that all of a feed's readable files with rows meet; ``feed_files`` counts those."""
     widest = f"element_at({texts(DTYPES)}, int(max(array_position({texts(DTYPES)}, dtype))))"
     facts = named(
         n_files="count(1)",
@@ -64,6 +66,58 @@ def infer_rules(profile: DataFrame) -> DataFrame:
         "expected_dtype",
         "min_value",
         "max_value",
+        *(["files_total AS feed_files"] if with_feed_size else []),
+    )
+
+
+def split_newest(deliveries: Deliveries) -> tuple[Deliveries, Deliveries]:
+    """The newest file of each feed, and all others."""
+    newest = deliveries.headers.groupBy("feed_id").agg(*named(file_id=f"max({row_of(ARRIVAL_ORDER)}).file_id"))
+    return deliveries.only(newest), deliveries.only(deliveries.headers.join(newest, "file_id", "left_anti"))
+
+
+def _cells_out_of_range(deliveries: Deliveries, ruled: DataFrame) -> DataFrame:
+    """Per file, the cells outside their range. Only the files whose extremes show that there are any are read again."""
+    offending = ruled.where("min_value < rule.min_value OR max_value > rule.max_value")
+    bounds = named(bounds="collect_list(struct(field_index, rule.min_value, rule.max_value))", size="max(n_rows)")
+    bounds = Lookup(offending.groupBy("file_id").agg(*bounds), ["file_id"], size="size")
+    rows = bounds.join(deliveries.only(bounds.table).cell_rows("names"))
+    is_outside = "double(cells[field_index]) NOT BETWEEN min_value AND max_value"
+    return rows.selectExpr("*", "inline(bounds)").groupBy("file_id").agg(*named(n_outside=f"count_if({is_outside})"))
+
+
+def check_newest(newest: Deliveries, rules: DataFrame) -> DataFrame:
+    """Judge one file per feed by that feed's rules, which ``infer_rules`` has made ``with_feed_size``.
+
+    ``outcome`` is 'unreadable', 'no_rules', 'failed' if an expected column is absent, or 'passed'. The last two come
+    with the columns that are missing, extra, of another dtype or required but patchy, and the cells out of range.
+    """
+
+    def names(test: str) -> str:
+        return f"sort_array(collect_list(column_name) FILTER (WHERE {test}))"
+
+    rule = struct(**{name: name for name in rules.columns})
+    rules = rules.select("feed_id", "column_name", *named(rule=rule))
+    ruled = checkpoint(newest.column_profile().join(rules, ["feed_id", "column_name"], "full"))
+    lists = {
+        "missing_columns": names("rule.expected AND dtype IS NULL"),
+        "extra_columns": names("rule.expected IS NOT TRUE AND dtype IS NOT NULL"),
+        "wrong_dtype": names("dtype != rule.expected_dtype"),
+        "required_missing": names("rule.required AND n_missing > 0"),
+    }
+    found = ruled.groupBy("feed_id").agg(*named(n_earlier="max(rule.feed_files)", **lists))
+    outcome = """CASE
+        WHEN status != 'readable' THEN 'unreadable'
+        WHEN n_earlier IS NULL THEN 'no_rules'
+        WHEN size(missing_columns) > 0 THEN 'failed'
+        ELSE 'passed'
+    END"""
+    details = {**{name: name for name in lists}, "n_out_of_range": "coalesce(n_outside, 0)"}
+    return (
+        newest.headers.join(found, "feed_id", "left")
+        .join(_cells_out_of_range(newest, ruled), "file_id", "left")
+        .select("feed_id", "file_id", *named(n_earlier="coalesce(n_earlier, 0)", outcome=outcome, **details))
+        .withColumns({name: F.expr(f"if(outcome IN ('failed', 'passed'), {name}, NULL)") for name in details})
     )
 
 

@@ -31,15 +31,19 @@ def passing_reports(saved: DataFrame) -> DataFrame:
     return saved.where(f"{read_object('body', 'schema_valid boolean', allow_nan=True)}.schema_valid")
 
 
+def newest_reports(saved: DataFrame) -> DataFrame:
+    newest = saved.groupBy("feed_id").agg(*named(newest="max(struct(saved_at, result_id, body))"))
+    return newest.select("feed_id", "newest.*")
+
+
 def gate_outcomes(saved: DataFrame) -> DataFrame:
     """What each feed's newest report decides. An older report never stands in, so only the newest is parsed."""
-    newest = saved.groupBy("feed_id").agg(*named(newest="max(struct(saved_at, result_id, body))"))
     decision = named(
         outcome="CASE report.schema_valid WHEN true THEN 'passed' WHEN false THEN 'failed' ELSE 'unreadable' END",
         may_proceed="report.schema_valid IS TRUE",
         issues="report.issues",
     )
-    return _with_report(newest.select("feed_id", "newest.*")).select("feed_id", "result_id", *decision)
+    return _with_report(newest_reports(saved)).select("feed_id", "result_id", *decision)
 
 
 def require_passed(saved: DataFrame, feed_id: int | None = None) -> None:

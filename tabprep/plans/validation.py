@@ -1,7 +1,9 @@
 """The validation stage: check data sets against the declared schema, profile them and score their drift.
 
-A version of the output holds ``reports`` (one JSON line per data set) and ``baselines`` (the newest statistics of
-each series). The next call starts from those baselines, so data sets can be validated as they come.
+A version of the output holds ``reports`` (one JSON line per data set of the call), ``baselines`` (the newest statistics
+of each series) and ``compared`` (the means that the last call on each series compared). The next call starts from
+the latter two, so data sets can be validated as they come, and a call that is repeated gives the same reports.
+For files, ``carried`` keeps each feed's newest report from earlier calls, so that no feed slips out of the gate.
 """
 
 from __future__ import annotations
@@ -17,31 +19,52 @@ from tabprep.operators import checks
 from tabprep.operators.deliveries import ARRIVAL_ORDER, FILE_KEYS, Deliveries
 from tabprep.operators.drift import with_drift
 from tabprep.operators.duplicates import repeated_identifiers
+from tabprep.operators.feeds import check_newest, infer_rules, split_newest
+from tabprep.operators.gate import newest_reports
+from tabprep.operators.lookup import checkpoint, union
 from tabprep.operators.reports import COLUMN_LIST, assess, with_report
+from tabprep.sources import storage
 from tabprep.sources.csv import read_delivered_files
-from tabprep.sources.versions import current_version, new_version, publish_table, version_number
+from tabprep.sources.versions import current_version, new_version, publish_table, version_folder, version_number
 
 _REPORT = ["schema_valid", "issues", "warnings", "stats", "drift_analysis"]
 
+# Spark would write milliseconds, which may not tell the newest file of a feed from the one before.
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def _earlier_version(spark: SparkSession, output: str, number: int | None = None) -> str | None:
+    number = version_number(spark, output) if number is None else number
+    return version_folder(spark, output, number) if number else None
+
 
 def validate_deliveries(
     deliveries: Deliveries,
     rules: Sequence[ColumnRule],
     output: str,
     settings: ValidationSettings = ValidationSettings(),
+    after: int | None = None,
 ) -> DataFrame:
-    """Report on every file. One that is empty or malformed is invalid and leaves its feed's baseline alone."""
+    """Report on every file. One that is empty or malformed is invalid and leaves its feed's baseline alone.
+
+    ``after`` is the number of the version to go on from, if that is not the current one; 0 starts afresh.
+    """
     profile = deliveries.column_profile(rules, quartiles=True)
+    spark, earlier = profile.sparkSession, _earlier_version(profile.sparkSession, output, after)
     readable = with_report(assess(profile, FILE_KEYS, rules, settings, columns=COLUMN_LIST), settings)
     verdict = {
         "schema_valid": F.expr("schema_valid IS TRUE"),
         "issues": F.expr("coalesce(issues, array(concat('The file is ', status)))"),
     }
-    with new_version(profile.sparkSession, output) as folder:
-        compared = _compare_and_keep_baselines(readable, ["feed_id"], ARRIVAL_ORDER, output, folder, settings)
+    with new_version(spark, output) as folder:
+        compared = _compare_and_keep_baselines(readable, ["feed_id"], ARRIVAL_ORDER, earlier, folder, settings)
         files = deliveries.headers.select(*FILE_KEYS, "file_path", "status")
         reports = files.join(compared.drop("feed_id", "arrived_at"), "file_id", "left").withColumns(verdict)
-        reports.select(*files.columns, *_REPORT).write.json(f"{folder}/reports")
+        reports.select(*files.columns, *_REPORT).write.options(**_EXACT_TIMES).json(f"{folder}/reports")
+        if earlier:
+            renewed = files.selectExpr("file_id AS result_id")
+            carried = newest_reports(_reports_in(spark, earlier).join(renewed, "result_id", "left_anti"))
+            carried.select("body").write.text(f"{folder}/carried")
     return reports
 
 
@@ -57,15 +80,31 @@ def validate_folder(
     return validate_deliveries(deliveries, rules, output, settings)
 
 
-def saved_reports(spark: SparkSession, output: str) -> DataFrame:
-    """The current reports on files in the shape that the gate reads, each under the id of its file."""
-    bodies = spark.read.text(f"{current_version(spark, output)}/reports")
+def saved_reports(spark: SparkSession, output: str, carried: bool = True) -> DataFrame:
+    """The reports of the last call, and the ``carried`` ones, as the gate reads them: each under its file's id."""
+    return _reports_in(spark, current_version(spark, output), carried)
+
+
+def _reports_in(spark: SparkSession, folder: str, carried: bool = True) -> DataFrame:
+    parts = ["reports", "carried"] if carried and storage.exists(spark, f"{folder}/carried") else ["reports"]
+    bodies = spark.read.text([f"{folder}/{part}" for part in parts])
     keys = "from_json(value, 'file_id bigint, feed_id bigint, arrived_at timestamp_ntz')"
     return bodies.selectExpr("value AS body", f"{keys} AS keys").selectExpr(
         "keys.file_id AS result_id", "keys.feed_id", "keys.arrived_at AS saved_at", "body"
     )
 
 
+def validate_with_derived_rules(deliveries: Deliveries, output: str) -> DataFrame:
+    """Check each feed's newest file against the tightest rules that its other files meet.
+
+    A version of this output holds those ``rules`` and the ``findings``, which are returned.
+    """
+    newest, others = split_newest(deliveries)
+    with new_version(deliveries.headers.sparkSession, output) as folder:
+        rules = storage.write_table(infer_rules(others.column_profile(), with_feed_size=True), f"{folder}/rules")
+        return storage.write_table(check_newest(newest, rules), f"{folder}/findings")
+
+
 def validate_runs(
     rows: DataFrame,
     columns: Sequence[str],
@@ -81,27 +120,39 @@ def validate_runs(
         repeated = repeated_identifiers(rows, [key, *settings.id_columns]).groupBy(key).count()
         warnings = "array_compact(array_append(warnings, concat('Repeated identifiers: ', count)))"
         assessed = assessed.join(repeated, key, "left").withColumn("warnings", F.expr(warnings)).drop("count")
+    earlier = _earlier_version(rows.sparkSession, output)
     with new_version(rows.sparkSession, output) as folder:
-        reports = _compare_and_keep_baselines(assessed, [], [key], output, folder, settings)
+        reports = _compare_and_keep_baselines(assessed, [], [key], earlier, folder, settings)
         reports.select(key, *_REPORT).write.json(f"{folder}/reports")
     return reports
 
 
 def _compare_and_keep_baselines(
-    assessed: DataFrame, series: list[str], order: list[str], output: str, folder: str, settings: ValidationSettings
+    assessed: DataFrame,
+    series: list[str],
+    order: list[str],
+    earlier: str | None,
+    folder: str,
+    settings: ValidationSettings,
 ) -> DataFrame:
-    """Add ``drift_analysis``, and write the newest statistics of each series to the new version's ``folder``."""
-    spark, baseline = assessed.sparkSession, [*series, *order, "means", "stats"]
+    """Add ``drift_analysis``, going on from the ``earlier`` version, and write the new state to ``folder``."""
+    spark, key, untouched = assessed.sparkSession, [*series, *order], []
     timeline = assessed.selectExpr("*", "false AS is_stored")
-    if version_number(spark, output):
-        stored = spark.read.parquet(f"{current_version(spark, output)}/baselines").selectExpr("*", "true AS is_stored")
+    if earlier:
+        timeline = checkpoint(timeline)
+        newest, before = (spark.read.parquet(f"{earlier}/{table}") for table in ("baselines", "compared"))
+        untouched = [before.join(timeline.select(*series).distinct(), series, "left_anti")] if series else []
+        stored = newest.unionByName(before.join(newest, key, "left_anti"), allowMissingColumns=True)
+        # A data set that is validated again replaces what was stored about it.
+        stored = stored.join(timeline, key, "left_anti").selectExpr("*", "true AS is_stored")
         timeline = timeline.unionByName(stored, allowMissingColumns=True)
 
-    # A data set that is validated again sorts before its own stored baseline, and then replaces it.
     compared = with_drift(timeline, series, [*order, "is_stored"], settings)
-    newest = f"max_by({row_of(baseline)}, struct({row_of(order)}, NOT is_stored))"
-    baselines = compared.groupBy(*series).agg(*named(newest=newest)).where("newest IS NOT NULL")
-    baselines.select("newest.*").write.parquet(f"{folder}/baselines")
+    last = named(last=f"max_by({row_of([*key, 'means', 'stats'])}, {row_of(order)})")
+    compared.groupBy(*series).agg(*last).where("last IS NOT NULL").select("last.*").write.parquet(f"{folder}/baselines")
+    both = f"array({row_of([*order, 'is_stored', 'means'])}, if(baseline.is_stored, baseline, NULL))"
+    sides = compared.where("NOT is_stored").selectExpr(*series, f"inline(array_compact({both}))").drop("is_stored")
+    union([sides, *untouched]).write.parquet(f"{folder}/compared")
 
     has_analysis = f"{settings.distribution_check} AND baseline IS NOT NULL"
     analysis = f"if({has_analysis}, struct(drift_detected, drift_score, column_drifts), NULL)"

@@ -5,14 +5,17 @@ import pandas as pd
 import pytest
 
 from tabprep.config import ColumnRule, ValidationSettings
+from tabprep.limits import GROUP_ROWS
 from tabprep.operators.deliveries import Deliveries
 from tabprep.operators.drift import rolling_drift
 from tabprep.operators.feeds import scorecard
-from tabprep.operators.gate import GateClosed, require_passed
+from tabprep.operators.gate import GateClosed, gate_outcomes, require_passed
 from tabprep.plans import validation
+from tabprep.queries import checks
 from tabprep.sources.tables import DATA_COLUMNS, read_files_and_lines, read_rules, read_samples, read_table
 from tabprep.sources.versions import current_version
-from tests.support import json_lines
+from tests.odd_tables import at
+from tests.support import add_file, as_table, drop_file, json_lines, load, settings
 
 RULES = [ColumnRule("x", True, "float64", True, 0, 5), ColumnRule("y", True, "int64")]
 
@@ -70,6 +73,63 @@ def test_each_call_is_compared_with_the_last_readable_file(spark, deliver, outpu
         require_passed(validation.saved_reports(spark, output))
 
 
+def test_a_newest_file_of_zero_bytes_stops_its_feed(spark, tmp_path, output):
+    drop_file(tmp_path / "in" / "good.csv", "x,y\n1.0,2\n", minute=1)
+    drop_file(tmp_path / "in" / "100% empty.csv", "", minute=2)
+    validation.validate_folder(spark, str(tmp_path / "in"), RULES, output)
+    with pytest.raises(GateClosed, match="empty"):
+        require_passed(validation.saved_reports(spark, output))
+
+
+def test_a_failed_feed_stays_stopped_until_it_delivers_a_valid_file(spark, tmp_path, output):
+    def may_proceed(feed, text, minute):
+        drop_file(tmp_path / feed / "data.csv", text, minute)
+        validation.validate_folder(spark, str(tmp_path / feed), RULES, output)
+        return sorted(row.may_proceed for row in gate_outcomes(validation.saved_reports(spark, output)).collect())
+
+    assert may_proceed("a", "x\n1.0\n", 1) == [False]
+    assert may_proceed("b", "x,y\n1.0,2\n", 2) == may_proceed("b", "x,y\n1.0,2\n", 3) == [False, True]
+    assert may_proceed("a", "x,y\n1.0,2\n", 4) == [True, True]
+
+
+def test_validating_the_same_files_again_gives_the_same_drift(spark, deliver, tmp_path, output):
+    deliver("x,y\n2.0,1\n")
+    report = deliver("x,y\n3.0,1\n")
+    for _ in range(2):
+        validation.validate_folder(spark, str(tmp_path / "feed"), RULES, output)
+        assert json_lines(f"{current_version(spark, output)}/reports") == [report]
+    assert report["drift_analysis"]["drift_detected"]
+
+
+def test_the_job_on_samples_checks_the_columns_that_the_table_has(spark, odd, tmp_path, output, monkeypatch):
+    samples = load(odd, "samples")
+    add_file(tmp_path, "samples", samples.drop_columns("feature_3").append_column("extra", samples["run_id"]))
+    add_file(tmp_path, "column_rules", load(odd, "column_rules"))
+    monkeypatch.setattr(checks, "scratch_folder", lambda spark, purpose: output)
+    checks.validate_sample_runs(spark, str(tmp_path))
+    reports = json_lines(f"{current_version(spark, output)}/reports")
+    verdicts = {(report["schema_valid"], *report["issues"][:2]) for report in reports}
+    assert verdicts == {(False, "Missing columns: feature_3", "Extra columns: extra")}
+
+
+def test_a_long_file_adds_one_scan_of_the_text_however_many_passes_it_takes(spark, output):
+    files = as_table("csv_files", [{"file_id": key, "feed_id": 0, "arrived_at": at(key)} for key in (0, 1)])
+    line = "if(id < 2, 'x', string(exp(id / 9))) AS line"
+    lines = spark.range(900).selectExpr("bigint(id % 99 = 0) AS file_id", "id AS line_no", line)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    deliveries = Deliveries.read(spark.createDataFrame(files), lines.mapInArrow(counted, lines.schema))
+    before = n_read.value
+    with settings(spark, {GROUP_ROWS.setting: "20"}):
+        validation.validate_deliveries(deliveries, RULES, output)
+    assert n_read.value - before == 2 * 900
+
+
 def test_without_rules_every_column_is_extra_and_the_file_is_valid(deliver):
     report = deliver("b,a\n1,2\n", rules=[])
     assert (report["schema_valid"], report["issues"]) == (True, ["Extra columns: a, b"])
