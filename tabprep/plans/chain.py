@@ -1,11 +1,14 @@
-"""The whole retraining chain in one call: validate, gate, prepare, train and evaluate delivered files.
+"""The whole retraining chain in one call: validate, gate, prepare, train and evaluate delivered files, then serve.
 
-Each stage publishes under its own name below the output and reads only what earlier stages published. Calling the
-chain again with the same output therefore resumes after the last finished stage; a new run takes a new output.
+Each stage publishes under its own name below the output and reads only what earlier stages published. It is stamped
+with what it was made from, and is reused only while that is unchanged. So the chain can be called again and again on
+one output: after a failure it resumes, with new files or settings it does anew what those affect, and each feed's
+drift baseline carries over. ``served`` changes last, and only if all before it has succeeded.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
 from collections.abc import Callable
@@ -14,55 +17,97 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.config import Config, RetrySettings
-from tabprep.models.store import load_current_model
+from tabprep.models.store import MODEL_FILES, load_current_model
 from tabprep.operators.deliveries import Deliveries
 from tabprep.operators.gate import GateClosed, passing_reports
 from tabprep.plans.evaluation import evaluate_prepared
-from tabprep.plans.ingestion import ingest, load_ingested
+from tabprep.plans.ingestion import ingest, ingested_layout, load_ingested
 from tabprep.plans.preparation import Prepared, load_prepared, prepare
 from tabprep.plans.training import train, usable_rows
 from tabprep.plans.validation import saved_reports, validate_deliveries
-from tabprep.sources.versions import current_version, version_number
+from tabprep.sources import storage
+from tabprep.sources.versions import current_version, new_version, version_number
 
 logger = logging.getLogger(__name__)
 
 
-class Chain:
-    """One run over ``files`` and ``lines``, which are shaped like the tables csv_files and csv_lines."""
+def stamp_of(*sources: object) -> str:
+    return hashlib.sha256(repr(sources).encode()).hexdigest()
+
+
+def is_stamped(spark: SparkSession, output: str, stamp: str) -> bool:
+    """Whether the current version of ``output`` was made from what ``stamp`` stands for."""
+    path = version_number(spark, output) and f"{current_version(spark, output)}/stamp.json"
+    return bool(path) and storage.exists(spark, path) and storage.read_json(spark, path) == stamp
 
-    def __init__(self, files: DataFrame, lines: DataFrame, output: str, config: Config, quoting: bool = False):
+
+class Chain:
+    """One run over ``files`` and ``lines``, which are shaped like the tables csv_files and csv_lines.
+
+    Drift is measured from the version ``after`` of the validation, by default from the current one.
+    """
+
+    def __init__(
+        self,
+        files: DataFrame,
+        lines: DataFrame,
+        output: str,
+        config: Config,
+        quoting: bool = False,
+        after: int | None = None,
+    ):
         self.spark, self.output, self.config = files.sparkSession, output, config
-        self.files, self.lines, self.quoting = files, lines, quoting
+        self.files, self.lines, self.quoting, self.after = files, lines, quoting, after
 
     def run(self) -> DataFrame:
-        """Run the unfinished stages in order, and return the predictions for the train and test rows."""
+        """Bring all stages up to date, and return the predictions for the train and test rows."""
+        self.run_through("served")
+        return self.spark.read.parquet(f"{self.folder_of('evaluation')}/predictions")
+
+    def run_through(self, last: str) -> None:
+        """Bring the stages up to date in order, ending with the named one."""
+        config = self.config
         stages = {
-            "validation": self.validate,
-            "accepted": self.gate,
-            "prepared": self.prepare,
-            "model": self.train,
-            "evaluation": self.evaluate,
+            "validation": (self.validate, config.rules, config.validation, self.quoting, self.after),
+            "accepted": (self.gate, config.layout),
+            "prepared": (self.prepare, config.preparation),
+            "model": (self.train, config.model),
+            "evaluation": (self.evaluate,),
+            "served": (self.promote,),
         }
-        for name, stage in stages.items():
-            if version_number(self.spark, f"{self.output}/{name}"):
-                logger.info("reusing %s/%s", self.output, name)
-                continue
-            started = time.monotonic()
-            _attempt(stage, f"{self.output}/{name}", self.config.retry)
-            logger.info("published %s/%s in %.1f s", self.output, name, time.monotonic() - started)
-        evaluation = current_version(self.spark, f"{self.output}/evaluation")
-        return self.spark.read.parquet(f"{evaluation}/predictions")
+        source = self.fingerprint
+        for name, (stage, *settings) in stages.items():
+            output, stamp = f"{self.output}/{name}", stamp_of(source, settings)
+            if is_stamped(self.spark, output, stamp):
+                logger.info("reusing %s", output)
+            else:
+                started = time.monotonic()
+                _attempt(stage, output, config.retry)
+                storage.write_json(self.spark, f"{self.folder_of(name)}/stamp.json", stamp)
+                logger.info("published %s in %.1f s", output, time.monotonic() - started)
+            if name == last:
+                return
+            source = self.folder_of(name).removeprefix(self.output)
+
+    def folder_of(self, stage: str) -> str:
+        return current_version(self.spark, f"{self.output}/{stage}")
+
+    @cached_property
+    def fingerprint(self) -> str:
+        """Stands for the contents of both input tables, whatever the order of their rows."""
+        summary = ["count(1)", "sum(CAST(xxhash64(*) AS decimal(38, 0)))"]
+        return stamp_of(*(tuple(rows.selectExpr(*summary).first()) for rows in (self.files, self.lines)))
 
     @cached_property
     def deliveries(self) -> Deliveries:
         return Deliveries.read(self.files, self.lines, self.quoting)
 
     def validate(self, output: str) -> None:
-        validate_deliveries(self.deliveries, self.config.rules, output, self.config.validation)
+        validate_deliveries(self.deliveries, self.config.rules, output, self.config.validation, self.after)
 
     def gate(self, output: str) -> None:
         """Load the files that this run's reports let pass."""
-        reports = saved_reports(self.spark, f"{self.output}/validation")
+        reports = saved_reports(self.spark, f"{self.output}/validation", carried=False)
         accepted = self.deliveries.only(passing_reports(reports).selectExpr("result_id AS file_id"))
         if not accepted.n_files:
             raise GateClosed(f"no file passed validation; the reports are in {self.output}/validation")
@@ -75,21 +120,31 @@ class Chain:
         train(load_prepared(self.spark, f"{self.output}/prepared"), output, self.config.model)
 
     def evaluate(self, output: str) -> None:
-        model = load_current_model(self.spark, current_version(self.spark, f"{self.output}/model"))
+        model = load_current_model(self.spark, self.folder_of("model"))
         evaluate_prepared(load_prepared(self.spark, f"{self.output}/prepared"), model, output)
 
+    def promote(self, output: str) -> None:
+        """Publish the evaluated model with its scaler, its feature names and its test metrics, all at once."""
+        parts = {"model": [*MODEL_FILES, "training.json"], "evaluation": ["metrics"]}
+        with new_version(self.spark, output) as folder:
+            for stage, names in parts.items():
+                storage.copy_present(self.spark, self.folder_of(stage), names, folder)
+
 
 def prepare_ingested(spark: SparkSession, ingested: str, output: str, config: Config) -> Prepared:
     """Prepare the rows of the ingestion stage's output that have a target and every feature."""
-    loaded = load_ingested(spark, ingested, config.layout).rows
-    rows = usable_rows(loaded, config.features, config.layout.target)
-    return prepare(rows, ["file_id", "line_no"], output, config.features, config.preparation)
+    layout = ingested_layout(spark, ingested)
+    rows = usable_rows(load_ingested(spark, ingested).rows, layout.features, layout.target)
+    return prepare(rows, ["file_id", "line_no"], output, layout.features, config.preparation)
 
 
 def _attempt(stage: Callable[[str], None], output: str, settings: RetrySettings) -> None:
+    """A closed gate is a verdict on the files, which another attempt would not change."""
     for _ in range(settings.retries):
         try:
             return stage(output)
+        except GateClosed:
+            raise
         except Exception:
             logger.exception("%s failed; trying again in %s s", output, settings.retry_delay_s)
             time.sleep(settings.retry_delay_s)

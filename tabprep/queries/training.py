@@ -10,6 +10,7 @@ from tabprep.config import Config, ModelSettings, PreparationSettings, RetrySett
 from tabprep.plans import training
 from tabprep.plans.chain import Chain
 from tabprep.plans.preparation import prepare
+from tabprep.plans.schedule import run_schedule
 from tabprep.plans.serving import serve_published
 from tabprep.sources import tables
 from tabprep.sources.storage import scratch_folder
@@ -80,11 +81,22 @@ def train_text_label_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.select("vector_id", "split", "label", "predicted_label", "confidence")
 
 
+def _chain_config(spark: SparkSession, folder: str) -> Config:
+    return Config(tables.read_rules(spark, folder), tuple(FEATURES), False, retry=RetrySettings(retry_delay_s=1))
+
+
 def retrain_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain from delivered files to an evaluated model, retrying a failed stage after a second."""
-    config = Config(rules=tables.read_rules(spark, folder), retry=RetrySettings(retry_delay_s=1))
-    chain = Chain(*tables.read_files_and_lines(spark, folder), scratch_folder(spark, "chain"), config)
-    return chain.run().select("file_id", "line_no", "split", "target", "prediction")
+    output, config = scratch_folder(spark, "chain"), _chain_config(spark, folder)
+    predictions = Chain(*tables.read_files_and_lines(spark, folder), output, config).run()
+    return predictions.select("file_id", "line_no", "split", "target", "prediction")
+
+
+def retrain_on_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the chain on each month's files in turn, and tell what passed, drifted, was trained and is served."""
+    output, config = scratch_folder(spark, "schedule"), _chain_config(spark, folder)
+    runs = run_schedule(*tables.read_files_and_lines(spark, folder), output, config)
+    return runs.withColumnsRenamed({"period_start": "month_start", "served_period": "served_month"})
 
 
 def train_then_serve(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,20 @@
 from dataclasses import replace
+from datetime import datetime
 from unittest.mock import Mock
 
 import pytest
 
 from tabprep.config import ColumnRule, Config, ModelSettings, RetrySettings
+from tabprep.models.store import load_current_model
 from tabprep.operators.gate import GateClosed
 from tabprep.plans.chain import Chain
+from tabprep.plans.schedule import run_schedule
+from tabprep.sources.csv import read_delivered_files
 from tabprep.sources.tables import read_files_and_lines, read_rules
-from tabprep.sources.versions import version_number
+from tabprep.sources.versions import current_version, version_number
+from tests.support import add_deliveries, drop_file, json_lines
 
-STAGES = ("validation", "accepted", "prepared", "model", "evaluation")
+STAGES = ("validation", "accepted", "prepared", "model", "evaluation", "served")
 
 
 @pytest.fixture
@@ -27,10 +32,10 @@ def test_a_failing_stage_is_retried_twice_and_a_restart_resumes_there(spark, odd
     broken.train = Mock(side_effect=InterruptedError)
     with pytest.raises(InterruptedError):
         broken.run()
-    assert (broken.train.call_count, versions(spark, output)) == (3, [1, 1, 1, 0, 0])
+    assert (broken.train.call_count, versions(spark, output)) == (3, [1, 1, 1, 0, 0, 0])
 
     predictions = Chain(*read_files_and_lines(spark, odd), output, config).run().toPandas()
-    assert versions(spark, output) == [1, 1, 1, 1, 1]
+    assert versions(spark, output) == [1, 1, 1, 1, 1, 1]
     assert len(predictions) and not predictions.duplicated(["file_id", "line_no"]).any()
 
 
@@ -38,4 +43,55 @@ def test_nothing_is_prepared_if_no_file_passes(spark, odd, output, config):
     config = replace(config, rules=(ColumnRule("absent everywhere", expected=True),))
     with pytest.raises(GateClosed):
         Chain(*read_files_and_lines(spark, odd), output, config).run()
-    assert versions(spark, output) == [1, 0, 0, 0, 0]
+    assert versions(spark, output) == [1, 0, 0, 0, 0, 0]
+
+
+def labelled(shift, n_rows=20):
+    return "\n".join(["x,target", *(f"{index + shift},{2 * index // n_rows}" for index in range(n_rows))])
+
+
+def test_a_stage_is_reused_only_while_its_files_and_settings_are_unchanged(spark, tmp_path, output, config):
+    config = replace(config, rules=(ColumnRule("x", expected=True),))
+
+    def run(config):
+        Chain(*read_delivered_files(spark, str(tmp_path / "in")), output, config, quoting=True).run()
+        return versions(spark, output)
+
+    drop_file(tmp_path / "in" / "data.csv", labelled(0), minute=1)
+    assert run(config) == run(config) == [1, 1, 1, 1, 1, 1]
+    assert run(replace(config, model=replace(config.model, name="renamed"))) == [1, 1, 1, 2, 2, 2]
+
+    drop_file(tmp_path / "in" / "data.csv", labelled(1000), minute=2)
+    assert run(config) == [2, 2, 2, 3, 3, 3]
+    [report] = json_lines(f"{current_version(spark, f'{output}/validation')}/reports")
+    assert report["drift_analysis"]["column_drifts"] == {"x": pytest.approx(1000 / 9.5), "target": 0}
+
+    drop_file(tmp_path / "in" / "data.csv", "y,target\n1,1\n", minute=3)
+    with pytest.raises(GateClosed):
+        run(config)
+    assert load_current_model(spark, current_version(spark, f"{output}/served")).scaler.mean[0] > 1000
+
+
+def test_a_schedule_carries_drift_over_keeps_the_served_model_and_can_be_repeated(spark, tmp_path, output, config):
+    config = replace(config, rules=(ColumnRule("x", expected=True),), features=("x",))
+    january, february, april, may = (datetime(2025, month, 1) for month in (1, 2, 4, 5))
+
+    def run():
+        return sorted(run_schedule(*read_files_and_lines(spark, str(tmp_path)), output, config).collect())
+
+    one_class, invalid = "x,target\n50,1\n50,1\n50,2", "y\n1"
+    add_deliveries(tmp_path, [(1, 7, january, labelled(0)), (2, 7, february, one_class), (3, 8, april, invalid)])
+    first = run()
+    assert [(*row[:4], row.served_period) for row in first] == [
+        (january, 1, 0, 20, january),
+        (february, 1, 1, 2, january),
+        (april, 0, 0, 0, january),
+    ]
+    assert first[0].accuracy >= 0.75 and first[1].accuracy is first[2].accuracy is None
+    assert (run(), versions(spark, output)) == (first, [3, 2, 2, 1, 1, 1])
+
+    # A late file changes its own run, and is the baseline of the next.
+    add_deliveries(tmp_path, [(4, 7, april, "x\n9.5"), (5, 7, may, labelled(0))])
+    later = run()
+    assert later[:2] == first[:2]
+    assert [(*row[:4], row.served_period) for row in later[2:]] == [(april, 1, 1, 0, january), (may, 1, 0, 20, may)]
