@@ -15,6 +15,8 @@ from tabprep.models.store import load_current_model, load_models, load_scalers
 from tabprep.operators.gate import GateClosed, require_passed
 from tabprep.plans import baselines, evaluation, ingestion, loading, preparation, serving, training, validation
 from tabprep.plans.chain import Chain, prepare_ingested
+from tabprep.plans.schedule import run_schedule
+from tabprep.plans.undeclared import prepare_folder
 from tabprep.queries import all_queries
 from tabprep.session import build_session
 from tabprep.sources.csv import read_delivered_files
@@ -69,9 +71,18 @@ def evaluate(spark: SparkSession, config: Config, prepared: str, model: str, out
     evaluation.evaluate_prepared(preparation.load_prepared(spark, prepared), trained, output)
 
 
-def retrain(spark: SparkSession, config: Config, files: str, output: str) -> None:
-    """Validate, gate, prepare, train and evaluate; with the same output, resume after a failure."""
-    Chain(*read_delivered_files(spark, _current(spark, files)), output, config, quoting=True).run()
+def retrain(spark: SparkSession, config: Config, files: str, output: str, per: str | None = None) -> None:
+    """Run the chain from files to a served model, reusing what is unchanged; once, or per day, week or month."""
+    delivered = read_delivered_files(spark, _current(spark, files))
+    if per:
+        run_schedule(*delivered, output, config, per, quoting=True).show(1_000)
+    else:
+        Chain(*delivered, output, config, quoting=True).run()
+
+
+def prepare_files(spark: SparkSession, config: Config, files: str, output: str) -> None:
+    """Split and standardize each CSV file on its own, taking its features and target type from the file."""
+    prepare_folder(spark, _current(spark, files), output, config.preparation)
 
 
 def serve(spark: SparkSession, config: Config, tables: str, output: str, model: str | None = None) -> None:
@@ -80,7 +91,7 @@ def serve(spark: SparkSession, config: Config, tables: str, output: str, model:
     if model:
         serving.serve_published(requests, model, output)
     else:
-        serving.serve(requests, load_models(spark, tables), output)
+        serving.serve(requests, load_models(spark, tables, named_in=requests), output)
 
 
 def score(spark: SparkSession, config: Config, table: str, row_id: str, model: str, output: str) -> None:
@@ -97,7 +108,7 @@ def import_baselines(spark: SparkSession, config: Config, files: str, output: st
 
 def stream(spark: SparkSession, config: Config, job: str, tables: str, output: str, every: str | None = None) -> None:
     """Run a standing job: gate, validate, profile, retrain, score, metrics or alerts."""
-    columns = [*config.features, config.preparation.target_column]
+    columns = [*config.stream_features, config.preparation.target_column]
     match job:
         case "gate":
             read_lines = partial(read_table, spark, tables, "csv_lines")
@@ -132,7 +143,7 @@ def query(spark: SparkSession, config: Config, name: str, tables: str, output: s
 
 
 STAGES = (generate, validate, gate, ingest, prepare, train, evaluate, serve, score)
-COMMANDS = (*STAGES, retrain, import_baselines, stream, query)
+COMMANDS = (*STAGES, retrain, prepare_files, import_baselines, stream, query)
 
 
 def _parser() -> argparse.ArgumentParser:

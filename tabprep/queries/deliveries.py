@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabprep.config import GeneratorSettings
 from tabprep.operators import feeds, gate, reports
 from tabprep.operators.deliveries import Deliveries, check_headers, read_headers
-from tabprep.plans import ingestion, loading, validation
+from tabprep.plans import ingestion, loading, undeclared, validation
 from tabprep.sources.storage import scratch_folder
 from tabprep.sources.tables import VECTOR_WIDTH, read_files_and_lines, read_rules, read_table
 from tabprep.sources.versions import publish_table
@@ -85,6 +85,16 @@ def infer_schema_rules(spark: SparkSession, folder: str) -> DataFrame:
     return publish_table(rules, scratch_folder(spark, "rules"))
 
 
+def validate_with_derived_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Check each feed's newest file against the rules derived from its earlier ones."""
+    return validation.validate_with_derived_rules(_deliveries(spark, folder), scratch_folder(spark, "derived"))
+
+
+def prepare_undeclared_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Split and scale each file on its own, with the features of its header; a target is encoded if it is text."""
+    return undeclared.prepare_files(_deliveries(spark, folder), scratch_folder(spark, "undeclared"))
+
+
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Count each feed's files that are unreadable, incomplete, out of range, drifted or clean."""
     return feeds.scorecard(_deliveries(spark, folder), read_rules(spark, folder))

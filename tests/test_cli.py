@@ -37,10 +37,11 @@ def test_the_stages_one_after_another(spark, run, tmp_path, odd):
     assert metrics["n_scored"] == 100 and metrics["accuracy"] > 0.7
 
 
-def test_a_text_target_is_encoded_on_its_way_through_the_chain(spark, run, tmp_path):
+@pytest.mark.parametrize("declared", [{"numeric_features": ["the size"], "target_type": "text"}, {}])
+def test_a_text_target_is_encoded_on_its_way_through_the_chain(spark, run, tmp_path, declared):
     lines = [f"{size},{'large' if size > 20 else 'small'}" for size in range(40)]
     (tmp_path / "data.csv").write_text("\n".join(["the size,kind", *lines, "3,NA"]))
-    columns = {"numeric_features": ["the size"], "target_column": "kind", "target_type": "text"}
+    columns = {"target_column": "kind", **declared}
     assert run("retrain @data.csv @chain", **columns, algorithm="logistic_regression", retries=0) == 0
     assert load_current_model(spark, current_version(spark, f"{tmp_path}/chain/model")).labels == ("large", "small")
 
