@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabprep.config import ColumnRule, Config
 from tabprep.models.store import load_models, load_scalers
 from tabprep.sources.storage import scratch_folder
 from tabprep.sources.tables import DATA_COLUMNS, read_rules, read_table, stream_table
@@ -38,7 +39,8 @@ def stream_running_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_retrain(spark: SparkSession, folder: str) -> DataFrame:
     """Keep serving a forest trained on the newest trainable run, and return its predictions for that run."""
-    job = Retrainer(spark, scratch_folder(spark, "retraining"))
+    rules = tuple(ColumnRule(name, expected=True) for name in DATA_COLUMNS)
+    job = Retrainer(spark, scratch_folder(spark, "retraining"), Config(rules))
     job.start(stream_table(spark, folder, "samples")).awaitTermination()
     return job.read()
 

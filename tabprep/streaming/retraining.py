@@ -13,17 +13,18 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from tabprep.config import Config
-from tabprep.functions.sql import any_of, named, quoted
-from tabprep.models.store import load_current_model
+from tabprep.functions.sql import array, named, quoted, text
 from tabprep.operators.classes import class_counts
 from tabprep.operators.gate import GateClosed
 from tabprep.operators.lookup import checkpoint
 from tabprep.operators.split import planned_test_rows
-from tabprep.plans.evaluation import predict
-from tabprep.plans.preparation import load_prepared, prepare
+from tabprep.plans.evaluation import evaluate_prepared
+from tabprep.plans.preparation import prepare
 from tabprep.plans.training import fit, usable_rows
+from tabprep.plans.validation import validate_runs
 from tabprep.sources import storage
 from tabprep.sources.tables import small_table
 from tabprep.sources.versions import StoredTable, current_version, new_version, version_number
@@ -34,26 +35,35 @@ logger = logging.getLogger(__name__)
 _PREDICTIONS = "sample_id bigint, run_id bigint, split string, target bigint, prediction bigint"
 
 
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "_metadata.file_path AS _file")
+
+
 class Retrainer:
-    """Publishes model, scaler and feature names together at ``served``, from rows with ``sample_id`` and ``run_id``."""
+    """Publishes model, scaler and feature names together at ``served``, from rows with ``sample_id`` and ``run_id``.
+
+    Before that, the run's usable rows get a report at ``validation``, with their drift from the run trained before,
+    and the model's test metrics are written to the new version's ``evaluation``.
+    """
 
     def __init__(self, spark: SparkSession, output: str, config: Config = Config()):
         self.spark, self.output, self.config = spark, output, config
-        self.served = f"{output}/served"
-        self.target = config.preparation.target_column
+        self.served, self.validation = f"{output}/served", f"{output}/validation"
+        self.features, self.target = config.stream_features, config.preparation.target_column
         labelled = f"run_id bigint, {quoted(self.target)} bigint"
-        features = ", ".join(f"{quoted(name)} double" for name in config.features)
-        self.rows = StoredTable(spark, f"{output}/rows", f"sample_id bigint, {labelled}, {features}")
+        features = ", ".join(f"{quoted(name)} double" for name in self.features)
+        columns = f"sample_id bigint, {labelled}, {features}"
+        self.rows = StoredTable(spark, f"{output}/rows", columns, sorted_by="run_id")
         self.counts = StoredTable(spark, f"{output}/counts", f"{labelled}, n_rows bigint")
 
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """``rows`` is a stream of Parquet files."""
-        with_files = rows.selectExpr("*", "_metadata.file_path AS _file")
-        return runner.start(with_files, self._on_batch, self.output, "append", interval)
+        return runner.start(_with_file(rows), self._on_batch, self.output, "append", interval)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
         self._require_columns(batch)
-        usable = usable_rows(batch, self.config.features, self.target)
+        usable = usable_rows(batch, self.features, self.target)
         self.rows.add(usable, batch_id)
         self.counts.add(class_counts(usable, self.target, ["run_id"]), batch_id)
         run = self._newest_trainable_run()
@@ -63,13 +73,24 @@ class Retrainer:
             self._retrain(run)
 
     def _require_columns(self, batch: DataFrame) -> None:
-        """A declared schema reads an absent column as nulls, so the files with an all-null column are looked at."""
-        expected = self.rows.schema.names
-        is_suspect = any_of(f"count({quoted(name)}) = 0" for name in expected)
-        for file in batch.groupBy("_file").agg(*named(is_suspect=is_suspect)).where("is_suspect").toLocalIterator():
-            found = self.spark.read.parquet(unquote(file["_file"])).columns
-            if absent := [name for name in expected if name not in found]:
-                raise GateClosed(f"{file['_file']} lacks the columns {', '.join(absent)}")
+        """A declared schema reads an absent column as nulls.
+
+        So the files with an all-null column, at most those of one batch, are read again with a default for every
+        column, which Spark fills in only where a file lacks it.
+        """
+        expected = self.rows.schema
+
+        def empty_columns(rows: DataFrame, alias: str) -> DataFrame:
+            names = array(f"if(count({quoted(name)}) = 0, {text(name)}, NULL)" for name in expected.names)
+            return rows.groupBy("_file").agg(*named(**{alias: f"array_compact({names})"}))
+
+        suspects = empty_columns(batch, "all_null").where("size(all_null) > 0")
+        if paths := [unquote(file["_file"]) for file in suspects.collect()]:
+            fields = [StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": "0"}) for field in expected]
+            again = empty_columns(_with_file(self.spark.read.schema(StructType(fields)).parquet(*paths)), "present")
+            lacking = suspects.join(again, "_file").selectExpr("_file", "array_except(all_null, present) AS absent")
+            if file := lacking.where("size(absent) > 0").first():
+                raise GateClosed(f"{file['_file']} lacks the columns {', '.join(file.absent)}")
 
     def _newest_trainable_run(self) -> dict[str, Any] | None:
         """Runs only grow, so a run's id and size together tell whether it has changed."""
@@ -87,9 +108,15 @@ class Retrainer:
 
     def _retrain(self, run: dict[str, Any]) -> None:
         rows = checkpoint(self.rows.read().where(F.col("run_id") == run["run_id"]))
+        columns, config = [*self.features, self.target], self.config
+        report = validate_runs(rows, columns, "run_id", config.rules, self.validation, config.validation).first()
+        if not report.schema_valid:
+            raise GateClosed(f"run {run['run_id']} is invalid: {'; '.join(report.issues)}")
         with new_version(self.spark, self.served) as folder:
-            prepared = prepare(rows, ["sample_id"], f"{folder}/prepared", self.config.features, self.config.preparation)
-            fit(prepared, self.config.model).save(self.spark, folder)
+            prepared = prepare(rows, ["sample_id"], f"{folder}/prepared", self.features, config.preparation)
+            trained = fit(prepared, config.model)
+            evaluate_prepared(prepared, trained.model, f"{folder}/evaluation", ["prediction"])
+            trained.save(self.spark, folder)
             storage.write_json(self.spark, f"{folder}/run.json", run)
 
     def read(self) -> DataFrame:
@@ -98,6 +125,5 @@ class Retrainer:
         if run is None or self._newest_trainable_run() is None:
             return small_table(self.spark, [], _PREDICTIONS)
         folder = current_version(self.spark, self.served)
-        rows = load_prepared(self.spark, f"{folder}/prepared").rows
-        predictions = predict(rows, [load_current_model(self.spark, folder)], ["prediction"])
+        predictions = self.spark.read.parquet(f"{current_version(self.spark, f'{folder}/evaluation')}/predictions")
         return predictions.selectExpr("sample_id", f"{run['run_id']}L AS run_id", "split", "target", "prediction")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,17 @@ from tabprep.operators.statistics import cells_of, summarize, with_column_names
 from tabprep.sources.versions import StoredTable
 from tabprep.streaming import runner
 
+# The most ids that are written into a filter.
+_LISTED_IDS = 10_000
+
+
+def _pushable_test(arrived: Lookup) -> Column:
+    """A test that lets the scan skip the lines of other files: the batch's own ids, or the range of very many."""
+    if arrived.measures["n_files"] > _LISTED_IDS:
+        return F.col("file_id").between(arrived.measures["first"], arrived.measures["last"])
+    ids = [f"{row.file_id}L" for row in arrived.table.select("file_id").collect()]
+    return F.expr(f"file_id IN ({', '.join(ids)})" if ids else "false")
+
 
 class FileGate:
     """Records the outcome of every arriving file, and appends the data rows of those that pass.
@@ -46,9 +57,8 @@ class FileGate:
         return runner.start(arrivals, self._gate, self.output, "append", interval)
 
     def _gate(self, files: DataFrame, batch_id: int) -> None:
-        arrived = Lookup(files, ["file_id"], first="min(file_id)", last="max(file_id)")
-        # The range lets the scan skip the lines of earlier deliveries.
-        lines = self.read_lines().where(F.col("file_id").between(arrived.measures["first"], arrived.measures["last"]))
+        arrived = Lookup(files, ["file_id"], n_files="count(1)", first="min(file_id)", last="max(file_id)")
+        lines = self.read_lines().where(_pushable_test(arrived))
         deliveries = Deliveries.read(arrived.table, arrived.join(lines, "left_semi"))
         outcome = f"""CASE
             WHEN status != 'readable' THEN status

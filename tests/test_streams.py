@@ -11,13 +11,13 @@ from tabprep.config import Config, ForestSettings, ModelSettings
 from tabprep.models.store import load_models, load_scalers
 from tabprep.queries.streams import stream_retrain
 from tabprep.sources.tables import DATA_COLUMNS, read_rules, read_table, stream_table
-from tabprep.sources.versions import version_number
+from tabprep.sources.versions import current_version, version_number
 from tabprep.streaming import runner
 from tabprep.streaming.retraining import Retrainer
 from tabprep.streaming.serving import DriftAlerts, MinuteMetrics, RequestScorer
 from tabprep.streaming.validation import FileGate, RunningProfile, RunValidator
 from tests.odd_tables import sample
-from tests.support import add_file, as_table, assert_matches_sql, assert_stratified, load
+from tests.support import add_file, as_table, assert_matches_sql, assert_stratified, json_lines, load
 
 # Per query: the streamed table, the job, and how to get the job's further arguments.
 JOBS = {
@@ -88,6 +88,10 @@ def test_late_rows_complete_or_spoil_a_run(spark, tmp_path, output):
     assert deliver(1, [0] * 5) == (0, set(), 0)
     assert deliver(1, [1] * 5) == (1, {1}, 10)
     assert deliver(2, [0, 1] * 6) == (2, {2}, 12)
+    [report] = json_lines(f"{current_version(spark, f'{output}/validation')}/reports")
+    evaluation = current_version(spark, f"{current_version(spark, f'{output}/served')}/evaluation")
+    assert (report["run_id"], "drift_analysis" in report) == (2, True)
+    assert [metrics["n_scored"] for metrics in json_lines(f"{evaluation}/metrics")] == [3]
     assert deliver(3, [None] * 3) == (2, {2}, 12)
     assert deliver(2, [4]) == (3, {1}, 10)
     with pytest.raises(StreamingQueryException, match="lacks the columns feature_3"):
