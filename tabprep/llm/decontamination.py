@@ -28,6 +28,9 @@ _MATCHES = "doc_id bigint, item_id bigint, cosine double, overlap double, has_an
 _PORTION_BYTES = 1 << 19
 _COSINES_AT_ONCE = 1 << 21
 
+# The result of a check that no further one can better.
+_VERBATIM = (1.0, True)
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -127,10 +130,15 @@ def _search(documents: DataFrame, space: LatentSpace, items: _Items) -> DataFram
         space, items = shared.value
         hashes, offsets = hash_words(rows["text"])
         text, start, terms = space.settings.passages(hashes, offsets)
+        doc_ids, verbatim = rows["doc_id"].to_pylist(), set()
         for passage, sought, cosine in items.candidates(space.project(terms)):
-            begin, end = offsets[text[passage] : text[passage] + 2]
-            if found := items.check(sought, hashes[begin:end], start[passage] - begin, space.settings.passage_words):
-                yield rows["doc_id"][text[passage]].as_py(), items.item_ids[items.item[sought]], cosine, *found
+            row, item = pair = text[passage], items.item[sought]
+            words, at = hashes[offsets[row] : offsets[row + 1]], start[passage] - offsets[row]
+            found = _VERBATIM if pair in verbatim else items.check(sought, words, at, space.settings.passage_words)
+            if found == _VERBATIM:
+                verbatim.add(pair)
+            if found:
+                yield doc_ids[row], items.item_ids[item], cosine, *found
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = {"doc_id": "int64", "item_id": "int64", "cosine": "double", "overlap": "double", "has_answer": "bool"}

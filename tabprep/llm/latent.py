@@ -7,21 +7,22 @@ A TF-IDF vector is never spelled out: multiplying it by a matrix is adding up th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.llm.arrays import binary_array, flat_bytes, owners, ranges, text_portions
+from tabprep.llm.arrays import owners, ranges, text_portions
 from tabprep.llm.corpus import sample_texts, store, text_bytes
 from tabprep.llm.words import hash_words
+from tabprep.operators.vectors import sum_over_tasks
 from tabprep.sources.storage import working_folder
 
 _PORTION_BYTES = 1 << 20
-_SUMMED_VALUES = 1 << 13
 _PASSAGES_AT_ONCE = 512
 
 
@@ -89,40 +90,18 @@ class LatentSpace:
         return _add_rows(self.term_vectors, terms) / _norms(terms, self.idf)[:, None]
 
 
-def _sum_over_tasks(
-    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...], dtype: type
-) -> np.ndarray:
-    """Let every task ``add`` its batches to an array of zeros, and sum those arrays piece by piece in a shuffle."""
-    size = int(np.prod(shape))
-    bounds = np.append(np.arange(0, size, _SUMMED_VALUES), size)
-
-    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape, dtype)
-        for batch in batches:
-            add(sums, batch)
-        if sums.any():
-            yield pa.record_batch({"start": bounds[:-1], "values": binary_array(sums.ravel(), bounds)})
-
-    def combine(pieces: pa.Table) -> pa.Table:
-        sums = flat_bytes(pieces["values"])[0].view(dtype).reshape(len(pieces), -1).sum(axis=0, dtype=float)
-        return pa.table({"start": pieces["start"][:1], "values": [sums.astype(dtype).tobytes()]})
-
-    schema = "start bigint, values binary"
-    pieces = rows.mapInArrow(in_task, schema).groupBy("start").applyInArrow(combine, schema).toArrow()
-    if not len(pieces):
-        return np.zeros(shape, dtype)
-    return flat_bytes(pieces.sort_by("start")["values"])[0].view(dtype).reshape(shape)
-
-
 def inverse_frequencies(texts: DataFrame, settings: LatentSettings) -> np.ndarray:
     """The weight of each term, from the number of passages of all ``texts`` that hold it."""
 
-    def count(frequencies: np.ndarray, rows: pa.RecordBatch) -> None:
-        for _, terms in settings.terms_in(rows):
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        frequencies = np.zeros(settings.n_terms)
+        for _, terms in chain.from_iterable(map(settings.terms_in, batches)):
             frequencies[1:] += np.bincount(terms.ravel(), minlength=settings.n_terms)[1:]
             frequencies[0] += len(terms)
+        return frequencies
 
-    frequencies = _sum_over_tasks(texts.select("text"), count, (settings.n_terms,), np.float64)
+    texts = texts.select("text")
+    frequencies = sum_over_tasks(texts, texts.rdd.getNumPartitions(), count, settings.n_terms)
     return np.append(0, np.log((frequencies[0] + 2) / (frequencies[1:] + 1))).astype(np.float32)
 
 
@@ -140,22 +119,26 @@ def singular_vectors(texts: DataFrame, idf: np.ndarray, settings: LatentSettings
     Randomized subspace iteration (Halko, Martinsson and Tropp): a Gaussian basis is multiplied by A'A and made
     orthonormal again, once per pass. The tasks do the products; only the terms-by-rank basis leaves them.
     """
-    width = settings.rank + settings.oversampling
+    texts = texts.select("text", "weight")
+    n_tasks, width = texts.rdd.getNumPartitions(), settings.rank + settings.oversampling
     basis = np.random.default_rng(settings.seed).standard_normal((settings.n_terms, width), np.float32)
 
     def multiplied(basis: np.ndarray) -> np.ndarray:
         shared = texts.sparkSession.sparkContext.broadcast(basis * idf[:, None])
 
-        def multiply(product: np.ndarray, rows: pa.RecordBatch) -> None:
-            for row, terms in settings.terms_in(rows):
-                scales = rows["weight"].to_numpy()[row] / np.square(_norms(terms, idf))
-                flat = terms.ravel().astype(np.int64)
-                for column, values in zip(product, _add_rows(shared.value, terms).T * scales):
-                    column += np.bincount(flat, np.repeat(values, settings.passage_words), settings.n_terms)
-
-        product = _sum_over_tasks(texts.select("text", "weight"), multiply, (width, settings.n_terms), np.float32)
+        def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            product = np.zeros((width, settings.n_terms), np.float32)
+            for rows in batches:
+                for row, terms in settings.terms_in(rows):
+                    scales = rows["weight"].to_numpy()[row] / np.square(_norms(terms, idf))
+                    flat = terms.ravel().astype(np.int64)
+                    for column, values in zip(product, _add_rows(shared.value, terms).T * scales):
+                        column += np.bincount(flat, np.repeat(values, settings.passage_words), settings.n_terms)
+            return product
+
+        product = sum_over_tasks(texts, n_tasks, multiply, basis.size).astype(np.float32)
         shared.destroy()
-        return product.T * idf[:, None]
+        return product.reshape(width, -1).T * idf[:, None]
 
     for _ in range(settings.n_passes):
         basis = _left_singular_vectors(multiplied(basis))
