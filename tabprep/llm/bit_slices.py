@@ -144,22 +144,26 @@ def _search_block(block: dict, queries: pa.Table, k: int, skip_own: bool) -> lis
     ids, floors, n_bits = np.array(block["vec_ids"]), np.array(block["floors"]), block["n_bits"]
     slices = np.frombuffer(block["slices"], np.uint64).reshape(n_bits, len(floors), -1)
     query_ids, weights = _matrix(queries, len(floors))
-    if (np.abs(weights.astype(float)) @ (np.abs(floors.astype(float)) + 2.0**n_bits)).max() >= 2.0**63:
-        raise OverflowError("scores would not fit into 64 bits; choose a smaller scale")
+    # Bit-sliced sums have any width. Where reading one off might overflow on the way, Python's integers do it.
+    reach = np.abs(weights.astype(float)) @ (np.abs(floors.astype(float)) + 2.0**n_bits)
+    integer = np.int64 if max(reach.max(), 2.0**n_bits) < 2.0**62 else object
 
     # A negative weight is a positive one on the attribute's complement, which only shifts all scores alike.
     operands = np.concatenate([slices, ~slices, np.zeros_like(slices[:, :1])], axis=1)
     sizes = np.hstack([np.maximum(weights, 0), np.maximum(-weights, 0)])
-    shifts = weights @ floors + np.minimum(weights, 0).sum(axis=1) * (2 ** min(n_bits, 63) - 1)
+    weights = weights.astype(integer)
+    shifts = weights @ floors.astype(integer) + np.minimum(weights, 0).sum(axis=1) * (2**n_bits - 1)
 
     hits, step = [], max(1, _WORDS_AT_ONCE // slices.shape[-1])
     for first in range(0, len(query_ids), step):
         some = slice(first, first + step)
         scores = _weighted_sums(operands, sizes[some])
         query, row = _top_rows(scores, _bitmaps((ids != query_ids[some, None]) | (not skip_own)), k)
-        bits = (scores[:63, query, row // 64] >> (row % 64).astype(np.uint64) & 1).astype(np.int64)
-        score = (bits << np.arange(len(bits))[:, None]).sum(axis=0) + shifts[some][query]
-        hits.append(pa.table({"query_id": query_ids[some][query], "vec_id": ids[row], "score": score}))
+        bits = (scores[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1).astype(integer)
+        score = (bits << np.arange(len(bits)).astype(integer)[:, None]).sum(axis=0) + shifts[some][query]
+        if np.abs(score).max(initial=0) >= 2**63:
+            raise OverflowError("a score does not fit into 64 bits; choose a smaller scale")
+        hits.append(pa.table({"query_id": query_ids[some][query], "vec_id": ids[row], "score": score.astype(int)}))
     return hits
 
 

@@ -56,7 +56,11 @@ def test_few_or_no_candidates(spark):
     assert search(index, rows.limit(0)).collect() == search(build_index(rows.limit(0)), rows).collect() == []
 
 
-def test_scores_beyond_64_bits_are_refused(spark):
+def test_only_scores_beyond_64_bits_are_refused(spark):
+    pairs = [(0, [1e12, -3.0]), (1, [-100.0, 0.5]), (2, [3.0, 1e11])]
+    rows = spark.createDataFrame(pairs, EMBEDDINGS)
+    assert_same_rows(search(build_index(rows), rows).collect(), plain_search(pairs, lambda vec_id: True, 5))
+
     rows = spark.createDataFrame([(0, [1e9]), (1, [1e9])], EMBEDDINGS)
     with pytest.raises(PythonException, match="64 bits"):
         search(build_index(rows), rows).collect()
