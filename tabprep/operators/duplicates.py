@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
 from tabprep.functions.sql import named, quoted, total
-from tabprep.operators.lookup import Lookup
+from tabprep.operators.lookup import Lookup, checkpoint_and_measure
 
 
 def _contents(rows: DataFrame, columns: Sequence[str], others: Sequence[str]) -> DataFrame:
@@ -24,26 +22,26 @@ def _contents(rows: DataFrame, columns: Sequence[str], others: Sequence[str]) ->
 
 
 def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
-    """One row per id of a table or a stream.
-
-    A stream remembers every id, as a copy may come however late. Unlike that of a table, its deduplication does
-    nothing before the shuffle, so each task thins out its own copies first.
-    """
-
-    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[row_id], return_index=True)[1])
-
-    return (rows.mapInArrow(thinned, rows.schema) if rows.isStreaming else rows).dropDuplicates([row_id])
+    """One row per id of a table or a stream. A stream remembers every id, as a copy may come however late."""
+    return rows.dropDuplicates([row_id])
 
 
 def quality_counts(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """Per key: rows, rows that repeat an earlier row's ``columns``, and null or NaN cells."""
+    """Per key: rows, rows that repeat an earlier row's ``columns``, and null or NaN cells.
+
+    Only a hash of each row is shuffled. The rows whose hash repeats, if any, are read again and compared in full.
+    """
     contents = _contents(rows, columns, [key])
-    copies = contents.groupBy(*map(quoted, contents.columns)).agg(*named(_copies="count(1)"))
-    gaps = total(f"int({quoted(name)} IS NULL)" for name in columns)
-    counts = named(n_rows="sum(_copies)", n_duplicates="sum(_copies - 1)", n_missing=f"sum(_copies * {gaps})")
-    return copies.groupBy(key).agg(*counts)
+    content, gaps = list(map(quoted, contents.columns)), total(f"int({quoted(name)} IS NULL)" for name in columns)
+    hashed = contents.selectExpr("*", f"xxhash64({', '.join(content)}) AS _hash")
+    per_hash = hashed.groupBy(key, "_hash").agg(*named(n_rows="count(1)", n_missing=f"sum({gaps})"))
+    counts, found = checkpoint_and_measure(per_hash.selectExpr("*", "0L AS n_duplicates"), most_rows="max(n_rows)")
+    if (found["most_rows"] or 0) > 1:
+        repeated = counts.where("n_rows > 1").groupBy("_hash").agg(*named(size="sum(n_rows)"))
+        copies = Lookup(repeated, ["_hash"], size="size").join(hashed, "left_semi").groupBy(*content)
+        surplus = copies.agg(*named(_surplus="count(1) - 1")).selectExpr(quoted(key), "_surplus AS n_duplicates")
+        counts = counts.unionByName(surplus, allowMissingColumns=True)
+    return counts.groupBy(key).agg(*named(**{name: f"sum({name})" for name in ("n_rows", "n_duplicates", "n_missing")}))
 
 
 def duplicate_groups(rows: DataFrame, columns: Sequence[str], row_id: str, key: str) -> DataFrame:

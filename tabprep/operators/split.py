@@ -22,6 +22,9 @@ from tabprep.operators.ordered import with_running_sums
 # draw lies outside with a probability below 2 exp(-50); a miss would be noticed and reported.
 _BAND = 5.0
 
+# The most class codes that are spelled out in one array.
+_LISTED_CODES = 100_000
+
 
 def is_splittable(target: str) -> str:
     """True for the count of a class that can be shared between the two sets."""
@@ -99,5 +102,7 @@ def dense_split_counts(rows: DataFrame, target: str, test_size: float = 0.2) ->
     quotas = class_quotas(class_counts(rows.where(f"{code} >= 0"), target).where("n_rows >= 2"), target, test_size)
     sizes = quotas.selectExpr(code, "stack(2, 'train', n_train, 'test', n_test) AS (split, n_rows)").where("n_rows > 0")
     largest = sizes.groupBy("split").agg(*named(largest=f"max({code})"))
-    codes = largest.selectExpr("split", f"explode(sequence(0L, largest)) AS {code}")
+    firsts = largest.selectExpr("*", f"explode(sequence(0L, largest, {_LISTED_CODES}L)) AS first")
+    stretch = f"sequence(first, least(first + {_LISTED_CODES - 1}, largest))"
+    codes = firsts.repartition("first").selectExpr("split", f"explode({stretch}) AS {code}")
     return codes.join(sizes, ["split", target], "left").fillna(0, ["n_rows"])

@@ -68,11 +68,13 @@ def test_on_odd_rows_the_linear_classifier_predicts_like_the_exact_one(spark, od
 
 def test_the_comparison_picks_the_most_accurate_algorithm(spark, any_tables):
     ranking = training.compare_algorithms(spark, any_tables).toPandas().set_index("algorithm").sort_index()
-    n_rows = len(splittable(load(any_tables, "samples").to_pandas().dropna(), "target"))
+    used = splittable(load(any_tables, "samples").to_pandas().dropna(), "target")
     assert list(ranking.index) == ["logistic_regression", "random_forest", "svm"]
-    assert set(ranking.n_train + ranking.n_test) == {n_rows}
+    assert set(ranking.n_train + ranking.n_test) == {len(used)}
     assert list(ranking.accuracy) == list(ranking.n_correct / ranking.n_test) and ranking.accuracy.min() > 0.7
     assert list(ranking.index[ranking.is_best]) == [ranking.accuracy.idxmax()]
+    if ranking.n_test.min() >= 1000:
+        assert (ranking.accuracy - used.target.value_counts(normalize=True).max() >= [0.25, 0.35, 0.4]).all()
 
 
 def test_text_labels_come_back_as_they_were_spelled(spark, any_tables):
