@@ -4,24 +4,39 @@ Suffixes that share a long prefix share their first trigger. The suffix array is
 trigger, and every run of equal prefixes lies whole in one shard. The texts are shuffled once, into *packs* that bring
 copies together, and three steps then read those:
 
-1. Count the triggers. One that occurs once cannot be part of a repeat, so its phrase never leaves the pack.
-2. Send the other phrases to their shards, where the suffix arrays of dictionary and parse are combined.
-3. Cut out the stretches that the shards report back.
+1. Count the triggers. One that occurs once cannot be part of a repeat, so its phrase needs no sorting.
+2. Combine the suffix arrays of dictionary and parse for the other phrases: in the pack itself if it holds all
+   occurrences of their trigger, and otherwise in the trigger's shard.
+3. Cut out the stretches that were found.
 
 Hashes only route and prune; whether two passages are equal is decided on their bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tabprep.functions.sql import named
-from tabprep.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners, portions, ranges, row_sums
+from tabprep.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    row_sums,
+    run_offsets,
+)
 from tabprep.llm.corpus import identified
 from tabprep.llm.phrases import Parser, hash_rows, sorted_rows, stretches
 from tabprep.llm.shards import BLOCKS, Shards, records, unpack
@@ -29,12 +44,14 @@ from tabprep.operators.lookup import Lookup, checkpoint_and_measure
 
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
-_TRIGGER = np.dtype([("key", "u8"), ("count", "i8"), ("pack", "i4")])
+_TRIGGER = np.dtype([("key", "u8"), ("count", "i8"), ("pack", "i4"), ("is_local", "?")])
 _OCCURRENCE = np.dtype([("key", "u8"), ("start", "i8"), ("n_lead", "i8"), ("n_after", "i8"), ("doc_id", "i8")])
-_SPAN = np.dtype([("start", "i8"), ("length", "i2")])
+
+# A repeated stretch of a pack. With a ``shift``, it is one only if another starts that far before it.
+_SPAN = np.dtype([("start", "i8"), ("length", "i2"), ("shift", "i8"), ("pack", "i4")])
 
 _PARSED_BYTES = 1 << 18
-_CONTEXTS_AT_ONCE = 1 << 17
+_CONTEXTS_AT_ONCE = 1 << 16
 _SHARDS_PER_PACK = 8
 _ENDING_BYTES = 32
 
@@ -67,7 +84,7 @@ class _Steps:
     @property
     def _phrase(self) -> np.dtype:
         context = ("context", "u1", self.parser.context_bytes)
-        return np.dtype([context, ("is_copy", "?"), ("doc_id", "i8"), ("start", "i8"), ("pack", "i4")])
+        return np.dtype([context, ("doc_id", "i8"), ("start", "i8"), ("pack", "i4")])
 
     def _parse(self, pack: _Pack) -> np.ndarray:
         parser, found = self.parser, []
@@ -82,7 +99,8 @@ class _Steps:
             n_after = np.minimum(offsets[text + 1] - starts - parser.width, parser.reach)
             doc_id = pack.doc_ids[texts][text]
             found.append(records(_OCCURRENCE, key=key, start=starts, n_lead=n_lead, n_after=n_after, doc_id=doc_id))
-        return np.concatenate(found)
+        found = np.concatenate(found)
+        return found.compress(found["n_lead"] + found["n_after"] >= parser.reach)
 
     def count_triggers(self, documents: pa.Table) -> pa.Table:
         pack = _Pack.of(documents)
@@ -92,65 +110,87 @@ class _Steps:
     def report_shared_triggers(self, blocks: pa.Table) -> pa.Table:
         triggers = unpack(blocks, _TRIGGER)
         same, _ = pd.factorize(triggers["key"])
-        triggers["count"] = np.bincount(same, triggers["count"])[same]
-        shared = triggers[triggers["count"] > 1]
+        totals = np.bincount(same, triggers["count"])[same]
+        triggers["is_local"] = (totals == triggers["count"]) & (totals <= self.hot_count)
+        triggers["count"] = totals
+        shared = triggers[totals > 1]
         return self.packs.deal(shared, shared["pack"])
 
     def _phrases(self, pack: _Pack, padded: np.ndarray, found: np.ndarray) -> np.ndarray:
-        """Spell occurrences out. One whose whole context is also in an earlier document is settled on the spot."""
         contexts = self.parser.contexts(padded, found["start"], found["n_lead"], found["n_after"])
-        is_copy = _has_earlier(found["doc_id"], sorted_rows(contexts)[1])
-        contexts[is_copy, : self.parser.depth] = contexts[is_copy, self.parser.depth + 1 : -1] = 0
-        place = {"doc_id": found["doc_id"], "start": found["start"], "pack": pack.number}
-        return records(self._phrase, context=contexts, is_copy=is_copy, **place)
+        return records(self._phrase, context=contexts, doc_id=found["doc_id"], start=found["start"], pack=pack.number)
+
+    def _repeats(self, phrases: np.ndarray) -> np.ndarray:
+        """Walk the suffix array of some phrases. In a run of equal prefixes, all but the first document repeat it."""
+        occurrence, lead, continues = self.parser.suffix_order(phrases["context"])
+        repeats = _has_earlier(phrases["doc_id"][occurrence], np.cumsum(~continues) - 1)
+        most, least = np.full(len(phrases), -1), np.full(len(phrases), self.parser.depth)
+        np.maximum.at(most, occurrence[repeats], lead[repeats])
+        np.minimum.at(least, occurrence[repeats], lead[repeats])
+        # The repeated prefixes of one phrase all hold its trigger, so together they are one stretch.
+        length = self.parser.depth + most - least
+        return records(_SPAN, start=phrases["start"] - most, length=length, pack=phrases["pack"])[most >= least]
+
+    def _whole_contexts(self, found: np.ndarray, shift: np.ndarray | int = 0) -> np.ndarray:
+        length = found["n_lead"] + self.parser.width + found["n_after"]
+        return records(_SPAN, start=found["start"] - found["n_lead"], length=length, shift=shift)
 
     def _single_suffixes(self, found: np.ndarray) -> np.ndarray:
         """One occurrence per suffix, cut down to that suffix's prefix."""
         least_lead = self.parser.reach - found["n_after"]
-        counts = np.maximum(found["n_lead"] + 1 - least_lead, 0)
-        single = found[owners(counts)]
+        counts = found["n_lead"] + 1 - least_lead
+        single = found.take(owners(counts))
         single["n_lead"] = ranges(least_lead, counts)
         single["n_after"] = self.parser.reach - single["n_lead"]
         return single
 
-    def _send(self, phrases: np.ndarray, keys: np.ndarray) -> pa.Table:
-        keys = np.where(phrases["is_copy"], phrases["start"].astype(np.uint64), keys)
-        return self.suffix_shards.deal(phrases, self.suffix_shards.of(keys))
-
-    def send_phrases(self, documents: pa.Table, blocks: pa.Table) -> pa.Table:
-        """Send each shared phrase to its trigger's shard.
+    def _thin_out(
+        self, spell: Callable[[np.ndarray], np.ndarray], found: np.ndarray, hot_keys: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Divide occurrences into spans that are settled here, and phrases that must be sent, with their keys.
 
-        A hot trigger would overfill its shard. Its suffixes go one by one, each to the shard of its whole prefix.
+        A context that an earlier document of the pack has too is a repeat as it stands. A hot trigger would overfill
+        its shard, so its suffixes go one by one, each distinct prefix once and to a shard of its own.
         """
+        phrases = spell(found)
+        is_copy = _has_earlier(found["doc_id"], sorted_rows(phrases["context"])[1])
+        is_hot = np.isin(found["key"], hot_keys)
+        yield self._whole_contexts(found[is_copy]), phrases[~is_copy & ~is_hot], found["key"][~is_copy & ~is_hot]
+        for hot in _chunks(found[~is_copy & is_hot], _CONTEXTS_AT_ONCE // 4):
+            single = self._single_suffixes(hot)
+            phrases = spell(single)
+            _, first, same = np.unique(sorted_rows(phrases["context"])[1], return_index=True, return_inverse=True)
+            shift = np.where(_has_earlier(single["doc_id"], same), 0, single["start"] - single["start"][first[same]])
+            others = np.delete(self._whole_contexts(single, shift), first)
+            yield others, phrases[first], hash_rows(phrases["context"][first])
+
+    def send_phrases(self, documents: pa.Table, blocks: pa.Table) -> pa.Table:
+        """Blocks of phrases for the shards, and one of settled spans, which the pack's own number routes back."""
         pack, shared = _Pack.of(documents), unpack(blocks, _TRIGGER)
-        padded, occurrences, sent = np.pad(pack.data, self.parser.reach), self._parse(pack), []
-        occurrences = occurrences[pd.Index(occurrences["key"]).isin(shared["key"])]
-        occurrences = occurrences.take(np.argsort(occurrences["key"], kind="stable"))
-        for found in _chunks(occurrences, _CONTEXTS_AT_ONCE):
-            phrases = self._phrases(pack, padded, found)
-            is_hot = np.isin(found["key"], shared["key"][shared["count"] > self.hot_count]) & ~phrases["is_copy"]
-            sent.append(self._send(phrases[~is_hot], found["key"][~is_hot]))
-            for hot in _chunks(found[is_hot], _CONTEXTS_AT_ONCE // self.parser.gap):
-                phrases = self._phrases(pack, padded, self._single_suffixes(hot))
-                sent.append(self._send(phrases, hash_rows(phrases["context"])))
-        return pa.concat_tables(sent)
+        spell, occurrences = partial(self._phrases, pack, np.pad(pack.data, self.parser.reach)), self._parse(pack)
+
+        def of_triggers(is_wanted: np.ndarray) -> np.ndarray:
+            found = occurrences.compress(pd.Index(occurrences["key"]).isin(shared["key"][is_wanted]))
+            return found.take(np.argsort(found["key"], kind="stable"))
+
+        others, hot_keys = of_triggers(~shared["is_local"]), shared["key"][shared["count"] > self.hot_count]
+        thinned = (self._thin_out(spell, found, hot_keys) for found in _chunks(others, _CONTEXTS_AT_ONCE))
+        settled, phrases, keys = map(np.concatenate, zip(*chain.from_iterable(thinned)))
+
+        local = of_triggers(shared["is_local"])
+        runs = run_offsets(local["key"])
+        parts = (local[runs[some.start] : runs[some.stop]] for some in portions(np.diff(runs), _CONTEXTS_AT_ONCE))
+        settled = np.concatenate([settled, *(self._repeats(spell(found)) for found in parts)])
+        sent = {
+            False: self.suffix_shards.deal(phrases, self.suffix_shards.of(keys)),
+            True: self.packs.deal(settled.take(np.argsort(settled["start"])), np.full(len(settled), pack.number)),
+        }
+        return pa.concat_tables(own.append_column("is_span", pa.repeat(kind, len(own))) for kind, own in sent.items())
 
     def find_repeats(self, blocks: pa.Table) -> pa.Table:
-        """Walk one shard of the suffix array. In each run of equal prefixes, all but the first document repeat it."""
-        phrases, depth = unpack(blocks, self._phrase), self.parser.depth
-        is_copy, contexts = phrases["is_copy"], phrases["context"]
-        most_lead = np.where(is_copy, contexts[:, depth].astype(np.int64), -1)
-        least_lead = np.where(is_copy, self.parser.reach - contexts[:, -1].astype(np.int64), depth)
-
-        occurrence, lead, continues = self.parser.suffix_order(contexts[~is_copy])
-        occurrence = np.flatnonzero(~is_copy)[occurrence]
-        repeats = _has_earlier(phrases["doc_id"][occurrence], np.cumsum(~continues) - 1)
-        np.maximum.at(most_lead, occurrence[repeats], lead[repeats])
-        np.minimum.at(least_lead, occurrence[repeats], lead[repeats])
-
-        # The repeated prefixes of one phrase all hold its trigger, so together they are one stretch.
-        spans = records(_SPAN, start=phrases["start"] - most_lead, length=depth + most_lead - least_lead)
-        return self.packs.deal(spans[most_lead >= least_lead], phrases["pack"][most_lead >= least_lead])
+        spans = self._repeats(unpack(blocks.filter(pc.invert(blocks["is_span"])), self._phrase))
+        settled = blocks.filter(blocks["is_span"]).drop_columns("is_span")
+        return pa.concat_tables([self.packs.deal(spans, spans["pack"]), settled], promote_options="permissive")
 
 
 def _chunks(values: np.ndarray, size: int) -> list[np.ndarray]:
@@ -166,7 +206,8 @@ def _has_earlier(doc_ids: np.ndarray, groups: np.ndarray) -> np.ndarray:
 
 def _cut_out(documents: pa.Table, blocks: pa.Table) -> pa.Table:
     pack, spans = _Pack.of(documents), unpack(blocks, _SPAN)
-    spans = spans[np.argsort(spans["start"])]
+    spans = spans.compress(pd.Index(spans["start"] - spans["shift"]).isin(spans["start"][spans["shift"] == 0]))
+    spans = spans.take(np.argsort(spans["start"]))
     starts, ends = spans["start"], np.maximum.accumulate(spans["start"] + spans["length"])
     text = np.searchsorted(pack.offsets, starts, "right") - 1
     is_bound = np.ones(len(spans) + 1, bool)
@@ -197,10 +238,11 @@ def _in_packs(documents: DataFrame, pack_bytes: int) -> tuple[DataFrame, Shards,
     documents = documents.select("*", *named(ending=f"xxhash64(substr(binary(text), -{_ENDING_BYTES}))"))
     sizes = named(n_rows="count(1)", n_bytes=f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)")
     sizes, total = checkpoint_and_measure(documents.groupBy("ending").agg(*sizes), n_bytes="coalesce(sum(n_bytes), 0)")
-    divided = sizes.select("*", *named(n_parts=f"ceil(4 * n_bytes / {pack_bytes})")).where("n_parts > 1")
+    packs = Shards.sized(documents.sparkSession, total["n_bytes"], pack_bytes)
+    n_parts = f"ceil(4 * n_bytes / {total['n_bytes'] // packs.count + 1})"
+    divided = sizes.select("*", *named(n_parts=n_parts)).where("n_parts > 1")
     part = named(part="struct(ending, pmod(xxhash64(doc_id), n_parts))")
     parts = Lookup(divided, ["ending"], size="n_rows").join(documents, "left").select("doc_id", "text", *part)
-    packs = Shards.sized(documents.sparkSession, total["n_bytes"], pack_bytes)
     return parts.select(packs.of_column("part"), "doc_id", "text"), packs, total["n_bytes"]
 
 
@@ -224,6 +266,8 @@ def remove_repeats(
     texts = packs.gather(packed)
     counts = texts.applyInArrow(lambda rows: steps.count_triggers(rows), BLOCKS)
     shared = packs.gather(counts).applyInArrow(lambda rows: steps.report_shared_triggers(rows), BLOCKS)
-    phrases = texts.cogroup(packs.gather(shared)).applyInArrow(lambda own, news: steps.send_phrases(own, news), BLOCKS)
+    phrases = texts.cogroup(packs.gather(shared)).applyInArrow(
+        lambda own, triggers: steps.send_phrases(own, triggers), f"{BLOCKS}, is_span boolean"
+    )
     spans = suffix_shards.gather(phrases).applyInArrow(lambda rows: steps.find_repeats(rows), BLOCKS)
     return texts.cogroup(packs.gather(spans)).applyInArrow(_cut_out, _RESULT)

@@ -92,7 +92,8 @@ def test_patchworks_of_shared_passages_over_many_packs(spark, length, hot_count)
 
 def test_very_long_texts(spark):
     text = Prose().text(120_000)
-    assert_like_brute_force(spark, [(1, text), (2, text[5:400_000] + "!" + text[400_000:]), (3, "=" * 300_000)])
+    runs = [(3, "=" * 300_000 + "a"), (4, "=" * 200_000 + "b"), (0, "=" * 50)]
+    assert_like_brute_force(spark, [(1, text), (2, text[5:400_000] + "!" + text[400_000:]), *runs])
 
 
 def test_an_empty_table(spark):
