@@ -106,19 +106,24 @@ def describe_columns(
 
 
 def _split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of the groups of at most ``limit`` rows, and those of the larger ones; ``None`` if there are none."""
+    """The rows of the groups of at most ``limit`` rows, and those of the larger ones; ``None`` if there are none.
+
+    A task may hold all its small groups in memory at once, so they are dealt to tasks of about that many rows too.
+    """
     if not keys:
         n_rows = rows.count()
         return (rows, None) if n_rows <= limit else (None, spread(rows, n_rows))
     sizes, totals = checkpoint_and_measure(
         rows.groupBy(*keys).count(), n_rows="sum(count)", n_large=f"sum(if(count > {limit}, count, 0))"
     )
+    n_tasks = math.ceil(((totals["n_rows"] or 0) - (totals["n_large"] or 0)) / limit)
+    layout = [n_tasks, *keys] if n_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else keys
     if not totals["n_large"]:
-        return rows, None
+        return rows.repartition(*layout), None
     if totals["n_large"] == totals["n_rows"]:
         return None, spread(rows, totals["n_large"])
     large = Lookup(sizes.where(f"count > {limit}"), keys, size="count")
-    return large.join(rows, "left_anti"), spread(large.join(rows, "left_semi"), totals["n_large"])
+    return large.join(rows, "left_anti").repartition(*layout), spread(large.join(rows, "left_semi"), totals["n_large"])
 
 
 def _describe_in_memory(
@@ -128,8 +133,7 @@ def _describe_in_memory(
     values = rows.select(*keys, *named(**{name: present(name) for name in columns}))
     lists = named(n_rows="count(1)", lists=array(f"sort_array(collect_list({name}))" for name in columns))
     cells = (
-        values.repartition(*keys)
-        .groupBy(*keys)
+        values.groupBy(*keys)
         .agg(*lists)
         .selectExpr("*", "posexplode_outer(lists) AS (field_index, sorted)")
         .selectExpr("*", "size(sorted) AS n")

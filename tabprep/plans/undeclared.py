@@ -27,7 +27,7 @@ _IDS = ("file_id", "line_no")
 _STRATA = ["file_id", "stratum"]
 
 
-def _survey(deliveries: Deliveries, target: str, features: str) -> DataFrame:
+def _examine(deliveries: Deliveries, target: str, features: str) -> DataFrame:
     """Every file with its ``feature_names``, whether its target ``is_text``, and any ``refusal`` for its types."""
     facts = named(
         is_text=f"any(column_name = {target} AND dtype = 'object')",
@@ -62,7 +62,7 @@ def prepare_files(
     """
     target = text(settings.target_column)
     features = f"array_remove(array_distinct(names), {target})"
-    files = checkpoint(_survey(deliveries, target, features))
+    files = checkpoint(_examine(deliveries, target, features))
     typed = Lookup(files.where("refusal IS NULL").drop("file_path", "refusal"), ["file_id"], size="n_lines")
     # Adding zero makes -0.0 and 0 one class, as the cast does with 2.0 and 2.
     values = named(
