@@ -43,7 +43,7 @@ COUNTED_BYTES = 4 << 20
 # ``count`` is what the model is estimated from: occurrences for the highest order, distinct preceding words below.
 _COUNT = np.dtype([("ngram", "i8"), ("count", "i8"), ("seen", "i8")])
 _TALLIES = "compressed boolean, records binary, counts_of_counts array<bigint>"
-_SHARES = "ngram bigint, seen bigint, own double, backoff double, context_seen bigint"
+_SHARES = "ngram bigint, seen bigint, odds float, backoff float, context_seen bigint"
 _BLOCK_RECORDS = 1 << 16
 
 # The customary discounts for counts of 1, 2 and more, where the text is too small to estimate them.
@@ -126,7 +126,7 @@ def most_seen(rows: DataFrame, at_most: int) -> DataFrame:
 def _vocabulary(texts: DataFrame, settings: NgramSettings) -> Vocabulary:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for portion in text_portions(rows["text"], 4 * COUNTED_BYTES):
+            for portion in text_portions(rows["text"], 2 * COUNTED_BYTES):
                 hashes, _ = hash_words(rows["text"][portion], fold_case=False, punctuation=True)
                 yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "seen"])
 
@@ -194,7 +194,7 @@ class _Counting:
             yield pa.record_batch({**pack(block, np.array([0, len(block)])), "counts_of_counts": [low_counts]})
 
     def shares(self, tallies: DataFrame, order: int) -> DataFrame:
-        """``own`` and ``backoff`` of the n-grams above the cutoff. The first of each context has ``context_seen``."""
+        """The kept n-grams with ``backoff`` and ``odds``, own / backoff. A context's first has ``context_seen``."""
         low_counts = tallies.selectExpr(*(f"sum(counts_of_counts[{index}])" for index in range(4))).first()
         discounts, min_count = np.array([0, *_discounts(low_counts)]), self.vocabulary.settings.min_count
 
@@ -204,13 +204,13 @@ class _Counting:
                 is_kept = (counted["seen"] >= min_count) | (order == 1)
                 given_up = np.where(is_kept, discounts[np.minimum(count, 3)], count)
                 context = np.searchsorted(offsets, np.flatnonzero(is_kept), "right") - 1
-                total, is_first = row_sums(count, offsets)[context], np.diff(context, prepend=-1) > 0
+                left_over, is_first = np.add.reduceat(given_up, offsets[:-1])[context], np.diff(context, prepend=-1) > 0
                 yield pa.record_batch(
                     {
                         "ngram": counted["ngram"][is_kept],
                         "seen": counted["seen"][is_kept],
-                        "own": (count - given_up)[is_kept] / total,
-                        "backoff": np.add.reduceat(given_up, offsets[:-1])[context] / total,
+                        "odds": ((count - given_up)[is_kept] / left_over).astype(np.float32),
+                        "backoff": (left_over / row_sums(count, offsets)[context]).astype(np.float32),
                         "context_seen": row_sums(counted["seen"], offsets)[context] * is_first,
                     }
                 )
@@ -249,12 +249,12 @@ def _terms(shares: dict[int, DataFrame], settings: NgramSettings, uniform: float
     """Both terms of the weights, interpolated from the lowest order up. A stored n-gram's suffix is stored too."""
     terms, level = [], shares[1].select("*", *named(shorter=double(uniform)))
     for order in range(1, settings.order + 1):
-        terms.append(level.selectExpr("ngram", "log1p(own / (backoff * shorter)) AS weight", "seen"))
+        terms.append(level.selectExpr("ngram", "log1p(odds / shorter) AS weight", "seen"))
         if order < settings.order:
             longer = shares[order + 1]
             as_context = named(ngram=f"shiftright(ngram, {settings.bits})", weight="ln(backoff)", seen="context_seen")
             terms.append(longer.where("context_seen > 0").select(*as_context))
-            suffixes = level.selectExpr("ngram AS suffix", "own + backoff * shorter AS shorter")
+            suffixes = level.selectExpr("ngram AS suffix", "float(backoff * (double(odds) + shorter)) AS shorter")
             level = longer.select("*", *named(suffix=f"ngram & {settings.mask(order)}")).join(suffixes, "suffix")
     return union(terms).withColumn("weight", F.expr(f"bigint(rint(weight / {double(WEIGHT_UNIT)}))"))
 
@@ -262,15 +262,17 @@ def _terms(shares: dict[int, DataFrame], settings: NgramSettings, uniform: float
 def train_language_model(trusted: DataFrame, settings: NgramSettings = NgramSettings()) -> LanguageModel:
     """Estimate the model from every ``text`` of ``trusted``, each as one sequence of words and punctuation.
 
-    Case is kept. A repeated row counts as often as it occurs. Without any text, all words are unknown.
+    Case is kept. Copies of a text count once, since they would lift all its n-grams over the cutoff and distort the
+    discounts. Without any text, all words are unknown.
     """
-    spark, texts = trusted.sparkSession, trusted.select(F.col("text").cast("string"))
+    spark = trusted.sparkSession
     with shuffles_released(spark), working_folder(spark, "terms") as folder:
-        vocabulary = _vocabulary(texts, settings)
-        # Besides the known words, the end of a text and the unknown word can be predicted.
-        uniform = 1 / (vocabulary.n_known + 2)
-        with working_folder(spark, "shares") as shares_folder:
-            shares = _shares_by_order(texts, vocabulary, shares_folder)
+        with working_folder(spark, "counts") as counts_folder:
+            texts = store(trusted.select(F.col("text").cast("string")).distinct(), f"{counts_folder}/texts")
+            vocabulary = _vocabulary(texts, settings)
+            shares = _shares_by_order(texts, vocabulary, counts_folder)
+            # Besides the known words, the end of a text and the unknown word can be predicted.
+            uniform = 1 / (vocabulary.n_known + 2)
             backoff = shares[1].agg(F.max("backoff")).first()[0] or 1.0
             terms = store(_terms(shares, settings, uniform), f"{folder}/terms")
         weights = store(terms.groupBy("ngram").agg(*named(weight="sum(weight)", seen="max(seen)")))
