@@ -61,6 +61,20 @@ def test_copies_and_paraphrases_are_found_among_more_items_than_the_rank(spark):
     assert sum(row.doc_id % 2 for row in matches) >= 0.95 * 150
 
 
+def test_the_cosine_search_recalls_what_checking_every_pair_finds(spark, record_property):
+    prose = Prose(seed=3, n_words=20_000)
+    items = [prose.words(prose.random.randint(12, 40)) for _ in range(200)]
+    planted = (reworded(words, prose, prose.random.uniform(0.1, 0.6)) for words in items)
+    rows = documents(spark, [f"{prose.text(20)} {text} {prose.text(20)}" for text in planted])
+    benchmark = spark.createDataFrame([(index, " ".join(words), None) for index, words in enumerate(items)], BENCHMARK)
+    found, by_brute_force = (
+        {row[:2] for row in find_contamination(rows, benchmark, rules).collect()}
+        for rules in (MatchSettings(), MatchSettings(min_cosine=-np.inf))
+    )
+    record_property("recall", (len(found), len(by_brute_force)))
+    assert found <= by_brute_force and len(found) >= 0.95 * len(by_brute_force) > 100
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question, filler = Prose().vocabulary[100:130], Prose(seed=1)
     loose = " ".join("reworded" if place % 5 < 2 else word for place, word in enumerate(question))
