@@ -26,8 +26,8 @@ from tabprep.functions.sql import array, bigints, named, total
 from tabprep.limits import TASK_ROWS
 from tabprep.llm.arrays import as_bytes
 from tabprep.llm.components import LINKS, component_roots, spanning_links
-from tabprep.llm.corpus import identified, of_texts, store, without
-from tabprep.operators.lookup import checkpoint, union
+from tabprep.llm.corpus import identified, of_texts, only, store, without
+from tabprep.operators.lookup import checkpoint, checkpoint_and_measure, union
 
 _CODE_LENGTH = 31
 _CHECK_BITS = 5
@@ -142,6 +142,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns. Rows without an id are kept."""
+    """Keep the document with the smallest id of each group, with all its columns.
+
+    Of rows with the same id and text one stays. Different texts under one id stay if any of them leads its group.
+    Rows without an id are kept. The texts are shuffled only if the dropped ids are too many to broadcast.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    return without(documents, groups.where("doc_id != component_id"))
+    verdicts = groups.groupBy("doc_id").agg(*named(n_rows="count(1)", leads="any(doc_id = component_id)"))
+    special, found = checkpoint_and_measure(verdicts.where("NOT leads OR n_rows > 1"), n_repeated="count_if(leads)")
+    kept = without(documents, special)
+    if not found["n_repeated"]:
+        return kept
+    return kept.union(only(documents, special.where("leads")).dropDuplicates(["doc_id", "text"]))

@@ -33,7 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
         assert docs.columns == columns
         before, docs = docs, write_table(stage(spark, docs, folder), f"{folder}/{name}")
         dropped[name] = {row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()}
-    assert list(dropped.values()) == [set(TOXIC), {200, 204}, {201}, set(), set()]
+    assert list(dropped.values()) == [set(TOXIC), {5, 200, 204}, {201}, set(), set()]
 
     library = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
     decoded = {row.doc_id: library.decode(row.ids) for row in docs.where("lossless").collect()}

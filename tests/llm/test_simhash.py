@@ -75,7 +75,7 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = with_clashing_columns(documents(spark, [*texts, (7, None), (6, ""), (None, text)]))
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert_same_rows(kept.select("doc_id", "fingerprint").collect(), [(key, "theirs") for key in (3, 4, 4, 6, None)])
+    assert_same_rows(kept.select("doc_id", "fingerprint").collect(), [(key, "theirs") for key in (3, 4, 6, None)])
 
 
 def test_an_empty_table(spark):
