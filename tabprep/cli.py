@@ -21,6 +21,7 @@ from tabprep.queries import all_queries
 from tabprep.session import build_session
 from tabprep.sources.csv import read_delivered_files
 from tabprep.sources.documents import read_json_files
+from tabprep.sources.storage import working_folder
 from tabprep.sources.tables import read_rules, read_table, stream_table
 from tabprep.sources.versions import current_version, publish_table, version_number
 from tabprep.streaming.retraining import Retrainer
@@ -73,11 +74,12 @@ def evaluate(spark: SparkSession, config: Config, prepared: str, model: str, out
 
 def retrain(spark: SparkSession, config: Config, files: str, output: str, per: str | None = None) -> None:
     """Run the chain from files to a served model, reusing what is unchanged; once, or per day, week or month."""
-    delivered = read_delivered_files(spark, _current(spark, files))
-    if per:
-        run_schedule(*delivered, output, config, per, quoting=True).show(1_000)
-    else:
-        Chain(*delivered, output, config, quoting=True).run()
+    with working_folder(spark, "delivery") as working:
+        delivered = read_delivered_files(spark, _current(spark, files), working)
+        if per:
+            run_schedule(*delivered, output, config, per, quoting=True).show(1_000)
+        else:
+            Chain(*delivered, output, config, quoting=True).run()
 
 
 def prepare_files(spark: SparkSession, config: Config, files: str, output: str) -> None:

@@ -10,9 +10,10 @@ No step needs a whole file in one task. Lines are shuffled once, into chunks of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabprep.config import ColumnRule, Layout
 from tabprep.functions import cells
@@ -21,6 +22,8 @@ from tabprep.functions.sql import NAN, index_of, named, once, quoted, struct, te
 from tabprep.limits import GROUP_ROWS
 from tabprep.operators import statistics
 from tabprep.operators.lookup import Lookup, checkpoint
+from tabprep.sources.csv import read_delivered_files
+from tabprep.sources.storage import working_folder
 
 CHUNK_LINES = 1024
 
@@ -94,6 +97,13 @@ class Deliveries:
     def read(cls, files: DataFrame, lines: DataFrame, quoting: bool = False) -> Deliveries:
         return cls(read_headers(files, lines, quoting), lines, quoting)
 
+    @classmethod
+    @contextmanager
+    def in_folder(cls, spark: SparkSession, path: str) -> Iterator[Deliveries]:
+        """The CSV files below ``path``, which must exist. Their snapshot is removed when the block ends."""
+        with working_folder(spark, "delivery") as working:
+            yield cls.read(*read_delivered_files(spark, path, working), quoting=True)
+
     def only(self, files: DataFrame) -> Deliveries:
         """The deliveries whose ``file_id`` is in ``files``."""
         return Deliveries(self.headers.join(files, "file_id", "left_semi"), self._lines, self._quoting)

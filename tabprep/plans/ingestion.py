@@ -14,7 +14,6 @@ from tabprep.config import Layout
 from tabprep.functions.cells import decimal_value
 from tabprep.functions.sql import named, quoted, texts
 from tabprep.operators.deliveries import Deliveries
-from tabprep.sources.csv import read_delivered_files
 from tabprep.sources.storage import read_json, write_and_measure, write_json, write_table
 from tabprep.sources.versions import current_version, new_version, publish_table
 
@@ -83,7 +82,8 @@ def load_ingested(spark: SparkSession, output: str) -> Ingested:
 
 def ingest_folder(spark: SparkSession, path: str, output: str, layout: Layout = Layout()) -> Ingested:
     """Ingest the CSV files below ``path``, which must exist."""
-    return ingest(Deliveries.read(*read_delivered_files(spark, path), quoting=True), output, layout)
+    with Deliveries.in_folder(spark, path) as deliveries:
+        return ingest(deliveries, output, layout)
 
 
 def read_folder(spark: SparkSession, path: str, columns: Sequence[str], output: str) -> DataFrame:
@@ -92,8 +92,7 @@ def read_folder(spark: SparkSession, path: str, columns: Sequence[str], output:
     Columns are matched by each file's own header; a missing or absent cell is null. A version of the output holds
     the ``rows``, and ``files`` with every file's path, status and number of rows read.
     """
-    deliveries = Deliveries.read(*read_delivered_files(spark, path), quoting=True)
-    with new_version(spark, output) as folder:
+    with Deliveries.in_folder(spark, path) as deliveries, new_version(spark, output) as folder:
         rows = write_table(deliveries.cell_rows(texts(columns)), f"{folder}/rows")
         files = deliveries.headers.join(rows.groupBy("file_id").agg(*named(n_rows="count(1)")), "file_id", "left")
         files = files.select("file_id", "file_path", "status", "n_rows").fillna(0, ["n_rows"])

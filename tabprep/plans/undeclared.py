@@ -20,7 +20,6 @@ from tabprep.operators.split import apply_quotas, class_quotas, is_splittable, p
 from tabprep.operators.statistics import array_cells, summarize
 from tabprep.plans.preparation import Prepared
 from tabprep.sources import storage
-from tabprep.sources.csv import read_delivered_files
 from tabprep.sources.versions import current_version, new_version
 
 _IDS = ("file_id", "line_no")
@@ -107,7 +106,8 @@ def prepare_folder(
     spark: SparkSession, path: str, output: str, settings: PreparationSettings = PreparationSettings()
 ) -> DataFrame:
     """Prepare the CSV files below ``path``, which must exist."""
-    return prepare_files(Deliveries.read(*read_delivered_files(spark, path), quoting=True), output, settings)
+    with Deliveries.in_folder(spark, path) as deliveries:
+        return prepare_files(deliveries, output, settings)
 
 
 def load_prepared_file(spark: SparkSession, output: str, file_id: int) -> Prepared:

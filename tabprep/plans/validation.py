@@ -24,7 +24,6 @@ from tabprep.operators.gate import newest_reports
 from tabprep.operators.lookup import checkpoint, union
 from tabprep.operators.reports import COLUMN_LIST, assess, with_report
 from tabprep.sources import storage
-from tabprep.sources.csv import read_delivered_files
 from tabprep.sources.versions import current_version, new_version, publish_table, version_folder, version_number
 
 _REPORT = ["schema_valid", "issues", "warnings", "stats", "drift_analysis"]
@@ -76,8 +75,8 @@ def validate_folder(
     settings: ValidationSettings = ValidationSettings(),
 ) -> DataFrame:
     """Validate the CSV files below ``path``, which must exist."""
-    deliveries = Deliveries.read(*read_delivered_files(spark, path), quoting=True)
-    return validate_deliveries(deliveries, rules, output, settings)
+    with Deliveries.in_folder(spark, path) as deliveries:
+        return validate_deliveries(deliveries, rules, output, settings)
 
 
 def saved_reports(spark: SparkSession, output: str, carried: bool = True) -> DataFrame:

@@ -65,7 +65,7 @@ def _list_files(spark: SparkSession, path: str) -> DataFrame:
     return listed.join(times.selectExpr("file_id", "CAST(at AS timestamp_ntz) AS arrived_at"), "file_id")
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, Lookup]:
+def _numbered_lines(spark: SparkSession, path: str, working: str) -> tuple[DataFrame, Lookup]:
     """Every ``line`` with its ``line_end``, and the files in which some line leaves a quoted field open."""
     # Spark would hide which line end it has met, and within a quoted field that is part of the value.
     at_returns = f"if(contains(value, {_CR}), split(value, {text(r'(?<=\r)(?!\z)')}), array(value))"
@@ -83,7 +83,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, Lookup]:
         opens=ends_within_quotes("part"),
     )
     # Positions are consecutive within a block. Once written they stay the same for every reader.
-    scanned = storage.write_table(parts.select("file_id", "block", *columns), storage.scratch_folder(spark, "lines"))
+    scanned = storage.write_table(parts.select("file_id", "block", *columns), f"{working}/lines")
     facts = named(first="min(position)", n="count(1)", any_opens="any(opens)")
     blocks = scanned.groupBy("file_id", "block").agg(*facts)
     shift = "sum(n) OVER (PARTITION BY file_id ORDER BY block) - n - first + 1 AS shift"
@@ -111,14 +111,17 @@ def _continued_lines(lines: DataFrame, n_lines: int) -> DataFrame:
     return marks.join(closed, [*file, "row_no"], "left_semi").select(*file, *order, "row_no")
 
 
-def read_delivered_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_delivered_files(spark: SparkSession, path: str, working: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read the ``*.csv`` files below ``path``, compressed or not, in the shape of csv_files and csv_lines.
 
     A file arrived when it was last modified. Large files are read block by block in parallel; each line's number in
     its file follows from the line counts of the blocks before it. A row whose quoted fields hold line breaks becomes
     one ``line`` with those breaks, under the number of its first.
+
+    The lines are read from a snapshot in the folder ``working``, so a sender may replace a file while a job runs.
     """
-    files, (lines, with_open_quotes) = _list_files(spark, storage.require(spark, path)), _numbered_lines(spark, path)
+    files = _list_files(spark, storage.require(spark, path))
+    lines, with_open_quotes = _numbered_lines(spark, path, working or storage.scratch_folder(spark, "delivery"))
     if not with_open_quotes.measures["n_lines"]:
         return files, lines.select("file_id", "line_no", "line")
     continued = _continued_lines(with_open_quotes.join(lines, "left_semi"), with_open_quotes.measures["n_lines"])

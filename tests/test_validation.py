@@ -76,7 +76,8 @@ def test_each_call_is_compared_with_the_last_readable_file(spark, deliver, outpu
 def test_a_newest_file_of_zero_bytes_stops_its_feed(spark, tmp_path, output):
     drop_file(tmp_path / "in" / "good.csv", "x,y\n1.0,2\n", minute=1)
     drop_file(tmp_path / "in" / "100% empty.csv", "", minute=2)
-    validation.validate_folder(spark, str(tmp_path / "in"), RULES, output)
+    reports = validation.validate_folder(spark, str(tmp_path / "in"), RULES, output)
+    assert [row.status for row in reports.orderBy("arrived_at").collect()] == ["readable", "empty"]
     with pytest.raises(GateClosed, match="empty"):
         require_passed(validation.saved_reports(spark, output))
 
