@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,13 +109,22 @@ class Deliveries:
         """The deliveries whose ``file_id`` is in ``files``."""
         return Deliveries(self.headers.join(files, "file_id", "left_semi"), self._lines, self._quoting)
 
+    def stored(self) -> Deliveries:
+        """The same deliveries with their chunks kept, so that several jobs on them share one scan and one shuffle."""
+        kept = copy(self)
+        kept._lines = checkpoint(self._chunks().select("file_id", "lines"))
+        return kept
+
     def _chunks(self, lines: DataFrame | None = None) -> DataFrame:
         """The distinct ``lines`` of each stretch of line numbers, with the file's header.
 
         Copies collapse before the shuffle, a long file is dealt out, and a short one stays together, so that
         its statistics are complete within one task.
         """
-        lines = _text_lines(self._lines if lines is None else lines)
+        lines = self._lines if lines is None else lines
+        if lines.columns == ["file_id", "lines"]:
+            return self._lookup.join(lines)
+        lines = _text_lines(lines)
         if self._lookup.is_small:
             lines = self._lookup.join(lines, "left_semi")
         stretches = lines.groupBy("file_id", *named(stretch=f"line_no div {CHUNK_LINES}"))

@@ -100,7 +100,7 @@ class Chain:
 
     @cached_property
     def deliveries(self) -> Deliveries:
-        return Deliveries.read(self.files, self.lines, self.quoting)
+        return Deliveries.read(self.files, self.lines, self.quoting).stored()
 
     def validate(self, output: str) -> None:
         validate_deliveries(self.deliveries, self.config.rules, output, self.config.validation, self.after)
