@@ -181,8 +181,10 @@ class _Steps:
         runs = run_offsets(local["key"])
         parts = (local[runs[some.start] : runs[some.stop]] for some in portions(np.diff(runs), _CONTEXTS_AT_ONCE))
         settled = np.concatenate([settled, *(self._repeats(spell(found)) for found in parts)])
+        # Both kinds compress best with their like beside them.
+        by_lead = np.argsort(phrases["context"][:, self.parser.depth], kind="stable")
         sent = {
-            False: self.suffix_shards.deal(phrases, self.suffix_shards.of(keys)),
+            False: self.suffix_shards.deal(phrases.take(by_lead), self.suffix_shards.of(keys[by_lead])),
             True: self.packs.deal(settled.take(np.argsort(settled["start"])), np.full(len(settled), pack.number)),
         }
         return pa.concat_tables(own.append_column("is_span", pa.repeat(kind, len(own))) for kind, own in sent.items())
@@ -247,7 +249,7 @@ def _in_packs(documents: DataFrame, pack_bytes: int) -> tuple[DataFrame, Shards,
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 50, pack_bytes: int = 6 << 20, hot_count: int = 1_000
+    documents: DataFrame, min_bytes: int = 50, pack_bytes: int = 6 << 20, hot_count: int | None = None
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also occurs in a document with a smaller id.
 
@@ -256,12 +258,14 @@ def remove_repeats(
     documents, and may overlap. A repeat within one document, or among rows that share an id, stays. Rows without an
     id take no part.
 
-    ``pack_bytes`` is the text that a task parses at once, and a trigger with more than ``hot_count`` occurrences is
-    spread over all shards. Neither changes the result.
+    ``pack_bytes`` is the text that a task parses at once. A trigger with more than ``hot_count`` occurrences, by
+    default a fifth of the phrases that a shard is sized for, is spread over all shards. Neither changes the result.
     """
     packed, packs, n_bytes = _in_packs(identified(documents), pack_bytes)
     suffix_shards = Shards.sized(documents.sparkSession, n_bytes, pack_bytes / _SHARDS_PER_PACK, _SHARDS_PER_PACK)
-    steps = _Steps(Parser(min_bytes), packs, suffix_shards, hot_count)
+    parser = Parser(min_bytes)
+    shard_phrases = 2 * n_bytes // (parser.gap * suffix_shards.count)
+    steps = _Steps(parser, packs, suffix_shards, hot_count or shard_phrases // 5)
 
     texts = packs.gather(packed)
     counts = texts.applyInArrow(lambda rows: steps.count_triggers(rows), BLOCKS)
