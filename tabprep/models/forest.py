@@ -1,96 +1,189 @@
-"""The random forest, grown by MLlib and then converted to the stored form."""
+"""The random forest: all trees grow level by level from one binned copy of the rows.
+
+A level is one Spark query. Tasks count the classes per open node, tried feature and bin; the counts are shuffled by
+node, where the best Gini split is chosen; only those choices are fetched. A row's weight in a tree's bootstrap sample
+is drawn from its id, and counts are whole numbers, so the forest does not depend on how the rows are laid out.
+MLlib's does, as it draws by position, and it keeps its books on one thread between the levels.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.config import ForestSettings
-from tabprep.functions.sql import array, double
-from tabprep.models.estimators import Forest
+from tabprep.limits import TASK_ROWS
+from tabprep.models.estimators import Forest, to_lists, to_matrix
 from tabprep.models.examples import Examples, Fit
 from tabprep.models.store import require_room_for_nodes
-from tabprep.operators.lookup import checkpoint
-from tabprep.sources.storage import working_folder
-
-# Every task ships a histogram for every open node, whatever its rows. So the tasks grow in number with the square
-# root of the rows, until each holds the most that it should.
-_ROOT_ROWS_PER_TASK = 40
-_MOST_TASK_ROWS = 1_000_000
+from tabprep.operators.lookup import checkpoint, union
+from tabprep.session import share
 
-# The histograms that one task fills in a pass; enough for a whole level of a default forest.
-_HISTOGRAM_MB = 256
+# The split points are quantiles of this many random rows.
+_QUANTILE_ROWS = 10_000
 
-# A bootstrap sample of more rows than this is never empty.
-_FEW_ROWS = 100
+# The Arrow batches that a task counts together, and the histogram cells that are searched together.
+_COUNTED_BATCHES = 100
+_PART_CELLS = 1 << 19
 
-# The part of MLlib's saved trees that is read back.
-_SAVED_NODES = (
-    "treeID int, nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, leftChild: int,"
-    " rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
-)
+_SPLITS = "place bigint, tried bigint, cut bigint, is_useful boolean, left array<double>, right array<double>"
 
 
-def fit_forest(examples: Examples, settings: ForestSettings) -> Fit:
-    """Grow Gini trees on bootstrap samples of all rows, trying the square root of the features at each node.
+class _Level(NamedTuple):
+    """The trees so far, laid out as a ``Forest`` whose thresholds are bins, and what the next pass is to count.
 
-    All trees grow level by level from one binned copy of the rows.
+    ``place`` numbers the open nodes from 0 and is -1 for all others; ``tried`` has the features of each open node.
     """
-    most_leaves = min(2**settings.max_depth, examples.n_rows)
-    require_room_for_nodes(examples.rows, settings.n_estimators * (2 * most_leaves - 1), examples.n_classes)
-    grown = RandomForestClassifier(
-        numTrees=settings.n_estimators,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_samples_leaf,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy="sqrt",
-        seed=settings.random_state,
-        cacheNodeIds=True,
-        maxMemoryInMB=_HISTOGRAM_MB,
-    ).fit(checkpoint(_labelled_points(examples)))
-    spark = examples.rows.sparkSession
-    # MLlib gives out the class counts of its nodes only by saving them.
-    with working_folder(spark, "forest") as folder:
-        grown.save(f"{folder}/model")
-        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
-        forest = Forest.from_nodes(_node_table(saved, examples, settings.min_samples_split).toArrow())
-    return Fit(forest, {"n_trees": forest.n_trees, "n_nodes": len(forest.left), "depth": forest.depth})
-
-
-def _labelled_points(examples: Examples) -> DataFrame:
-    """MLlib draws its bootstrap samples by position, so the rows get positions that their ids and number decide."""
-    n_tasks = math.ceil(max(math.sqrt(examples.n_rows) / _ROOT_ROWS_PER_TASK, examples.n_rows / _MOST_TASK_ROWS))
-    width = {"ml_attr": {"num_attrs": examples.n_features}}
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, examples.n_classes)}}
-    return (
-        examples.rows.repartition(n_tasks, "draw")
-        .sortWithinPartitions("draw")
-        .select(
-            array_to_vector("features").alias("features", metadata=width),
-            F.col("class_index").cast("double").alias("label", metadata=classes),
-        )
-    )
 
+    trees: Forest
+    place: np.ndarray
+    tried: np.ndarray
+    tree_keys: np.ndarray
+    n_bins: int
+
+    @property
+    def shape(self) -> tuple[int, int, int, int]:
+        """The histogram of one part of the open nodes: nodes, tried features, bins and classes."""
+        of_node = self.tried.shape[1], self.n_bins, self.trees.shares.shape[1]
+        return max(1, _PART_CELLS // math.prod(of_node)), *of_node
+
+    def count(self, rows: pa.Table, trees: range) -> Iterator[pa.RecordBatch]:
+        """The occupied cells of the histograms of some trees, with their counts."""
+        bins, classes, draws = to_matrix(rows["bins"]), rows["class_index"].to_numpy(), rows["draw"].to_numpy()
+        (_, n_tried, n_bins, n_classes), part_cells, poisson = self.shape, math.prod(self.shape), _poisson_table()
+        for tree in trees:
+            weight = poisson[(draws * self.tree_keys[tree]).view(np.uint64) >> 48]
+            row = np.flatnonzero(weight)
+            node, start = np.full(len(row), tree), row * bins.shape[1]
+            for _ in range(self.trees.depth):
+                goes_right = bins.take(start + self.trees.feature[node]) > self.trees.threshold[node]
+                node = self.trees.left[node] + goes_right
+            row, place = row[self.place[node] >= 0], self.place[node][self.place[node] >= 0]
+            if not len(row):
+                continue
+            own_bins = bins.take(row[:, None] * bins.shape[1] + self.tried[place])
+            attempt = place[:, None] * n_tried + np.arange(n_tried)
+            cell = (attempt * n_bins + own_bins) * n_classes + classes[row, None]
+            cells, counts = np.unique(np.repeat(cell, weight[row], axis=0), return_counts=True)
+            parts, firsts = np.unique(cells // part_cells, return_index=True)
+            pairs = np.split(np.column_stack([cells % part_cells, counts]).astype(np.int32), firsts[1:])
+            yield pa.record_batch({"part": parts.astype(np.int32), "counts": [own.tobytes() for own in pairs]})
+
+    def best_splits(self, batches: Iterator[pa.RecordBatch], min_leaf: int) -> pa.RecordBatch:
+        """Add up the counts of one part, and choose for each of its nodes the first split with the purest sides."""
+        histogram = np.zeros(math.prod(self.shape))
+        for batch in batches:
+            cells, counts = np.frombuffer(b"".join(batch["counts"].to_pylist()), np.int32).reshape(-1, 2).T
+            histogram += np.bincount(cells, counts, len(histogram))
+        first = batch["part"][0].as_py() * self.shape[0]
+        left = histogram.reshape(self.shape)[: len(self.tried) - first].cumsum(axis=2)
+        right = left[:, :, -1:] - left
+        sizes = [np.einsum("...c->...", side) for side in (left, right)]
+        purity = sum(np.einsum("...c,...c", side, side) / np.maximum(n, 1) for side, n in zip((left, right), sizes))
+        gain = np.where(np.minimum(*sizes) >= max(min_leaf, 1), purity - purity[:, :, -1:], 0).reshape(len(left), -1)
+        node, (tried, cut) = np.arange(len(left)), np.divmod(gain.argmax(axis=1), self.n_bins)
+        choice = {"place": first + node, "tried": tried, "cut": cut, "is_useful": gain.max(axis=1) > 1e-9}
+        sides = {"left": to_lists(left[node, tried, cut]), "right": to_lists(right[node, tried, cut])}
+        return pa.record_batch(choice | sides)
+
+
+def _poisson_table() -> np.ndarray:
+    """Maps 16 random bits to how often a row is drawn into a bootstrap sample."""
+    cumulative = np.cumsum([1 / math.e / math.factorial(times) for times in range(10)])
+    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16)
+
+
+def _split_points(examples: Examples, n_bins: int) -> np.ndarray:
+    """Per feature, the upper ends of its bins. They lie between neighbouring values; the last ones are infinite."""
+    drawn = examples.rows.orderBy("draw").select("features").limit(_QUANTILE_ROWS).toArrow()
+    points = np.full((examples.n_features, n_bins), np.inf)
+    for own, values in zip(points, np.sort(to_matrix(drawn["features"]), axis=0).T):
+        distinct, quantiles = np.unique(values), values[np.arange(1, n_bins) * len(values) // n_bins]
+        below = np.flatnonzero(np.isin(distinct[:-1], quantiles) | (len(distinct) <= n_bins))
+        own[: len(below)] = (distinct[below] + distinct[below + 1]) / 2
+    return points
+
+
+def _binned(examples: Examples, points: np.ndarray, n_tasks: int) -> DataFrame:
+    @F.arrow_udf("array<smallint>")
+    def bins_of(features: pa.Array) -> pa.Array:
+        return to_lists(np.column_stack(list(map(np.searchsorted, points, to_matrix(features).T))).astype(np.int16))
 
-def _node_table(saved: DataFrame, examples: Examples, min_samples_split: int) -> DataFrame:
-    """MLlib has no smallest node size for a split; turning smaller nodes into leaves gives the same trees."""
-    counts = f"slice(impurityStats, 1, {examples.n_classes})"
-    if examples.n_rows <= _FEW_ROWS:
-        # A tree whose sample holds no row is one leaf with the shares of all rows.
-        sizes = dict(examples.rows.groupBy("class_index").count().collect())
-        overall = array(double(sizes.get(index, 0)) for index in range(examples.n_classes))
-        counts = f"if(array_max(impurityStats) > 0, {counts}, {overall})"
-    shares = f"aggregate({counts}, 0D, (so_far, n) -> so_far + n, whole -> transform({counts}, n -> n / whole))"
-    return saved.selectExpr(
-        "treeID AS tree_no",
-        "id AS node_no",
-        "split.featureIndex AS feature_index",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        f"if(rawCount < {int(min_samples_split)}, -1, leftChild) AS left_node",
-        "rightChild AS right_node",
-        f"{shares} AS class_shares",
+    rows = examples.rows.select(bins_of("features").alias("bins"), "class_index", "draw")
+    return checkpoint(rows.repartition(n_tasks))
+
+
+def _choose_splits(binned: DataFrame, level: _Level, n_groups: int, min_leaf: int) -> pa.Table:
+    """One pass. Each task's rows are read by ``n_groups`` tasks, which share out the trees."""
+    shared, n_parts = share(binned.sparkSession, level), math.ceil(len(level.tried) / level.shape[0])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.Table.from_batches, batched(batches, _COUNTED_BATCHES)):
+            for group in rows["group"].unique().to_pylist():
+                own = rows.filter(pc.equal(rows["group"], group))
+                yield from shared.value.count(own, range(group, shared.value.trees.n_trees, n_groups))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield shared.value.best_splits(batches, min_leaf)
+
+    groups = union(binned.withColumn("group", F.lit(group)) for group in range(n_groups))
+    parts = groups.mapInArrow(count, "part int, counts binary").repartitionById(n_parts, F.col("part"))
+    splits = parts.groupBy("part").applyInArrow(choose, _SPLITS).toArrow().sort_by("place")
+    shared.destroy()
+    return splits
+
+
+def _grown(level: _Level, splits: pa.Table, settings: ForestSettings) -> Forest:
+    """Append the children of the useful splits. Until the end, ``shares`` holds class counts."""
+    trees, (place, tried, cut, is_useful) = level.trees, (column.to_numpy() for column in splits.columns[:4])
+    node, sides = np.flatnonzero(level.place >= 0)[place], np.stack(list(map(to_matrix, splits.columns[4:])), axis=1)
+    trees.shares[node] = sides.sum(axis=1)
+    is_split = is_useful & (sides.sum(axis=(1, 2)) >= settings.min_samples_split) & (trees.depth < settings.max_depth)
+    parents, children = node[is_split], len(trees.left) + np.arange(2 * is_split.sum())
+    trees.feature[parents] = level.tried[place, tried][is_split]
+    trees.threshold[parents], trees.left[parents] = cut[is_split], children[::2]
+    return trees._replace(
+        depth=trees.depth + bool(len(parents)),
+        tree=np.append(trees.tree, np.repeat(trees.tree[parents], 2)),
+        feature=np.append(trees.feature, np.zeros_like(children)),
+        threshold=np.append(trees.threshold, np.full_like(children, level.n_bins - 1)),
+        left=np.append(trees.left, children),
+        shares=np.vstack([trees.shares, sides[is_split].reshape(-1, sides.shape[2])]),
     )
+
+
+def fit_forest(examples: Examples, settings: ForestSettings) -> Fit:
+    """Grow Gini trees on bootstrap samples of all rows, trying the square root of the features at each node."""
+    n_trees, n_bins, most_leaves = settings.n_estimators, settings.max_bins, min(2**settings.max_depth, examples.n_rows)
+    require_room_for_nodes(examples.rows, n_trees * (2 * most_leaves - 1), examples.n_classes)
+    n_tasks, points = math.ceil(examples.n_rows / TASK_ROWS.of(examples.rows)), _split_points(examples, n_bins)
+    binned = _binned(examples, points, n_tasks)
+    n_groups = min(n_trees, math.ceil(binned.sparkSession.sparkContext.defaultParallelism / n_tasks))
+
+    generator, roots = np.random.default_rng(settings.random_state), np.arange(n_trees)
+    tree_keys, counts = generator.integers(2**63, size=n_trees) | 1, np.zeros((n_trees, examples.n_classes))
+    trees = Forest(n_trees, 0, roots, np.zeros_like(roots), np.full_like(roots, n_bins - 1), roots.copy(), counts)
+    is_open = np.ones(n_trees, bool)
+    while is_open.any():
+        shuffled = generator.random((is_open.sum(), examples.n_features), np.float32).argsort(axis=1, kind="stable")
+        tried = shuffled[:, : math.ceil(math.sqrt(examples.n_features))].copy()
+        level = _Level(trees, np.where(is_open, np.cumsum(is_open) - 1, -1), tried, tree_keys, n_bins)
+        splits = _choose_splits(binned, level, n_groups, settings.min_samples_leaf)
+        trees = _grown(level, splits, settings) if len(splits) else trees
+        is_mixed = ((trees.shares > 0).sum(axis=1) > 1) & (trees.shares.sum(axis=1) >= settings.min_samples_split)
+        is_open = is_mixed & (np.arange(len(is_mixed)) >= len(is_open)) & (trees.depth < settings.max_depth)
+
+    # Of a handful of rows a sample may hold none; such a tree is one leaf with the shares of all samples together.
+    overall = trees.shares[:n_trees].sum(axis=0)
+    counts = np.where(trees.shares.any(axis=1, keepdims=True), trees.shares, overall if overall.any() else 1)
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    forest = trees._replace(threshold=points[trees.feature, trees.threshold], shares=shares)
+    return Fit(forest, {"n_trees": n_trees, "n_nodes": len(forest.left), "depth": forest.depth})

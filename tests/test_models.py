@@ -10,7 +10,7 @@ import pytest
 from pyspark import SparkContext
 
 from tabprep.config import Config, ForestSettings, LogisticSettings, ModelSettings, SvmSettings
-from tabprep.limits import GROUP_ROWS, MAX_NODE_VALUES
+from tabprep.limits import GROUP_ROWS, MAX_NODE_VALUES, TASK_ROWS
 from tabprep.models import examples, forest, logistic, store
 from tabprep.operators import vectors
 from tabprep.operators.scoring import FIELD_TYPES, score_rows
@@ -146,7 +146,7 @@ def test_models_that_are_incomplete_or_too_large_are_not_loaded(spark, odd, tmp_
 
 
 def test_a_forest_too_large_to_load_is_refused_before_it_is_grown(spark, odd, output, monkeypatch):
-    monkeypatch.setattr(forest, "RandomForestClassifier", fail)
+    monkeypatch.setattr(forest, "_binned", fail)
     with session_settings(spark, {MAX_NODE_VALUES.setting: "100"}), pytest.raises(ValueError, match="maxNodeValues"):
         train(spark, odd, output, SMALL_FOREST)
 
@@ -156,7 +156,8 @@ def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         columns = ["array(sin(id), cos(3 * id)) AS features", "int(id % 3) AS class_index", "xxhash64(id) AS draw"]
         rows = examples.Examples(spark.range(30_000, numPartitions=cores).selectExpr(*columns), 30_000, 2, 3)
-        return forest.fit_forest(rows, ForestSettings(max_depth=3)).estimator.to_nodes()
+        with session_settings(spark, {TASK_ROWS.setting: str(2_000 * cores)}):
+            return forest.fit_forest(rows, ForestSettings(max_depth=3)).estimator.to_nodes()
 
     assert nodes(4) == nodes(16)
 
