@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
 from tabprep.functions.sql import named, quoted, total
-from tabprep.operators.lookup import Lookup, checkpoint_and_measure
+from tabprep.operators.lookup import Lookup
 
 
 def _contents(rows: DataFrame, columns: Sequence[str], others: Sequence[str]) -> DataFrame:
@@ -35,10 +35,13 @@ def quality_counts(rows: DataFrame, columns: Sequence[str], key: str) -> DataFra
     content, gaps = list(map(quoted, contents.columns)), total(f"int({quoted(name)} IS NULL)" for name in columns)
     hashed = contents.selectExpr("*", f"xxhash64({', '.join(content)}) AS _hash")
     per_hash = hashed.groupBy(key, "_hash").agg(*named(n_rows="count(1)", n_missing=f"sum({gaps})"))
-    counts, found = checkpoint_and_measure(per_hash.selectExpr("*", "0L AS n_duplicates"), most_rows="max(n_rows)")
-    if (found["most_rows"] or 0) > 1:
-        repeated = counts.where("n_rows > 1").groupBy("_hash").agg(*named(size="sum(n_rows)"))
-        copies = Lookup(repeated, ["_hash"], size="size").join(hashed, "left_semi").groupBy(*content)
+    # The rows without a twin are kept only as one total per key, under a null hash.
+    folded = per_hash.groupBy(key, *named(_hash="if(n_rows > 1, _hash, NULL)"))
+    folded = folded.agg(*named(n_rows="sum(n_rows)", n_missing="sum(n_missing)"))
+    repeated = Lookup(folded, ["_hash"], size="nvl2(_hash, n_rows, 0)", n_hashes="count(_hash)")
+    counts = repeated.table.selectExpr("*", "0L AS n_duplicates")
+    if repeated.measures["n_hashes"]:
+        copies = repeated.join(hashed, "left_semi").groupBy(*content)
         surplus = copies.agg(*named(_surplus="count(1) - 1")).selectExpr(quoted(key), "_surplus AS n_duplicates")
         counts = counts.unionByName(surplus, allowMissingColumns=True)
     return counts.groupBy(key).agg(*named(**{name: f"sum({name})" for name in ("n_rows", "n_duplicates", "n_missing")}))
