@@ -34,6 +34,9 @@ _QUANTILE_ROWS = 10_000
 _COUNTED_BATCHES = 100
 _PART_CELLS = 1 << 19
 
+# Entries are counted in a dense array as long as it has at most this many cells for each of them.
+_CELLS_PER_ENTRY = 4
+
 _SPLITS = "place bigint, tried bigint, cut bigint, is_useful boolean, left array<double>, right array<double>"
 
 
@@ -59,20 +62,21 @@ class _Level(NamedTuple):
         """The occupied cells of the histograms of some trees, with their counts."""
         bins, classes, draws = to_matrix(rows["bins"]), rows["class_index"].to_numpy(), rows["draw"].to_numpy()
         (_, n_tried, n_bins, n_classes), part_cells, poisson = self.shape, math.prod(self.shape), _poisson_table()
+        tried = np.ascontiguousarray(self.tried.T)
         for tree in trees:
             weight = poisson[(draws * self.tree_keys[tree]).view(np.uint64) >> 48]
             row = np.flatnonzero(weight)
             node, start = np.full(len(row), tree), row * bins.shape[1]
             for _ in range(self.trees.depth):
-                goes_right = bins.take(start + self.trees.feature[node]) > self.trees.threshold[node]
-                node = self.trees.left[node] + goes_right
-            row, place = row[self.place[node] >= 0], self.place[node][self.place[node] >= 0]
+                goes_right = bins.take(start + self.trees.feature.take(node)) > self.trees.threshold.take(node)
+                node = self.trees.left.take(node) + goes_right
+            place = self.place.take(node)
+            row, start, place = (values.compress(place >= 0) for values in (row, start, place))
             if not len(row):
                 continue
-            own_bins = bins.take(row[:, None] * bins.shape[1] + self.tried[place])
-            attempt = place[:, None] * n_tried + np.arange(n_tried)
-            cell = (attempt * n_bins + own_bins) * n_classes + classes[row, None]
-            cells, counts = np.unique(np.repeat(cell, weight[row], axis=0), return_counts=True)
+            attempt = place * n_tried + np.arange(n_tried)[:, None]
+            own_bins = bins.take(start + tried.take(place, axis=1))
+            cells, counts = _totals((attempt * n_bins + own_bins) * n_classes + classes.take(row), weight.take(row))
             parts, firsts = np.unique(cells // part_cells, return_index=True)
             pairs = np.split(np.column_stack([cells % part_cells, counts]).astype(np.int32), firsts[1:])
             yield pa.record_batch({"part": parts.astype(np.int32), "counts": [own.tobytes() for own in pairs]})
@@ -95,6 +99,16 @@ class _Level(NamedTuple):
         return pa.record_batch(choice | sides)
 
 
+def _totals(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, with the summed weights of their columns. Only scattered ones need a sort."""
+    first = cells.min()
+    if cells.max() - first > _CELLS_PER_ENTRY * cells.size:
+        return np.unique(np.repeat(cells, weights, axis=1), return_counts=True)
+    counts = np.bincount((cells - first).ravel(), np.tile(weights.astype(float), len(cells)))
+    occupied = np.flatnonzero(counts > 0)
+    return first + occupied, counts.take(occupied).astype(np.int64)
+
+
 def _poisson_table() -> np.ndarray:
     """Maps 16 random bits to how often a row is drawn into a bootstrap sample."""
     cumulative = np.cumsum([1 / math.e / math.factorial(times) for times in range(10)])
@@ -135,7 +149,8 @@ def _choose_splits(binned: DataFrame, level: _Level, n_groups: int, min_leaf: in
         yield shared.value.best_splits(batches, min_leaf)
 
     groups = union(binned.withColumn("group", F.lit(group)) for group in range(n_groups))
-    parts = groups.mapInArrow(count, "part int, counts binary").repartitionById(n_parts, F.col("part"))
+    n_tasks = min(n_parts, binned.sparkSession.sparkContext.defaultParallelism)
+    parts = groups.mapInArrow(count, "part int, counts binary").repartitionById(n_tasks, F.col("part"))
     splits = parts.groupBy("part").applyInArrow(choose, _SPLITS).toArrow().sort_by("place")
     shared.destroy()
     return splits
