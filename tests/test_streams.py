@@ -9,15 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from tabprep.config import Config, ForestSettings, ModelSettings
 from tabprep.models.store import load_models, load_scalers
+from tabprep.operators.lookup import Lookup
 from tabprep.queries.streams import stream_retrain
 from tabprep.sources.tables import DATA_COLUMNS, read_rules, read_table, stream_table
 from tabprep.sources.versions import current_version, version_number
 from tabprep.streaming import runner
 from tabprep.streaming.retraining import Retrainer
 from tabprep.streaming.serving import DriftAlerts, MinuteMetrics, RequestScorer
-from tabprep.streaming.validation import FileGate, RunningProfile, RunValidator
+from tabprep.streaming.validation import FileGate, RunningProfile, RunValidator, _pushable_test
 from tests.odd_tables import sample
-from tests.support import add_file, as_table, assert_matches_sql, assert_stratified, json_lines, load
+from tests.support import add_deliveries, add_file, as_table, assert_matches_sql, assert_stratified, json_lines, load
 
 # Per query: the streamed table, the job, and how to get the job's further arguments.
 JOBS = {
@@ -59,6 +60,16 @@ def test_batches_stops_and_a_replay_change_nothing(spark, odd, tmp_path, output,
     assert_matches_sql(work_off(parts[2]).read(), name, odd)
 
 
+def test_a_late_file_does_not_reopen_the_lines_of_those_in_between(spark, tmp_path, output):
+    for file_id in range(6):
+        add_deliveries(tmp_path, [(file_id, 1, None, "target\n0\n1")])
+    files, lines = (read_table(spark, str(tmp_path), name) for name in ("csv_files", "csv_lines"))
+    wanted = lines.where(_pushable_test(Lookup(files.where("file_id IN (0, 5)"), ["file_id"], n_files="count(1)")))
+    assert len(wanted.collect()) == 6
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 6
+
+
 def test_the_served_forest_comes_from_the_newest_trainable_run(spark, tables):
     def is_trainable(run):
         sizes = run.target.value_counts()
