@@ -52,7 +52,7 @@ _SPAN = np.dtype([("start", "i8"), ("length", "i2"), ("shift", "i8"), ("pack", "
 
 _PARSED_BYTES = 1 << 18
 _CONTEXTS_AT_ONCE = 1 << 16
-_SHARDS_PER_PACK = 8
+_PARTS_PER_SHARD = 8
 _ENDING_BYTES = 32
 
 # What a document weighs in a pack besides its text.
@@ -76,15 +76,16 @@ class _Pack:
 
 @dataclass(frozen=True)
 class _Steps:
+    """There are as many shards as packs. A shard is sorted in parts, which travel together to keep blocks large."""
+
     parser: Parser
     packs: Shards
-    suffix_shards: Shards
     hot_count: int
 
     @property
     def _phrase(self) -> np.dtype:
         context = ("context", "u1", self.parser.context_bytes)
-        return np.dtype([context, ("doc_id", "i8"), ("start", "i8"), ("pack", "i4")])
+        return np.dtype([context, ("doc_id", "i8"), ("start", "i8"), ("pack", "i4"), ("part", "u1")])
 
     def _parse(self, pack: _Pack) -> np.ndarray:
         parser, found = self.parser, []
@@ -176,21 +177,24 @@ class _Steps:
         others, hot_keys = of_triggers(~shared["is_local"]), shared["key"][shared["count"] > self.hot_count]
         thinned = (self._thin_out(spell, found, hot_keys) for found in _chunks(others, _CONTEXTS_AT_ONCE))
         settled, phrases, keys = map(np.concatenate, zip(*chain.from_iterable(thinned)))
+        phrases["part"] = keys % _PARTS_PER_SHARD
 
         local = of_triggers(shared["is_local"])
         runs = run_offsets(local["key"])
         parts = (local[runs[some.start] : runs[some.stop]] for some in portions(np.diff(runs), _CONTEXTS_AT_ONCE))
         settled = np.concatenate([settled, *(self._repeats(spell(found)) for found in parts)])
         # Both kinds compress best with their like beside them.
-        by_lead = np.argsort(phrases["context"][:, self.parser.depth], kind="stable")
+        by_lead = np.lexsort([phrases["start"], phrases["context"][:, self.parser.depth]])
         sent = {
-            False: self.suffix_shards.deal(phrases.take(by_lead), self.suffix_shards.of(keys[by_lead])),
+            False: self.packs.deal(phrases.take(by_lead), self.packs.of(keys[by_lead])),
             True: self.packs.deal(settled.take(np.argsort(settled["start"])), np.full(len(settled), pack.number)),
         }
         return pa.concat_tables(own.append_column("is_span", pa.repeat(kind, len(own))) for kind, own in sent.items())
 
     def find_repeats(self, blocks: pa.Table) -> pa.Table:
-        spans = self._repeats(unpack(blocks.filter(pc.invert(blocks["is_span"])), self._phrase))
+        phrases = unpack(blocks.filter(pc.invert(blocks["is_span"])), self._phrase)
+        spans = np.concatenate([self._repeats(phrases[phrases["part"] == part]) for part in range(_PARTS_PER_SHARD)])
+        spans = spans.take(np.argsort(spans["start"]))
         settled = blocks.filter(blocks["is_span"]).drop_columns("is_span")
         return pa.concat_tables([self.packs.deal(spans, spans["pack"]), settled], promote_options="permissive")
 
@@ -259,13 +263,12 @@ def remove_repeats(
     id take no part.
 
     ``pack_bytes`` is the text that a task parses at once. A trigger with more than ``hot_count`` occurrences, by
-    default a fifth of the phrases that a shard is sized for, is spread over all shards. Neither changes the result.
+    default a fifth of the phrases that are sorted at once, is spread over all shards. Neither changes the result.
     """
     packed, packs, n_bytes = _in_packs(identified(documents), pack_bytes)
-    suffix_shards = Shards.sized(documents.sparkSession, n_bytes, pack_bytes / _SHARDS_PER_PACK, _SHARDS_PER_PACK)
     parser = Parser(min_bytes)
-    shard_phrases = 2 * n_bytes // (parser.gap * suffix_shards.count)
-    steps = _Steps(parser, packs, suffix_shards, hot_count or shard_phrases // 5)
+    part_phrases = 2 * n_bytes // (parser.gap * packs.count * _PARTS_PER_SHARD)
+    steps = _Steps(parser, packs, hot_count or part_phrases // 5)
 
     texts = packs.gather(packed)
     counts = texts.applyInArrow(lambda rows: steps.count_triggers(rows), BLOCKS)
@@ -273,5 +276,5 @@ def remove_repeats(
     phrases = texts.cogroup(packs.gather(shared)).applyInArrow(
         lambda own, triggers: steps.send_phrases(own, triggers), f"{BLOCKS}, is_span boolean"
     )
-    spans = suffix_shards.gather(phrases).applyInArrow(lambda rows: steps.find_repeats(rows), BLOCKS)
+    spans = packs.gather(phrases).applyInArrow(lambda rows: steps.find_repeats(rows), BLOCKS)
     return texts.cogroup(packs.gather(spans)).applyInArrow(_cut_out, _RESULT)

@@ -90,6 +90,13 @@ def test_patchworks_of_shared_passages_over_many_packs(spark, length, hot_count)
     assert_like_brute_force(spark, pairs, length, pack_bytes=3000, hot_count=hot_count)
 
 
+@pytest.mark.parametrize("length", [50, 51])
+def test_a_shortest_repeat_is_found_wherever_its_trigger_stands(spark, length):
+    source = Prose().text(80).replace("é", "e")
+    quotes = [(1 + at, f"<{at:020}{source[at : at + length]}{at:<20}>") for at in range(0, 300, 7)]
+    assert_like_brute_force(spark, [(0, source), *quotes], length, pack_bytes=1000, hot_count=1000)
+
+
 def test_very_long_texts(spark):
     text = Prose().text(120_000)
     runs = [(3, "=" * 300_000 + "a"), (4, "=" * 200_000 + "b"), (0, "=" * 50)]
