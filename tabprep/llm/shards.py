@@ -1,13 +1,15 @@
 """Shuffles of very many tiny records, such as one per word of a corpus.
 
 As Spark rows they would outweigh the text several times. A task therefore sends each shard one row that holds all
-its records for that shard, as a compressed NumPy record array.
+its records for that shard, as a compressed NumPy record array. Records mostly leave in the order of their documents,
+so a field ``doc_id`` is compressed as the steps between neighbours, which stay small however many shards there are.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,10 @@ def pack(flat: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
     n_blocks = len(offsets) - 1
     compressed = flat.nbytes > n_blocks * _FEWEST_COMPRESSED_BYTES
     if compressed:
+        if "doc_id" in flat.dtype.names:
+            doc_ids, flat = flat["doc_id"], flat.copy()
+            flat["doc_id"][1:] -= doc_ids[:-1]
+            flat["doc_id"][offsets[:-1]] = doc_ids[offsets[:-1]]
         # The same byte of neighbouring records is often equal, so the bytes are stored plane by plane.
         compressor, matrix = zstandard.ZstdCompressor(level=1), flat.view(np.uint8).reshape(len(flat), -1)
         blocks = pa.array([compressor.compress(block.T.tobytes()) for block in np.split(matrix, offsets[1:-1])])
@@ -54,6 +60,9 @@ def unpack(blocks: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
         parts.append(np.frombuffer(decompressor.decompress(block), np.uint8).reshape(layout.itemsize, -1).T)
     result = np.empty(sum(map(len, parts)), layout)
     np.concatenate(parts, out=result.view(np.uint8).reshape(-1, layout.itemsize))
+    if "doc_id" in layout.names:
+        for start, stop in pairwise(accumulate(map(len, parts))):
+            result["doc_id"][start:stop] = result["doc_id"][start:stop].cumsum()
     return result
 
 

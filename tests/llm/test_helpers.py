@@ -31,6 +31,15 @@ def test_records_reach_their_shards_unchanged(n_records):
     assert sorted(unpack(blocks, layout).tolist()) == [(key, key % 200) for key in keys]
 
 
+def test_any_document_ids_survive_a_mix_of_plain_and_compressed_blocks():
+    layout, shards = np.dtype([("key", "i8"), ("doc_id", "i8")]), Shards(3, 3)
+    doc_ids = np.concatenate([np.arange(3000) // 7, np.tile([2**63 - 1, -(2**63), 0, -1], 100)])
+    sent = records(layout, key=np.arange(len(doc_ids)), doc_id=doc_ids)
+    dealt = [shards.deal(some, shards.of(some["key"])) for some in np.split(sent, [2000, 2005])]
+    assert [blocks["compressed"][0].as_py() for blocks in dealt] == [True, False, True]
+    assert sorted(unpack(pa.concat_tables(dealt), layout).tolist()) == list(enumerate(doc_ids))
+
+
 def test_a_row_beyond_the_limit_is_a_portion_of_its_own():
     assert list(portions(np.array([2, 0, 3, 9, 0, 1]), 5)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
 
