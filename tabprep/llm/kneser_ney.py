@@ -8,7 +8,9 @@ In logarithms this telescopes. Every stored n-gram gets one *weight*: the log of
 off, plus the log of its own ``backoff`` as a context. The log-probability of a text is then a constant per token plus
 the weights of all its n-grams of all orders, and an n-gram that is not stored adds nothing.
 
-An n-gram is one integer, with ``63 // order`` bits for each word's id and the last word in the lowest bits.
+An n-gram is a row of ``order`` word ids, the last word first; a shorter one is filled with 0. Tasks look it up by a
+64-bit hash, its *key*. The vocabulary has no bound. Its *head*, the most frequent words, is broadcast and numbered by
+rank, which keeps shuffles small. Its *tail*, all other known words, is a table to join with; a hash is their id.
 """
 
 from __future__ import annotations
@@ -26,11 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.sql import double, named
-from tabprep.llm.arrays import offsets_of, portions, ranges, row_sums, run_offsets, sums_by_key, text_portions
+from tabprep.llm.arrays import flat_values, mix, offsets_of, portions, ranges, row_sums, run_offsets, text_portions
 from tabprep.llm.corpus import shuffles_released, store
 from tabprep.llm.shards import BLOCKS, Shards, pack, records, unpack
 from tabprep.llm.words import hash_words
-from tabprep.operators.lookup import union
+from tabprep.operators.lookup import Lookup, union
 from tabprep.sources.storage import working_folder
 
 START, END, UNKNOWN = 1, 2, 3
@@ -40,10 +42,11 @@ WEIGHT_UNIT = 2.0**-24
 
 COUNTED_BYTES = 4 << 20
 
-# ``count`` is what the model is estimated from: occurrences for the highest order, distinct preceding words below.
-_COUNT = np.dtype([("ngram", "i8"), ("count", "i8"), ("seen", "i8")])
-_TALLIES = "compressed boolean, records binary, counts_of_counts array<bigint>"
-_SHARES = "ngram bigint, seen bigint, odds float, backoff float, context_seen bigint"
+_MAX_ORDER = 5
+_KEY_FACTORS = mix(np.arange(_MAX_ORDER)).view(np.int64) | 1
+
+_TALLIES = "compressed boolean, records binary, counts_of_counts array<bigint>, total bigint"
+_SHARES = "seen bigint, odds float, backoff float, context_seen bigint"
 _BLOCK_RECORDS = 1 << 16
 
 # The customary discounts for counts of 1, 2 and more, where the text is too small to estimate them.
@@ -54,63 +57,116 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 class NgramSettings:
     """``min_count`` is the usual cutoff: rarer words are unknown, and rarer n-grams leave their mass to the backoff.
 
-    The vocabulary is the most frequent words, at most ``max_words`` and as many as the order leaves bits for.
     The unknown word stands for all that were left out, and for ``unseen_words`` more that the trusted text lacks.
-    ``shard_ngrams`` is how many n-grams a task holds at once; it does not change the model.
+    ``broadcast_words`` is how many words the head holds at most, and ``shard_ngrams`` how many n-grams a task holds
+    at once; neither changes the model.
     """
 
     order: int = 3
     min_count: int = 2
-    max_words: int = 1_000_000
+    broadcast_words: int = 1_000_000
     unseen_words: int = 100_000
     shard_ngrams: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if not 2 <= self.order <= 5:
-            raise ValueError("order must lie between 2 and 5")
+        if not 2 <= self.order <= _MAX_ORDER:
+            raise ValueError(f"order must lie between 2 and {_MAX_ORDER}")
 
     @property
-    def bits(self) -> int:
-        return 63 // self.order
+    def columns(self) -> list[str]:
+        """The columns that hold an n-gram in a table."""
+        return [f"word_{back}" for back in range(self.order)]
+
+    def schema(self, others: str) -> str:
+        return ", ".join([*(f"{name} bigint" for name in self.columns), others])
+
+    def layout(self, *others: str) -> np.dtype:
+        """Records of an ``ngram`` and some integers."""
+        return np.dtype([("ngram", "i8", (self.order,)), *((name, "i8") for name in others)])
+
+    def to_columns(self, ngrams: np.ndarray) -> dict[str, np.ndarray]:
+        return dict(zip(self.columns, np.ascontiguousarray(ngrams.T)))
+
+    def from_columns(self, rows: pa.Table) -> np.ndarray:
+        return np.column_stack([rows[name].to_numpy() for name in self.columns])
+
+
+def keys_of(ngrams: np.ndarray) -> np.ndarray:
+    """Filling adds nothing to a key, so the first columns of n-grams give the keys of their suffixes."""
+    return ngrams @ _KEY_FACTORS[: ngrams.shape[1]]
+
 
-    def mask(self, order: int) -> int:
-        """Keeps the last ``order`` words of an n-gram."""
-        return (1 << self.bits * order) - 1
+def suffixes_of(ngrams: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` words of each n-gram."""
+    return ngrams * (np.arange(ngrams.shape[1]) < order)
+
+
+def sums_by_ngram(ngrams: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams, followed by each integer column's sums."""
+    keys = keys_of(ngrams)
+    order = np.argsort(keys)
+    offsets = run_offsets(keys[order])
+    return ngrams[order[offsets[:-1]]], *(row_sums(column[order], offsets) for column in columns)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known words as a broadcast index of their hashes, the most frequent first."""
+    """``head`` is a broadcast index of word hashes, the most frequent first. ``n_known`` includes the tail."""
 
     settings: NgramSettings
-    words: Broadcast
+    head: Broadcast
     n_known: int
     n_left_out: int
     n_tokens: int
 
-    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The highest-order n-grams and their offsets: per text the opening context, one per word, and the end."""
-        order, (hashes, word_offsets) = self.settings.order, hash_words(texts, fold_case=False, punctuation=True)
-        n_words = np.diff(word_offsets)
+    def with_tail_words(self, texts: DataFrame, tail: Lookup | None) -> DataFrame:
+        """Add ``tail_words``, the words of the tail that each ``text`` holds."""
+        if tail is None:
+            return texts.withColumn("tail_words", F.lit(None).cast("array<bigint>"))
+
+        def beyond_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (batch[part] for batch in batches for part in text_portions(batch["text"], COUNTED_BYTES)):
+                hashes, offsets = hash_words(rows["text"], fold_case=False, punctuation=True)
+                places = np.flatnonzero(self.head.value.get_indexer(hashes) < 0)
+                text_keys = rows["text_key"].take(np.searchsorted(offsets, places, "right") - 1)
+                pairs = pa.table({"text_key": text_keys, "word": hashes[places]})
+                yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+
+        keyed = texts.withColumn("text_key", F.xxhash64("text"))
+        with shuffles_released(texts.sparkSession), working_folder(texts.sparkSession, "words") as folder:
+            asked = store(keyed.mapInArrow(beyond_head, "text_key bigint, word bigint"), f"{folder}/asked")
+            known = tail.join(asked, "left_semi").groupBy("text_key").agg(*named(tail_words="collect_set(word)"))
+            by_text = Lookup(known, ["text_key"])
+        return by_text.join(keyed, "left").drop("text_key")
+
+    def ngrams(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The highest-order n-grams and their offsets: per text the opening context, one per word, and the end.
+
+        ``rows`` has ``text`` and ``tail_words``.
+        """
+        order, (hashes, word_offsets) = self.settings.order, hash_words(rows["text"], fold_case=False, punctuation=True)
+        words, n_words = self.head.value.get_indexer(hashes) + UNKNOWN + 1, np.diff(word_offsets)
+        others = np.flatnonzero(words == UNKNOWN)
+        in_tail = others[np.isin(hashes[others], flat_values(rows["tail_words"])[0])]
+        words[in_tail] = hashes[in_tail]
         padded = offsets_of(n_words + order + 1)
         ids = np.full(padded[-1], START)
-        ids[ranges(padded[:-1] + order, n_words)] = self.words.value.get_indexer(hashes) + UNKNOWN + 1
+        ids[ranges(padded[:-1] + order, n_words)] = words
         ids[padded[1:] - 1] = END
-        ngrams = ids.copy()
-        for back in range(1, order):
-            ngrams[back:] |= ids[:-back] << self.settings.bits * back
-        return ngrams[ranges(padded[:-1] + order - 1, n_words + 2)], offsets_of(n_words + 2)
+        lasts = ranges(padded[:-1] + order - 1, n_words + 2)
+        return np.column_stack([ids.take(lasts - back) for back in range(order)]), offsets_of(n_words + 2)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per stored ``ngram``, with its ``weight`` and how often it was ``seen``.
+    """``weights`` has a row per stored n-gram, with its ``weight`` and how often it was ``seen``.
 
     ``token_weight`` is the constant of every predicted token. ``unknown_weight`` shares the probability of the
-    unknown word among all the words that it stands for.
+    unknown word among all the words that it stands for. ``tail`` is ``None`` if the head holds every known word.
     """
 
     vocabulary: Vocabulary
+    tail: Lookup | None
     weights: DataFrame
     token_weight: float
     unknown_weight: float
@@ -123,7 +179,7 @@ def most_seen(rows: DataFrame, at_most: int) -> DataFrame:
     return rows.where(f"seen > {too_low or 0}")
 
 
-def _vocabulary(texts: DataFrame, settings: NgramSettings) -> Vocabulary:
+def _vocabulary(texts: DataFrame, settings: NgramSettings) -> tuple[Vocabulary, Lookup | None]:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for portion in text_portions(rows["text"], 2 * COUNTED_BYTES):
@@ -134,11 +190,15 @@ def _vocabulary(texts: DataFrame, settings: NgramSettings) -> Vocabulary:
     counts = texts.mapInArrow(count_words, "word bigint, seen bigint").groupBy("word").agg(*named(seen="sum(seen)"))
     with working_folder(spark, "words") as folder:
         counts = store(counts, f"{folder}/counts")
-        n_distinct, n_tokens = counts.selectExpr("count(1)", "coalesce(sum(seen), 0)").first()
-        capacity = min(settings.max_words, settings.mask(1) - UNKNOWN)
-        known = most_seen(counts.where(f"seen >= {settings.min_count}"), capacity).toArrow()
-    words = pd.Index(known.sort_by([("seen", "descending"), ("word", "ascending")])["word"].to_numpy())
-    return Vocabulary(settings, spark.sparkContext.broadcast(words), len(words), n_distinct - len(words), n_tokens)
+        is_known = f"seen >= {settings.min_count}"
+        sizes = counts.selectExpr("count(1)", f"count_if({is_known})", "coalesce(sum(seen), 0)")
+        (n_distinct, n_known, n_tokens), known = sizes.first(), counts.where(is_known)
+        head = most_seen(known, settings.broadcast_words).toArrow()
+        head = head.sort_by([("seen", "descending"), ("word", "ascending")])
+        rarer = known.where(f"seen < {head['seen'][-1].as_py()}") if len(head) else known
+        tail = Lookup(rarer.select("word"), ["word"]) if len(head) < n_known else None
+    words = spark.sparkContext.broadcast(pd.Index(head["word"].to_numpy()))
+    return Vocabulary(settings, words, n_known, n_distinct - n_known, n_tokens), tail
 
 
 def _discounts(counts_of_counts: Sequence[int | None]) -> tuple[float, ...]:
@@ -152,76 +212,100 @@ def _discounts(counts_of_counts: Sequence[int | None]) -> tuple[float, ...]:
 
 @dataclass(frozen=True)
 class _Counting:
-    """The tasks that count n-grams. They are sharded by context, which has at most one entry per known word."""
+    """The tasks that count n-grams. They are sharded by context, which has at most one entry per known word.
+
+    Single words all have the same, empty context, so they are sharded by themselves.
+    """
 
     vocabulary: Vocabulary
     shards: Shards
 
-    def _contexts(self, ngrams: np.ndarray) -> np.ndarray:
-        return ngrams >> self.vocabulary.settings.bits
+    @property
+    def _layout(self) -> np.dtype:
+        """The model is estimated from ``count``: occurrences for the highest order, distinct preceding words below."""
+        return self.vocabulary.settings.layout("count", "seen")
+
+    def _groups(self, ngrams: np.ndarray) -> np.ndarray:
+        return np.where(ngrams[:, 1] == 0, ngrams[:, 0], keys_of(ngrams[:, 1:]))
+
+    def _read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for blocks in batches:
+            for portion in text_portions(blocks["records"], COUNTED_BYTES // 2):
+                yield unpack(blocks[portion], self._layout)
+
+    def _summed(self, *fields: np.ndarray) -> np.ndarray:
+        return records(self._layout, **dict(zip(self._layout.names, sums_by_ngram(*fields))))
 
-    def _send(self, ngrams: np.ndarray, count: np.ndarray, seen: np.ndarray) -> list[pa.RecordBatch]:
-        counted = records(_COUNT, ngram=ngrams, count=count, seen=seen)
-        return self.shards.deal(counted, self.shards.of(self._contexts(ngrams))).to_batches()
+    def _send(self, ngrams: np.ndarray, seen: np.ndarray) -> list[pa.RecordBatch]:
+        counted = _by_context(self._summed(ngrams, np.ones_like(seen), seen))
+        return self.shards.deal(counted, self.shards.of(self._groups(counted["ngram"]))).to_batches()
 
     def in_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for portion in text_portions(rows["text"], COUNTED_BYTES):
-                ngrams, offsets = self.vocabulary.ngrams(rows["text"][portion])
-                distinct, counts = np.unique(np.delete(ngrams, offsets[:-1]), return_counts=True)
-                yield from self._send(distinct, counts, counts)
+                ngrams, offsets = self.vocabulary.ngrams(rows[portion])
+                ngrams = np.delete(ngrams, offsets[:-1], axis=0)
+                yield from self._send(ngrams, np.ones(len(ngrams), int))
 
     def continuations(self, tallies: DataFrame, order: int) -> DataFrame:
         """The counts of an order, from the tallies of the one above."""
-        mask = self.vocabulary.settings.mask(order)
 
         def count_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for longer in _read_tallies(batches):
-                yield from self._send(*sums_by_key(longer["ngram"] & mask, np.ones(len(longer), int), longer["seen"]))
+            for longer in self._read(batches):
+                yield from self._send(suffixes_of(longer["ngram"], order), longer["seen"])
 
         return tallies.mapInArrow(count_suffixes, BLOCKS)
 
     def tally(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up one shard as its blocks arrive, and store it sorted, in blocks of whole contexts."""
-        counted = np.empty(0, _COUNT)
-        for arrived in _read_tallies(blocks):
-            both = np.concatenate([counted, arrived])
-            counted = records(_COUNT, **dict(zip(_COUNT.names, sums_by_key(*(both[name] for name in _COUNT.names)))))
-        contexts = run_offsets(self._contexts(counted["ngram"]))
-        for portion in portions(np.diff(contexts), _BLOCK_RECORDS):
-            block = counted[contexts[portion.start] : contexts[portion.stop]]
-            low_counts = np.bincount(np.minimum(block["count"], 5), minlength=5)[1:5]
-            yield pa.record_batch({**pack(block, np.array([0, len(block)])), "counts_of_counts": [low_counts]})
+        counted = np.empty(0, self._layout)
+        for arrived in self._read(blocks):
+            counted = np.concatenate([counted, arrived])
+            counted = self._summed(*(counted[name] for name in self._layout.names))
+        counted = _by_context(counted)
+        groups = run_offsets(self._groups(counted["ngram"]))
+        for portion in portions(np.diff(groups), _BLOCK_RECORDS):
+            block = counted[groups[portion.start] : groups[portion.stop]]
+            counts_of_counts = np.bincount(np.minimum(block["count"], 5), minlength=6)[1:]
+            sums = {"counts_of_counts": [counts_of_counts], "total": [block["count"].sum()]}
+            yield pa.record_batch(pack(block, np.array([0, len(block)])) | sums)
 
     def shares(self, tallies: DataFrame, order: int) -> DataFrame:
         """The kept n-grams with ``backoff`` and ``odds``, own / backoff. A context's first has ``context_seen``."""
-        low_counts = tallies.selectExpr(*(f"sum(counts_of_counts[{index}])" for index in range(4))).first()
-        discounts, min_count = np.array([0, *_discounts(low_counts)]), self.vocabulary.settings.min_count
+        sums = tallies.selectExpr(*(f"sum(counts_of_counts[{index}])" for index in range(5)), "sum(total)").first()
+        *counts_of_counts, grand_total = (value or 0 for value in sums)
+        discounts, settings = np.array([0, *_discounts(counts_of_counts[:4])]), self.vocabulary.settings
+        all_discounts = discounts[[1, 2, 3, 3, 3]] @ counts_of_counts
 
         def discount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for counted in _read_tallies(batches):
-                count, offsets = counted["count"], run_offsets(self._contexts(counted["ngram"]))
-                is_kept = (counted["seen"] >= min_count) | (order == 1)
+            for counted in self._read(batches):
+                count, offsets = counted["count"], run_offsets(self._groups(counted["ngram"]))
+                is_kept = (counted["seen"] >= settings.min_count) | (order == 1)
                 given_up = np.where(is_kept, discounts[np.minimum(count, 3)], count)
                 context = np.searchsorted(offsets, np.flatnonzero(is_kept), "right") - 1
                 left_over, is_first = np.add.reduceat(given_up, offsets[:-1])[context], np.diff(context, prepend=-1) > 0
+                total = row_sums(count, offsets)[context]
+                if order == 1:
+                    # The empty context spans all shards.
+                    left_over[:], total[:] = all_discounts, grand_total
                 yield pa.record_batch(
                     {
-                        "ngram": counted["ngram"][is_kept],
+                        **settings.to_columns(counted["ngram"][is_kept]),
                         "seen": counted["seen"][is_kept],
                         "odds": ((count - given_up)[is_kept] / left_over).astype(np.float32),
-                        "backoff": (left_over / row_sums(count, offsets)[context]).astype(np.float32),
+                        "backoff": (left_over / total).astype(np.float32),
                         "context_seen": row_sums(counted["seen"], offsets)[context] * is_first,
                     }
                 )
 
-        return tallies.mapInArrow(discount, _SHARES)
+        return tallies.mapInArrow(discount, settings.schema(_SHARES))
 
 
-def _read_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for blocks in batches:
-        for portion in text_portions(blocks["records"], COUNTED_BYTES // 2):
-            yield unpack(blocks[portion], _COUNT)
+def _by_context(counted: np.ndarray) -> np.ndarray:
+    """Sort records by their words from first to last, which keeps a context together and compresses well."""
+    # Narrow integers sort much faster.
+    words = [ids.astype(np.min_scalar_type(ids.max(initial=0))) for ids in counted["ngram"].view(np.uint64).T]
+    return counted.take(np.lexsort(words))
 
 
 def _shares_by_order(texts: DataFrame, vocabulary: Vocabulary, folder: str) -> dict[int, DataFrame]:
@@ -248,14 +332,16 @@ def _shares_by_order(texts: DataFrame, vocabulary: Vocabulary, folder: str) -> d
 def _terms(shares: dict[int, DataFrame], settings: NgramSettings, uniform: float) -> DataFrame:
     """Both terms of the weights, interpolated from the lowest order up. A stored n-gram's suffix is stored too."""
     terms, level = [], shares[1].select("*", *named(shorter=double(uniform)))
+    words = settings.columns
+    context = dict(zip(words, [*words[1:], "0L"]))
     for order in range(1, settings.order + 1):
-        terms.append(level.selectExpr("ngram", "log1p(odds / shorter) AS weight", "seen"))
+        terms.append(level.selectExpr(*words, "log1p(odds / shorter) AS weight", "seen"))
         if order < settings.order:
             longer = shares[order + 1]
-            as_context = named(ngram=f"shiftright(ngram, {settings.bits})", weight="ln(backoff)", seen="context_seen")
+            as_context = named(**context, weight="ln(backoff)", seen="context_seen")
             terms.append(longer.where("context_seen > 0").select(*as_context))
-            suffixes = level.selectExpr("ngram AS suffix", "float(backoff * (double(odds) + shorter)) AS shorter")
-            level = longer.select("*", *named(suffix=f"ngram & {settings.mask(order)}")).join(suffixes, "suffix")
+            suffixes = level.selectExpr(*words[:order], "float(backoff * (double(odds) + shorter)) AS shorter")
+            level = longer.join(suffixes, words[:order])
     return union(terms).withColumn("weight", F.expr(f"bigint(rint(weight / {double(WEIGHT_UNIT)}))"))
 
 
@@ -269,12 +355,12 @@ def train_language_model(trusted: DataFrame, settings: NgramSettings = NgramSett
     with shuffles_released(spark), working_folder(spark, "terms") as folder:
         with working_folder(spark, "counts") as counts_folder:
             texts = store(trusted.select(F.col("text").cast("string")).distinct(), f"{counts_folder}/texts")
-            vocabulary = _vocabulary(texts, settings)
-            shares = _shares_by_order(texts, vocabulary, counts_folder)
+            vocabulary, tail = _vocabulary(texts, settings)
+            shares = _shares_by_order(vocabulary.with_tail_words(texts, tail), vocabulary, counts_folder)
             # Besides the known words, the end of a text and the unknown word can be predicted.
             uniform = 1 / (vocabulary.n_known + 2)
             backoff = shares[1].agg(F.max("backoff")).first()[0] or 1.0
             terms = store(_terms(shares, settings, uniform), f"{folder}/terms")
-        weights = store(terms.groupBy("ngram").agg(*named(weight="sum(weight)", seen="max(seen)")))
+        weights = store(terms.groupBy(*settings.columns).agg(*named(weight="sum(weight)", seen="max(seen)")))
     n_unknown = max(vocabulary.n_left_out + settings.unseen_words, 1)
-    return LanguageModel(vocabulary, weights, math.log(backoff * uniform), -math.log(n_unknown))
+    return LanguageModel(vocabulary, tail, weights, math.log(backoff * uniform), -math.log(n_unknown))

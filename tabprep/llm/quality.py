@@ -23,12 +23,20 @@ from pyspark.sql import functions as F
 from tabprep.functions.sql import double, named
 from tabprep.llm.arrays import owners, row_sums, sums_by_key, text_portions
 from tabprep.llm.corpus import identified, sample_texts, shuffles_released, store, text_bytes
-from tabprep.llm.kneser_ney import COUNTED_BYTES, UNKNOWN, WEIGHT_UNIT, LanguageModel, Vocabulary, most_seen
+from tabprep.llm.kneser_ney import (
+    COUNTED_BYTES,
+    UNKNOWN,
+    WEIGHT_UNIT,
+    LanguageModel,
+    Vocabulary,
+    keys_of,
+    most_seen,
+    suffixes_of,
+    sums_by_ngram,
+)
 from tabprep.llm.shards import BLOCKS, Shards, records, unpack
 from tabprep.operators.lookup import Lookup, checkpoint, union
 
-_QUESTION = np.dtype([("ngram", "i8"), ("doc_id", "i8")])
-_WEIGHT = np.dtype([("ngram", "i8"), ("weight", "i8")])
 _SUM = np.dtype([("doc_id", "i8"), ("weight", "i8"), ("n_tokens", "i8")])
 
 # An n-gram that occurs this often in this many random documents counts as frequent among the documents.
@@ -44,7 +52,7 @@ _CELLS = 10_000
 
 @dataclass(frozen=True)
 class _Scorer:
-    """The tasks of the join. ``frequent`` is an index of n-grams with their weights, and a last weight of 0."""
+    """The tasks of the join. ``frequent`` is an index of n-gram keys with their weights, and a last weight of 0."""
 
     vocabulary: Vocabulary
     frequent: Broadcast
@@ -53,11 +61,11 @@ class _Scorer:
     shards: Shards
 
     def _route(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per n-gram: the weight of its frequent suffixes, and the shortest other one, or 0 if it has none."""
+        """Per n-gram: the weight of its frequent suffixes, and the key of the shortest other one, or else 0."""
         settings, (index, weights) = self.vocabulary.settings, self.frequent.value
-        known, rare, undecided = np.zeros_like(ngrams), np.zeros_like(ngrams), np.arange(len(ngrams))
+        (known, rare), undecided = np.zeros((2, len(ngrams)), np.int64), np.arange(len(ngrams))
         for order in range(1, settings.order + 1):
-            suffixes = ngrams[undecided] & settings.mask(order)
+            suffixes = keys_of(ngrams[:, :order])[undecided]
             found = index.get_indexer(suffixes)
             known[undecided] += weights[found]
             rare[undecided] = suffixes * (found < 0)
@@ -65,32 +73,35 @@ class _Scorer:
         return known, rare
 
     def send_weights(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _WEIGHT_BATCHES):
-            ngrams, weights = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+        settings = self.vocabulary.settings
+        for rows in map(pa.Table.from_batches, batched(batches, _WEIGHT_BATCHES)):
+            ngrams = settings.from_columns(rows)
             _, rare = self._route(ngrams)
-            stored = records(_WEIGHT, ngram=ngrams, weight=weights)[rare != 0]
+            stored = records(settings.layout("weight"), ngram=ngrams, weight=rows["weight"].to_numpy())[rare != 0]
             yield from self.shards.deal(stored, self.shards.of(rare[rare != 0])).to_batches()
 
     def send_questions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of questions, and blocks that carry what the documents' own task has added up."""
+        layout = self.vocabulary.settings.layout("doc_id")
         for rows in (batch[part] for batch in batches for part in text_portions(batch["text"], COUNTED_BYTES)):
-            doc_ids, (ngrams, offsets) = rows["doc_id"].to_numpy(), self.vocabulary.ngrams(rows["text"])
+            doc_ids, (ngrams, offsets) = rows["doc_id"].to_numpy(), self.vocabulary.ngrams(rows)
             (known, rare), n_tokens = self._route(ngrams), np.diff(offsets) - 1
-            known += (ngrams & self.vocabulary.settings.mask(1) == UNKNOWN) * self.unknown_weight
+            known += (ngrams[:, 0] == UNKNOWN) * self.unknown_weight
             weights, asks = row_sums(known, offsets) + n_tokens * self.token_weight, np.flatnonzero(rare)
-            questions = records(_QUESTION, ngram=ngrams[asks], doc_id=doc_ids[owners(np.diff(offsets))[asks]])
+            questions = records(layout, ngram=ngrams[asks], doc_id=doc_ids[owners(np.diff(offsets))[asks]])
             sums = records(_SUM, doc_id=doc_ids, weight=weights, n_tokens=n_tokens)
             for is_sum, sent, keys in ((False, questions, rare[asks]), (True, sums, doc_ids)):
                 blocks = self.shards.deal(sent, self.shards.of(keys))
                 yield from blocks.append_column("is_sum", pa.repeat(is_sum, len(blocks))).to_batches()
 
     def answer(self, asked: pa.Table, stored: pa.Table) -> pa.Table:
-        settings, model = self.vocabulary.settings, unpack(stored, _WEIGHT)
-        index, weights = pd.Index(model["ngram"].copy()), np.append(model["weight"], 0)
+        settings = self.vocabulary.settings
+        model = unpack(stored, settings.layout("weight"))
+        index, weights = pd.Index(keys_of(model["ngram"])), np.append(model["weight"], 0)
         sums, blocks = [unpack(asked.filter(asked["is_sum"]), _SUM)], asked.filter(pc.invert(asked["is_sum"]))
         for portion in text_portions(blocks["records"], COUNTED_BYTES // 8):
-            questions = unpack(blocks[portion], _QUESTION)
-            suffixes = (questions["ngram"] & settings.mask(order) for order in range(1, settings.order + 1))
+            questions = unpack(blocks[portion], settings.layout("doc_id"))
+            suffixes = (keys_of(questions["ngram"][:, :order]) for order in range(1, settings.order + 1))
             doc_ids, weight = sums_by_key(questions["doc_id"], sum(weights[index.get_indexer(own)] for own in suffixes))
             sums.append(records(_SUM, doc_id=doc_ids, weight=weight))
         sums = np.concatenate(sums)
@@ -99,20 +110,26 @@ class _Scorer:
 
 def _frequent_ngrams(documents: DataFrame, model: LanguageModel, at_most: int) -> tuple[pd.Index, np.ndarray]:
     """At most that many n-grams of each side with their weights. Every suffix of one is among them too."""
-    vocabulary = model.vocabulary
+    vocabulary, settings, words = model.vocabulary, model.vocabulary.settings, model.vocabulary.settings.columns
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (rows["text"][part] for rows in batches for part in text_portions(rows["text"], COUNTED_BYTES)):
-            ngrams, _ = vocabulary.ngrams(texts)
-            for mask in map(vocabulary.settings.mask, range(1, vocabulary.settings.order + 1)):
-                yield pa.record_batch(list(np.unique(ngrams & mask, return_counts=True)), ["ngram", "seen"])
+        for rows in (batch[part] for batch in batches for part in text_portions(batch["text"], COUNTED_BYTES)):
+            ngrams, _ = vocabulary.ngrams(rows)
+            for order in range(1, settings.order + 1):
+                distinct, seen = sums_by_ngram(suffixes_of(ngrams, order), np.ones(len(ngrams), int))
+                yield pa.record_batch({**settings.to_columns(distinct), "seen": seen})
+
+    def fetch(side: DataFrame) -> pd.DataFrame:
+        rows = side.select(*words, "weight").toArrow()
+        return pd.DataFrame({"key": keys_of(settings.from_columns(rows)), "weight": rows["weight"].to_numpy()})
 
-    probed = sample_texts(documents, _PROBED_DOCUMENTS, seed=0).mapInArrow(count, "ngram bigint, seen bigint")
-    probed = checkpoint(probed.groupBy("ngram").agg(*named(seen="sum(seen)")).where(f"seen >= {_PROBED_COUNT}"))
-    crowded = most_seen(probed, at_most).selectExpr("ngram", "0L AS weight")
-    sides = most_seen(model.weights, at_most), model.weights.join(F.broadcast(crowded), "ngram", "left_semi"), crowded
-    table = pd.concat(side.select("ngram", "weight").toArrow().to_pandas() for side in sides).drop_duplicates("ngram")
-    return pd.Index(table.ngram.to_numpy()), np.append(table.weight, 0)
+    sample = vocabulary.with_tail_words(sample_texts(documents, _PROBED_DOCUMENTS, seed=0), model.tail)
+    probed = sample.mapInArrow(count, settings.schema("seen bigint"))
+    probed = checkpoint(probed.groupBy(*words).agg(*named(seen="sum(seen)")).where(f"seen >= {_PROBED_COUNT}"))
+    crowded = most_seen(probed, at_most).selectExpr(*words, "0L AS weight")
+    sides = most_seen(model.weights, at_most), model.weights.join(F.broadcast(crowded), words, "left_semi"), crowded
+    table = pd.concat(map(fetch, sides)).drop_duplicates("key")
+    return pd.Index(table.key.to_numpy()), np.append(table.weight, 0)
 
 
 def _add_up(blocks: pa.Table) -> pa.Table:
@@ -138,10 +155,11 @@ def perplexities(
         frequent = spark.sparkContext.broadcast(_frequent_ngrams(documents, model, max_frequent))
     constants = (round(weight / WEIGHT_UNIT) for weight in (model.token_weight, model.unknown_weight))
     scorer = _Scorer(model.vocabulary, frequent, *constants, shards)
-    stored = shards.gather(model.weights.select("ngram", "weight").mapInArrow(scorer.send_weights, BLOCKS))
+    stored = shards.gather(model.weights.drop("seen").mapInArrow(scorer.send_weights, BLOCKS))
 
     def score(wave: int) -> DataFrame:
         own = documents.where(f"pmod(xxhash64(doc_id), {n_waves}) = {wave}")
+        own = model.vocabulary.with_tail_words(own, model.tail)
         asked = shards.gather(own.mapInArrow(scorer.send_questions, f"{BLOCKS}, is_sum boolean"))
         answers = asked.cogroup(stored).applyInArrow(lambda left, right: scorer.answer(left, right), BLOCKS)
         return store(shards.gather(answers).applyInArrow(_add_up, "doc_id bigint, weight bigint, n_tokens bigint"))

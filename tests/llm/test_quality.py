@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tabprep.limits import BROADCAST_BYTES, TASK_ROWS
 from tabprep.llm.kneser_ney import NgramSettings, train_language_model
 from tabprep.llm.quality import classify_quality, perplexities
 from tests.llm.support import ODD_TEXTS, Prose, documents, with_clashing_columns
+from tests.support import settings
 
 
 class TextbookModel:
@@ -98,6 +100,28 @@ def test_another_order_without_a_cutoff(spark):
     assert [row.perplexity for row in scored] == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("broadcast_words", "limits"),
+    [(0, {}), (20, {BROADCAST_BYTES.setting: "100", TASK_ROWS.setting: "3"})],
+    ids=["no head", "shuffled tail"],
+)
+def test_words_beyond_the_broadcast_ones_stay_known(spark, broadcast_words, limits):
+    texts, textbook = [*TRUSTED[:5], *ODD_TEXTS, "Never seen!", *[TRUSTED[5]] * 9], TextbookModel(TRUSTED, 3, 2)
+    with settings(spark, limits):
+        model = train_language_model(documents(spark, TRUSTED), NgramSettings(broadcast_words=broadcast_words))
+        scored = sorted(perplexities(documents(spark, texts), model, max_frequent=60).collect())
+    assert len(model.vocabulary.head.value) <= broadcast_words < model.vocabulary.n_known == len(textbook.known)
+    assert [row.perplexity for row in scored] == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-6)
+
+
+def test_the_order_does_not_bound_the_vocabulary(spark):
+    trusted = [" ".join(f"w{number}" for number in range(start, start + 100)) for start in range(0, 5000, 50)]
+    model, textbook = train_language_model(documents(spark, trusted), NgramSettings(5)), TextbookModel(trusted, 5, 2)
+    scored = sorted(perplexities(documents(spark, trusted), model, max_frequent=100).collect())
+    assert model.vocabulary.n_known == len(textbook.known) > 2 ** (63 // 5)
+    assert [row.perplexity for row in scored] == pytest.approx(list(map(textbook.perplexity, trusted)), rel=1e-6)
+
+
 def test_each_language_has_its_own_threshold(spark, model):
     # The shouting is junk made up for the test.
     english = [*(PROSE.text(60) for _ in range(18)), *("!! ".join(PROSE.words(60)).upper() for _ in range(2))]
