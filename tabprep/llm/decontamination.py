@@ -3,6 +3,7 @@
 Every passage of every document is compared by cosine with every passage of the benchmark in a latent semantic
 space. A candidate is then checked on the words themselves: by the longest common subsequence with the item, which
 survives inserted, dropped and replaced words, and, where that is not conclusive, by the item's answer.
+Verbatim excerpts are also looked up by their hashes, so they are found whatever their cosine and share of the item.
 """
 
 from __future__ import annotations
@@ -10,14 +11,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.sql import named
-from tabprep.llm.arrays import text_portions
+from tabprep.llm.arrays import ranges, run_offsets, text_portions
 from tabprep.llm.corpus import identified, text_bytes, without
 from tabprep.llm.latent import LatentSettings, LatentSpace, fit_latent_space
 from tabprep.llm.words import hash_words
@@ -27,6 +30,7 @@ from tabprep.session import share
 _MATCHES = "doc_id bigint, item_id bigint, cosine double, overlap double, has_answer boolean"
 _PORTION_BYTES = 1 << 19
 _COSINES_AT_ONCE = 1 << 21
+_RUN_BASE = 0x2545F4914F6CDD1D
 
 # The result of a check that no further one can better.
 _VERBATIM = (1.0, True)
@@ -41,6 +45,8 @@ class MatchSettings:
     ``least_overlap`` on the answer must be there too, or follow within ``answer_reach`` words. An item without an
     answer is read as a completion task, whose answer is its last ``closing_words`` words. Fewer than ``min_words``
     common words prove nothing. The benchmark is broadcast in blocks of about ``block_bytes``, one per corpus scan.
+
+    A *quotation*, ``run_words`` words of an item in a row or the whole of a shorter one, counts at any overlap.
     """
 
     min_cosine: float = 0.3
@@ -51,6 +57,7 @@ class MatchSettings:
     closing_words: int = 3
     answer_reach: int = 64
     block_bytes: int = 4 << 20
+    run_words: int = 13
 
 
 def common_subsequence(pattern: Sequence[int], words: Sequence[int]) -> int:
@@ -70,6 +77,48 @@ def _holds(words: list[int], phrase: list[int]) -> bool:
     return any(words[at : at + len(phrase)] == phrase for at, word in enumerate(words) if word == phrase[0])
 
 
+def _hash_runs(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of every run of ``length`` words within a text."""
+    keys = hashes.copy()
+    for step in range(1, length):
+        keys *= _RUN_BASE
+        keys[:-step] += hashes[step:]
+    firsts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
+    return firsts, keys.take(firsts)
+
+
+@dataclass(frozen=True)
+class _Runs:
+    """The distinct hashes of the items' runs of ``length`` words, each with a row of the passages it begins in."""
+
+    length: int
+    keys: pd.Index
+    sought: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, offsets: np.ndarray, start: np.ndarray, settings: MatchSettings) -> Iterator[_Runs]:
+        """One index per length of quotation. ``start`` has the first word of each sought passage."""
+        n_words = np.diff(offsets)
+        lengths = np.minimum(n_words, settings.run_words) * (n_words >= settings.min_words)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            firsts, keys = _hash_runs(hashes, offsets, length)
+            pairs = np.column_stack([keys, np.searchsorted(start, firsts, "right") - 1])
+            keys, sought = np.unique(pairs[np.repeat(lengths, n_words)[firsts] == length], axis=0).T
+            bounds = run_offsets(keys)
+            yield cls(length, pd.Index(keys[bounds[:-1]]), sought, bounds)
+
+    def quoted_in(self, hashes: np.ndarray, offsets: np.ndarray, start: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The pairs of a passage of some texts and a sought one in which the same run begins."""
+        firsts, keys = _hash_runs(hashes, offsets, self.length)
+        found = self.keys.get_indexer(keys)
+        passages, found = np.searchsorted(start, firsts[found >= 0], "right") - 1, found[found >= 0]
+        bounds = run_offsets(passages)
+        for passage, runs in zip(passages[bounds[:-1]].tolist(), np.split(found, bounds[1:-1])):
+            entries = ranges(self.offsets[runs], self.offsets[runs + 1] - self.offsets[runs])
+            yield from ((passage, sought) for sought in np.unique(self.sought[entries]).tolist())
+
+
 @dataclass(frozen=True)
 class _Items:
     """A block of the benchmark: each item's words and answer, and each passage's item, start and search vector."""
@@ -80,6 +129,7 @@ class _Items:
     item: np.ndarray
     start: np.ndarray
     vectors: np.ndarray
+    runs: list[_Runs]
     settings: MatchSettings
 
     @classmethod
@@ -95,7 +145,8 @@ class _Items:
         item, start, vectors = item[is_sought], start[is_sought], space.project(terms[is_sought])
         # Cosines with a passage's latent image are taken relative to its own, so a copy scores 1 whatever the rank.
         vectors /= np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-12)
-        return cls(rows["item_id"].to_pylist(), words, answers, item, start - offsets[item], vectors, settings)
+        runs = list(_Runs.of(hashes, offsets, start, settings))
+        return cls(rows["item_id"].to_pylist(), words, answers, item, start - offsets[item], vectors, runs, settings)
 
     def candidates(self, passages: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """The pairs of a given passage and one of the block that are close enough, with their cosine."""
@@ -106,7 +157,9 @@ class _Items:
             passage, sought = np.unravel_index(close, cosines.shape)
             yield from zip((first + passage).tolist(), sought.tolist(), cosines.take(close).tolist())
 
-    def check(self, sought: int, text: np.ndarray, at: int, passage_words: int) -> tuple[float, bool] | None:
+    def check(
+        self, sought: int, text: np.ndarray, at: int, passage_words: int, is_quoted: bool
+    ) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if the item of a passage stands around word ``at`` of a text."""
         rules, item = self.settings, self.words[self.item[sought]]
         centred = self.start[sought] - (rules.checked_words - passage_words) // 2
@@ -114,13 +167,14 @@ class _Items:
         pattern = item[first : first + rules.checked_words].tolist()
         span, needed = 2 * len(pattern), max(rules.min_words, rules.least_overlap * len(pattern))
         near = text[max(0, at - span) : at + passage_words + span + rules.answer_reach].tolist()
-        if common_subsequence(pattern, near) < needed:
+        if not is_quoted and common_subsequence(pattern, near) < needed:
             return None
         starts = range(0, len(near), max(1, len(pattern) // 4))
         n_common, start = max((common_subsequence(pattern, near[start : start + span]), start) for start in starts)
         has_answer = _holds(near[start : start + span + rules.answer_reach], self.answers[self.item[sought]].tolist())
         overlap = n_common / len(pattern)
-        return (overlap, has_answer) if n_common >= needed and (has_answer or overlap >= rules.sure_overlap) else None
+        is_close = n_common >= needed and (has_answer or overlap >= rules.sure_overlap)
+        return (overlap, has_answer) if is_quoted or is_close else None
 
 
 def _search(documents: DataFrame, space: LatentSpace, items: _Items) -> DataFrame:
@@ -130,11 +184,17 @@ def _search(documents: DataFrame, space: LatentSpace, items: _Items) -> DataFram
         space, items = shared.value
         hashes, offsets = hash_words(rows["text"])
         text, start, terms = space.settings.passages(hashes, offsets)
-        doc_ids, verbatim = rows["doc_id"].to_pylist(), set()
-        for passage, sought, cosine in items.candidates(space.project(terms)):
+        doc_ids, verbatim, vectors = rows["doc_id"].to_pylist(), set(), space.project(terms)
+        quoted = (
+            (passage, sought, float(vectors[passage] @ items.vectors[sought]), True)
+            for runs in items.runs
+            for passage, sought in runs.quoted_in(hashes, offsets, start)
+        )
+        close, width = ((*candidate, False) for candidate in items.candidates(vectors)), space.settings.passage_words
+        for passage, sought, cosine, is_quoted in chain(quoted, close):
             row, item = pair = text[passage], items.item[sought]
             words, at = hashes[offsets[row] : offsets[row + 1]], start[passage] - offsets[row]
-            found = _VERBATIM if pair in verbatim else items.check(sought, words, at, space.settings.passage_words)
+            found = _VERBATIM if pair in verbatim else items.check(sought, words, at, width, is_quoted)
             if found == _VERBATIM:
                 verbatim.add(pair)
             if found:

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -98,6 +99,21 @@ def test_odd_rows_long_texts_and_an_excerpt_of_a_long_item(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(ODD_TEXTS)))
 
 
+@pytest.mark.parametrize("min_cosine", [MatchSettings.min_cosine, np.inf])
+def test_verbatim_excerpts_are_found_whatever_their_share_and_cosine(spark, min_cosine):
+    words, filler = [f"w{number}" for number in range(700)], Prose()
+    item, long_item, short_item = words[:59], words[59:659], words[659:666]
+    items = [(index, " ".join(own), None) for index, own in enumerate([item, long_item, short_item, item])]
+    excerpts = [item[:41], item[:30], item[-13:], long_item[300:344], long_item[111:124], short_item, item[20:32]]
+    texts = [f"{filler.text(50)} {' '.join(own)} {filler.text(50)}" for own in excerpts]
+    halves = [" ".join(item[:7]), " ".join(item[7:14])]
+    rows = documents(spark, [*texts, *halves]).coalesce(1).sortWithinPartitions("doc_id")
+    matches = find_contamination(rows, spark.createDataFrame(items, BENCHMARK), MatchSettings(min_cosine=min_cosine))
+    overlaps = {(row.doc_id, row.item_id): row.overlap for row in matches.collect()}
+    assert sorted(overlaps) == [(0, 0), (0, 3), (1, 0), (1, 3), (2, 0), (2, 3), (3, 1), (4, 1), (5, 2)]
+    assert (overlaps[0, 0], overlaps[3, 1], overlaps[5, 2]) == (41 / 59, 44 / 64, 1)
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, Prose().text(20), None)], BENCHMARK)
     assert find_contamination(documents(spark, []), benchmark).collect() == []
