@@ -16,22 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.llm.arrays import owners, ranges, text_portions
-from tabprep.llm.corpus import sample_texts, store, text_bytes
+from tabprep.llm.arrays import offsets_of, owners, ranges, run_offsets, text_portions
+from tabprep.llm.corpus import sample_texts, shuffles_released, store, text_bytes
 from tabprep.llm.words import hash_words
 from tabprep.operators.vectors import sum_over_tasks
 from tabprep.sources.storage import working_folder
 
 _PORTION_BYTES = 1 << 20
 _PASSAGES_AT_ONCE = 512
+_ROWS_PER_SUM = 8
+_TASK_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
 class LatentSettings:
     """Passages overlap by half. Term weights come from all documents.
 
-    The SVD is fitted on all passages that will be searched for and on those of at most ``max_fit_documents`` random
-    documents, which together get ``corpus_weight`` times their weight; ``None`` fits it on every document.
+    The SVD is fitted on all passages that will be searched for and on those of all documents, which together get
+    ``corpus_weight`` times their weight. If ``max_fit_documents`` is set, that many random documents stand in for all.
     """
 
     passage_words: int = 32
@@ -39,7 +41,7 @@ class LatentSettings:
     rank: int = 128
     oversampling: int = 16
     n_passes: int = 2
-    max_fit_documents: int | None = 500
+    max_fit_documents: int | None = None
     corpus_weight: float = 0.5
     seed: int = 42
 
@@ -77,6 +79,23 @@ def _add_rows(matrix: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _add_to_terms(matrix: np.ndarray, terms: np.ndarray, rows: np.ndarray) -> None:
+    """Add each passage's row to the matrix at all its terms. A term's rows are summed in groups until one is left."""
+    term = terms.ravel().astype(np.min_scalar_type(len(matrix)))
+    order = np.argsort(term, kind="stable")[np.count_nonzero(term == 0) :]
+    term, row = term.take(order), order // terms.shape[1]
+    while len(term):
+        offsets = run_offsets(term)
+        n_groups = -(-np.diff(offsets) // _ROWS_PER_SUM)
+        groups = np.full((n_groups.sum(), _ROWS_PER_SUM), len(rows))
+        groups.put(ranges(offsets_of(n_groups)[:-1] * _ROWS_PER_SUM, np.diff(offsets)), row)
+        sums = _add_rows(np.pad(rows, ((0, 1), (0, 0))), groups)
+        term, is_whole = np.repeat(term[offsets[:-1]], n_groups), np.repeat(n_groups == 1, n_groups)
+        matrix[term[is_whole]] += sums[is_whole]
+        term, rows = term[~is_whole], sums[~is_whole]
+        row = np.arange(len(rows))
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """``term_vectors`` are the leading right singular vectors, one row per term, already multiplied by its ``idf``."""
@@ -127,18 +146,17 @@ def singular_vectors(texts: DataFrame, idf: np.ndarray, settings: LatentSettings
         shared = texts.sparkSession.sparkContext.broadcast(basis * idf[:, None])
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            product = np.zeros((width, settings.n_terms), np.float32)
+            product = np.zeros((settings.n_terms, width), np.float32)
             for rows in batches:
                 for row, terms in settings.terms_in(rows):
                     scales = rows["weight"].to_numpy()[row] / np.square(_norms(terms, idf))
-                    flat = terms.ravel().astype(np.int64)
-                    for column, values in zip(product, _add_rows(shared.value, terms).T * scales):
-                        column += np.bincount(flat, np.repeat(values, settings.passage_words), settings.n_terms)
+                    _add_to_terms(product, terms, _add_rows(shared.value, terms) * scales.astype(np.float32)[:, None])
             return product
 
-        product = sum_over_tasks(texts, n_tasks, multiply, basis.size).astype(np.float32)
+        with shuffles_released(texts.sparkSession):
+            product = sum_over_tasks(texts, n_tasks, multiply, basis.size).astype(np.float32)
         shared.destroy()
-        return product.reshape(width, -1).T * idf[:, None]
+        return product.reshape(-1, width) * idf[:, None]
 
     for _ in range(settings.n_passes):
         basis = _left_singular_vectors(multiplied(basis))
@@ -152,8 +170,11 @@ def fit_latent_space(documents: DataFrame, sought: DataFrame, settings: LatentSe
     with working_folder(documents.sparkSession, "passages") as folder:
         if settings.max_fit_documents is not None:
             drawn = sample_texts(documents, settings.max_fit_documents, settings.seed).select("text")
-            # Every task of a pass sends a whole basis, so the sample is not left spread more thinly than it needs.
             corpus = store(drawn, f"{folder}/sample").coalesce(1 + settings.max_fit_documents // 250)
-        weight = settings.corpus_weight * text_bytes(sought) / max(text_bytes(corpus), 1)
+        corpus_bytes, sought_bytes = text_bytes(corpus), text_bytes(sought)
+        # Every task of a pass sends a whole basis, so the texts are not left spread more thinly than they need.
+        n_tasks = max(documents.sparkSession.sparkContext.defaultParallelism, 1 + corpus_bytes // _TASK_BYTES)
+        corpus, sought = corpus.coalesce(n_tasks), sought.coalesce(1 + sought_bytes // _TASK_BYTES)
+        weight = settings.corpus_weight * sought_bytes / max(corpus_bytes, 1)
         fitted = sought.withColumn("weight", F.lit(1.0)).unionByName(corpus.withColumn("weight", F.lit(weight)))
         return LatentSpace(settings, idf, singular_vectors(fitted, idf, settings) * idf[:, None])

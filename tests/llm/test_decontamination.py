@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabprep.llm.decontamination import MatchSettings, common_subsequence, drop_contaminated, find_contamination
-from tabprep.llm.latent import LatentSettings, inverse_frequencies, singular_vectors
+from tabprep.llm.latent import LatentSettings, fit_latent_space, inverse_frequencies, singular_vectors
 from tabprep.llm.queries import benchmark_contamination
 from tabprep.llm.words import hash_words
 from tests.llm.support import ODD_TEXTS, Prose, documents, with_clashing_columns
@@ -40,6 +40,13 @@ def test_the_randomized_svd_captures_what_the_exact_one_does(spark):
     assert np.square(matrix @ basis).sum() > 0.99 * np.square(np.linalg.svd(matrix)[1][:6]).sum()
 
 
+def test_every_document_shapes_the_latent_space(spark):
+    texts, latent = [f"shared own{number}" for number in range(1500)], LatentSettings(rank=4)
+    space = fit_latent_space(documents(spark, texts), documents(spark, ["shared item"]), latent)
+    _, _, terms = latent.passages(*hash_words(pa.array(texts)))
+    assert space.term_vectors[terms[terms > 0]].any(axis=1).all()
+
+
 def reworded(words, prose, share):
     """Replace, drop or add a word in a given share of the places."""
     changed = set(prose.random.sample(range(len(words)), int(share * len(words))))
@@ -76,6 +83,20 @@ def test_the_cosine_search_recalls_what_checking_every_pair_finds(spark, record_
     assert found <= by_brute_force and len(found) >= 0.95 * len(by_brute_force) > 100
 
 
+def test_the_recall_holds_for_short_items_in_a_larger_corpus(spark, record_property):
+    prose = Prose(seed=4, n_words=20_000)
+    items = [prose.words(prose.random.randint(6, 10 if index % 2 else 30)) for index in range(300)]
+    planted = [f"{prose.text(12)} {reworded(words, prose, 0.25)} {prose.text(12)}" for words in items]
+    rows = documents(spark, [*planted, *(prose.text(32) for _ in range(2700))])
+    benchmark = spark.createDataFrame([(index, " ".join(words), None) for index, words in enumerate(items)], BENCHMARK)
+    found, by_brute_force = (
+        {row[:2] for row in find_contamination(rows, benchmark, rules).collect()}
+        for rules in (MatchSettings(), MatchSettings(min_cosine=-np.inf))
+    )
+    record_property("recall", (len(found), len(by_brute_force)))
+    assert found <= by_brute_force and len(found) >= 0.95 * len(by_brute_force) > 200
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question, filler = Prose().vocabulary[100:130], Prose(seed=1)
     loose = " ".join("reworded" if place % 5 < 2 else word for place, word in enumerate(question))
