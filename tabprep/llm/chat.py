@@ -26,12 +26,15 @@ def _defused(value: str) -> str:
     return f"replace({value}, '<|im_', '< |im_')"
 
 
-def _with_segments(turns: DataFrame, max_turns: int) -> DataFrame:
+def _with_segments(turns: DataFrame, max_turns: int | None) -> DataFrame:
     """Number each ``max_turns`` turns of a conversation. Only long ones are ranked, and in slices across tasks."""
+    whole = turns.withColumn("segment", F.lit(0).cast("long"))
+    if max_turns is None:
+        return whole
     sizes = turns.groupBy("conv_id").agg(*named(n_rows="count(1)"))
     long = Lookup(sizes.where(f"n_rows > {max_turns}"), ["conv_id"], size="n_rows", n_turns="sum(n_rows)")
     if not long.measures["n_turns"]:
-        return turns.withColumn("segment", F.lit(0).cast("long"))
+        return whole
     ranked = with_running_sums(
         long.join(turns, "left_semi").distinct(), ["conv_id"], _ORDER, at_most=long.measures["n_turns"], turns="1"
     )
@@ -39,7 +42,7 @@ def _with_segments(turns: DataFrame, max_turns: int) -> DataFrame:
     return long.join(turns, "left_anti").withColumn("segment", F.lit(0)).unionByName(cut)
 
 
-def rotate_perspectives(conversations: DataFrame, speaker: str = "role", max_turns: int = 512) -> DataFrame:
+def rotate_perspectives(conversations: DataFrame, speaker: str = "role", max_turns: int | None = None) -> DataFrame:
     """Render every conversation once for each participant.
 
     ``conversations`` has ``conv_id``, ``turn``, ``text`` and the column that names the ``speaker``. The result has a
@@ -51,10 +54,10 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role", max_tur
     - ``loss_spans``: the mask, as the code points of ``text`` (end exclusive) that hold the participant's own
       contents and end marks.
 
-    A conversation of more than ``max_turns`` turns is cut into segments of that many, numbered from 0; each is
-    rendered for those who speak in it, and no turn is lost. Turns are ordered by number (nulls last), then speaker
-    and text, and a repeated row counts once. A null speaker is called "unknown" and a null text is empty. Rows
-    without a ``conv_id`` belong to no conversation.
+    A conversation is rendered whole, as segment 0, however many turns it has. Only if ``max_turns`` is given, a longer
+    one is cut into segments of that many, numbered from 0; each is then rendered on its own for those who speak in it.
+    Turns are ordered by number (nulls last), then speaker and text, and a repeated row counts once. A null speaker
+    is called "unknown" and a null text is empty. Rows without a ``conv_id`` belong to no conversation.
     """
     columns = named(
         unnumbered="turn IS NULL",
@@ -75,8 +78,11 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role", max_tur
 
     header = f"concat({text(TURN_START)}, concat_ws(' name=', m.role, m.name), {_NEW_LINE})"
     rendered = f"transform(messages, m -> concat({header}, m.content, {text(TURN_END)}, {_NEW_LINE}))"
-    ends = "aggregate(rendered, array(0), (ends, turn) -> array_append(ends, element_at(ends, -1) + length(turn)))"
-    own_span = struct(start=f"ends[i + 1] - length(m.content) - {len(TURN_END) + 1}", end="ends[i + 1] - 1")
+    # Running sums by doubling strides; appending one sum per turn would copy the array each time.
+    strides = "transform(sequence(0, int(log2(size(rendered)))), power -> shiftleft(1, power))"
+    added = "transform(sums, (own, i) -> own + coalesce(get(sums, i - stride), 0))"
+    ends = f"aggregate({strides}, transform(rendered, turn -> length(turn)), (sums, stride) -> {added})"
+    own_span = struct(start=f"ends[i] - length(m.content) - {len(TURN_END) + 1}", end="ends[i] - 1")
     loss_spans = f"array_compact(transform(messages, (m, i) -> if(m.role = 'assistant', {own_span}, NULL)))"
 
     keys = ["conv_id", "segment", "participant"]

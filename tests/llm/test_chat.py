@@ -70,6 +70,14 @@ def test_odd_rows_and_a_conversation_that_is_cut_into_segments(spark, either_pla
     assert rendered(examples) == sorted(plain_rendering(rows, max_turns))
 
 
+def test_a_long_conversation_is_rendered_whole_for_everyone(spark):
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "cy", "I only listen from here on.")]
+    rows += [(1, turn, ["ada", "bo"][turn % 2], f"turn {turn}") for turn in range(2, 4097)]
+    examples = rendered(rotate_perspectives(spark.createDataFrame(rows, TURNS)))
+    assert [example[:3] for example in examples] == [(1, 0, "ada"), (1, 0, "bo"), (1, 0, "cy")]
+    assert examples == sorted(plain_rendering(rows, max_turns=len(rows)))
+
+
 def test_the_standard_table_is_rendered_without_python(spark, tables, capsys):
     examples, rows = chat_perspectives(spark, tables), load(tables, "conversations").to_pylist()
     assert rendered(examples) == sorted(plain_rendering(row.values() for row in rows))
