@@ -20,16 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.config import ForestSettings
-from tabprep.limits import TASK_ROWS
+from tabprep.limits import TASK_ROWS, group_rows
 from tabprep.models.estimators import Forest, to_lists, to_matrix
 from tabprep.models.examples import Examples, Fit
 from tabprep.models.store import require_room_for_nodes
 from tabprep.operators.lookup import checkpoint, union
+from tabprep.operators.statistics import array_cells, describe_large_groups, describe_small_groups
 from tabprep.session import share
 
-# The split points are quantiles of this many random rows.
-_QUANTILE_ROWS = 10_000
-
 # The Arrow batches that a task counts together, and the histogram cells that are searched together.
 _COUNTED_BATCHES = 100
 _PART_CELLS = 1 << 19
@@ -115,14 +113,54 @@ def _poisson_table() -> np.ndarray:
     return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16)
 
 
+def _quantiles(examples: Examples, n_bins: int) -> np.ndarray:
+    """Per feature, the exact quantiles that cut all rows into ``n_bins`` equal parts."""
+    rows, n_rows = examples.rows.select(F.col("features").alias("values")), examples.n_rows
+    # Halfway between two ranks, rounding cannot move a quantile past a value.
+    shares = {f"q{part}": min(1, (part * n_rows // n_bins + 0.5) / max(n_rows - 1, 1)) for part in range(1, n_bins)}
+    if n_rows <= group_rows(rows, examples.n_features):
+        summary = describe_small_groups(array_cells(rows, "values"), [], shares)
+    else:
+        summary = describe_large_groups(array_cells(rows, "values"), rows, [], shares)
+    return np.array([row[1:] for row in sorted(summary.select("field_index", *shares).collect())], float)
+
+
+def _landmarks(values: np.ndarray, quantiles: np.ndarray, n_bins: int) -> np.ndarray:
+    """The distinct values around the quantiles, and enough of the smallest to tell whether all get a bin each.
+
+    The landmarks of a whole are the landmarks of its parts' landmarks.
+    """
+    distinct = np.unique(values)
+    around = np.searchsorted(distinct, quantiles, "right")[:, None] + np.arange(-2, 1)
+    return distinct[np.unique(np.append(around, np.arange(n_bins + 1)).clip(0, len(distinct) - 1))]
+
+
 def _split_points(examples: Examples, n_bins: int) -> np.ndarray:
-    """Per feature, the upper ends of its bins. They lie between neighbouring values; the last ones are infinite."""
-    drawn = examples.rows.orderBy("draw").select("features").limit(_QUANTILE_ROWS).toArrow()
+    """Per feature, the upper ends of its bins. They lie between neighbouring values; the last ones are infinite.
+
+    All rows count. A value that spans several quantiles gets a bin of its own, however few rows differ from it.
+    """
+    quantiles, schema = _quantiles(examples, n_bins), "feature bigint, values array<double>"
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = [np.empty(0)] * len(quantiles)
+        for rows in filter(len, batches):
+            columns = map(np.append, kept, to_matrix(rows["features"]).T)
+            kept = [_landmarks(values, own, n_bins) for values, own in zip(columns, quantiles)]
+        if len(kept[0]):
+            yield pa.record_batch({"feature": np.arange(len(kept)), "values": kept})
+
+    def merge(rows: pa.Table) -> pa.Table:
+        feature, values = rows["feature"][0].as_py(), pc.list_flatten(rows["values"]).to_numpy()
+        return pa.table({"feature": [feature], "values": [_landmarks(values, quantiles[feature], n_bins)]})
+
+    parts = examples.rows.select("features").mapInArrow(in_task, schema)
     points = np.full((examples.n_features, n_bins), np.inf)
-    for own, values in zip(points, np.sort(to_matrix(drawn["features"]), axis=0).T):
-        distinct, quantiles = np.unique(values), values[np.arange(1, n_bins) * len(values) // n_bins]
-        below = np.flatnonzero(np.isin(distinct[:-1], quantiles) | (len(distinct) <= n_bins))
-        own[: len(below)] = (distinct[below] + distinct[below + 1]) / 2
+    for feature, values in parts.groupBy("feature").applyInArrow(merge, schema).collect():
+        distinct = np.array(values)
+        n_spanned = np.bincount(np.searchsorted(distinct, quantiles[feature], "right") - 1, minlength=len(distinct))
+        below = np.flatnonzero((n_spanned[:-1] > 0) | (n_spanned[1:] > 1) | (len(distinct) <= n_bins))
+        points[feature, : len(below)] = (distinct[below] + distinct[below + 1]) / 2
     return points
 
 

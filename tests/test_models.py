@@ -162,6 +162,17 @@ def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     assert nodes(4) == nodes(16)
 
 
+@pytest.mark.parametrize("group_rows", [100_000, 5_000], ids=["sorted", "narrowed"])
+def test_split_points_come_from_all_rows(spark, group_rows):
+    features = "array(double(id), double(id = 29999), if(id < 29990, 0D, id - 29994.5D)) AS features"
+    rows = spark.range(30_000).selectExpr(features, "int(id % 2) AS class_index", "id AS draw")
+    with session_settings(spark, {GROUP_ROWS.setting: str(group_rows)}):
+        dense, rare_flag, rare_values = forest._split_points(examples.Examples(rows, 30_000, 3, 2), 4).tolist()
+    assert dense == [7_500.5, 15_000.5, 22_500.5, np.inf]
+    assert rare_flag == [0.5, np.inf, np.inf, np.inf]
+    assert rare_values == [-0.25, 0.25, np.inf, np.inf]
+
+
 def test_a_tree_with_an_empty_bootstrap_sample_is_kept(spark):
     rows = spark.range(2).selectExpr("array(double(id)) AS features", "int(id) AS class_index", "id AS draw")
     fitted = forest.fit_forest(examples.Examples(rows, 2, 1, 2), ForestSettings()).estimator
