@@ -11,6 +11,9 @@ import pyarrow as pa
 # How many (row, tree) pairs descend together; their positions should stay in the processor's cache.
 _WALKERS = 16_384
 
+# For indexes that are known to be valid: this mode is faster than the one that checks them.
+take = partial(np.ndarray.take, axis=0, mode="clip")
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix."""
@@ -130,8 +133,6 @@ class Forest(NamedTuple):
         return np.concatenate(sums) / self.n_trees
 
     def _leaf_sums(self, rows: np.ndarray) -> np.ndarray:
-        # All indexes are known to be valid, and this mode is twice as fast as the one that checks them.
-        take = partial(np.ndarray.take, axis=0, mode="wrap")
         values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         node = np.repeat(np.arange(self.n_trees)[:, None], len(rows), axis=1)
         for _ in range(self.depth):

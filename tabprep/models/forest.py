@@ -9,8 +9,9 @@ MLlib's does, as it draws by position, and it keeps its books on one thread betw
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,23 +22,40 @@ from pyspark.sql import functions as F
 
 from tabprep.config import ForestSettings
 from tabprep.limits import TASK_ROWS, group_rows
-from tabprep.models.estimators import Forest, to_lists, to_matrix
+from tabprep.models.estimators import Forest, take, to_lists, to_matrix
 from tabprep.models.examples import Examples, Fit
 from tabprep.models.store import require_room_for_nodes
 from tabprep.operators.lookup import checkpoint, union
 from tabprep.operators.statistics import array_cells, describe_large_groups, describe_small_groups
 from tabprep.session import share
 
-# The Arrow batches that a task counts together, and the histogram cells that are searched together.
-_COUNTED_BATCHES = 100
+# Binned rows are stored in packs. A task gets about this many bytes of them and never holds more than twice as many.
+_TASK_BYTES = 32 << 20
+_PACKS_PER_TASK = 64
+
+# The rows that descend a tree together; their positions should stay in the processor's cache.
+_BLOCK_ROWS = 1 << 16
+
+# The histogram cells that are searched together.
 _PART_CELLS = 1 << 19
 
-# Entries are counted in a dense array as long as it has at most this many cells for each of them.
+# Entries are counted in a dense array as long as it has at most this many cells, in all and for each of them.
+# Otherwise they are sorted, this many blocks of them at a time.
+_DENSE_CELLS = 1 << 22
 _CELLS_PER_ENTRY = 4
+_SORTED_BLOCKS = 16
 
 _SPLITS = "place bigint, tried bigint, cut bigint, is_useful boolean, left array<double>, right array<double>"
 
 
+class _Block(NamedTuple):
+    """Some binned rows. ``bins`` has one row per feature."""
+
+    draws: np.ndarray
+    classes: np.ndarray
+    bins: np.ndarray
+
+
 class _Level(NamedTuple):
     """The trees so far, laid out as a ``Forest`` whose thresholds are bins, and what the next pass is to count.
 
@@ -52,41 +70,66 @@ class _Level(NamedTuple):
 
     @property
     def shape(self) -> tuple[int, int, int, int]:
-        """The histogram of one part of the open nodes: nodes, tried features, bins and classes."""
-        of_node = self.tried.shape[1], self.n_bins, self.trees.shares.shape[1]
+        """The histogram of one part of the open nodes: nodes, tried features, classes and bins."""
+        of_node = self.tried.shape[1], self.trees.shares.shape[1], self.n_bins
         return max(1, _PART_CELLS // math.prod(of_node)), *of_node
 
-    def count(self, rows: pa.Table, trees: range) -> Iterator[pa.RecordBatch]:
+    def count(self, blocks: Sequence[_Block], trees: range) -> Iterator[pa.RecordBatch]:
         """The occupied cells of the histograms of some trees, with their counts."""
-        bins, classes, draws = to_matrix(rows["bins"]), rows["class_index"].to_numpy(), rows["draw"].to_numpy()
-        (_, n_tried, n_bins, n_classes), part_cells, poisson = self.shape, math.prod(self.shape), _poisson_table()
-        tried = np.ascontiguousarray(self.tried.T)
+        part_cells, node_cells, poisson = math.prod(self.shape), math.prod(self.shape[1:]), _poisson_table()
+        n_entries = self.tried.shape[1] * sum(len(block.draws) for block in blocks)
+        # The open nodes of a tree have consecutive places.
+        bounds = np.searchsorted(self.trees.tree[self.place >= 0], np.arange(self.trees.n_trees + 1))
         for tree in trees:
-            weight = poisson[(draws * self.tree_keys[tree]).view(np.uint64) >> 48]
-            row = np.flatnonzero(weight)
-            node, start = np.full(len(row), tree), row * bins.shape[1]
-            for _ in range(self.trees.depth):
-                goes_right = bins.take(start + self.trees.feature.take(node)) > self.trees.threshold.take(node)
-                node = self.trees.left.take(node) + goes_right
-            place = self.place.take(node)
-            row, start, place = (values.compress(place >= 0) for values in (row, start, place))
-            if not len(row):
+            places = slice(*bounds[tree : tree + 2])
+            if places.start == places.stop:
                 continue
-            attempt = place * n_tried + np.arange(n_tried)[:, None]
-            own_bins = bins.take(start + tried.take(place, axis=1))
-            cells, counts = _totals((attempt * n_bins + own_bins) * n_classes + classes.take(row), weight.take(row))
-            parts, firsts = np.unique(cells // part_cells, return_index=True)
-            pairs = np.split(np.column_stack([cells % part_cells, counts]).astype(np.int32), firsts[1:])
-            yield pa.record_batch({"part": parts.astype(np.int32), "counts": [own.tobytes() for own in pairs]})
+            entries = self._entries(blocks, tree, places, poisson)
+            for cells, counts in _totals(entries, n_entries, (places.stop - places.start) * node_cells):
+                part, cells = np.divmod(places.start * node_cells + cells, part_cells)
+                firsts = np.flatnonzero(np.diff(part, prepend=-1))
+                pairs = np.split(np.column_stack([cells, counts]).astype(np.int32), firsts[1:])
+                yield pa.record_batch({"part": np.int32(part[firsts]), "counts": [own.tobytes() for own in pairs]})
+
+    def _entries(
+        self, blocks: Sequence[_Block], tree: int, places: slice, poisson: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per block and tried feature, the cells of a tree's histogram that its sample falls into, and the weights."""
+        (_, n_tried, n_classes, n_bins), trees = self.shape, self.trees
+        nodes = np.flatnonzero(trees.tree == tree)
+        feature, place, tried = trees.feature[nodes], self.place[nodes] - places.start, self.tried[places].T.copy()
+        # A bin above the threshold carries over into the upper bits, which turns the left child into the right one.
+        step = ((np.searchsorted(nodes, trees.left[nodes]) + 1) << 32) - 1 - trees.threshold[nodes]
+        for draws, classes, bins in blocks:
+            weight = take(poisson, ((draws * self.tree_keys[tree]).view(np.uint64) >> 48).view(np.int64))
+            row, column, values = np.flatnonzero(weight > 0), feature * len(draws), bins.ravel()
+            node = (step[0] + take(bins[feature[0]], row).astype(np.int64)) >> 32
+            for _ in range(1, trees.depth):
+                at, node = take(column, node), take(step, node)
+                at += row
+                node += take(values, at)
+                node >>= 32
+            own = take(place, node)
+            if own.min(initial=0) < 0:
+                in_open = np.flatnonzero(own >= 0)
+                row, own = take(row, in_open), take(own, in_open)
+            first, weight = own * (n_tried * n_classes) + take(classes, row), take(weight, row).astype(np.int32)
+            first *= n_bins
+            for columns in tried * len(draws):
+                at = take(columns, own)
+                at += row
+                yield first + take(values, at), weight
+                first += n_classes * n_bins
 
     def best_splits(self, batches: Iterator[pa.RecordBatch], min_leaf: int) -> pa.RecordBatch:
         """Add up the counts of one part, and choose for each of its nodes the first split with the purest sides."""
         histogram = np.zeros(math.prod(self.shape))
         for batch in batches:
-            cells, counts = np.frombuffer(b"".join(batch["counts"].to_pylist()), np.int32).reshape(-1, 2).T
-            histogram += np.bincount(cells, counts, len(histogram))
+            for pairs in batch["counts"]:
+                cells, counts = np.frombuffer(pairs.as_buffer(), np.int32).reshape(-1, 2).T
+                np.add.at(histogram, cells, counts.astype(float))
         first = batch["part"][0].as_py() * self.shape[0]
-        left = histogram.reshape(self.shape)[: len(self.tried) - first].cumsum(axis=2)
+        left = histogram.reshape(self.shape)[: len(self.tried) - first].cumsum(axis=3).swapaxes(2, 3).copy()
         right = left[:, :, -1:] - left
         sizes = [np.einsum("...c->...", side) for side in (left, right)]
         purity = sum(np.einsum("...c,...c", side, side) / np.maximum(n, 1) for side, n in zip((left, right), sizes))
@@ -97,20 +140,25 @@ class _Level(NamedTuple):
         return pa.record_batch(choice | sides)
 
 
-def _totals(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells in order, with the summed weights of their columns. Only scattered ones need a sort."""
-    first = cells.min()
-    if cells.max() - first > _CELLS_PER_ENTRY * cells.size:
-        return np.unique(np.repeat(cells, weights, axis=1), return_counts=True)
-    counts = np.bincount((cells - first).ravel(), np.tile(weights.astype(float), len(cells)))
-    occupied = np.flatnonzero(counts > 0)
-    return first + occupied, counts.take(occupied).astype(np.int64)
+def _totals(
+    entries: Iterable[tuple[np.ndarray, np.ndarray]], n_entries: int, n_cells: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lists of distinct cells in order, with the summed weights of their entries. Only scattered ones need a sort."""
+    if n_cells > min(_DENSE_CELLS, _CELLS_PER_ENTRY * n_entries):
+        repeated = filter(len, (np.repeat(cells, weights) for cells, weights in entries))
+        yield from (np.unique(np.concatenate(some), return_counts=True) for some in batched(repeated, _SORTED_BLOCKS))
+        return
+    counts = np.zeros(n_cells, np.int32)
+    for cells, weights in entries:
+        np.add.at(counts, cells, weights)
+    if len(occupied := np.flatnonzero(counts > 0)):
+        yield occupied, take(counts, occupied)
 
 
 def _poisson_table() -> np.ndarray:
     """Maps 16 random bits to how often a row is drawn into a bootstrap sample."""
     cumulative = np.cumsum([1 / math.e / math.factorial(times) for times in range(10)])
-    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16)
+    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
 def _quantiles(examples: Examples, n_bins: int) -> np.ndarray:
@@ -164,24 +212,46 @@ def _split_points(examples: Examples, n_bins: int) -> np.ndarray:
     return points
 
 
-def _binned(examples: Examples, points: np.ndarray, n_tasks: int) -> DataFrame:
-    @F.arrow_udf("array<smallint>")
-    def bins_of(features: pa.Array) -> pa.Array:
-        return to_lists(np.column_stack(list(map(np.searchsorted, points, to_matrix(features).T))).astype(np.int16))
+def _record_type(n_features: int, n_bins: int) -> np.dtype:
+    """A binned row, with the fields of a ``_Block``."""
+    bins = np.min_scalar_type(n_bins - 1), (n_features,)
+    return np.dtype([("draws", np.int64), ("classes", np.int32), ("bins", *bins)])
+
+
+def _binned(examples: Examples, points: np.ndarray) -> tuple[DataFrame, int]:
+    """The binned rows in packs, which a pass hands to Python as they are, and the number of tasks that share them."""
+    record = _record_type(*points.shape)
+    task_rows = min(TASK_ROWS.of(examples.rows), math.ceil(_TASK_BYTES / record.itemsize))
+    n_tasks, pack_rows = math.ceil(examples.n_rows / task_rows), math.ceil(task_rows / _PACKS_PER_TASK)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in filter(len, batches):
+            records = np.empty(len(rows), record)
+            records["draws"], records["classes"] = rows["draw"].to_numpy(), rows["class_index"].to_numpy()
+            records["bins"] = np.column_stack(list(map(np.searchsorted, points, to_matrix(rows["features"]).T)))
+            packs = np.array_split(records, math.ceil(len(rows) / pack_rows))
+            yield pa.record_batch({"pack": [pack.tobytes() for pack in packs]})
+
+    rows = examples.rows.select("features", "class_index", "draw")
+    return checkpoint(rows.mapInArrow(packed, "pack binary").repartition(n_tasks)), n_tasks
+
 
-    rows = examples.rows.select(bins_of("features").alias("bins"), "class_index", "draw")
-    return checkpoint(rows.repartition(n_tasks))
+def _blocks(packs: Iterable[pa.Buffer], record: np.dtype) -> list[_Block]:
+    records = np.frombuffer(b"".join(packs), record)
+    blocks = np.array_split(records, math.ceil(len(records) / _BLOCK_ROWS))
+    return [_Block(*(block[name].T.copy() for name in _Block._fields)) for block in blocks]
 
 
-def _choose_splits(binned: DataFrame, level: _Level, n_groups: int, min_leaf: int) -> pa.Table:
+def _choose_splits(binned: DataFrame, record: np.dtype, level: _Level, n_groups: int, min_leaf: int) -> pa.Table:
     """One pass. Each task's rows are read by ``n_groups`` tasks, which share out the trees."""
     shared, n_parts = share(binned.sparkSession, level), math.ceil(len(level.tried) / level.shape[0])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.Table.from_batches, batched(batches, _COUNTED_BATCHES)):
-            for group in rows["group"].unique().to_pylist():
-                own = rows.filter(pc.equal(rows["group"], group))
-                yield from shared.value.count(own, range(group, shared.value.trees.n_trees, n_groups))
+        rows = chain.from_iterable(zip(batch["group"].to_pylist(), batch["pack"]) for batch in batches)
+        for group, own in groupby(rows, itemgetter(0)):
+            trees = range(group, shared.value.trees.n_trees, n_groups)
+            for packs in batched((pack.as_buffer() for _, pack in own), 2 * _PACKS_PER_TASK):
+                yield from shared.value.count(_blocks(packs, record), trees)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shared.value.best_splits(batches, min_leaf)
@@ -217,8 +287,8 @@ def fit_forest(examples: Examples, settings: ForestSettings) -> Fit:
     """Grow Gini trees on bootstrap samples of all rows, trying the square root of the features at each node."""
     n_trees, n_bins, most_leaves = settings.n_estimators, settings.max_bins, min(2**settings.max_depth, examples.n_rows)
     require_room_for_nodes(examples.rows, n_trees * (2 * most_leaves - 1), examples.n_classes)
-    n_tasks, points = math.ceil(examples.n_rows / TASK_ROWS.of(examples.rows)), _split_points(examples, n_bins)
-    binned = _binned(examples, points, n_tasks)
+    points = _split_points(examples, n_bins)
+    (binned, n_tasks), record = _binned(examples, points), _record_type(*points.shape)
     n_groups = min(n_trees, math.ceil(binned.sparkSession.sparkContext.defaultParallelism / n_tasks))
 
     generator, roots = np.random.default_rng(settings.random_state), np.arange(n_trees)
@@ -229,7 +299,7 @@ def fit_forest(examples: Examples, settings: ForestSettings) -> Fit:
         shuffled = generator.random((is_open.sum(), examples.n_features), np.float32).argsort(axis=1, kind="stable")
         tried = shuffled[:, : math.ceil(math.sqrt(examples.n_features))].copy()
         level = _Level(trees, np.where(is_open, np.cumsum(is_open) - 1, -1), tried, tree_keys, n_bins)
-        splits = _choose_splits(binned, level, n_groups, settings.min_samples_leaf)
+        splits = _choose_splits(binned, record, level, n_groups, settings.min_samples_leaf)
         trees = _grown(level, splits, settings) if len(splits) else trees
         is_mixed = ((trees.shares > 0).sum(axis=1) > 1) & (trees.shares.sum(axis=1) >= settings.min_samples_split)
         is_open = is_mixed & (np.arange(len(is_mixed)) >= len(is_open)) & (trees.depth < settings.max_depth)

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark import SparkContext
 from tabprep.config import Config, ForestSettings, LogisticSettings, ModelSettings, SvmSettings
 from tabprep.limits import GROUP_ROWS, MAX_NODE_VALUES, TASK_ROWS
 from tabprep.models import examples, forest, logistic, store
+from tabprep.models.estimators import Forest
 from tabprep.operators import vectors
 from tabprep.operators.scoring import FIELD_TYPES, score_rows
 from tabprep.plans import training
@@ -173,6 +175,41 @@ def test_split_points_come_from_all_rows(spark, group_rows):
     assert rare_values == [-0.25, 0.25, np.inf, np.inf]
 
 
+@pytest.mark.parametrize("dense_cells", [0, 1 << 22], ids=["sorted", "dense"])
+def test_counting_a_level_is_exact_and_takes_no_more_memory_for_more_rows(monkeypatch, dense_cells):
+    monkeypatch.setattr(forest, "_DENSE_CELLS", dense_cells)
+    generator, key, record = np.random.default_rng(0), 0x2545F4914F6CDD1D, forest._record_type(4, 8)
+    stump = Forest(1, 1, *np.array([[0, 0, 0], [2, 0, 0], [4, 7, 7], [1, 1, 2]]), np.zeros((3, 2)))
+    level = forest._Level(stump, np.array([-1, -1, 0]), np.array([[3, 1, 0, 2]]), np.array([key]), 8)
+
+    def peak(n_rows):
+        rows = np.empty(n_rows, record)
+        for name, end in {"draws": 2**63, "classes": 2, "bins": 8}.items():
+            rows[name] = generator.integers(end, size=rows[name].shape)
+        blocks = forest._blocks([rows.tobytes()], record)
+        tracemalloc.start()
+        counted = b"".join(batch["counts"][0].as_py() for batch in level.count(blocks, range(1)))
+        _, n_bytes = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        right = rows[rows["bins"][:, 2] > 4]
+        weights = forest._poisson_table()[(right["draws"] * key).view(np.uint64) >> 48]
+        expected = [np.bincount(8 * right["classes"] + right["bins"][:, own], weights, 16) for own in level.tried[0]]
+        assert (np.bincount(*np.frombuffer(counted, np.int32).reshape(-1, 2).T, 64) == np.ravel(expected)).all()
+        return n_bytes
+
+    assert 1.5 * min(peak(1 << 19), peak(1 << 19)) > peak(1 << 21)
+
+
+def test_wide_rows_are_shared_out_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_TASK_BYTES", 100_000)
+    features = "transform(sequence(1, 88), place -> sin(place * id)) AS features"
+    rows = spark.range(4_000).selectExpr(features, "0 AS class_index", "id AS draw")
+    binned, n_tasks = forest._binned(examples.Examples(rows, 4_000, 88, 1), np.tile([0, np.inf], (88, 1)))
+    sizes = binned.selectExpr("spark_partition_id() AS task", "length(pack) AS size").groupBy("task").sum("size")
+    sizes = [size for _, size in sizes.collect()]
+    assert len(sizes) == n_tasks == 4 and sum(sizes) == 400_000 and max(sizes) < 150_000
+
+
 def test_a_tree_with_an_empty_bootstrap_sample_is_kept(spark):
     rows = spark.range(2).selectExpr("array(double(id)) AS features", "int(id) AS class_index", "id AS draw")
     fitted = forest.fit_forest(examples.Examples(rows, 2, 1, 2), ForestSettings()).estimator
