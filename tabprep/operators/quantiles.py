@@ -64,7 +64,7 @@ def by_narrowing(summary: DataFrame, rows: DataFrame, keys: Sequence[str], quant
     centre = named(bins_from="greatest(min_value, mean - 2 * std)", bins_to="least(max_value, mean + 2 * std)")
     ranges = summary.where("n > 0").select(*group, "n", *whole, *centre)
 
-    is_open = f"n_inside > {limit} AND low < high"
+    is_open, n_ranks = f"n_inside > {limit} AND low < high", 2 * len(quantiles)
     with working_folder(rows.sparkSession, "ranges") as folder:
         for number in count():
             numbered = ranges.withColumn("range_id", F.monotonically_increasing_id())
@@ -72,10 +72,11 @@ def by_narrowing(summary: DataFrame, rows: DataFrame, keys: Sequence[str], quant
             ranges, progress = write_and_measure(numbered, f"{folder}/{number}", n_open=f"count_if({is_open})")
             if not progress["n_open"]:
                 break
-            ranges = _narrow(ranges.where(is_open), rows, keys).unionByName(ranges.where(f"NOT ({is_open})"))
+            ranges = _narrow(ranges.where(is_open), rows, keys, n_ranks).unionByName(ranges.where(f"NOT ({is_open})"))
         ranges = checkpoint(ranges)
 
-    gathered = _inside(ranges.where("low < high"), rows, keys).groupBy("range_id").agg(*named(sorted=_SORTED_VALUES))
+    inside = _inside(ranges.where("low < high"), rows, keys, n_ranks)
+    gathered = inside.groupBy("range_id").agg(*named(sorted=_SORTED_VALUES))
     found = "transform(ranks, rank -> struct(rank, if(low < high, get(sorted, int(rank - n_before)), low)))"
     return (
         ranges.join(gathered, "range_id", "left")
@@ -85,25 +86,30 @@ def by_narrowing(summary: DataFrame, rows: DataFrame, keys: Sequence[str], quant
     )
 
 
-def _inside(ranges: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The values that lie within a range, each with that range. Ranges are looked up once per row, not per value."""
+def _inside(ranges: DataFrame, rows: DataFrame, keys: Sequence[str], n_ranks: int) -> DataFrame:
+    """The values that lie within a range, each with that range. Ranges are looked up once per row, not per value.
+
+    A field has at most ``n_ranks`` ranges and they do not overlap, so a value finds its own by bisection.
+    """
     n_bins = f"least(n_inside * {_SPARE_BINS} div {GROUP_ROWS.of(rows)}, {_MOST_BINS}) AS n_bins"
-    listed = named(ranges=f"collect_list(struct(range_id, field_index, low, high, bins_from, bins_to, {n_bins}))")
+    in_order = f"sort_array(collect_list(struct(low, high, range_id, bins_from, bins_to, {n_bins})))"
+    fields = ranges.groupBy(*keys, "field_index").agg(*named(ranges=in_order, n="max(n)"))
+    listed = named(fields="collect_list(struct(field_index, ranges.low AS lows, ranges))")
     if keys:
-        rows = Lookup(ranges.groupBy(*keys).agg(*listed, *named(_size="max(n)")), keys, size="_size").join(rows)
+        rows = Lookup(fields.groupBy(*keys).agg(*listed, *named(_size="max(n)")), keys, size="_size").join(rows)
     else:
-        rows = rows.withColumn("ranges", ranges.agg(*listed).scalar())
-    return (
-        rows.selectExpr("values", "inline_outer(ranges)")
-        .selectExpr("*", "double(get(values, field_index)) AS value")
-        .where("value >= low AND value <= high")
-    )
+        rows = rows.withColumn("fields", fields.agg(*listed).scalar())
+    cells = rows.selectExpr("values", "inline_outer(fields)")
+    cells = cells.selectExpr("lows", "ranges", "double(get(values, field_index)) AS value", "0 AS place")
+    for bit in reversed(range((n_ranks - 1).bit_length())):
+        cells = cells.withColumn("place", F.expr(f"place | if(value >= get(lows, place | {2**bit}), {2**bit}, 0)"))
+    return cells.selectExpr("value", "inline_outer(array(get(ranges, place)))").where("value >= low AND value <= high")
 
 
-def _narrow(ranges: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _narrow(ranges: DataFrame, rows: DataFrame, keys: Sequence[str], n_ranks: int) -> DataFrame:
     """Replace each range with those of its bins that hold a wanted rank."""
     bins = (
-        _inside(ranges, rows, keys)
+        _inside(ranges, rows, keys, n_ranks)
         .groupBy(*named(bin="width_bucket(value, bins_from, bins_to, n_bins)"), "range_id")
         .agg(*named(bin_size="count(1)", bin_low="min(value)", bin_high="max(value)"))
         .selectExpr("*", "sum(bin_size) OVER (PARTITION BY range_id ORDER BY bin_low) - bin_size AS bin_offset")

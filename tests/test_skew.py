@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.limits import GROUP_ROWS, TASK_ROWS
+from tabprep.operators import quantiles
 from tabprep.operators.lookup import Lookup, spread
 from tabprep.operators.ordered import with_previous, with_running_sums
 from tabprep.operators.statistics import describe
@@ -68,3 +69,18 @@ def test_narrowing_finds_exact_quartiles_among_spikes_and_ties(spark):
     for row in described:
         expected = np.quantile(columns[row.column_name], [0.25, 0.5, 0.75])
         assert [row.p25, row.p50, row.p75] == pytest.approx(expected, rel=1e-15, abs=0)
+
+
+def test_a_value_finds_its_range_without_a_row_for_every_other_one(spark):
+    bounds = ["10D * id AS low", "10D * id + 4 AS high", "0D AS bins_from", "1D AS bins_to"]
+    ranges = spark.range(62).selectExpr("id AS range_id", "0 AS field_index", "700L AS n", "5L AS n_inside", *bounds)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        inside = quantiles._inside(ranges, spark.range(-9, 691).selectExpr("array(double(id)) AS values"), [], 62)
+        found = sorted((row.value, row.range_id) for row in inside.collect())
+    assert found == [(value, value // 10) for value in range(620) if value % 10 < 5]
+    step, n_generated = inside._jdf.queryExecution().executedPlan(), []
+    while step.children().nonEmpty():
+        if step.nodeName() == "Generate":
+            n_generated.append(step.metrics().apply("numOutputRows").value())
+        step = step.children().head()
+    assert max(n_generated) == 700
