@@ -33,6 +33,9 @@ from tabprep.session import share
 _TASK_BYTES = 32 << 20
 _PACKS_PER_TASK = 64
 
+# Trees are shared out only until every core has about this many tasks in a pass.
+_MOST_WAVES = 8
+
 # The rows that descend a tree together; their positions should stay in the processor's cache.
 _BLOCK_ROWS = 1 << 16
 
@@ -242,6 +245,12 @@ def _blocks(packs: Iterable[pa.Buffer], record: np.dtype) -> list[_Block]:
     return [_Block(*(block[name].T.copy() for name in _Block._fields)) for block in blocks]
 
 
+def _tree_groups(n_trees: int, n_tasks: int, cores: int) -> int:
+    """The number of groups of trees that leaves the smallest share of the cores idle in a pass."""
+    choices = range(1, min(n_trees, math.ceil(_MOST_WAVES * cores / n_tasks)) + 1)
+    return min(choices, key=lambda n_groups: math.ceil(n_groups * n_tasks / cores) / n_groups)
+
+
 def _choose_splits(binned: DataFrame, record: np.dtype, level: _Level, n_groups: int, min_leaf: int) -> pa.Table:
     """One pass. Each task's rows are read by ``n_groups`` tasks, which share out the trees."""
     shared, n_parts = share(binned.sparkSession, level), math.ceil(len(level.tried) / level.shape[0])
@@ -289,7 +298,7 @@ def fit_forest(examples: Examples, settings: ForestSettings) -> Fit:
     require_room_for_nodes(examples.rows, n_trees * (2 * most_leaves - 1), examples.n_classes)
     points = _split_points(examples, n_bins)
     (binned, n_tasks), record = _binned(examples, points), _record_type(*points.shape)
-    n_groups = min(n_trees, math.ceil(binned.sparkSession.sparkContext.defaultParallelism / n_tasks))
+    n_groups = _tree_groups(n_trees, n_tasks, binned.sparkSession.sparkContext.defaultParallelism)
 
     generator, roots = np.random.default_rng(settings.random_state), np.arange(n_trees)
     tree_keys, counts = generator.integers(2**63, size=n_trees) | 1, np.zeros((n_trees, examples.n_classes))

@@ -210,6 +210,12 @@ def test_wide_rows_are_shared_out_among_more_tasks(spark, monkeypatch):
     assert len(sizes) == n_tasks == 4 and sum(sizes) == 400_000 and max(sizes) < 150_000
 
 
+@pytest.mark.parametrize("n_tasks, cores, n_groups", [(1, 12, 12), (10, 12, 6), (8, 12, 3), (10, 8, 4), (600, 12, 1)])
+def test_the_trees_are_shared_out_so_that_no_core_is_idle(n_tasks, cores, n_groups):
+    assert forest._tree_groups(100, n_tasks, cores) == n_groups
+    assert forest._tree_groups(1, n_tasks, cores) == 1
+
+
 def test_a_tree_with_an_empty_bootstrap_sample_is_kept(spark):
     rows = spark.range(2).selectExpr("array(double(id)) AS features", "int(id) AS class_index", "id AS draw")
     fitted = forest.fit_forest(examples.Examples(rows, 2, 1, 2), ForestSettings()).estimator
