@@ -54,16 +54,31 @@ class _Search(NamedTuple):
 
 def fit_svm(examples: Examples, settings: SvmSettings) -> Fit:
     if settings.kernel == "linear":
-        return _fit_separators(examples, np.asarray, np.eye(examples.n_features), settings)
+        return _fit_separators(examples, _linear_design, np.eye(examples.n_features), settings)
 
     landmarks, gamma = _landmarks(examples, settings), _gamma(examples, settings)
-    similarities = partial(radial_kernel, landmarks=landmarks, gamma=gamma)
-    penalty = similarities(landmarks) + _JITTER * np.eye(len(landmarks))
-    separators, report = _fit_separators(examples, similarities, penalty, settings)
+    penalty = radial_kernel(landmarks, landmarks, gamma) + _JITTER * np.eye(len(landmarks))
+    separators, report = _fit_separators(examples, _radial_design(landmarks, gamma), penalty, settings)
     approximation = {"method": "nystroem", "n_landmarks": len(landmarks), "gamma": gamma}
     return Fit(KernelMachine(*separators, landmarks, gamma), {**report, "kernel_approximation": approximation})
 
 
+def _linear_design(features: np.ndarray) -> np.ndarray:
+    return np.column_stack([features, np.ones(len(features))])
+
+
+def _radial_design(landmarks: np.ndarray, gamma: float) -> Callable[[np.ndarray], np.ndarray]:
+    """Maps rows to their ``radial_kernel`` and a last column of ones. One product gives all exponents, the last 0."""
+    factors = gamma * np.vstack([2 * landmarks.T, -np.square(landmarks).sum(axis=1), -np.ones(len(landmarks))])
+    factors = np.pad(factors, ((0, 0), (0, 1)))
+
+    def design(features: np.ndarray) -> np.ndarray:
+        exponents = np.column_stack([features, np.ones(len(features)), np.square(features).sum(axis=1)]) @ factors
+        return np.exp(exponents, out=exponents)
+
+    return design
+
+
 def _landmarks(examples: Examples, settings: SvmSettings) -> np.ndarray:
     shuffled = examples.rows.orderBy(F.xxhash64(F.lit(settings.random_state), "draw"))
     return np.unique([row.features for row in shuffled.select("features").take(settings.n_landmarks)], axis=0)
@@ -81,7 +96,7 @@ def _gamma(examples: Examples, settings: SvmSettings) -> float:
 def _fit_separators(
     examples: Examples, expand: Callable[[np.ndarray], np.ndarray], penalty: np.ndarray, settings: SvmSettings
 ) -> Fit:
-    """Minimize, per class, the hinge loss on ``expand(features)`` plus ``w' penalty w / 2 C``."""
+    """Minimize, per class, the hinge loss on ``expand(features)``, whose last column is 1, plus ``w' penalty w / 2 C``."""
     penalty = np.pad(penalty, (0, 1)) / settings.C
     zeros = np.zeros(len(penalty))
     searches, n_passes = [_Search(zeros, zeros)] * examples.n_classes, 0
@@ -112,18 +127,24 @@ def _measure(
 
     Those are the loss, the duality gap that the rounding leaves, the gradient and the Hessian's upper triangle.
     """
-    design = np.column_stack([expand(features), np.ones(len(classes))])
-    sums, upper = [], np.triu_indices(design.shape[1])
-    for index, search in searches:
-        sign, width = np.where(classes == index, 1.0, -1.0), search.next_width
-        before, gain = 1 - sign * (design @ search.point), sign * (design @ search.step)
+    design = expand(features)
+    signs = np.where(classes == np.array([[index] for index, _ in searches]), 1.0, -1.0)
+    directions = np.array([(search.point, search.step) for _, search in searches]).reshape(-1, design.shape[1])
+    margins = signs[:, None] * (directions @ design.T).reshape(len(searches), 2, -1)
+    upper, curvatures, sums = ~np.tri(design.shape[1], k=-1, dtype=bool), {}, []
+    for (_, search), sign, (margin, gain) in zip(searches, signs, margins):
+        before, width = 1 - margin, search.next_width
         shortfall = before - gain
-        slope, in_band = np.clip(shortfall / width, 0, 1), design[(shortfall > 0) & (shortfall <= width)]
+        slope, in_band = np.clip(shortfall / width, 0, 1), (shortfall > 0) & (shortfall <= width)
+        # In the first pass all classes have the same band, which holds every row.
+        if (band := in_band.tobytes()) not in curvatures:
+            rows = design.compress(in_band, axis=0)
+            curvatures[band] = (rows.T @ rows)[upper]
         sums += [
             [_rounded_hinge(before - part * gain, search.width) for part in _STEP_PARTS],
             [_rounded_hinge(shortfall, width), np.maximum(shortfall, 0) @ (1 - slope)],
             -(sign * slope) @ design,
-            (in_band.T @ in_band)[upper] / width,
+            curvatures[band] / width,
         ]
     return np.concatenate(sums)
 
