@@ -50,6 +50,12 @@ def ends_within_quotes(line: str) -> str:
     return f"""(contains({line}, '"') AND {line} RLIKE {text(_LEFT_OPEN)})"""
 
 
+def stays_within_quotes(line: str) -> str:
+    """``ends_within_quotes`` for a line that begins within them."""
+    reopened = f"""concat('"', {line})"""
+    return f"""(NOT contains({line}, '"') OR {reopened} RLIKE {text(_LEFT_OPEN)})"""
+
+
 def fields(line: str, quoting: bool) -> str:
     """The cells of a line. Without ``quoting`` every comma separates two of them."""
     at_commas = f"split({line}, ',')"

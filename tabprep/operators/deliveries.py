@@ -86,33 +86,36 @@ def check_headers(headers: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
 
 
 class Deliveries:
-    """The contents of the files in ``headers``, which is all or part of the result of ``read_headers``."""
+    """The contents of the files in ``headers``, which is all or part of the result of ``read_headers``.
 
-    def __init__(self, headers: DataFrame, lines: DataFrame, quoting: bool = False):
+    ``distinct`` promises that no line is repeated, so the data rows can be read without a shuffle.
+    """
+
+    def __init__(self, headers: DataFrame, lines: DataFrame, quoting: bool = False, distinct: bool = False):
         self._lookup = Lookup(headers, ["file_id"], size="n_lines", n_files="count(1)", most_lines="max(n_lines)")
-        self._lines, self._quoting = lines, quoting
+        self._lines, self._quoting, self._distinct = lines, quoting, distinct
         self.headers = self._lookup.table
         self.n_files = self._lookup.measures["n_files"]
 
     @classmethod
-    def read(cls, files: DataFrame, lines: DataFrame, quoting: bool = False) -> Deliveries:
-        return cls(read_headers(files, lines, quoting), lines, quoting)
+    def read(cls, files: DataFrame, lines: DataFrame, quoting: bool = False, distinct: bool = False) -> Deliveries:
+        return cls(read_headers(files, lines, quoting), lines, quoting, distinct)
 
     @classmethod
     @contextmanager
     def in_folder(cls, spark: SparkSession, path: str) -> Iterator[Deliveries]:
         """The CSV files below ``path``, which must exist. Their snapshot is removed when the block ends."""
         with working_folder(spark, "delivery") as working:
-            yield cls.read(*read_delivered_files(spark, path, working), quoting=True)
+            yield cls.read(*read_delivered_files(spark, path, working), quoting=True, distinct=True)
 
     def only(self, files: DataFrame) -> Deliveries:
         """The deliveries whose ``file_id`` is in ``files``."""
-        return Deliveries(self.headers.join(files, "file_id", "left_semi"), self._lines, self._quoting)
+        return Deliveries(self.headers.join(files, "file_id", "left_semi"), self._lines, self._quoting, self._distinct)
 
     def stored(self) -> Deliveries:
         """The same deliveries with their chunks kept, so that several jobs on them share one scan and one shuffle."""
         kept = copy(self)
-        kept._lines = checkpoint(self._chunks().select("file_id", "lines"))
+        kept._lines, kept._distinct = checkpoint(self._chunks().select("file_id", "lines")), False
         return kept
 
     def _chunks(self, lines: DataFrame | None = None) -> DataFrame:
@@ -133,7 +136,12 @@ class Deliveries:
 
     def data_rows(self, **facts: str) -> DataFrame:
         """The text of every data row, once, with ``facts`` computed from its file's header and status."""
-        rows = self._chunks().select("*", *named(**facts)).selectExpr("file_id", "header_no", *facts, "inline(lines)")
+        columns = ["file_id", "header_no", *named(**facts)]
+        if self._distinct:
+            files = Lookup(self.headers.where("n_lines > 0").select(*columns, "n_lines"), ["file_id"], size="n_lines")
+            rows = files.join(_text_lines(self._lines)).select("file_id", "header_no", *facts, "line_no", "line")
+        else:
+            rows = self._chunks().select(*columns, "lines").selectExpr("file_id", "header_no", *facts, "inline(lines)")
         return rows.where("line_no > header_no").drop("header_no")
 
     def cell_rows(self, columns: str) -> DataFrame:

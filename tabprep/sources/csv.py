@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from tabprep.functions.cells import ends_within_quotes
+from tabprep.functions.cells import ends_within_quotes, stays_within_quotes
 from tabprep.functions.sql import named, text
 from tabprep.operators.lookup import Lookup, checkpoint
-from tabprep.operators.ordered import with_previous, with_running_sums
 from tabprep.sources import storage
 from tabprep.sources.tables import small_table
 
@@ -30,6 +34,12 @@ _DIALECT = {
 # A file whose fields may hold line breaks is read by a single task, so none may grow large.
 _ROWS_PER_FILE = 500_000
 
+_TRACED_LINES = (
+    "file_id bigint, block bigint, position bigint, line string, line_end string, opens boolean, stays_open boolean,"
+    " stretch bigint, back_outside bigint, back_inside bigint"
+)
+_PIECES = "file_id bigint, row_no bigint, line_no bigint, line string, line_end string, is_whole boolean"
+
 
 def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files, each with a header."""
@@ -65,8 +75,28 @@ def _list_files(spark: SparkSession, path: str) -> DataFrame:
     return listed.join(times.selectExpr("file_id", "CAST(at AS timestamp_ntz) AS arrived_at"), "file_id")
 
 
-def _numbered_lines(spark: SparkSession, path: str, working: str) -> tuple[DataFrame, Lookup]:
-    """Every ``line`` with its ``line_end``, and the files in which some line leaves a quoted field open."""
+def _trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow the quotes through each *stretch*, the lines of one block in one batch, named by its first position.
+
+    A task cannot know whether a stretch begins outside or inside quotes, so it tells for both cases how many lines
+    back each line's row began; null stands for before the stretch. A line either fixes the state at its end, keeps it
+    or flips it; so the state is that of the last line that fixed it, flipped as often as it has been since.
+    """
+    for lines in filter(len, batches):
+        file, block, opens, stays = (np.asarray(lines[name]) for name in ("file_id", "block", "opens", "stays_open"))
+        index, is_first = np.arange(len(lines)), np.append(True, (file[1:] != file[:-1]) | (block[1:] != block[:-1]))
+        fixed, flips = np.maximum.accumulate(index * (is_first | (opens == stays))), np.cumsum(opens & ~stays)
+        lines = lines.append_column("stretch", lines["position"].take(np.maximum.accumulate(index * is_first)))
+        for name, begins_open, state in (("back_outside", False, opens), ("back_inside", True, stays)):
+            ends_open = (state[fixed] + flips - flips[fixed]) % 2 == 1
+            continues = np.where(is_first, begins_open, np.roll(ends_open, 1))
+            began = np.maximum.accumulate(index * (is_first | ~continues))
+            lines = lines.append_column(name, pa.array(index - began, mask=continues[began]))
+        yield lines
+
+
+def _scanned_lines(spark: SparkSession, path: str, working: str) -> DataFrame:
+    """Every ``line`` with its ``line_end``, and what ``_trace_quotes`` tells about it."""
     # Spark would hide which line end it has met, and within a quoted field that is part of the value.
     at_returns = f"if(contains(value, {_CR}), split(value, {text(r'(?<=\r)(?!\z)')}), array(value))"
     parts = (
@@ -81,34 +111,85 @@ def _numbered_lines(spark: SparkSession, path: str, working: str) -> tuple[DataF
         line=f"if(has_return, trim(TRAILING {_CR} FROM part), part)",
         line_end=f"concat(if(has_return, {_CR}, ''), if(part_no = n_parts - 1, {_LF}, ''))",
         opens=ends_within_quotes("part"),
+        stays_open=stays_within_quotes("part"),
     )
     # Positions are consecutive within a block. Once written they stay the same for every reader.
-    scanned = storage.write_table(parts.select("file_id", "block", *columns), f"{working}/lines")
-    facts = named(first="min(position)", n="count(1)", any_opens="any(opens)")
-    blocks = scanned.groupBy("file_id", "block").agg(*facts)
-    shift = "sum(n) OVER (PARTITION BY file_id ORDER BY block) - n - first + 1 AS shift"
-    shifts = Lookup(blocks.selectExpr("file_id", "block", "n", "any_opens", shift), ["file_id", "block"], size="n")
-    lines = shifts.join(scanned).selectExpr("file_id", "position + shift AS line_no", "line", "line_end", "opens")
-    files = shifts.table.groupBy("file_id").agg(*named(n="sum(n)", any_opens="any(any_opens)")).where("any_opens")
-    return lines, Lookup(files, ["file_id"], size="n", n_lines="sum(n)")
-
-
-def _continued_lines(lines: DataFrame, n_lines: int) -> DataFrame:
-    """``file_id``, ``line_no`` and ``row_no``, the number of the row's first line, for the rows of several lines.
-
-    Whether a line begins within quotes depends on all lines before it, yet needs no pass from the start of its file.
-    A line either fixes the state at its end, keeps it or flips it; so the state is that of the last line that fixed
-    it, flipped as often as it has been since. The lines after a quote that never closes stay single rows.
+    lines = parts.select("file_id", "block", *columns).mapInArrow(_trace_quotes, _TRACED_LINES)
+    return storage.write_table(lines, f"{working}/lines")
+
+
+def _ends_open(back: str) -> str:
+    return f"if({back} = 0, opens, stays_open)"
+
+
+def _stretches(scanned: DataFrame) -> Lookup:
+    """What the lines of each stretch need to know of the rest of their file.
+
+    ``shift`` turns positions into line numbers. If the stretch ``continues`` a row, that began in line ``opened_at``;
+    like a line, a whole stretch fixes, keeps or flips this state. A row that never ends begins at ``unclosed_at``.
     """
-    file, order = ["file_id"], ["line_no"]
-    marks = lines.select(*file, *order, "opens", *named(stays_open=ends_within_quotes("""concat('"', line)""")))
-    marks = with_running_sums(marks, file, order, at_most=n_lines, flips="int(opens AND NOT stays_open)")
-    marks = with_previous(marks, file, order, "if(opens = stays_open, int(opens) + flips_before, NULL)", "fixed")
-    marks = marks.selectExpr("*", "(coalesce(fixed, 0) + flips_before) % 2 = 1 AS continues")
-    marks = with_previous(marks.where("continues OR opens"), file, order, "if(continues, NULL, line_no)", "opened_at")
-    marks = marks.selectExpr("*", "if(continues, opened_at, line_no) AS row_no")
-    closed = marks.where("continues AND NOT stays_open").select(*file, "row_no")
-    return marks.join(closed, [*file, "row_no"], "left_semi").select(*file, *order, "row_no")
+    outline = named(
+        n="count(1)",
+        any_opens="any(opens)",
+        opens=f"max_by({_ends_open('back_outside')}, position)",
+        stays_open=f"max_by({_ends_open('back_inside')}, position)",
+        last_outside="max(position - back_outside)",
+        last_inside="max(position - back_inside)",
+    )
+    earlier, whole = (
+        f"OVER (PARTITION BY file_id ORDER BY block, stretch ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+        for end in ("1 PRECEDING", "UNBOUNDED FOLLOWING")
+    )
+    stretches = (
+        scanned.groupBy("file_id", "block", "stretch")
+        .agg(*outline)
+        .selectExpr("*", f"coalesce(sum(n) {earlier}, 0) - stretch + 1 AS shift")
+        .selectExpr("*", f"coalesce(sum(int(opens AND NOT stays_open)) {earlier}, 0) AS flips")
+        .selectExpr("*", f"last(if(opens = stays_open, int(opens) + flips, NULL), true) {earlier} AS fixed")
+        .selectExpr("*", "(coalesce(fixed, 0) + flips) % 2 = 1 AS continues")
+        .selectExpr("*", "if(continues, last_inside, last_outside) + shift AS last_row")
+    )
+    rows = named(
+        opened_at=f"max(last_row) {earlier}",
+        unclosed_at=f"if(last(if(continues, stays_open, opens)) {whole}, max(last_row) {whole}, NULL)",
+    )
+    stretches = stretches.select("stretch", "n", "any_opens", "shift", "continues", *rows)
+    return Lookup(stretches, ["stretch"], size="n", has_open_quotes="any(any_opens)")
+
+
+def _numbered_lines(scanned: DataFrame, stretches: Lookup) -> DataFrame:
+    """Each line with its ``line_no``, the ``row_no`` of its row's first line, and whether it ``ends_row``.
+
+    The lines after a quote that never closes stay single rows.
+    """
+    lines = stretches.join(scanned).selectExpr(
+        "*", "position + shift AS line_no", "if(continues, back_inside, back_outside) AS back"
+    )
+    row = named(
+        row_no="if(line_no >= unclosed_at, line_no, coalesce(line_no - back, opened_at))",
+        ends_row=f"if(line_no >= unclosed_at, true, NOT {_ends_open('back')})",
+    )
+    return lines.select("file_id", "line_no", "line", "line_end", *row)
+
+
+def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of a row that follow one another in a batch into one piece, which is mostly the whole row."""
+    for lines in filter(len, batches):
+        file, row_no, line_no = (lines[name].to_numpy() for name in ("file_id", "row_no", "line_no"))
+        is_last = np.append((file[1:] != file[:-1]) | (np.diff(row_no) != 0) | (np.diff(line_no) != 1), True)
+        bounds, nothing = np.append(0, np.flatnonzero(is_last) + 1), pa.scalar("", lines["line"].type)
+        ended = pc.binary_join_element_wise(lines["line"], pc.if_else(is_last, nothing, lines["line_end"]), nothing)
+        first, last = bounds[:-1], bounds[1:] - 1
+        yield pa.record_batch(
+            {
+                "file_id": file[first],
+                "row_no": row_no[first],
+                "line_no": line_no[first],
+                "line": pc.binary_join(pa.ListArray.from_arrays(bounds, ended), nothing),
+                "line_end": lines["line_end"].take(last),
+                "is_whole": (line_no == row_no)[first] & np.asarray(lines["ends_row"])[last],
+            }
+        )
 
 
 def read_delivered_files(spark: SparkSession, path: str, working: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -116,18 +197,20 @@ def read_delivered_files(spark: SparkSession, path: str, working: str | None = N
 
     A file arrived when it was last modified. Large files are read block by block in parallel; each line's number in
     its file follows from the line counts of the blocks before it. A row whose quoted fields hold line breaks becomes
-    one ``line`` with those breaks, under the number of its first.
+    one ``line`` with those breaks, under the number of its first. Only rows cut by the end of a batch are shuffled.
 
     The lines are read from a snapshot in the folder ``working``, so a sender may replace a file while a job runs.
     """
     files = _list_files(spark, storage.require(spark, path))
-    lines, with_open_quotes = _numbered_lines(spark, path, working or storage.scratch_folder(spark, "delivery"))
-    if not with_open_quotes.measures["n_lines"]:
+    working = working or storage.scratch_folder(spark, "delivery")
+    scanned = _scanned_lines(spark, path, working)
+    stretches = _stretches(scanned)
+    lines = _numbered_lines(scanned, stretches)
+    if not stretches.measures["has_open_quotes"]:
         return files, lines.select("file_id", "line_no", "line")
-    continued = _continued_lines(with_open_quotes.join(lines, "left_semi"), with_open_quotes.measures["n_lines"])
-    continued = Lookup(continued, ["file_id", "line_no"])
+    pieces = storage.write_table(lines.mapInArrow(_join_neighbours, _PIECES), f"{working}/pieces")
     parts = named(parts="sort_array(collect_list(struct(line_no, line, line_end)))")
     joined = "concat_ws('', transform(parts, (p, i) -> concat(p.line, if(i < size(parts) - 1, p.line_end, ''))))"
-    rows = continued.join_evenly(lines).groupBy("file_id", "row_no").agg(*parts)
-    single = continued.join_evenly(lines, "left_anti").select("file_id", "line_no", "line")
-    return files, single.unionByName(checkpoint(rows.select("file_id", *named(line_no="row_no", line=joined))))
+    rows = pieces.where("NOT is_whole").groupBy("file_id", "row_no").agg(*parts)
+    whole = pieces.where("is_whole").select("file_id", "line_no", "line")
+    return files, whole.unionByName(checkpoint(rows.select("file_id", *named(line_no="row_no", line=joined))))

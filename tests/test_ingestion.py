@@ -1,9 +1,11 @@
+import csv
 import gzip
+import random
 
 import pytest
 
 from tabprep.config import Layout
-from tabprep.limits import TASK_ROWS
+from tabprep.limits import BROADCAST_BYTES, TASK_ROWS
 from tabprep.operators.deliveries import Deliveries
 from tabprep.plans.ingestion import ingest, ingest_folder, read_folder
 from tabprep.plans.loading import load_matrix
@@ -52,6 +54,34 @@ def test_stray_and_unclosed_quotes_swallow_no_rows_and_every_file_is_reported(sp
     assert_same_rows(files.collect(), [*[("readable", 2)] * 3, ("readable", 0), ("empty", 0)])
 
 
+@pytest.mark.parametrize("batch_lines", [1, 3])
+def test_rows_are_put_together_wherever_the_batches_end(spark, tmp_path, batch_lines):
+    # Awkward rows, made up for the test. The last quote never closes.
+    rows = {1: "a,b", 2: '"\n\n\r\n\n\n\n\n",1', 10: '2,"x\n","\ry"', 13: '5",3'}
+    rows |= {14: '4,"open', 15: '""', 16: "", 17: "z"}
+    for name in ("one", "two"):
+        (tmp_path / f"{name}.csv").write_bytes("\n".join(rows.values()).encode())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)}):
+        _, lines = read_delivered_files(spark, str(tmp_path))
+    assert_same_rows(lines.drop("file_id").collect(), [*rows.items()] * 2)
+
+
+def test_texts_of_several_lines_are_read_without_shuffling_them(spark, tmp_path, output):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    generator, path = random.Random(0), tmp_path / "texts.csv"
+    rows = [(str(key), "".join(f"{generator.randbytes(100).hex()}\n" for _ in range(5))) for key in range(4_000)]
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([("key", "text"), *rows])
+    before = shuffled_bytes()
+    with settings(spark, {BROADCAST_BYTES.setting: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(read_folder(spark, str(path), ["key", "text"], output).collect(), rows)
+    assert shuffled_bytes() - before < path.stat().st_size / 10
+
+
 def test_a_folder_is_ingested_by_column_name_and_only_once(spark, tmp_path):
     # The bad rows are made up for the test.
     (tmp_path / "in").mkdir()
