@@ -3,13 +3,15 @@
 A passage is a row of ``passage_words`` term numbers; a short one is filled with the term 0, which has no weight.
 A term counts once however often a passage holds it, so that one repeated word cannot drown the others.
 A TF-IDF vector is never spelled out: multiplying it by a matrix is adding up that matrix's rows for its terms.
+For that a matrix is cut into *slabs* of a few columns, each small enough to stay in the processor's cache.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,8 @@ from tabprep.operators.vectors import sum_over_tasks
 from tabprep.sources.storage import working_folder
 
 _PORTION_BYTES = 1 << 20
-_PASSAGES_AT_ONCE = 512
-_ROWS_PER_SUM = 8
+_SLAB_COLUMNS = 8
+_ROWS_AT_ONCE = 1 << 14
 _TASK_BYTES = 256 << 20
 
 
@@ -70,30 +72,59 @@ def _norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(idf).take(terms).sum(axis=1))
 
 
-def _add_rows(matrix: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    sums = np.zeros((len(terms), matrix.shape[1]), np.float32)
-    for first in range(0, len(terms), _PASSAGES_AT_ONCE):
-        some = sums[first : first + _PASSAGES_AT_ONCE]
-        for term in terms[first : first + _PASSAGES_AT_ONCE].T:
-            some += matrix.take(term, axis=0)
+def _to_slabs(matrix: np.ndarray) -> np.ndarray:
+    filled = np.pad(matrix, ((0, 0), (0, -matrix.shape[1] % _SLAB_COLUMNS)))
+    return filled.reshape(len(matrix), -1, _SLAB_COLUMNS).swapaxes(0, 1).astype(np.float32, order="C")
+
+
+def _from_slabs(slabs: np.ndarray, width: int) -> np.ndarray:
+    return slabs.swapaxes(0, 1).reshape(-1, len(slabs) * _SLAB_COLUMNS)[:, :width]
+
+
+def _in_steps(groups: np.ndarray) -> list[np.ndarray]:
+    """Equally large groups of row numbers, a few at a time and with one group per column."""
+    step = max(1, _ROWS_AT_ONCE // groups.shape[1])
+    return [groups[first : first + step].T.astype(np.intp, order="C") for first in range(0, len(groups), step)]
+
+
+def _sum_groups(slab: np.ndarray, steps: list[np.ndarray], sums: np.ndarray) -> None:
+    """Fill ``sums``, from its start, with the sum of each group's rows of a slab."""
+    ones, rest = np.ones(max(map(len, steps), default=0), np.float32), sums.reshape(-1)
+    for groups in steps:
+        rows = slab.take(groups, axis=0, mode="clip").reshape(len(groups), -1)
+        np.dot(ones[: len(rows)], rows, out=rest[: rows.shape[1]])
+        rest = rest[rows.shape[1] :]
+
+
+def _add_rows(slabs: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Per passage, the sum of a matrix's rows for its terms. Both are in slabs."""
+    sums, steps = np.empty((len(slabs), len(terms), _SLAB_COLUMNS), np.float32), _in_steps(terms)
+    for slab, own in zip(slabs, sums):
+        _sum_groups(slab, steps, own)
     return sums
 
 
-def _add_to_terms(matrix: np.ndarray, terms: np.ndarray, rows: np.ndarray) -> None:
-    """Add each passage's row to the matrix at all its terms. A term's rows are summed in groups until one is left."""
-    term = terms.ravel().astype(np.min_scalar_type(len(matrix)))
-    order = np.argsort(term, kind="stable")[np.count_nonzero(term == 0) :]
-    term, row = term.take(order), order // terms.shape[1]
-    while len(term):
-        offsets = run_offsets(term)
-        n_groups = -(-np.diff(offsets) // _ROWS_PER_SUM)
-        groups = np.full((n_groups.sum(), _ROWS_PER_SUM), len(rows))
-        groups.put(ranges(offsets_of(n_groups)[:-1] * _ROWS_PER_SUM, np.diff(offsets)), row)
-        sums = _add_rows(np.pad(rows, ((0, 1), (0, 0))), groups)
-        term, is_whole = np.repeat(term[offsets[:-1]], n_groups), np.repeat(n_groups == 1, n_groups)
-        matrix[term[is_whole]] += sums[is_whole]
-        term, rows = term[~is_whole], sums[~is_whole]
-        row = np.arange(len(rows))
+def _add_to_terms(slabs: np.ndarray, terms: np.ndarray, rows: np.ndarray) -> None:
+    """Add each passage's row to a matrix at all its terms. Both are in slabs.
+
+    The passages of each term are filled up with a row of zeros to one of a few sizes, and each size is summed at once.
+    """
+    term = terms.ravel().astype(np.min_scalar_type(slabs.shape[1]))
+    counts = np.bincount(term, minlength=1)
+    held, passage = 1 + np.flatnonzero(counts[1:]), np.argsort(term, kind="stable")[counts[0] :] // terms.shape[1]
+    unit = 1 << np.maximum(np.frexp(counts[held])[1] - 3, 0)
+    sizes = -(-counts[held] // unit) * unit
+    by_size, place = np.argsort(sizes), np.full(slabs.shape[1], len(held))
+    place[held[by_size]], sizes = np.arange(len(held)), sizes[by_size]
+    offsets, members, steps = offsets_of(sizes), np.full(sizes.sum(), len(terms)), []
+    members[ranges(offsets[place[held]], counts[held])] = passage
+    for first, last in pairwise(run_offsets(sizes)):
+        steps += _in_steps(members[offsets[first] : offsets[last]].reshape(last - first, -1))
+    filled, sums = (np.zeros((len(own) + 1, _SLAB_COLUMNS), np.float32) for own in (terms, held))
+    for slab, own in zip(slabs, rows):
+        filled[:-1] = own
+        _sum_groups(filled, steps, sums)
+        slab += sums.take(place, axis=0, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -106,7 +137,12 @@ class LatentSpace:
 
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The latent coordinates of passages whose TF-IDF vectors have been scaled to length 1."""
-        return _add_rows(self.term_vectors, terms) / _norms(terms, self.idf)[:, None]
+        sums = _from_slabs(_add_rows(self._slabs, terms), self.term_vectors.shape[1])
+        return sums / _norms(terms, self.idf)[:, None]
+
+    @cached_property
+    def _slabs(self) -> np.ndarray:
+        return _to_slabs(self.term_vectors)
 
 
 def inverse_frequencies(texts: DataFrame, settings: LatentSettings) -> np.ndarray:
@@ -143,20 +179,23 @@ def singular_vectors(texts: DataFrame, idf: np.ndarray, settings: LatentSettings
     basis = np.random.default_rng(settings.seed).standard_normal((settings.n_terms, width), np.float32)
 
     def multiplied(basis: np.ndarray) -> np.ndarray:
-        shared = texts.sparkSession.sparkContext.broadcast(basis * idf[:, None])
+        weighted = _to_slabs(basis * idf[:, None])
+        shared = texts.sparkSession.sparkContext.broadcast(weighted)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            product = np.zeros((settings.n_terms, width), np.float32)
+            product = np.zeros_like(shared.value)
             for rows in batches:
                 for row, terms in settings.terms_in(rows):
                     scales = rows["weight"].to_numpy()[row] / np.square(_norms(terms, idf))
-                    _add_to_terms(product, terms, _add_rows(shared.value, terms) * scales.astype(np.float32)[:, None])
+                    images = _add_rows(shared.value, terms)
+                    images *= np.repeat(scales.astype(np.float32)[:, None], _SLAB_COLUMNS, axis=1)
+                    _add_to_terms(product, terms, images)
             return product
 
         with shuffles_released(texts.sparkSession):
-            product = sum_over_tasks(texts, n_tasks, multiply, basis.size).astype(np.float32)
+            product = sum_over_tasks(texts, n_tasks, multiply, weighted.size).astype(np.float32)
         shared.destroy()
-        return product.reshape(-1, width) * idf[:, None]
+        return _from_slabs(product.reshape(weighted.shape), width) * idf[:, None]
 
     for _ in range(settings.n_passes):
         basis = _left_singular_vectors(multiplied(basis))

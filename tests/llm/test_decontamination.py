@@ -1,9 +1,12 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabprep.llm import latent as products
 from tabprep.llm.decontamination import MatchSettings, common_subsequence, drop_contaminated, find_contamination
 from tabprep.llm.latent import LatentSettings, fit_latent_space, inverse_frequencies, singular_vectors
 from tabprep.llm.queries import benchmark_contamination
@@ -40,6 +43,24 @@ def test_the_randomized_svd_captures_what_the_exact_one_does(spark):
     assert np.square(matrix @ basis).sum() > 0.99 * np.square(np.linalg.svd(matrix)[1][:6]).sum()
 
 
+@pytest.mark.parametrize("n_passages, width", [(0, 8), (1, 3), (6_000, 141)])
+def test_products_with_passages_are_exact_and_need_little_working_memory(n_passages, width):
+    generator = np.random.default_rng(0)
+    terms, matrix = (generator.zipf(1.1, (n_passages, 32)) - 1) % 30_000, generator.integers(-9, 9, (30_000, width))
+    rows, expected = sum(matrix[own] for own in terms.T), matrix.copy()
+    for own in terms.T:
+        np.add.at(expected, own[own > 0], rows[own > 0])
+    slabs = products._to_slabs(matrix)
+    sums = products._add_rows(slabs, terms)
+    tracemalloc.start()
+    products._add_to_terms(slabs, terms, sums)
+    _, n_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(products._from_slabs(sums, width), rows)
+    np.testing.assert_array_equal(products._from_slabs(slabs, width), expected)
+    assert n_bytes < 12 << 20
+
+
 def test_every_document_shapes_the_latent_space(spark):
     texts, latent = [f"shared own{number}" for number in range(1500)], LatentSettings(rank=4)
     space = fit_latent_space(documents(spark, texts), documents(spark, ["shared item"]), latent)
