distribution_check: count a large run's values only near the largest gap

Symptom: Cost jumped once a run outgrew groupRows: 13 CPU seconds for 1 million rows, 198 for 10 million with a tenth of them in one run.
Evidence: Every distinct value of the large run became a row, 8.1 million in all, and was shuffled three times, checkpointed twice and sorted. That was about half of the JVM's CPU time.
Fix: A histogram bounds the gap within each bin, and the values outside the range that can hold the largest one are counted together. Distances stay exact. The scans of large runs get a key filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 277 s, shuffle 2.58 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.95 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 151 -> 168 MB; at 6 GB of input CPU 1879 -> 969 s, shuffle 13.90 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 9.47 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 714 -> 168 MB; with hot keys, at 1 GB of input CPU 618 -> 413 s, shuffle 2.49 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 2.52 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 405 -> 168 MB.

@@ -1,7 +1,8 @@
 """The exact two-sample Kolmogorov-Smirnov distance between each data set and the one before it.
 
-A pair of data sets that fits into a task is shuffled as whole rows and sorted there. A larger pair is reduced to
-counts per value, whose running sums are taken slice by slice, so no task ever sees all of it.
+A pair of data sets that fits into a task is shuffled as whole rows and sorted there. For a larger pair, a histogram
+tells in which range of values the largest gap must lie. Only there are the values counted one by one, and the running
+sums of those counts are taken slice by slice, so no task ever sees all of it.
 """
 
 from __future__ import annotations
@@ -12,15 +13,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabprep.functions.sql import named, quoted
+from tabprep.functions.sql import array, named, quoted
+from tabprep.functions.values import present
 from tabprep.limits import group_rows
 from tabprep.operators.lookup import Lookup, spread
 from tabprep.operators.ordered import with_previous, with_running_sums
 from tabprep.operators.statistics import cells_of, with_column_names
 
 _PAIR = ["id", "baseline_id"]
+_SIDES = {"new": "count(value) FILTER (WHERE is_current)", "old": "count(value) FILTER (WHERE NOT is_current)"}
 _DISTANCES = "id bigint, baseline_id bigint, field_index int, n bigint, baseline_n bigint, distance double"
 
+# By chance alone the shares of n values differ by about 1 / sqrt(n). A bin is to hold a small part of that.
+_BINS_PER_ROOT = 16
+
 
 def distribution_distances(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Per data set but the first, and column: how far the distribution moved, from 0 to 1. Keys are integers."""
@@ -35,14 +41,20 @@ def distribution_distances(rows: DataFrame, columns: Sequence[str], key: str) ->
     small = paired.where("NOT is_large").select(*_PAIR, "is_current", *fields)
     distances = small.groupBy(*_PAIR).applyInArrow(_compare_in_memory, _DISTANCES)
     if memberships.measures["n_large"]:
-        large = spread(paired.where("is_large").select(small.columns), memberships.measures["n_large"])
+        # The bounds reach the scan, which can then skip the files of other data sets.
+        first, last = memberships.measures["large_keys"]
+        large = paired.where(f"is_large AND member BETWEEN {first} AND {last}")
+        large = spread(large.select(*small.columns, "has_shrunk", "n_bins"), memberships.measures["n_large"])
         distances = distances.unionByName(_compare_by_slices(large, fields))
     ids = named(**{key: "id"}, column_name="column_name", **{f"baseline_{key}": "baseline_id"})
     return with_column_names(distances, columns, _PAIR).select(*ids, "n", "baseline_n", "distance")
 
 
 def _memberships(values: DataFrame) -> Lookup:
-    """The one or two pairs that each data set takes part in; ``n_large`` measures the rows of the large pairs."""
+    """The one or two pairs that each data set takes part in.
+
+    Of the large pairs, ``n_large`` measures the rows and ``large_keys`` the first and the last key.
+    """
     sizes = values.groupBy("member").count()
     pairs = (
         with_previous(sizes, (), ["member"], "struct(member, count)", "previous")
@@ -51,13 +63,16 @@ def _memberships(values: DataFrame) -> Lookup:
             "member AS id",
             "previous.member AS baseline_id",
             "count + previous.count AS n_rows",
+            "count < previous.count AS has_shrunk",
+            f"{_BINS_PER_ROOT} * sqrt(sqrt(count) * sqrt(previous.count)) AS n_bins",
             f"greatest(count, previous.count) > {group_rows(values, len(values.columns))} AS is_large",
         )
     )
     members = pairs.selectExpr("struct(*) AS pair", "explode(array(id, baseline_id)) AS member")
     facts = named(pairs="collect_list(pair)", n_large="sum(if(pair.is_large AND member = pair.id, pair.n_rows, 0))")
     table = members.groupBy("member").agg(*facts)
-    return Lookup(table, ["member"], size="array_min(pairs.n_rows)", n_large="sum(n_large)")
+    large_keys = array(f"{end}(if(array_contains(pairs.is_large, true), member, NULL))" for end in ("min", "max"))
+    return Lookup(table, ["member"], size="array_min(pairs.n_rows)", n_large="sum(n_large)", large_keys=large_keys)
 
 
 def _compare_in_memory(pair: pa.Table) -> pa.Table:
@@ -88,10 +103,68 @@ def _lead(first: np.ndarray, second: np.ndarray) -> float:
     return float((own_share - np.searchsorted(second, first, side="right") / len(second)).max())
 
 
+def _gap(new: str = "new_before + new", old: str = "old_before + old") -> str:
+    """The difference between the shares of the two sides where they have reached these counts."""
+    return f"abs(try_divide({new}, new_total) - try_divide({old}, old_total))"
+
+
+def _scales(paired: DataFrame, fields: Sequence[str]) -> Lookup:
+    """Per pair, the ``centres`` and ``scales`` of the fields, from the estimated quartiles of its smaller side."""
+
+    def quartiles_of(value: str) -> str:
+        estimates = f"kll_sketch_get_quantile_double(kll_sketch_agg_double({value}), array(0.25D, 0.5D, 0.75D))"
+        return f"if(count({value}) > 0, {estimates}, NULL)"
+
+    estimates = named(quartiles=array(quartiles_of(present(field)) for field in fields))
+    scales = named(
+        centres="transform(quartiles, q -> q[1])",
+        scales="transform(quartiles, q -> if(q[2] / 2 > q[0] / 2, q[2] / 2 - q[0] / 2, 1))",
+    )
+    smaller = paired.where("is_current = has_shrunk")
+    return Lookup(smaller.groupBy("id").agg(*estimates).select("id", *scales), ["id"])
+
+
+def _histograms(paired: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Both sides' counts in bins that hold the values from ``low`` to ``high``.
+
+    Bins are narrow around the centre and widen towards either end, so none are spent on the way out to a spike.
+    Where they lie decides how much can be ruled out, but has no bearing on the distance.
+    """
+    keys = ["id", "is_current", "n_bins", "centres", "scales"]
+    cells = cells_of(_scales(paired, fields).join(paired, "left"), fields, keys)
+    cells = cells.selectExpr("*", "(value - centres[field_index]) / scales[field_index] AS deviation")
+    number = named(bin="floor(sign(deviation) * (1 - 1 / (1 + abs(deviation))) * n_bins / 2)")
+    return cells.groupBy("id", "field_index", *number).agg(*named(**_SIDES, low="min(value)", high="max(value)"))
+
+
+def _open_ranges(bins: DataFrame) -> Lookup:
+    """Per pair, the ``ranges`` of values, one for each field, in which the largest gap must lie.
+
+    The gap is known at the end of every bin. Within a bin it is at most what it would be if one side's values all came
+    first. Where even that falls short of a known gap, the bin is ruled out.
+    """
+    series = "PARTITION BY id, field_index"
+    running = bins.selectExpr(
+        "*",
+        *(f"sum({side}) OVER ({series} ORDER BY bin) - {side} AS {side}_before" for side in _SIDES),
+        *(f"sum({side}) OVER ({series}) AS {side}_total" for side in _SIDES),
+    )
+    at_most = f"if(low = high, {_gap()}, greatest({_gap(old='old_before')}, {_gap(new='new_before')}))"
+    judged = running.selectExpr("*", f"{at_most} >= max({_gap()}) OVER ({series}) AS is_open")
+    bounds = named(low="min(low) FILTER (WHERE is_open)", high="max(high) FILTER (WHERE is_open)", n="sum(new + old)")
+    listed = named(ranges="sort_array(collect_list(struct(field_index, low, high)))", _size="max(n)")
+    return Lookup(judged.groupBy("id", "field_index").agg(*bounds).groupBy("id").agg(*listed), ["id"], size="_size")
+
+
 def _compare_by_slices(paired: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The values below a field's open range are counted together, and so are those above it."""
     series = [*_PAIR, "field_index"]
-    sides = named(new="count(value) FILTER (WHERE is_current)", old="count(value) FILTER (WHERE NOT is_current)")
-    counts = cells_of(paired, fields, [*_PAIR, "is_current"]).groupBy(*series, "value").agg(*sides)
-    running = with_running_sums(counts, series, ["value"], new="new", old="old")
-    gap = "try_divide(new_before + new, new_total) - try_divide(old_before + old, old_total)"
-    return running.groupBy(*series).agg(*named(n="sum(new)", baseline_n="sum(old)", distance=f"max(abs({gap}))"))
+    cells = cells_of(_open_ranges(_histograms(paired, fields)).join(paired), fields, [*_PAIR, "is_current", "ranges"])
+    point = """CASE
+        WHEN value < ranges[field_index].low THEN double('-inf')
+        WHEN value <= ranges[field_index].high THEN value
+        ELSE double('inf')
+    END"""
+    counts = cells.groupBy(*series, *named(point=point)).agg(*named(**_SIDES))
+    running = with_running_sums(counts, series, ["point"], new="new", old="old")
+    return running.groupBy(*series).agg(*named(n="sum(new)", baseline_n="sum(old)", distance=f"max({_gap()})"))

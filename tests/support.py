@@ -6,6 +6,8 @@ import json
 import math
 import os
 import random
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -91,6 +93,22 @@ def assert_matches_sql(result, name, folder):
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+@contextmanager
+def stage_totals(spark, *counters):
+    """Yield a dictionary that, when the block ends, gets some of Spark's counters summed over the block's stages."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    totals.update({name: sum(getattr(stage, name)() for stage in stages) for name in counters})
+
+
 def json_lines(folder):
     return [json.loads(line) for path in Path(folder).glob("*.json") for line in path.read_text().splitlines()]
 
