distribution_check: shuffle a small run once for both of its pairs

Symptom: The job shuffled almost three times its input, and that volume took most of the remaining CPU time.
Evidence: 9 million rows of small runs became 18 million shuffled rows, since each run was sent and sorted as the current one and again as a baseline.
Fix: Neighbouring pairs travel as one chain, and only the run between two chains is sent twice. A chain never holds more rows than one pair could before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 277 s, shuffle 2.58 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.95 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 151 -> 168 MB; at 6 GB of input CPU 1879 -> 969 s, shuffle 13.90 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 9.47 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 714 -> 168 MB; with hot keys, at 1 GB of input CPU 618 -> 413 s, shuffle 2.49 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 2.52 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 405 -> 168 MB.

@@ -1,19 +1,23 @@
 """The exact two-sample Kolmogorov-Smirnov distance between each data set and the one before it.
 
-A pair of data sets that fits into a task is shuffled as whole rows and sorted there. For a larger pair, a histogram
-tells in which range of values the largest gap must lie. Only there are the values counted one by one, and the running
-sums of those counts are taken slice by slice, so no task ever sees all of it.
+A pair of data sets that fits into a task is shuffled as whole rows and sorted there. Neighbouring pairs travel as one
+*chain*, so that the data set which two of them share is shuffled and sorted once.
+
+For a larger pair, a histogram tells in which range of values the largest gap must lie. Only there are the values
+counted one by one, and the running sums of those counts are taken slice by slice, so no task ever sees all of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabprep.functions.sql import array, named, quoted
+from tabprep.functions.sql import array, named, quoted, row_of
 from tabprep.functions.values import present
 from tabprep.limits import group_rows
 from tabprep.operators.lookup import Lookup, spread
@@ -22,7 +26,12 @@ from tabprep.operators.statistics import cells_of, with_column_names
 
 _PAIR = ["id", "baseline_id"]
 _SIDES = {"new": "count(value) FILTER (WHERE is_current)", "old": "count(value) FILTER (WHERE NOT is_current)"}
-_DISTANCES = "id bigint, baseline_id bigint, field_index int, n bigint, baseline_n bigint, distance double"
+_DISTANCES = pa.schema(
+    dict(id="int64", baseline_id="int64", field_index="int32", n="int64", baseline_n="int64", distance="double")
+)
+
+# A chain is kept to this share of the rows that a task may hold, so that hashing deals the chains out evenly.
+_CHAIN_SHARE = 0.25
 
 # By chance alone the shares of n values differ by about 1 / sqrt(n). A bin is to hold a small part of that.
 _BINS_PER_ROOT = 16
@@ -36,26 +45,28 @@ def distribution_distances(rows: DataFrame, columns: Sequence[str], key: str) ->
         *(f"double({quoted(name)}) AS {field}" for name, field in zip(columns, fields)),
     )
     memberships = _memberships(values)
-    paired = memberships.join(values).selectExpr("*", "inline(pairs)").selectExpr("*", "member = id AS is_current")
+    members = memberships.join(values)
 
-    small = paired.where("NOT is_large").select(*_PAIR, "is_current", *fields)
-    distances = small.groupBy(*_PAIR).applyInArrow(_compare_in_memory, _DISTANCES)
+    small = members.selectExpr("explode(chains) AS chain", "*")
+    small = small.selectExpr("chain", "member", "chain <=> own_chain AS is_current", *fields)
+    distances = small.groupBy("chain").applyInArrow(_compare_in_memory, from_arrow_schema(_DISTANCES))
     if memberships.measures["n_large"]:
         # The bounds reach the scan, which can then skip the files of other data sets.
         first, last = memberships.measures["large_keys"]
-        large = paired.where(f"is_large AND member BETWEEN {first} AND {last}")
-        large = spread(large.select(*small.columns, "has_shrunk", "n_bins"), memberships.measures["n_large"])
-        distances = distances.unionByName(_compare_by_slices(large, fields))
+        large = members.where(f"size(pairs) > 0 AND member BETWEEN {first} AND {last}").selectExpr("*", "inline(pairs)")
+        large = large.selectExpr(*_PAIR, "member = id AS is_current", *fields, "has_shrunk", "n_bins")
+        distances = distances.unionByName(_compare_by_slices(spread(large, memberships.measures["n_large"]), fields))
     ids = named(**{key: "id"}, column_name="column_name", **{f"baseline_{key}": "baseline_id"})
     return with_column_names(distances, columns, _PAIR).select(*ids, "n", "baseline_n", "distance")
 
 
 def _memberships(values: DataFrame) -> Lookup:
-    """The one or two pairs that each data set takes part in.
+    """Of the one or two pairs that each data set takes part in: the large ``pairs``, and the ``chains`` of the others.
 
-    Of the large pairs, ``n_large`` measures the rows and ``large_keys`` the first and the last key.
+    In its ``own_chain`` a data set meets the one before it. A pair too long for a chain is the last of its own, so the
+    large pairs leave no holes. Of those, ``n_large`` measures the rows and ``large_keys`` the first and the last key.
     """
-    sizes = values.groupBy("member").count()
+    sizes, limit = values.groupBy("member").count(), group_rows(values, len(values.columns))
     pairs = (
         with_previous(sizes, (), ["member"], "struct(member, count)", "previous")
         .where("previous IS NOT NULL")
@@ -65,36 +76,41 @@ def _memberships(values: DataFrame) -> Lookup:
             "count + previous.count AS n_rows",
             "count < previous.count AS has_shrunk",
             f"{_BINS_PER_ROOT} * sqrt(sqrt(count) * sqrt(previous.count)) AS n_bins",
-            f"greatest(count, previous.count) > {group_rows(values, len(values.columns))} AS is_large",
+            f"greatest(count, previous.count) > {limit} AS is_large",
         )
     )
-    members = pairs.selectExpr("struct(*) AS pair", "explode(array(id, baseline_id)) AS member")
-    facts = named(pairs="collect_list(pair)", n_large="sum(if(pair.is_large AND member = pair.id, pair.n_rows, 0))")
+    members = with_running_sums(pairs, (), ["id"], rows="n_rows").selectExpr(
+        f"{row_of(pairs.columns)} AS pair",
+        f"if(is_large, NULL, rows_before div {max(1, int(limit * _CHAIN_SHARE))}) AS chain",
+        "explode(array(id, baseline_id)) AS member",
+    )
+    facts = named(
+        pairs="collect_list(pair) FILTER (WHERE pair.is_large)",
+        chains="collect_set(chain)",
+        own_chain="max(chain) FILTER (WHERE member = pair.id)",
+        n_large="sum(if(pair.is_large AND member = pair.id, pair.n_rows, 0))",
+        _size="min(pair.n_rows)",
+    )
     table = members.groupBy("member").agg(*facts)
-    large_keys = array(f"{end}(if(array_contains(pairs.is_large, true), member, NULL))" for end in ("min", "max"))
-    return Lookup(table, ["member"], size="array_min(pairs.n_rows)", n_large="sum(n_large)", large_keys=large_keys)
-
-
-def _compare_in_memory(pair: pa.Table) -> pa.Table:
-    is_current = pair["is_current"].to_numpy()
-    found = {"n": [], "baseline_n": [], "distance": []}
-    for column in pair.drop_columns([*_PAIR, "is_current"]).columns:
-        values = column.to_numpy()
+    large_keys = array(f"{end}(if(size(pairs) > 0, member, NULL))" for end in ("min", "max"))
+    return Lookup(table, ["member"], size="_size", n_large="sum(n_large)", large_keys=large_keys)
+
+
+def _compare_in_memory(chain: pa.Table) -> pa.Table:
+    """Compare each data set with the one before it. Rows without a key never arrive, and make an empty baseline."""
+    member = chain["member"].to_numpy()
+    order = np.argsort(member, kind="stable")
+    ids, starts = np.unique(member[order], return_index=True)
+    is_current, rows, found = chain["is_current"].to_numpy()[order[starts]], np.split(order, starts[1:]), []
+    for field_index, column in enumerate(chain.drop_columns(["chain", "member", "is_current"]).columns):
+        values, samples = column.to_numpy(), {None: np.empty(0)}
         is_present = np.isfinite(values)
-        current, baseline = np.sort(values[is_present & is_current]), np.sort(values[is_present & ~is_current])
-        found["n"].append(len(current))
-        found["baseline_n"].append(len(baseline))
-        has_values = len(current) and len(baseline)
-        found["distance"].append(max(_lead(current, baseline), _lead(baseline, current)) if has_values else None)
-    width = len(found["n"])
-    return pa.table(
-        {
-            **{name: pa.repeat(pair[name][0], width) for name in _PAIR},
-            "field_index": pa.array(range(width), pa.int32()),
-            **found,
-            "distance": pa.array(found["distance"], pa.float64()),
-        }
-    )
+        samples |= {key: np.sort(values[own[is_present[own]]]) for key, own in zip(ids.tolist(), rows)}
+        for (baseline_key, baseline), (key, current) in compress(pairwise(samples.items()), is_current):
+            has_values = len(current) and len(baseline)
+            distance = max(_lead(current, baseline), _lead(baseline, current)) if has_values else None
+            found.append((key, baseline_key, field_index, len(current), len(baseline), distance))
+    return pa.table(list(zip(*found)), schema=_DISTANCES)
 
 
 def _lead(first: np.ndarray, second: np.ndarray) -> float:

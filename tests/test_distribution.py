@@ -1,4 +1,4 @@
-"""Distribution distances are exact, and large data sets are compared without moving their values."""
+"""Distribution distances are exact, and little is shuffled for them."""
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ def test_distances_are_exact_among_ties_spikes_gaps_and_repeated_rows(spark):
     }
     table = pa.table({"run": runs, **columns})
     table = pa.concat_tables([table, table[::7]])
-    for limit in (10, 100, 10_000):
+    for limit in (10, 500, 4_000, 100_000):
         with settings(spark, {GROUP_ROWS.setting: str(limit)}):
             assert distances(spark, table) == plain_distances(table)
 
@@ -64,3 +64,11 @@ def test_few_values_of_a_large_data_set_are_shuffled(spark):
     with settings(spark, {GROUP_ROWS.setting: "1000"}), stage_totals(spark, "shuffleWriteRecords") as totals:
         assert distances(spark, table) == plain_distances(table)
     assert 0 < totals["shuffleWriteRecords"] < 3 * len(runs) / 2
+
+
+def test_most_small_data_sets_are_shuffled_once_for_both_their_pairs(spark):
+    runs = np.repeat(np.arange(100), 200)
+    table = pa.table({"run": runs, "value": np.random.default_rng(0).normal(size=len(runs))})
+    with stage_totals(spark, "shuffleWriteRecords") as totals:
+        assert distances(spark, table) == plain_distances(table)
+    assert len(runs) <= totals["shuffleWriteRecords"] < 1.1 * len(runs)
