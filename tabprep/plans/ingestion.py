@@ -94,8 +94,9 @@ def read_folder(spark: SparkSession, path: str, columns: Sequence[str], output:
     """
     with Deliveries.in_folder(spark, path) as deliveries, new_version(spark, output) as folder:
         rows = write_table(deliveries.cell_rows(texts(columns)), f"{folder}/rows")
-        files = deliveries.headers.join(rows.groupBy("file_id").agg(*named(n_rows="count(1)")), "file_id", "left")
-        files = files.select("file_id", "file_path", "status", "n_rows").fillna(0, ["n_rows"])
+        # No line of a folder is repeated, so a readable file has a row for each but its header.
+        n_rows = named(n_rows="if(status = 'readable', n_lines - 1, 0)")
+        files = deliveries.headers.select("file_id", "file_path", "status", *n_rows)
         _, counts = write_and_measure(files, f"{folder}/files", n_malformed="count_if(status = 'malformed')")
     logger.log(logging.WARNING if counts["n_malformed"] else logging.INFO, "read %s: %s", path, counts)
     return rows.select(*named(**{name: f"cells[{index}]" for index, name in enumerate(columns)}))

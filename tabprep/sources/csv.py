@@ -34,9 +34,12 @@ _DIALECT = {
 # A file whose fields may hold line breaks is read by a single task, so none may grow large.
 _ROWS_PER_FILE = 500_000
 
+# While no more than this share of the lines is unsettled, a table that keeps their rows out of a shuffle does not pay.
+_SHUFFLED_SHARE = 0.02
+
 _TRACED_LINES = (
     "file_id bigint, block bigint, position bigint, line string, line_end string, opens boolean, stays_open boolean,"
-    " stretch bigint, back_outside bigint, back_inside bigint"
+    " stretch bigint, back_outside bigint, back_inside bigint, n_lines bigint, is_settled boolean"
 )
 _PIECES = "file_id bigint, row_no bigint, line_no bigint, line string, line_end string, is_whole boolean"
 
@@ -95,8 +98,33 @@ def _trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield lines
 
 
+def _join_lines(lines: pa.RecordBatch, is_last: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The first line, the last line and the text of each run of lines that ends where ``is_last`` says."""
+    bounds, nothing = np.append(0, np.flatnonzero(is_last) + 1), pa.scalar("", lines["line"].type)
+    ended = pc.binary_join_element_wise(lines["line"], pc.if_else(is_last, nothing, lines["line_end"]), nothing)
+    return bounds[:-1], bounds[1:] - 1, pc.binary_join(pa.ListArray.from_arrays(bounds, ended), nothing)
+
+
+def _settle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trace the quotes, and make one ``line`` of the ``n_lines`` of each *settled* row.
+
+    Such a row begins in the same line whether its stretch begins outside or inside quotes, and ends within the stretch.
+    Both cases agree from the first line on that fixes the state, so mostly only the first and the last row are left.
+    """
+    for lines in _trace_quotes(batches):
+        begins, begins_inside = (np.asarray(lines[name]) == 0 for name in ("back_outside", "back_inside"))
+        ends, ends_open = np.append(begins[1:], True), np.where(begins, lines["opens"], lines["stays_open"])
+        is_settled = (begins_inside[begins] & ~ends_open[ends])[np.cumsum(begins) - 1]
+        first, last, joined = _join_lines(lines, ends | ~is_settled)
+        columns = {name: joined if name == "line" else lines[name].take(first) for name in lines.schema.names}
+        yield pa.record_batch({**columns, "n_lines": last - first + 1, "is_settled": is_settled[first]})
+
+
 def _scanned_lines(spark: SparkSession, path: str, working: str) -> DataFrame:
-    """Every ``line`` with its ``line_end``, and what ``_trace_quotes`` tells about it."""
+    """Every ``settled_row``, every other ``line`` with its ``line_end``, and what ``_trace_quotes`` tells about them.
+
+    A settled row counts as a line that leaves no quote open. In a column of its own, its text is only read when needed.
+    """
     # Spark would hide which line end it has met, and within a quoted field that is part of the value.
     at_returns = f"if(contains(value, {_CR}), split(value, {text(r'(?<=\r)(?!\z)')}), array(value))"
     parts = (
@@ -114,7 +142,13 @@ def _scanned_lines(spark: SparkSession, path: str, working: str) -> DataFrame:
         stays_open=stays_within_quotes("part"),
     )
     # Positions are consecutive within a block. Once written they stay the same for every reader.
-    lines = parts.select("file_id", "block", *columns).mapInArrow(_trace_quotes, _TRACED_LINES)
+    lines = parts.select("file_id", "block", *columns).mapInArrow(_settle_rows, _TRACED_LINES)
+    lines = lines.selectExpr(
+        "* EXCEPT (line, opens)",
+        "if(is_settled, line, NULL) AS settled_row",
+        "if(is_settled, NULL, line) AS line",
+        "opens AND NOT is_settled AS opens",
+    )
     return storage.write_table(lines, f"{working}/lines")
 
 
@@ -130,6 +164,8 @@ def _stretches(scanned: DataFrame) -> Lookup:
     """
     outline = named(
         n="count(1)",
+        n_lines="sum(n_lines)",
+        n_unsettled="count_if(NOT is_settled)",
         any_opens="any(opens)",
         opens=f"max_by({_ends_open('back_outside')}, position)",
         stays_open=f"max_by({_ends_open('back_inside')}, position)",
@@ -143,7 +179,7 @@ def _stretches(scanned: DataFrame) -> Lookup:
     stretches = (
         scanned.groupBy("file_id", "block", "stretch")
         .agg(*outline)
-        .selectExpr("*", f"coalesce(sum(n) {earlier}, 0) - stretch + 1 AS shift")
+        .selectExpr("*", f"coalesce(sum(n_lines) {earlier}, 0) - stretch + 1 AS shift")
         .selectExpr("*", f"coalesce(sum(int(opens AND NOT stays_open)) {earlier}, 0) AS flips")
         .selectExpr("*", f"last(if(opens = stays_open, int(opens) + flips, NULL), true) {earlier} AS fixed")
         .selectExpr("*", "(coalesce(fixed, 0) + flips) % 2 = 1 AS continues")
@@ -153,8 +189,9 @@ def _stretches(scanned: DataFrame) -> Lookup:
         opened_at=f"max(last_row) {earlier}",
         unclosed_at=f"if(last(if(continues, stays_open, opens)) {whole}, max(last_row) {whole}, NULL)",
     )
-    stretches = stretches.select("stretch", "n", "any_opens", "shift", "continues", *rows)
-    return Lookup(stretches, ["stretch"], size="n", has_open_quotes="any(any_opens)")
+    stretches = stretches.select("stretch", "n", "n_lines", "n_unsettled", "any_opens", "shift", "continues", *rows)
+    measures = {"has_open_quotes": "any(any_opens)", "unsettled_share": "sum(n_unsettled) / sum(n_lines)"}
+    return Lookup(stretches, ["stretch"], size="n", **measures)
 
 
 def _numbered_lines(scanned: DataFrame, stretches: Lookup) -> DataFrame:
@@ -169,7 +206,7 @@ def _numbered_lines(scanned: DataFrame, stretches: Lookup) -> DataFrame:
         row_no="if(line_no >= unclosed_at, line_no, coalesce(line_no - back, opened_at))",
         ends_row=f"if(line_no >= unclosed_at, true, NOT {_ends_open('back')})",
     )
-    return lines.select("file_id", "line_no", "line", "line_end", *row)
+    return lines.select("file_id", "line_no", "settled_row", "line", "line_end", *row)
 
 
 def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,15 +214,13 @@ def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for lines in filter(len, batches):
         file, row_no, line_no = (lines[name].to_numpy() for name in ("file_id", "row_no", "line_no"))
         is_last = np.append((file[1:] != file[:-1]) | (np.diff(row_no) != 0) | (np.diff(line_no) != 1), True)
-        bounds, nothing = np.append(0, np.flatnonzero(is_last) + 1), pa.scalar("", lines["line"].type)
-        ended = pc.binary_join_element_wise(lines["line"], pc.if_else(is_last, nothing, lines["line_end"]), nothing)
-        first, last = bounds[:-1], bounds[1:] - 1
+        first, last, joined = _join_lines(lines, is_last)
         yield pa.record_batch(
             {
                 "file_id": file[first],
                 "row_no": row_no[first],
                 "line_no": line_no[first],
-                "line": pc.binary_join(pa.ListArray.from_arrays(bounds, ended), nothing),
+                "line": joined,
                 "line_end": lines["line_end"].take(last),
                 "is_whole": (line_no == row_no)[first] & np.asarray(lines["ends_row"])[last],
             }
@@ -197,7 +232,8 @@ def read_delivered_files(spark: SparkSession, path: str, working: str | None = N
 
     A file arrived when it was last modified. Large files are read block by block in parallel; each line's number in
     its file follows from the line counts of the blocks before it. A row whose quoted fields hold line breaks becomes
-    one ``line`` with those breaks, under the number of its first. Only rows cut by the end of a batch are shuffled.
+    one ``line`` with those breaks, under the number of its first. Nearly all such rows are put together as the files
+    are read, and only a few at the ends of each batch are shuffled.
 
     The lines are read from a snapshot in the folder ``working``, so a sender may replace a file while a job runs.
     """
@@ -205,12 +241,15 @@ def read_delivered_files(spark: SparkSession, path: str, working: str | None = N
     working = working or storage.scratch_folder(spark, "delivery")
     scanned = _scanned_lines(spark, path, working)
     stretches = _stretches(scanned)
-    lines = _numbered_lines(scanned, stretches)
+    lines = _numbered_lines(scanned, stretches).selectExpr("*", "line_no = row_no AND ends_row AS is_row")
+    whole = lines.where("is_row").select("file_id", "line_no", *named(line="coalesce(settled_row, line)"))
     if not stretches.measures["has_open_quotes"]:
-        return files, lines.select("file_id", "line_no", "line")
-    pieces = storage.write_table(lines.mapInArrow(_join_neighbours, _PIECES), f"{working}/pieces")
+        return files, whole
+    pieces = lines.where("line IS NOT NULL AND NOT is_row").drop("settled_row").mapInArrow(_join_neighbours, _PIECES)
+    if stretches.measures["unsettled_share"] > _SHUFFLED_SHARE:
+        pieces = storage.write_table(pieces, f"{working}/pieces")
+        whole, pieces = whole.unionByName(pieces.where("is_whole").select(whole.columns)), pieces.where("NOT is_whole")
     parts = named(parts="sort_array(collect_list(struct(line_no, line, line_end)))")
     joined = "concat_ws('', transform(parts, (p, i) -> concat(p.line, if(i < size(parts) - 1, p.line_end, ''))))"
-    rows = pieces.where("NOT is_whole").groupBy("file_id", "row_no").agg(*parts)
-    whole = pieces.where("is_whole").select("file_id", "line_no", "line")
+    rows = pieces.groupBy("file_id", "row_no").agg(*parts)
     return files, whole.unionByName(checkpoint(rows.select("file_id", *named(line_no="row_no", line=joined))))

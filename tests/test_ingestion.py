@@ -1,10 +1,12 @@
 import csv
 import gzip
 import random
+import re
 
 import pytest
 
 from tabprep.config import Layout
+from tabprep.functions import cells
 from tabprep.limits import BROADCAST_BYTES, TASK_ROWS
 from tabprep.operators.deliveries import Deliveries
 from tabprep.plans.ingestion import ingest, ingest_folder, read_folder
@@ -12,7 +14,7 @@ from tabprep.plans.loading import load_matrix
 from tabprep.sources.csv import read_delivered_files
 from tabprep.sources.tables import read_files_and_lines
 from tabprep.sources.versions import current_version
-from tests.support import as_table, assert_matches_sql, assert_same_rows, jumbles, settings
+from tests.support import as_table, assert_matches_sql, assert_same_rows, jumbles, settings, stage_totals
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
@@ -82,6 +84,48 @@ def test_texts_of_several_lines_are_read_without_shuffling_them(spark, tmp_path,
     assert shuffled_bytes() - before < path.stat().st_size / 10
 
 
+def test_the_lines_of_long_texts_are_read_once(spark, tmp_path, output):
+    rows, path = [(str(key), "\n".join(["line"] * 40)) for key in range(1_000)], tmp_path / "texts.csv"
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([("key", "text"), *rows])
+    with stage_totals(spark, "inputRecords") as totals:
+        assert_same_rows(read_folder(spark, str(path), ["key", "text"], output).collect(), rows)
+    assert 40_000 < totals["inputRecords"] < 50_000
+
+
+@pytest.mark.parametrize("batch_lines", [7, 10_000])
+def test_any_jumble_of_quotes_gives_the_rows_that_reading_line_by_line_does(spark, tmp_path, batch_lines):
+    def rows_of(lines):
+        first = 0
+        for last, line in enumerate(lines):
+            if not re.match(cells._LEFT_OPEN.replace(r"\z", r"\Z"), '"' * (last > first) + line):
+                yield first + 1, "\n".join(lines[first : last + 1])
+                first = last + 1
+        yield from enumerate(lines[first:], first + 1)
+
+    # Broken files, made up for the test.
+    generator, choices = random.Random(0), sorted(jumbles('"",a', 4))
+    files = [["a", *generator.choices(choices, k=150), "z"] for _ in range(12)]
+    for number, lines in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text("\n".join(lines))
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400", **batches}):
+        _, lines = read_delivered_files(spark, str(tmp_path))
+    assert_same_rows(lines.drop("file_id").collect(), [row for own in files for row in rows_of(own)])
+
+
+def test_a_file_is_reported_with_the_rows_that_were_read_from_it(spark, tmp_path, output):
+    # Files with blank lines, empty and repeated rows and a surplus field, made up for the test.
+    texts = {"gaps": '\n \na,b\n\n1,"x\n\ny"\n1,"x\n\ny"\n,\n \n', "surplus": 'a\n"x\ny"\n"1",2\n', "blank": "\n\n"}
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / f"{name}.csv").write_text(text)
+    rows = read_folder(spark, str(tmp_path / "in"), ["a", "b"], output)
+    assert_same_rows(rows.collect(), [*[("1", "x\n\ny")] * 2, (None, None)])
+    files = spark.read.parquet(f"{current_version(spark, output)}/files").select("status", "n_rows")
+    assert_same_rows(files.collect(), [("readable", 3), ("malformed", 0), ("empty", 0)])
+
+
 def test_a_folder_is_ingested_by_column_name_and_only_once(spark, tmp_path):
     # The bad rows are made up for the test.
     (tmp_path / "in").mkdir()
