benchmark_contamination: send the SVD's partial products as floats

Symptom: Searching 0.10 GB of documents wrote and read 353 MB of shuffle, although the texts never move.
Evidence: Nearly all of it came from the two SVD passes, 176 and 177 MB. Each task computed its product in single precision and widened it to doubles before sending it.
Fix: Partial vectors travel as typed arrays in the precision they were computed in. They are still added as doubles, so no digit is lost.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 508 -> 462 s, shuffle 0.70 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 3343 -> 3298 s, shuffle 2.47 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 30.25 -> 30.25 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 0.6 GB of input CPU 292 -> 256 s, shuffle 0.70 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -193,7 +193,7 @@ def singular_vectors(texts: DataFrame, idf: np.ndarray, settings: LatentSettings
             return product
 
         with shuffles_released(texts.sparkSession):
-            product = sum_over_tasks(texts, n_tasks, multiply, weighted.size).astype(np.float32)
+            product = sum_over_tasks(texts, n_tasks, multiply, weighted.size, np.float32).astype(np.float32)
         shared.destroy()
         return _from_slabs(product.reshape(weighted.shape), width) * idf[:, None]
 

@@ -29,7 +29,7 @@ from tabprep.operators.vectors import add_in_tree
 # About this many rows of a large group are packed into one block, which meets the coefficients as a whole.
 _PACKED_ROWS = 32_768
 
-_BLOCK_SUMS = "group bigint, part bigint, total binary"
+_BLOCK_SUMS = "group bigint, part bigint, total array<double>"
 
 _SEARCHES = pa.schema(
     {
@@ -108,7 +108,7 @@ def _solve_by_blocks(examples: DataFrame, starts: DataFrame, settings: LogisticS
             advanced = []
             for row, sums in zip(batch.select(_SEARCHES.names).to_pylist(), batch["total"]):
                 search = Search(np.array(row["point"]), np.array(row["step"]), row["objective"], row["iterations"])
-                search = advance(search, np.frombuffer(sums.as_buffer()), settings)
+                search = advance(search, sums.values.to_numpy(), settings)
                 advanced.append(_search_row(row["group"], row["n_rows"], search))
             yield pa.RecordBatch.from_pylist(advanced, _SEARCHES)
 
@@ -136,4 +136,4 @@ def _measure_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             features = batch["features"][index].values.to_numpy().reshape(len(classes), -1)
             sums = sum_blocks(partial(loss_and_derivatives, trial), features, classes)
             block = batch.slice(index, 1)
-            yield pa.record_batch({"group": block["group"], "part": block["block"], "total": [sums.tobytes()]})
+            yield pa.record_batch({"group": block["group"], "part": block["block"], "total": [sums]})

@@ -1,6 +1,6 @@
 """Sums of long vectors of numbers, such as derivatives, that many tasks have computed.
 
-A vector travels as the bytes of its doubles in the column ``total``; as one row per term it would be ten times larger.
+A vector travels as an array in the column ``total``; as one row per term it would be ten times larger.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # The vectors that one task adds up.
 FAN_IN = 32
@@ -26,37 +27,43 @@ _FETCHED_SIZE = 1 << 22
 def _add_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = 0
     for batch in batches:
-        total = sum((np.frombuffer(vector.as_buffer()) for vector in batch["total"]), total)
-    yield batch[:1].set_column(batch.schema.get_field_index("total"), "total", pa.array([total.tobytes()]))
+        total = sum((vector.values.to_numpy().astype(float, copy=False) for vector in batch["total"]), total)
+    yield batch[:1].set_column(batch.schema.get_field_index("total"), "total", pa.array([total]))
 
 
 def add_in_tree(vectors: DataFrame, keys: Sequence[str], n_parts: int) -> DataFrame:
-    """Per key, the sum of the vectors that ``part`` numbers from 0 to below ``n_parts``."""
+    """Per key, the sum of the vectors that ``part`` numbers from 0 to below ``n_parts``. Sums are doubles."""
+    sums = vectors.withColumn("total", F.col("total").cast("array<double>")).schema
     while n_parts > 1:
         groups = vectors.withColumn("part", F.expr(f"part div {FAN_IN}")).groupBy(*keys, "part")
-        vectors, n_parts = groups.applyInArrow(_add_group, vectors.schema), math.ceil(n_parts / FAN_IN)
+        vectors, n_parts = groups.applyInArrow(_add_group, sums), math.ceil(n_parts / FAN_IN)
     return vectors.drop("part")
 
 
 def sum_over_tasks(
-    rows: DataFrame, n_tasks: int, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+    rows: DataFrame,
+    n_tasks: int,
+    measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    size: int,
+    dtype: type = np.float64,
 ) -> np.ndarray:
     """Add up the vectors of ``size`` numbers that ``measure`` makes of the rows of each of about ``n_tasks`` tasks.
 
     What is fetched is one such vector or at most 32 MB, however many tasks there are. A task may answer 0.
+    The tasks send their numbers as ``dtype``, which should be the one they are computed in; they are added as doubles.
     """
-    piece_size = PIECE_SIZE
+    piece_size, schema = PIECE_SIZE, pa.schema({"start": pa.int64(), "total": pa.list_(pa.from_numpy_dtype(dtype))})
 
     def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = np.ravel(measure(batches))
         for start in range(0, size if vector.any() else 0, piece_size):
-            piece = vector[start : start + piece_size].astype(float)
-            yield pa.record_batch({"start": [start], "total": [piece.tobytes()]})
+            piece = vector[start : start + piece_size].astype(dtype)
+            yield pa.record_batch({"start": [start], "total": [piece]}, schema=schema)
 
-    pieces = rows.mapInArrow(in_pieces, "start bigint, total binary")
+    pieces = rows.mapInArrow(in_pieces, from_arrow_schema(schema))
     if n_tasks * size > _FETCHED_SIZE or n_tasks > FAN_IN:
         pieces = add_in_tree(pieces.withColumn("part", F.spark_partition_id().cast("long")), ["start"], n_tasks)
     fetched, total = pieces.toArrow(), np.zeros(size)
     for start, piece in zip(fetched["start"].to_pylist(), fetched["total"]):
-        total[start : start + piece_size] += np.frombuffer(piece.as_buffer())
+        total[start : start + piece_size] += piece.values.to_numpy()
     return total

@@ -11,8 +11,9 @@ from tabprep.llm.decontamination import MatchSettings, common_subsequence, drop_
 from tabprep.llm.latent import LatentSettings, fit_latent_space, inverse_frequencies, singular_vectors
 from tabprep.llm.queries import benchmark_contamination
 from tabprep.llm.words import hash_words
+from tabprep.operators import vectors
 from tests.llm.support import ODD_TEXTS, Prose, documents, with_clashing_columns
-from tests.support import load
+from tests.support import load, stage_totals
 
 BENCHMARK = "item_id bigint, text string, solution string"
 
@@ -68,6 +69,28 @@ def test_every_document_shapes_the_latent_space(spark):
     assert space.term_vectors[terms[terms > 0]].any(axis=1).all()
 
 
+def test_a_pass_shuffles_four_bytes_per_number_and_task(spark):
+    latent, texts = LatentSettings(n_passes=1), [" ".join(f"w{number}" for number in range(150_000))] * 3
+    rows = documents(spark, texts).selectExpr("text", "1D AS weight").repartition(3).checkpoint()
+    idf = inverse_frequencies(rows, latent)
+    n_tasks = rows.selectExpr("spark_partition_id()").distinct().count()
+    with stage_totals(spark, "shuffleWriteBytes") as totals:
+        singular_vectors(rows, idf, latent)
+    assert 3 < totals["shuffleWriteBytes"] / (n_tasks * latent.n_terms * (latent.rank + latent.oversampling)) < 4.2
+
+
+@pytest.mark.parametrize("fan_in", [2, vectors.FAN_IN])
+def test_single_precision_vectors_are_added_as_doubles(spark, monkeypatch, fan_in):
+    def measure(batches):
+        keys = [key for rows in batches for key in rows["id"].to_pylist()]
+        return sum(np.array([1 if key else 2**30, 0.1], np.float32) for key in keys)
+
+    monkeypatch.setattr(vectors, "FAN_IN", fan_in)
+    rows = spark.range(5, numPartitions=7)
+    assert vectors.sum_over_tasks(rows, 7, measure, 2, np.float32).tolist() == [2**30 + 4, 5 * float(np.float32(0.1))]
+    assert vectors.sum_over_tasks(rows.where("id < 0"), 7, measure, 2, np.float32).tolist() == [0, 0]
+
+
 def reworded(words, prose, share):
     """Replace, drop or add a word in a given share of the places."""
     changed = set(prose.random.sample(range(len(words)), int(share * len(words))))
