benchmark_contamination: size the SVD's tasks by the text they read

Symptom: A corpus that is small for its cluster still shuffled more than it read: 232 MB for 0.10 GB on six cores.
Evidence: Each pass ran one task per core however little text there was, and every task sends a whole 19 MB basis.
Fix: A core gets a task only for at least four times that much text. The upper bound on a task's text is unchanged, and all documents are still fitted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 508 -> 462 s, shuffle 0.70 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 3343 -> 3298 s, shuffle 2.47 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 30.25 -> 30.25 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 0.6 GB of input CPU 292 -> 256 s, shuffle 0.70 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -29,6 +29,9 @@ _SLAB_COLUMNS = 8
 _ROWS_AT_ONCE = 1 << 14
 _TASK_BYTES = 256 << 20
 
+# Every task of a pass sends a whole basis, which is only worth it for this many times the basis's size in text.
+_TEXT_PER_BASIS = 4
+
 
 @dataclass(frozen=True)
 class LatentSettings:
@@ -202,6 +205,12 @@ def singular_vectors(texts: DataFrame, idf: np.ndarray, settings: LatentSettings
     return basis[:, : settings.rank]
 
 
+def _n_tasks(n_bytes: int, n_cores: int, settings: LatentSettings) -> int:
+    """The tasks for a pass over so much text: enough to keep each one short, and one per core if that is worth it."""
+    basis_bytes = settings.n_terms * (settings.rank + settings.oversampling) * np.float32().itemsize
+    return max(1 + n_bytes // _TASK_BYTES, min(n_cores, n_bytes // (_TEXT_PER_BASIS * basis_bytes)))
+
+
 def fit_latent_space(documents: DataFrame, sought: DataFrame, settings: LatentSettings) -> LatentSpace:
     """The space in which the ``text`` of ``sought`` will be searched among the passages of ``documents``."""
     corpus, sought = (rows.select(F.col("text").cast("string")) for rows in (documents, sought))
@@ -211,8 +220,7 @@ def fit_latent_space(documents: DataFrame, sought: DataFrame, settings: LatentSe
             drawn = sample_texts(documents, settings.max_fit_documents, settings.seed).select("text")
             corpus = store(drawn, f"{folder}/sample").coalesce(1 + settings.max_fit_documents // 250)
         corpus_bytes, sought_bytes = text_bytes(corpus), text_bytes(sought)
-        # Every task of a pass sends a whole basis, so the texts are not left spread more thinly than they need.
-        n_tasks = max(documents.sparkSession.sparkContext.defaultParallelism, 1 + corpus_bytes // _TASK_BYTES)
+        n_tasks = _n_tasks(corpus_bytes, documents.sparkSession.sparkContext.defaultParallelism, settings)
         corpus, sought = corpus.coalesce(n_tasks), sought.coalesce(1 + sought_bytes // _TASK_BYTES)
         weight = settings.corpus_weight * sought_bytes / max(corpus_bytes, 1)
         fitted = sought.withColumn("weight", F.lit(1.0)).unionByName(corpus.withColumn("weight", F.lit(weight)))

@@ -91,6 +91,23 @@ def test_single_precision_vectors_are_added_as_doubles(spark, monkeypatch, fan_i
     assert vectors.sum_over_tasks(rows.where("id < 0"), 7, measure, 2, np.float32).tolist() == [0, 0]
 
 
+@pytest.mark.parametrize("n_cores", [1, 6, 10_000])
+@pytest.mark.parametrize("n_bytes", [0, 10**6, 2 * 10**8, 10**10, 10**13])
+def test_the_tasks_of_a_pass_follow_the_text_and_send_much_less_than_they_read(n_bytes, n_cores):
+    latent = LatentSettings()
+    n_tasks = products._n_tasks(n_bytes, n_cores, latent)
+    basis_bytes = 4 * latent.n_terms * (latent.rank + latent.oversampling)
+    assert n_bytes / n_tasks <= 256 << 20
+    assert n_tasks == 1 or n_tasks * basis_bytes <= n_bytes / 4
+
+
+def test_a_thinly_spread_corpus_does_not_send_a_basis_per_core(spark):
+    texts = [" ".join(f"w{number}" for number in range(50_000))] * 8
+    with stage_totals(spark, "shuffleWriteBytes") as totals:
+        space = fit_latent_space(documents(spark, texts), documents(spark, ["w1 w2"]), LatentSettings(n_passes=1))
+    assert totals["shuffleWriteBytes"] < 1.5 * space.term_vectors.nbytes
+
+
 def reworded(words, prose, share):
     """Replace, drop or add a word in a given share of the places."""
     changed = set(prose.random.sample(range(len(words)), int(share * len(words))))
